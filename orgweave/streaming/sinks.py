@@ -1,0 +1,96 @@
+"""Exactly-once tables for `foreachBatch`.
+
+After a stop, Spark replays the last micro-batch with the same number and the same rows. These tables use that
+number as the version of the write, and pass over a batch that is already committed.
+"""
+
+import math
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
+
+from orgweave.operators.joins import replace_keys
+from orgweave.operators.ranking import first_per_key
+from orgweave.session import small_frame
+from orgweave.sources.scratch import stage
+from orgweave.sources.tables import Versions
+
+
+class AppendTable(Versions):
+    """A table that holds the rows of all its batches."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+        super().__init__(spark, path)
+        self.schema = schema
+
+    def append(self, batch: int, rows: DataFrame) -> DataFrame:
+        """Add a batch's rows unless they are there, and return them as stored."""
+        if batch not in self.committed():
+            self._write(batch, rows)
+        return self.read(batch, batch)
+
+    def read(self, first: int = 0, last: float = math.inf) -> DataFrame:
+        folders = [folder for batch, folder in self.committed().items() if first <= batch <= last]
+        return self._read(folders) if folders else small_frame(self.spark, [], self.schema)
+
+
+class UpsertTable(Versions):
+    """A table with one row per key, that of the latest batch that had the key. Keys must not be null.
+
+    Most batches write only their own rows, and readers lay those over the earlier ones. Once there are
+    `most_layers` of them, the next batch writes the whole table again, which bounds the readers' work.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], most_layers: int = 16
+    ):
+        super().__init__(spark, path)
+        self.schema, self.keys, self.most_layers = schema, list(keys), most_layers
+
+    def upsert(self, batch: int, rows: DataFrame) -> None:
+        if batch in self.committed():
+            return
+        layers = len(self._layers(batch))
+        if layers >= self.most_layers:
+            rows = replace_keys(self.read(), rows.select(self.keys), rows)
+        note = {"whole": layers == 0 or layers >= self.most_layers}
+        self._write(batch, rows.withColumn("_batch", F.lit(batch).cast("long")), notes=lambda: note)
+
+    def read(self, last: float = math.inf) -> DataFrame:
+        """The table as it was after batch `last`."""
+        if not (layers := self._layers(last)):
+            return small_frame(self.spark, [], self.schema)
+        rows = self._read(layers[:1])
+        if layers[1:]:
+            newer = first_per_key(self._read(layers[1:]), self.keys, [F.desc("_batch")])
+            rows = replace_keys(rows, newer.select(self.keys), newer)
+        return rows.drop("_batch")
+
+    def _layers(self, last: float) -> list[str]:
+        """The folder of the latest whole write, and those of the batches after it."""
+        layers = []
+        for batch, folder in reversed(self.committed().items()):
+            if batch <= last:
+                layers.insert(0, folder)
+                if self._describe([folder])["counts"]["whole"]:
+                    break
+        return layers
+
+
+def drain(writer: DataStreamWriter, root: str) -> None:
+    """Run a stream until it has caught up, keeping its offsets and state beside its tables under `root`."""
+    writer.option("checkpointLocation", f"{root}/progress").trigger(availableNow=True).start().awaitTermination()
+
+
+def stateful_batches(stream: DataFrame, handle: Callable[[int, DataFrame], object]) -> DataStreamWriter:
+    """A writer that hands the new or changed rows of a stateful stream to `handle(batch, rows)`.
+
+    The rows are staged first. So state is updated exactly once however often, if at all, the handler reads them.
+    They also come back in the caller's session: a stateful stream's own has adaptive execution switched off, and
+    would not split a skewed join.
+    """
+    spark = stream.sparkSession
+    return stream.writeStream.outputMode("update").foreachBatch(lambda rows, batch: handle(batch, stage(rows, spark)))
