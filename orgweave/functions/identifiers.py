@@ -40,10 +40,10 @@ def siren_of(siret: ColumnOrName) -> Column:
     return F.substring(siret, 1, 9)
 
 
-def clean_postal_code(text: ColumnOrName) -> Column:
+def clean_postal_code(name: str) -> Column:
     """Five digits, with lost leading zeros restored. A missing code gives '00000', a malformed one null."""
-    code = or_empty(strip(text))
-    return F.when(matches(code, "[0-9]{0,5}"), F.lpad(code, 5, "0"))
+    mendable = matches(name, r"(?U)\s*[0-9]{0,5}\s*")
+    return F.when(is_postal_code(name), F.col(name)).when(mendable, F.lpad(or_empty(digits(name)), 5, "0"))
 
 
 def has_postal_code(name: str) -> Column:

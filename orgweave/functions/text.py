@@ -8,19 +8,15 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
-# Unicode space separators (category Zs), and the wider White_Space property.
-SPACE_SEPARATORS = "".join(map(chr, [0x20, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x202F, 0x205F, 0x3000]))
-WHITE_SPACE = SPACE_SEPARATORS + "".join(map(chr, [*range(0x09, 0x0E), 0x85, 0x2028, 0x2029]))
-
 
 def strip(text: ColumnOrName) -> Column:
-    """The text without white space at its ends. Spark's `trim` would only remove plain spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """The text without Unicode white space at its ends. Spark's `trim` would only remove plain spaces."""
+    return F.regexp_extract(text, r"(?sU)\S(?:.*\S)?", 0)
 
 
 def strip_spaces(text: ColumnOrName) -> Column:
-    """The text without space separators at its ends; tabs and line breaks stay."""
-    return F.btrim(text, F.lit(SPACE_SEPARATORS))
+    """The text without Unicode space separators at its ends; tabs and line breaks stay."""
+    return F.regexp_extract(text, r"(?s)\P{Zs}(?:.*\P{Zs})?", 0)
 
 
 def or_empty(text: ColumnOrName) -> Column:
@@ -33,7 +29,7 @@ def or_null(text: ColumnOrName) -> Column:
 
 def is_blank(text: ColumnOrName) -> Column:
     """True for null, empty text and text made only of white space."""
-    return or_empty(strip(text)) == ""
+    return ~or_empty(text).rlike(r"(?U)\S")
 
 
 def matches(text: ColumnOrName, pattern: str) -> Column:
@@ -75,8 +71,10 @@ def terms(text: ColumnOrName) -> Column:
 
     Ligatures such as œ and ß are letters of their own, and Hangul syllables stay composed.
     """
-    unaccented = F.translate(F.lower(or_empty(text)), *_accent_table())
-    return F.regexp_extract_all(F.regexp_replace(unaccented, r"\p{M}+", ""), F.lit(r"[\p{L}\p{N}]+"), 0)
+    lower = F.lower(or_empty(text))
+    unaccented = F.regexp_replace(F.translate(lower, *_accent_table()), r"\p{M}+", "")
+    is_ascii = F.octet_length(lower) == F.length(lower)
+    return F.regexp_extract_all(F.when(is_ascii, lower).otherwise(unaccented), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
 def fold(text: ColumnOrName) -> Column:

@@ -5,13 +5,14 @@ shuffles otherwise.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from orgweave.session import small_frame
+from orgweave.session import small_frame, together
 
 ROWS_PER_SHARD = 100_000
 MOST_SALTED_KEYS = 1_000
@@ -34,16 +35,19 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
     return joined.drop("_route")
 
 
-def fan_out_join(
-    left: DataFrame, right: DataFrame, key: str, rows_per_shard: int = ROWS_PER_SHARD
-) -> DataFrame:
-    """A left join in which a key may also dominate the right side, which Spark can't split by itself.
+def fan_out_joins(left: DataFrame, sides: Mapping[str, DataFrame], rows_per_shard: int = ROWS_PER_SHARD) -> DataFrame:
+    """Left joins with each side on its key, where a key may also dominate that side.
 
-    The right rows of such a key are dealt into shards, and its left rows visit every shard.
+    Spark can't split the right side of a left join. So the right rows of such a key are dealt into shards, and
+    its left rows visit every shard.
     """
-    shards = _shards_of_crowded_keys(right, key, rows_per_shard)
-    if not shards:
-        return skew_join(left, right, key, "left")
+    estimates = (partial(_shards_of_crowded_keys, right, key, rows_per_shard) for key, right in sides.items())
+    for (key, right), shards in zip(sides.items(), together(left.sparkSession, *estimates), strict=True):
+        left = _salted_join(left, right, key, shards) if shards else skew_join(left, right, key, "left")
+    return left
+
+
+def _salted_join(left: DataFrame, right: DataFrame, key: str, shards: list[tuple]) -> DataFrame:
     schema = StructType([right.schema[key], StructField("_shards", IntegerType())])
     crowded = F.broadcast(small_frame(left.sparkSession, shards, schema))
     count = F.coalesce("_shards", F.lit(1))
@@ -67,6 +71,11 @@ def _shards_of_crowded_keys(rows: DataFrame, key: str, rows_per_shard: int) -> l
     ]
 
 
+def keep_parallel(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition small rows that cost much to process, where adaptive execution would merge them into few tasks."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def replace_keys(table: DataFrame, keys: DataFrame, replacements: DataFrame) -> DataFrame:
     """The table with every row of `keys` taken out and the replacements put in."""
     kept = skew_join(table, keys, keys.columns, "left_anti")

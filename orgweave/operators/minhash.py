@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orgweave.functions.text import jaccard, trigrams
-from orgweave.operators.blocking import PAIRS_PER_ENTRY, both_sides, candidate_pairs
+from orgweave.operators.blocking import CROWD, both_sides, candidate_pairs
+from orgweave.operators.joins import skew_join
+from orgweave.sources.scratch import checkpoint
 
 # The chance that a pair right at the threshold agrees in one band.
 BAND_AGREEMENT = 0.16
@@ -18,38 +20,46 @@ DEEPEST_SPLIT = 4
 
 
 def similar_texts(
-    left: DataFrame,
-    right: DataFrame,
-    threshold: float,
-    miss_rate: float = 0.01,
-    pairs_per_entry: int = PAIRS_PER_ENTRY,
+    left: DataFrame, right: DataFrame, threshold: float, miss_rate: float = 0.02, crowd: int = CROWD
 ) -> DataFrame:
-    """Pairs of `left_text` and `right_text` whose exact trigram `similarity` reaches the threshold.
+    """Pairs of a left and a right `text` (`left_text`, `right_text`) whose exact `similarity` is high enough.
 
     Equal texts are always found. A pair right at the threshold is missed with about the chance `miss_rate`,
     and a closer one far less often. Texts under three characters are ignored.
     """
-    hashes_per_band = max(1, math.floor(math.log(BAND_AGREEMENT) / math.log(min(threshold, 0.95))))
-    disagreement = 1 - min(threshold, 0.95) ** hashes_per_band
+    agreement = min(threshold, 0.95)
+    hashes_per_band = max(1, math.floor(math.log(BAND_AGREEMENT, agreement)))
+    grams = F.transform(trigrams("text"), lambda gram: F.xxhash64(gram))
+    # Buckets only hold a hash of each text. Should two texts share one, both are merely compared.
+    texts = checkpoint(
+        both_sides(left, right, ["text"])
+        .where("length(text) >= 3")
+        .withColumns({"item": F.xxhash64("text", "is_left"), "grams": grams})
+    )
 
-    def deal(entries: DataFrame, depth: int) -> DataFrame:
+    def deal(rows: DataFrame, depth: int) -> DataFrame:
         # A pair usually shares several first-level buckets, so a split can afford to lose more.
-        bands = math.ceil(math.log(math.sqrt(miss_rate) if depth else miss_rate, disagreement))
-        grams = F.transform(trigrams("text"), lambda gram: F.xxhash64(gram, "bucket"))
-        keys = F.explode(_band_keys(grams, bands, hashes_per_band))
-        return entries.select(
-            "is_left", "text", keys.alias("bucket"), F.lit(depth < DEEPEST_SPLIT).alias("can_split")
+        bands = math.ceil(math.log(math.sqrt(miss_rate) if depth else miss_rate, 1 - agreement**hashes_per_band))
+        keys = F.explode(_band_keys(F.col("grams"), bands, hashes_per_band, seed=depth))
+        finer = rows.select("is_left", "item", "bucket", keys.alias("key"))
+        return finer.selectExpr(
+            "is_left", "item", "xxhash64(bucket, key) AS bucket", f"{depth < DEEPEST_SPLIT} AS can_split"
         )
 
-    texts = both_sides(left, right, ["text"]).where("length(text) >= 3").withColumn("bucket", F.lit(0))
-    pairs = candidate_pairs(deal(texts, 0), deal, [], pairs_per_entry)
-    similarity = jaccard(trigrams("left_text"), trigrams("right_text"))
-    return pairs.withColumn("similarity", similarity).where(F.col("similarity") >= threshold).distinct()
+    def split(entries: DataFrame, depth: int) -> DataFrame:
+        return deal(skew_join(entries, texts.select("item", "grams"), "item"), depth)
 
+    pairs = candidate_pairs(deal(texts.withColumn("bucket", F.lit(0)), 0), split, crowd=crowd).distinct()
+    for side, rows in {"left": texts.where("is_left"), "right": texts.where("NOT is_left")}.items():
+        described = rows.select(*(F.col(name).alias(f"{side}_{name}") for name in ("item", "text", "grams")))
+        pairs = skew_join(pairs, described, f"{side}_item")
+    measured = pairs.select("left_text", "right_text", jaccard("left_grams", "right_grams").alias("similarity"))
+    return measured.where(F.col("similarity") >= threshold)
 
-def _band_keys(hashed_grams: Column, bands: int, hashes_per_band: int) -> Column:
+
+def _band_keys(hashed_grams: Column, bands: int, hashes_per_band: int, seed: int) -> Column:
     """One key per band from a non-empty array of 64-bit hashes."""
-    multipliers = np.random.default_rng(0).integers(0, 2**64, (bands, hashes_per_band), np.uint64) | np.uint64(1)
+    multipliers = np.random.default_rng(seed).integers(0, 2**64, (bands, hashes_per_band), np.uint64) | np.uint64(1)
 
     @F.arrow_udf("array<long>")
     def band_keys(grams: pa.Array) -> pa.Array:

@@ -1,6 +1,6 @@
 """Prefix and substring matching of many patterns against many texts, as equi-joins."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orgweave.operators.joins import skew_join
@@ -10,16 +10,16 @@ PREFIX_KEY_LENGTH = 16
 HEAD_LENGTH = 4
 
 
-def prefixes(text: str, shortest: int, longest: int) -> Column:
-    """The beginnings of a text with lengths in that range, as far as the text is that long."""
-    lengths = F.greatest(F.least(F.length(text), F.lit(longest)) - (shortest - 1), F.lit(0))
-    every = F.array(*(F.substring(text, 1, length) for length in range(shortest, longest + 1)))
-    return F.slice(every, 1, lengths)
+def with_prefixes(rows: DataFrame, text: str, prefix: str, shortest: int, longest: int) -> DataFrame:
+    """Each row once per beginning of its `text` with a length in that range, in the column `prefix`."""
+    lengths = F.explode(F.sequence(F.lit(shortest), F.least(F.length(text), F.lit(longest))))
+    sized = rows.where(F.length(text) >= shortest).withColumn("_length", lengths)
+    return sized.withColumn(prefix, F.left(text, "_length")).drop("_length")
 
 
 def prefix_join(words: DataFrame, terms: DataFrame) -> DataFrame:
     """The pairs of rows in which the `word` of one begins the `term` of the other."""
-    keyed_terms = terms.withColumn("_start", F.explode(prefixes("term", 1, PREFIX_KEY_LENGTH)))
+    keyed_terms = with_prefixes(terms, "term", "_start", 1, PREFIX_KEY_LENGTH)
     keyed_words = words.withColumn("_start", F.substring("word", 1, PREFIX_KEY_LENGTH))
     return skew_join(keyed_terms, keyed_words, "_start").where("startswith(term, word)").drop("_start")
 
@@ -33,27 +33,21 @@ def substring_join(needles: DataFrame, texts: DataFrame, anchor: str = ".") -> D
     its length however many needles there are.
     """
     tails = F.lit(f"(?s)(?=((?:{anchor}).*)).")
-    needles = needles.select("needle").distinct()
-    needle_tail = F.regexp_extract_all("needle", tails, 1)
     unanchored = F.raise_error(F.concat(F.lit("needle without an anchor: "), "needle"))
-    shapes = (
-        needles.withColumn("_tail", F.coalesce(F.get(needle_tail, 0), unanchored))
-        .selectExpr(
-            f"left(_tail, {HEAD_LENGTH}) AS _head",
-            "length(needle) - length(_tail) AS _before",
-            "length(_tail) AS _after",
-        )
-        .distinct()
-    )
-    spots = (
-        texts.withColumn("_tail", F.explode(F.regexp_extract_all("text", tails, 1)))
-        .withColumn("_head", F.explode(prefixes("_tail", 1, HEAD_LENGTH)))
-        .withColumn("_offset", F.expr("length(text) - length(_tail)"))
-        .drop("_tail")
+    first_tail = F.coalesce(F.get(F.regexp_extract_all("needle", tails, 1), 0), unanchored)
+    shaped = needles.withColumn("_tail", first_tail).selectExpr(
+        "needle",
+        f"left(_tail, {HEAD_LENGTH}) AS _head",
+        "length(needle) - length(_tail) AS _before",
+        "length(_tail) AS _after",
     )
+    anchored = texts.withColumn("_tail", F.explode(F.regexp_extract_all("text", tails, 1)))
+    placed = anchored.withColumn("_offset", F.expr("length(text) - length(_tail)"))
+    spots = with_prefixes(placed, "_tail", "_head", 1, HEAD_LENGTH).drop("_tail")
     cuts = (
-        skew_join(spots, shapes, "_head")
+        skew_join(spots, shaped.drop("needle").distinct(), "_head")
         .where("_before <= _offset AND _offset + _after <= length(text)")
-        .selectExpr(*texts.columns, "substr(text, _offset - _before + 1, _before + _after) AS needle")
+        .selectExpr(*texts.columns, "_before", "substr(text, _offset - _before + 1, _before + _after) AS needle")
     )
-    return skew_join(cuts, needles, "needle", "left_semi")
+    found = skew_join(cuts, shaped.select("needle", "_before").distinct(), ["needle", "_before"], "left_semi")
+    return found.drop("_before")

@@ -10,7 +10,7 @@ from orgweave.sources import snapshots
 
 
 def sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.establishments(snapshots.read(spark, data_dir, "establishments"))
+    return cleaning.establishments(snapshots.read_spread(spark, data_dir, "establishments"))
 
 
 def units(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +23,7 @@ def associations(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -
 
 
 def addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.addresses(snapshots.read(spark, data_dir, "addresses"))
+    return cleaning.addresses(snapshots.read_spread(spark, data_dir, "addresses"))
 
 
 def registries(spark: SparkSession, data_dir: str, legal_units_dir: str | None = None) -> Registries:

@@ -7,5 +7,5 @@ UNION ALL
 SELECT 'legal_units', 'missing_siren', denominationunitelegale FROM legal_units WHERE siren IS NULL
 UNION ALL
 SELECT 'addresses', if(missing, 'missing_coordinates', 'coordinates_out_of_range'), nom_voie
-FROM (SELECT *, coalesce(isnan(lat) OR isnan(lon), true) AS missing FROM addresses)
+FROM (SELECT *, coalesce(isnan(abs(lat) + abs(lon)), true) AS missing FROM addresses)
 WHERE missing OR abs(lat) > 90 OR abs(lon) > 180

@@ -70,13 +70,13 @@ def by_similar_name(evidence: Evidence) -> DataFrame:
     titles = evidence.unlinked_associations.groupBy(*name).agg(F.min("id_rna").alias("id_rna"))
     # The other text may be the longer one, by as many characters as there are edits.
     close = edit_distance_join(
-        sites, titles, lambda length: F.floor(length / (CHARACTERS_PER_EDIT - 1)), block=["postal_code"]
+        titles, sites, lambda length: F.floor(length / (CHARACTERS_PER_EDIT - 1)), block=["postal_code"]
     )
     longer = F.greatest(F.length("left_text"), F.length("right_text"))
     scored = close.where(CHARACTERS_PER_EDIT * F.col("distance") <= longer).withColumns(
-        {"text": F.col("right_text"), "match_score": 1 - F.col("distance") / longer}
+        {"text": F.col("left_text"), "match_score": 1 - F.col("distance") / longer}
     )
-    offers = skew_join(scored, titles, name).withColumn("text", F.col("left_text"))
+    offers = skew_join(scored, titles, name).withColumn("text", F.col("right_text"))
     best = first_per_key(offers, name, [F.desc("match_score"), "id_rna"])
     linked = skew_join(sites, best, name)
     return linked.select("siret", "id_rna", "match_score", F.lit(FUZZY_NAME).alias("match_method"))

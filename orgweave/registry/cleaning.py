@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,26 +55,29 @@ def _has_valid_siret() -> Column:
     return F.length(digits("siret")) == 14
 
 
+@cache
+def _site_rules() -> dict[str, Column]:
+    return {
+        "siret": digits("siret"),
+        "name_etab": tidy("denominationusuelleetablissement"),
+        "enseigne": tidy("enseigne1etablissement"),
+        "addr_num": or_empty(strip("numerovoieetablissement")),
+        "addr_rep": or_empty(F.upper(strip("indicerepetitionetablissement"))),
+        "addr_type": expand_street_type("typevoieetablissement"),
+        "addr_street": tidy("libellevoieetablissement"),
+        "postal_code": clean_postal_code("codepostaletablissement"),
+        "city": tidy("libellecommuneetablissement"),
+        "commune_id": or_empty(strip("codecommuneetablissement")),
+        "naf": tidy("activiteprincipaleetablissement"),
+        "status": decode_status("etatadministratifetablissement"),
+    }
+
+
 def establishments(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Establishments with a usable siret, normalised and given their address key; `keep` columns are copied."""
-    cleaned = raw.where(_has_valid_siret()).withColumns(
-        {
-            "siret": digits("siret"),
-            "name_etab": tidy("denominationusuelleetablissement"),
-            "enseigne": tidy("enseigne1etablissement"),
-            "addr_num": or_empty(strip("numerovoieetablissement")),
-            "addr_rep": or_empty(F.upper(strip("indicerepetitionetablissement"))),
-            "addr_type": expand_street_type("typevoieetablissement"),
-            "addr_street": tidy("libellevoieetablissement"),
-            "postal_code": clean_postal_code("codepostaletablissement"),
-            "city": tidy("libellecommuneetablissement"),
-            "commune_id": or_empty(strip("codecommuneetablissement")),
-            "naf": tidy("activiteprincipaleetablissement"),
-            "status": decode_status("etatadministratifetablissement"),
-        }
-    )
+    cleaned = raw.where(_has_valid_siret()).withColumns(_site_rules())
     key = address_key("postal_code", "addr_num", "addr_rep", street_line("addr_type", "addr_street"))
-    return cleaned.withColumn("ban_key", key).select(*SITE_COLUMNS, *keep)
+    return cleaned.withColumn("ban_key", key).selectExpr(*SITE_COLUMNS, *keep)
 
 
 def updates(raw: DataFrame) -> DataFrame:
@@ -95,49 +99,42 @@ def legal_units(raw: DataFrame) -> DataFrame:
     return raw.where("siren IS NOT NULL").select("siren", name.alias("nom_ul"), "categorieentreprise")
 
 
+@cache
+def _association_rules() -> dict[str, Column]:
+    return {
+        "id_rna": strip("id"),
+        "siret": clean_siret("siret"),
+        "titre_clean": tidy("titre"),
+        "date_publi": parse_date("date_publi"),
+        "adrs_numvoie": or_empty(strip("adrs_numvoie")),
+        "adrs_typevoie": expand_street_type("adrs_typevoie"),
+        "adrs_libvoie": tidy("adrs_libvoie"),
+        "adrs_codepostal": clean_postal_code("adrs_codepostal"),
+    }
+
+
 def associations(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Every association row, normalised and given its address key; `keep` columns are copied."""
-    cleaned = raw.withColumns(
-        {
-            "id_rna": strip("id"),
-            "siret": clean_siret("siret"),
-            "titre_clean": tidy("titre"),
-            "date_publi": parse_date("date_publi"),
-            "adrs_numvoie": or_empty(strip("adrs_numvoie")),
-            "adrs_repetition": F.upper(strip("adrs_repetition")),
-            "adrs_typevoie": expand_street_type("adrs_typevoie"),
-            "adrs_libvoie": tidy("adrs_libvoie"),
-            "adrs_codepostal": clean_postal_code("adrs_codepostal"),
-        }
-    )
-    street = street_line("adrs_typevoie", "adrs_libvoie")
-    return cleaned.select(
-        "id_rna",
-        "siret",
-        "titre_clean",
-        "date_publi",
-        "adrs_numvoie",
-        "adrs_typevoie",
-        "adrs_libvoie",
-        "adrs_codepostal",
-        "adrs_libcommune",
-        "nature",
-        address_key("adrs_codepostal", "adrs_numvoie", "adrs_repetition", street).alias("ban_key"),
-        *keep,
-    )
+    suffix, street = F.upper(strip("adrs_repetition")), street_line("adrs_typevoie", "adrs_libvoie")
+    key = address_key("adrs_codepostal", "adrs_numvoie", suffix, street)
+    cleaned = raw.withColumns(_association_rules()).withColumn("ban_key", key)
+    return cleaned.selectExpr(*_association_rules(), "adrs_libcommune", "nature", "ban_key", *keep)
+
+
+@cache
+def _address_rules() -> dict[str, Column]:
+    return {
+        "numero": or_empty(strip("numero")),
+        "rep": or_empty(F.upper(strip("rep"))),
+        "nom_voie": tidy("nom_voie"),
+        "code_postal": clean_postal_code("code_postal"),
+        "nom_commune": tidy("nom_commune"),
+    }
 
 
 def addresses(raw: DataFrame) -> DataFrame:
     """Address points with possible coordinates, normalised and keyed like the sites."""
-    cleaned = raw.where(geo.is_on_earth("lat", "lon")).withColumns(
-        {
-            "numero": or_empty(strip("numero")),
-            "rep": or_empty(F.upper(strip("rep"))),
-            "nom_voie": tidy("nom_voie"),
-            "code_postal": clean_postal_code("code_postal"),
-            "nom_commune": tidy("nom_commune"),
-        }
-    )
+    cleaned = raw.where(geo.is_on_earth("lat", "lon")).withColumns(_address_rules())
     return cleaned.withColumn("ban_key", address_key("code_postal", "numero", "rep", "nom_voie"))
 
 

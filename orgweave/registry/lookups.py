@@ -11,6 +11,11 @@ INVALID_FORMAT = "INVALID_FORMAT"
 SIRET_NOT_FOUND = "Siret not found"
 POSTAL_NOT_FOUND = "POSTAL_NOT_FOUND"
 
+ADDRESS = (
+    "struct<number: string, street: string, postal_code: string, city: string,"
+    " is_ban_validated: boolean, latitude: double, longitude: double>"
+)
+
 
 def requests_to(log: DataFrame, endpoint: str) -> DataFrame:
     """The requests made to one endpoint, each once however often it was logged."""
@@ -23,16 +28,9 @@ def requested_sirets(log: DataFrame) -> DataFrame:
 
 def documents(records: DataFrame) -> DataFrame:
     """Unique records in the nested shape that consumers receive."""
-    address = F.struct(
-        or_null("addr_num").alias("number"),
-        join_words("addr_type", "addr_street").alias("street"),
-        "postal_code",
-        "city",
-        "is_ban_validated",
-        F.col("latitude").cast("double").alias("latitude"),
-        F.col("longitude").cast("double").alias("longitude"),
-    )
-    return records.withColumn("address", address).selectExpr(
+    street = join_words("addr_type", "addr_street")
+    address = F.struct(or_null("addr_num"), street, "postal_code", "city", "is_ban_validated", "latitude", "longitude")
+    return records.withColumn("address", address.cast(ADDRESS)).selectExpr(
         "siret",
         "id_rna AS rna",
         "name",

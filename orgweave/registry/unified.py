@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orgweave.operators.joins import fan_out_join, skew_join
+from orgweave.operators.joins import fan_out_joins, skew_join
 from orgweave.operators.ranking import first_per_key, smallest
 from orgweave.registry import linking
 from orgweave.registry.cleaning import Registries
@@ -102,9 +102,8 @@ def _point_columns() -> dict[str, Column]:
 
 def records(registries: Registries, links: DataFrame) -> DataFrame:
     """Every combination of a site row with its unit rows, links and address points. No site is dropped."""
-    rows = fan_out_join(registries.sites, registries.units, "siren")
-    rows = fan_out_join(rows, links, "siret")
-    rows = fan_out_join(rows, registries.addresses.select("ban_key", "lat", "lon"), "ban_key")
+    points = registries.addresses.select("ban_key", "lat", "lon")
+    rows = fan_out_joins(registries.sites, {"ban_key": points, "siren": registries.units, "siret": links})
     return rows.withColumns(_name_columns() | _link_columns() | _point_columns()).select(*COLUMNS)
 
 

@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from orgweave.operators.edit_distance import edit_distance_join
 from orgweave.operators.joins import skew_join
 from orgweave.operators.ranking import first_per_key, top_per_key
-from orgweave.operators.text_matching import prefix_join, prefixes
+from orgweave.operators.text_matching import prefix_join, with_prefixes
 from orgweave.search.requests import plain
 from orgweave.sources.scratch import checkpoint
 
 
 def autocomplete(vocabulary: DataFrame, shortest: int = 2, longest: int = 5, count: int = 10) -> DataFrame:
     """The commonest terms for every short beginning."""
-    begun = vocabulary.withColumn("prefix", F.explode(prefixes("term", shortest, longest)))
+    begun = with_prefixes(vocabulary, "term", "prefix", shortest, longest)
     best = top_per_key(begun, ["prefix"], [F.desc("doc_count"), "term"], count, "suggestion_rank")
     return best.select("prefix", "suggestion_rank", "term", "doc_count")
 

@@ -7,7 +7,7 @@ class Location:
     """A file or folder, reached through the Hadoop file system of a session."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
+        self.path = path
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -42,11 +42,11 @@ class Location:
         finally:
             stream.close()
         if not self._system.rename(draft, self._path):
-            raise OSError(f"could not create {self._path}")
+            raise OSError(f"could not create {self.path}")
 
     def create_temporary_folder(self) -> None:
         """Create a new folder that is removed when the application ends."""
         if self.exists():
-            raise FileExistsError(str(self._path))
+            raise FileExistsError(self.path)
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)

@@ -10,6 +10,10 @@ from orgweave.sources.files import Location
 
 log = logging.getLogger(__name__)
 
+# Spark doesn't split a file finer than the first size, although cleaning the second already pays for a task.
+SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+BYTES_WORTH_A_TASK = 256 * 1024
+
 
 def path_of(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -23,6 +27,14 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.INPUTS[name]).parquet(path_of(data_dir, name))
 
 
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table, for costly work on each row. One small file, which a single task would read, is dealt out."""
+    rows, file = read(spark, data_dir, name), Location(spark, path_of(data_dir, name))
+    size = file.size() if file.is_file() else 0
+    tasks = min(size // BYTES_WORTH_A_TASK, spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks) if tasks > 2 * (1 + size // SMALLEST_SPLIT_BYTES) else rows
+
+
 def read_optional(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table, or with a warning an empty one if it is absent."""
     if exists(spark, data_dir, name):

@@ -7,6 +7,7 @@ replace a table that it is reading, and nothing is ever deleted or overwritten.
 
 import json
 import logging
+import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -20,6 +21,7 @@ from orgweave.sources.files import Location
 log = logging.getLogger(__name__)
 
 COMMITS = "_commits"
+VERSION_FOLDER = re.compile("[0-9]{10}-[0-9a-f]{32}")
 
 WRITE_OPTIONS = {
     "parquet": {"compression": "snappy"},
@@ -40,6 +42,10 @@ class Layout:
     file_format: str = "parquet"
 
 
+def _version_of(folder: str) -> int:
+    return int(folder.partition("-")[0])
+
+
 class Versions:
     """A folder of numbered, committed writes. Subclasses say which of them make up the table."""
 
@@ -51,7 +57,7 @@ class Versions:
         """The subfolder of each finished version, oldest first."""
         names = Location(self.spark, f"{self.path}/{COMMITS}").children()
         folders = [name.removesuffix(".json") for name in names if name.endswith(".json")]
-        return {int(folder.split("-")[0]): folder for folder in folders}
+        return {_version_of(folder): folder for folder in folders}
 
     def exists(self) -> bool:
         return bool(self.committed())
@@ -131,10 +137,10 @@ class Table(Versions):
 
     def superseded(self) -> list[str]:
         """Folders of older versions and abandoned writes, which a retention policy may remove."""
-        names = [name for name in Location(self.spark, self.path).children() if name != COMMITS]
+        folders = filter(VERSION_FOLDER.fullmatch, Location(self.spark, self.path).children())
         return [
-            f"{self.path}/{name}"
+            f"{self.path}/{folder}"
             for latest in self._latest()
-            for name in names
-            if name != latest and name.split("-")[0] <= latest.split("-")[0]
+            for folder in folders
+            if folder != latest and _version_of(folder) <= _version_of(latest)
         ]
