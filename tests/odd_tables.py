@@ -168,7 +168,7 @@ class Maker(random.Random):
 
 def _lone_pair(make: Maker, number: int) -> tuple[dict, dict]:
     """A site and an association with ids of their own, and an address that few others share."""
-    house, siren = str(100 + make.randrange(15)), make.choice(SIRENS[14:])
+    house, siren = str(100 + make.randrange(40)), make.choice(SIRENS[14:])
     site = {"siret": f"{siren}{100 + number:05d}", "siren": siren, "libellevoieetablissement": "Place du Marché"}
     site |= {"numerovoieetablissement": house, "codepostaletablissement": "69002"}
     association = {"id": f"W{100 + number:09d}", "adrs_typevoie": "pl", "adrs_libvoie": "du marché"}
@@ -179,7 +179,7 @@ def tables(seed: int = 0) -> dict[str, list[dict]]:
     make = Maker(seed)
     sites = [make.site() for _ in range(300)]
     sites += [make.variant(make.choice(sites), make.site()) for _ in range(120)]
-    lone_sites, lone_associations = zip(*(_lone_pair(make, number) for number in range(20)))
+    lone_sites, lone_associations = zip(*(_lone_pair(make, number) for number in range(30)))
     repeating = {
         "establishments": [*sites, *lone_sites],
         "legal_units": [make.unit() for _ in range(60)],
