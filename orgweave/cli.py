@@ -101,5 +101,5 @@ def main(arguments: Sequence[str] | None = None) -> int:
         last_step, job = options.job, jobs()[options.job]
         offered = {"output_dir": options.output, "expected": expected}
         taken = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
-        warehouse.table(f"results/{options.job}").publish(job(warehouse.spark, options.data, **taken)).show()
+        warehouse.table(f"results/{options.job}").publish(job(warehouse.spark, options.data, **taken)).read().show()
     return int(last_step in REPORTS and warehouse.report(REPORTS[last_step]).counts()["failed"] > 0)

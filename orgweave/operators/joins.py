@@ -76,6 +76,11 @@ def keep_parallel(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def rows_of(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of the table that have one of the `keys`, which may repeat."""
+    return skew_join(table, keys.distinct(), keys.columns, "left_semi").selectExpr(*table.columns)
+
+
 def replace_keys(table: DataFrame, keys: DataFrame, replacements: DataFrame) -> DataFrame:
     """The table with every row of `keys` taken out and the replacements put in."""
     kept = skew_join(table, keys, keys.columns, "left_anti")

@@ -40,8 +40,9 @@ def nearest(origins: DataFrame, places: DataFrame, count: int, radius_m: float)
 
     searches = _cells_in_reach(_reach(_on_every_grid(points, sides), gridded, wanted, radius_m), sides)
     offers = gridded.selectExpr(*CELL, "id AS neighbour", "latitude AS other_lat", "longitude AS other_lon")
+    # Spark's size estimate doesn't see that each place is on every grid, and might have them all broadcast.
     measured = (
-        skew_join(offers, searches, CELL)
+        skew_join(offers.hint("merge"), searches, CELL)
         .select(*POINT, "neighbour", geo.distance_m(*POINT, "other_lat", "other_lon").alias("distance_m"))
         .where(F.col("distance_m") <= radius_m)
     )

@@ -31,7 +31,7 @@ def verify_landing_files(spark: SparkSession, landing_dir: str, output_dir: str
     verification = report.publish(
         landing.verify(landing.files(spark, landing_dir), manifest),
         {"failed": F.expr("count_if(NOT usable AND status != 'unlisted')")},
-    )
+    ).read()
     recorded.publish(landing.with_digests(manifest, verification.where("status = 'recorded'")))
     if failed := report.counts()["failed"]:
         log.error("verification failed: %d listed files are not usable, see %s", failed, report.location())

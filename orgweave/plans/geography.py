@@ -2,48 +2,53 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orgweave.plans import inputs
+from orgweave.plans.inputs import Inputs
 from orgweave.registry import geocoding, lookups, maps
 
 
 def geocode_harmonised(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the address matches lost to accents, punctuation, padded numbers and suffix spellings."""
-    records = inputs.records(spark, data_dir, geocoding.RECORD_COLUMNS)
-    return geocoding.harmonised(records, inputs.addresses(spark, data_dir))
+    data = Inputs(spark, data_dir)
+    records = data.records(geocoding.RECORD_COLUMNS)
+    return geocoding.harmonised(records, data.addresses())
 
 
 def geocode_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place each site at its address, or else the nearest number, its street or its postal code."""
-    records = inputs.records(spark, data_dir, geocoding.RECORD_COLUMNS)
-    return geocoding.with_fallback(records, inputs.addresses(spark, data_dir))
+    data = Inputs(spark, data_dir)
+    records = data.records(geocoding.RECORD_COLUMNS)
+    return geocoding.with_fallback(records, data.addresses())
 
 
 def geocode_fuzzy_streets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map each misspelled street to the closest one that the address base knows in the same postal code."""
-    return geocoding.fuzzy_streets(inputs.sites(spark, data_dir), inputs.addresses(spark, data_dir))
+    data = Inputs(spark, data_dir)
+    return geocoding.fuzzy_streets(data.sites(), data.addresses())
 
 
 def geocode_associations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every association coordinates from its own address, or else from a linked site."""
-    return geocoding.association_points(inputs.registries(spark, data_dir))
+    return geocoding.association_points(Inputs(spark, data_dir).registries())
 
 
 def geocode_miss_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The address match rate by department and by the reason a match fails."""
-    return geocoding.miss_reasons(inputs.sites(spark, data_dir), inputs.addresses(spark, data_dir))
+    data = Inputs(spark, data_dir)
+    return geocoding.miss_reasons(data.sites(), data.addresses())
 
 
 def nearest_establishments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest open sites within a kilometre of every site that users looked up."""
-    looked_up = lookups.requested_sirets(inputs.request_log(spark, data_dir))
-    return maps.nearest_open_sites(inputs.records(spark, data_dir, maps.RECORD_COLUMNS), looked_up)
+    data = Inputs(spark, data_dir)
+    looked_up = lookups.requested_sirets(data.request_log())
+    return maps.nearest_open_sites(data.records(maps.RECORD_COLUMNS), looked_up)
 
 
 def map_tile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Located sites per map tile, at every zoom from country to street."""
-    return maps.tile_counts(inputs.records(spark, data_dir, maps.RECORD_COLUMNS))
+    return maps.tile_counts(Inputs(spark, data_dir).records(maps.RECORD_COLUMNS))
 
 
 def activity_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contiguous business districts, from the coordinates of open sites and across postal borders."""
-    return maps.activity_zones(inputs.records(spark, data_dir, maps.RECORD_COLUMNS))
+    return maps.activity_zones(Inputs(spark, data_dir).records(maps.RECORD_COLUMNS))

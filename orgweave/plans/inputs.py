@@ -1,55 +1,94 @@
-"""The input tables of a data folder, cleaned."""
+"""What a job reads from its data folder.
 
-from collections.abc import Sequence
+A data folder holds input tables, the output of a build, or both. A table that has been built there is read as it
+is; any other is derived from the tables before it. So the same job serves from a published registry, or works
+straight from raw snapshots.
+"""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orgweave.operators.joins import rows_of
 from orgweave.registry import cleaning, lookups, statistics, unified
 from orgweave.registry.cleaning import Registries
+from orgweave.search import index
 from orgweave.sources import snapshots
+from orgweave.sources.tables import Table
+from orgweave.warehouse import Warehouse
+
+
+def _built_or(table: Table, derive: Callable[[], DataFrame]) -> DataFrame:
+    return table.read() if table.exists() else derive()
+
 
+class Inputs:
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self.spark, self.data_dir = spark, data_dir
+        self._built = Warehouse(spark, data_dir)
 
-def sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.establishments(snapshots.read_spread(spark, data_dir, "establishments"))
+    def raw(self, registry: str, read: Callable[..., DataFrame] = snapshots.read) -> DataFrame:
+        return _built_or(self._built.raw(registry), lambda: read(self.spark, self.data_dir, registry))
 
+    def raw_units(self) -> DataFrame:
+        """The legal units are optional: without them, sites only have their own names."""
+        return self.raw("legal_units", snapshots.read_optional)
 
-def units(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The legal units' names. The source is optional: without it, sites only have their own names."""
-    return cleaning.legal_units(snapshots.read_optional(spark, data_dir, "legal_units"))
+    def _clean(self, registry: str, clean: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        return _built_or(self._built.clean(registry), lambda: clean(self.raw(registry, snapshots.read_spread)))
 
+    def sites(self) -> DataFrame:
+        return self._clean("establishments", cleaning.establishments)
 
-def associations(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:
-    return cleaning.associations(snapshots.read(spark, data_dir, "associations"), keep)
+    def units(self) -> DataFrame:
+        return cleaning.legal_units(self.raw_units())
 
+    def associations(self) -> DataFrame:
+        return self._clean("associations", cleaning.associations)
 
-def addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.addresses(snapshots.read_spread(spark, data_dir, "addresses"))
+    def associations_with(self, raw_column: str) -> DataFrame:
+        return cleaning.associations(self.raw("associations"), keep=[raw_column])
 
+    def addresses(self) -> DataFrame:
+        return self._clean("addresses", cleaning.addresses)
 
-def registries(spark: SparkSession, data_dir: str, legal_units_dir: str | None = None) -> Registries:
-    return Registries(
-        sites(spark, data_dir),
-        units(spark, legal_units_dir or data_dir),
-        associations(spark, data_dir),
-        addresses(spark, data_dir),
-    )
+    def registries(self) -> Registries:
+        return Registries(self.sites(), self.units(), self.associations(), self.addresses())
 
+    def records(self, columns: Sequence[str] = unified.COLUMNS, needed: DataFrame | None = None) -> DataFrame:
+        """One unified record per site. Those whose `siret` is not among the `needed` may be left out."""
+        if self._built.unified.exists():
+            rows = self._built.unified.read()
+            return unified.first_rows(rows if needed is None else rows_of(rows, needed.select("siret")), columns)
+        registries = self.registries()
+        if needed is not None:
+            registries = registries.with_sites(rows_of(registries.sites, needed.select("siret")))
+        return unified.unique_records(registries, columns)
 
-def records(spark: SparkSession, data_dir: str, columns: Sequence[str] = unified.COLUMNS) -> DataFrame:
-    return unified.unique_records(registries(spark, data_dir), columns)
+    def activity_totals(self) -> DataFrame:
+        rows = _built_or(self._built.unified, lambda: unified.weighted_sites(self.registries()))
+        return statistics.activity_totals(rows)
 
+    def postal_stats(self) -> DataFrame:
+        return _built_or(self._built.stats, lambda: statistics.postal_stats(self.activity_totals()))
 
-def activity_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return statistics.activity_totals(unified.weighted_sites(registries(spark, data_dir)))
+    def corpus(self) -> DataFrame:
+        return _built_or(self._built.corpus, lambda: index.corpus(self.registries()))
 
+    def search_index(self) -> index.SearchIndex:
+        return self._built.search_index() if self._built.has_search() else index.SearchIndex.build(self.corpus())
 
-def updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.updates(snapshots.read(spark, data_dir, "establishment_updates"))
+    def vocabulary(self) -> DataFrame:
+        def postings() -> DataFrame:
+            return index.postings(index.searchable(self.registries(), index.INDEXED))
 
+        return index.vocabulary(_built_or(self._built.index, postings))
 
-def request_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return snapshots.read(spark, data_dir, "api_requests")
+    def updates(self) -> DataFrame:
+        return cleaning.updates(snapshots.read(self.spark, self.data_dir, "establishment_updates"))
 
+    def request_log(self) -> DataFrame:
+        return snapshots.read(self.spark, self.data_dir, "api_requests")
 
-def requests(spark: SparkSession, data_dir: str, endpoint: str) -> DataFrame:
-    return lookups.requests_to(request_log(spark, data_dir), endpoint)
+    def requests(self, endpoint: str) -> DataFrame:
+        return lookups.requests_to(self.request_log(), endpoint)

@@ -7,15 +7,14 @@ from pyspark.sql import functions as F
 
 from orgweave.functions.text import fold
 from orgweave.operators.minhash import similar_texts
-from orgweave.plans import inputs
+from orgweave.plans.inputs import Inputs
 from orgweave.registry import cascade, clusters, linking
-from orgweave.sources import snapshots
 from orgweave.warehouse import Warehouse
 
 
 def _evidence(spark: SparkSession, data_dir: str) -> cascade.Evidence:
-    raw_legal_units = snapshots.read_optional(spark, data_dir, "legal_units")
-    return cascade.Evidence(inputs.registries(spark, data_dir), raw_legal_units)
+    data = Inputs(spark, data_dir)
+    return cascade.Evidence(data.registries(), data.raw_units())
 
 
 def link_fuzzy_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,26 +36,28 @@ def link_all_tiers(
     """Publish the links of an ordered cascade of tiers; a site keeps those of the first tier that has any."""
     per_tier = {f"tier_{number}": F.count_if(F.col("tier") == number) for number in range(1, len(tiers) + 1)}
     links = cascade.cascade(_evidence(spark, data_dir), tiers)
-    return Warehouse(spark, output_dir).table("link_all_tiers", sort_by=["siret"]).publish(links, per_tier)
+    return Warehouse(spark, output_dir).table("link_all_tiers", sort_by=["siret"]).publish(links, per_tier).read()
 
 
 def association_link_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every association, whether and how it was linked to a site, or why not."""
-    return linking.outcomes(inputs.sites(spark, data_dir), inputs.associations(spark, data_dir))
+    data = Inputs(spark, data_dir)
+    return linking.outcomes(data.sites(), data.associations())
 
 
 def duplicate_association_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster the association ids that stand for one body, through shared sirets, former ids or titles."""
-    return clusters.duplicate_associations(inputs.associations(spark, data_dir, keep=["id_ex"]))
+    return clusters.duplicate_associations(Inputs(spark, data_dir).associations_with("id_ex"))
 
 
 def related_unit_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the legal units that ran the same shop, following takeovers through chains of any length."""
-    return clusters.related_units(inputs.sites(spark, data_dir))
+    return clusters.related_units(Inputs(spark, data_dir).sites())
 
 
 def approx_similar_names(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
     """Link candidates nationwide: association titles that closely resemble a legal unit's name."""
-    titles = inputs.associations(spark, data_dir).select(fold("titre_clean").alias("text"))
-    names = inputs.units(spark, data_dir).select(fold("nom_ul").alias("text"))
+    data = Inputs(spark, data_dir)
+    titles = data.associations().select(fold("titre_clean").alias("text"))
+    names = data.units().select(fold("nom_ul").alias("text"))
     return similar_texts(titles, names, threshold).toDF("title", "unit_name", "similarity")

@@ -5,7 +5,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orgweave.plans import inputs
+from orgweave.plans.inputs import Inputs
 from orgweave.registry import linking, statistics, unified
 from orgweave.registry.cleaning import Registries
 from orgweave.search import index
@@ -20,9 +20,9 @@ def publish_records(warehouse: Warehouse, registries: Registries) -> DataFrame:
     return warehouse.publish_unified(unified.records(registries, links))
 
 
-def publish_search_tables(warehouse: Warehouse, registries: Registries) -> DataFrame:
-    """Publish the corpus and its index, and return the latter."""
-    return warehouse.publish_index(index.postings(warehouse.corpus.publish(index.corpus(registries))))
+def publish_search_tables(warehouse: Warehouse, registries: Registries) -> None:
+    documents = scratch.checkpoint(index.corpus(registries))
+    warehouse.publish_search(documents, index.postings(documents))
 
 
 def publish_all(warehouse: Warehouse, registries: Registries) -> None:
@@ -42,7 +42,7 @@ def publish_all(warehouse: Warehouse, registries: Registries) -> None:
 
 def cleaned_once(spark: SparkSession, data_dir: str) -> Registries:
     """The registries, with the two large ones staged so that the many tables built on them clean them once."""
-    registries = inputs.registries(spark, data_dir)
+    registries = Inputs(spark, data_dir).registries()
     sites, addresses = together(
         spark,
         partial(scratch.stage, registries.sites),
@@ -76,18 +76,20 @@ def load_and_publish(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def link_associations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the links between sites and associations: by siret, then by siren for sites still unlinked."""
-    links = linking.links(inputs.sites(spark, data_dir), inputs.associations(spark, data_dir))
+    data = Inputs(spark, data_dir)
+    links = linking.links(data.sites(), data.associations())
     return Warehouse(spark, output_dir).publish_links(links)
 
 
 def unified_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish every site with its resolved name, association link and coordinates."""
-    return publish_records(Warehouse(spark, output_dir), inputs.registries(spark, data_dir))
+    return publish_records(Warehouse(spark, output_dir), Inputs(spark, data_dir).registries())
 
 
 def unified_without_legal_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unified table as a build gives it when the optional legal-unit source has not been delivered."""
-    registries = inputs.registries(spark, data_dir, legal_units_dir=scratch.new_folder(spark))
+    data, undelivered = Inputs(spark, data_dir), Inputs(spark, scratch.new_folder(spark))
+    registries = Registries(data.sites(), undelivered.units(), data.associations(), data.addresses())
     links = scratch.stage(linking.links(registries.sites, registries.associations))
     return unified.records(registries, links).select(
         "siret",
@@ -105,20 +107,22 @@ def unified_without_legal_units(spark: SparkSession, data_dir: str) -> DataFrame
 
 def unique_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly one unified record per site, by a repeatable choice."""
-    return inputs.records(spark, data_dir)
+    return Inputs(spark, data_dir).records()
 
 
 def postal_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish each postal code's counts of organisations and its most frequent activity."""
-    stats = statistics.postal_stats(inputs.activity_totals(spark, data_dir))
-    return Warehouse(spark, output_dir).stats.publish(stats)
+    stats = statistics.postal_stats(Inputs(spark, data_dir).activity_totals())
+    return Warehouse(spark, output_dir).stats.publish(stats).read()
 
 
 def search_corpus(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish one searchable document per named site with a postal code, stored by department."""
-    return Warehouse(spark, output_dir).corpus.publish(index.corpus(inputs.registries(spark, data_dir)))
+    return Warehouse(spark, output_dir).corpus.publish(index.corpus(Inputs(spark, data_dir).registries())).read()
 
 
 def search_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the corpus and its index of names and signs, which is blind to case and accents."""
-    return publish_search_tables(Warehouse(spark, output_dir), inputs.registries(spark, data_dir))
+    warehouse = Warehouse(spark, output_dir)
+    publish_search_tables(warehouse, Inputs(spark, data_dir).registries())
+    return warehouse.index.read()

@@ -2,30 +2,30 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orgweave.plans import inputs
+from orgweave.plans.inputs import Inputs
 from orgweave.registry import statistics
 
 
 def postal_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each postal code's percentages of companies, associations and closed sites."""
-    return statistics.postal_shares(statistics.postal_stats(inputs.activity_totals(spark, data_dir)))
+    return statistics.postal_shares(statistics.postal_stats(Inputs(spark, data_dir).activity_totals()))
 
 
 def postal_activity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The activities of each postal code, counted and ranked."""
-    return statistics.ranked_activities(inputs.activity_totals(spark, data_dir))
+    return statistics.ranked_activities(Inputs(spark, data_dir).activity_totals())
 
 
 def area_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registry at postal, department and national level, with organisations and leading activities."""
-    return statistics.area_rollup(inputs.records(spark, data_dir, statistics.AREA_COLUMNS))
+    return statistics.area_rollup(Inputs(spark, data_dir).records(statistics.AREA_COLUMNS))
 
 
 def legal_unit_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each organisation over its sites: size, spread, head office, main activity and association status."""
-    return statistics.unit_rollup(inputs.records(spark, data_dir, statistics.UNIT_COLUMNS))
+    return statistics.unit_rollup(Inputs(spark, data_dir).records(statistics.UNIT_COLUMNS))
 
 
 def shared_address_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses where ten or more organisations are registered, such as mailbox services."""
-    return statistics.address_hubs(inputs.sites(spark, data_dir))
+    return statistics.address_hubs(Inputs(spark, data_dir).sites())

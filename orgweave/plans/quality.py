@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 from orgweave import schemas
 from orgweave.operators import comparison, profiling
 from orgweave.operators.joins import replace_keys
-from orgweave.plans import inputs
+from orgweave.plans.inputs import Inputs
 from orgweave.registry import audits, monitoring, unified
-from orgweave.sources import scratch, snapshots
+from orgweave.sources import scratch
 from orgweave.warehouse import Warehouse
 
 JOIN_KEYS = ("siren", "ban_key", "postal_code")
 
 
 def _raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {name: snapshots.read(spark, data_dir, name) for name in schemas.REGISTRIES}
+    return {name: Inputs(spark, data_dir).raw(name) for name in schemas.REGISTRIES}
 
 
 def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,39 +49,40 @@ def snapshot_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the unified table is linked to an association, by method, and how much is geocoded."""
-    return audits.coverage(unified.weighted_sites(inputs.registries(spark, data_dir)))
+    return audits.coverage(unified.weighted_sites(Inputs(spark, data_dir).registries()))
 
 
 def join_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sites that appear more than once in the unified table, and which input multiplied them."""
-    return audits.fan_out(unified.weighted_sites(inputs.registries(spark, data_dir)))
+    return audits.fan_out(unified.weighted_sites(Inputs(spark, data_dir).registries()))
 
 
 def referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sites against legal units: orphans on both sides, repeated units, inconsistent ids and head offices."""
-    return audits.referential_integrity(inputs.sites(spark, data_dir), inputs.units(spark, data_dir))
+    data = Inputs(spark, data_dir)
+    return audits.referential_integrity(data.sites(), data.units())
 
 
 def address_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Address keys that the address base places at several points, and how far those spread."""
-    return audits.address_key_conflicts(inputs.addresses(spark, data_dir))
+    return audits.address_key_conflicts(Inputs(spark, data_dir).addresses())
 
 
 def coordinate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Address points over 20 km from the middle of their postal code, such as swapped or zeroed ones."""
-    return audits.coordinate_outliers(inputs.addresses(spark, data_dir))
+    return audits.coordinate_outliers(Inputs(spark, data_dir).addresses())
 
 
 def approx_area_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cheap estimates of the distinct organisations, addresses and postal codes per department and overall."""
-    return audits.area_coverage(inputs.sites(spark, data_dir))
+    return audits.area_coverage(Inputs(spark, data_dir).sites())
 
 
 def approx_hot_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that hold a thousandth or more of a join key, such as blank addresses and large networks."""
-    return profiling.heavy_hitters(inputs.sites(spark, data_dir), JOIN_KEYS, one_in=1_000)
+    return profiling.heavy_hitters(Inputs(spark, data_dir).sites(), JOIN_KEYS, one_in=1_000)
 
 
 def approx_latency_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each endpoint's daily 95th-percentile response time against its service target."""
-    return monitoring.latency_targets(inputs.request_log(spark, data_dir).dropDuplicates(["request_id"]))
+    return monitoring.latency_targets(Inputs(spark, data_dir).request_log().dropDuplicates(["request_id"]))

@@ -4,13 +4,12 @@ A site's rows depend on no other site, so only the updated sirets are recomputed
 tables of its output folder, and first builds them from the snapshots if they aren't there.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from orgweave.operators import comparison
 from orgweave.operators.joins import replace_keys, skew_join
-from orgweave.plans import inputs, load
+from orgweave.plans import load
+from orgweave.plans.inputs import Inputs
 from orgweave.registry import changes, linking, unified
 from orgweave.search import index
 from orgweave.session import together
@@ -20,72 +19,84 @@ from orgweave.warehouse import Warehouse
 
 def merge_establishment_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge upserts and deletes into the clean establishments, despite late and repeated deliveries."""
+    data = Inputs(spark, data_dir)
     table = Warehouse(spark, output_dir).table("current_establishments")
     target, winners, delivered = together(
         spark,
-        lambda: table.read() if table.exists() else table.publish(changes.as_target(inputs.sites(spark, data_dir))),
-        lambda: scratch.stage(changes.latest(inputs.updates(spark, data_dir))),
+        lambda: table.ensure(lambda: changes.as_target(data.sites())).read(),
+        lambda: scratch.stage(changes.latest(data.updates())),
         snapshots.read(spark, data_dir, "establishment_updates").count,
     )
     applied = changes.merge_outcomes(target, winners).first().asDict()
     counts = applied | {"ignored": delivered - sum(applied.values())}
-    return changes.current_sites(table.publish(changes.merge(target, winners), notes=lambda: counts))
+    return changes.current_sites(table.publish(changes.merge(target, winners), notes=lambda: counts).read())
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str, newer_dir: str | None = None) -> DataFrame:
     """The sites added, removed or changed in the snapshot of `newer_dir`, or else by the change feed."""
-    old = scratch.stage(inputs.sites(spark, data_dir))
+    data = Inputs(spark, data_dir)
+    old = scratch.stage(data.sites())
     if newer_dir:
         return comparison.diff(old, inputs.sites(spark, newer_dir), "siret")
-    merged = changes.merge(changes.as_target(old), inputs.updates(spark, data_dir))
+    merged = changes.merge(changes.as_target(old), data.updates())
     return comparison.diff(old, changes.surviving(merged), "siret")
 
 
 def establishment_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validity periods of each site's name, address, activity and status."""
-    return changes.history(inputs.sites(spark, data_dir), inputs.updates(spark, data_dir))
+    data = Inputs(spark, data_dir)
+    return changes.history(data.sites(), data.updates())
 
 
 def _winning_updates(warehouse: Warehouse, data_dir: str) -> DataFrame:
     """The winner of each siret in the feed, where the updates of earlier feeds compete too."""
-    feed = inputs.updates(warehouse.spark, data_dir)
+    feed = Inputs(warehouse.spark, data_dir).updates()
     seen = warehouse.table("winning_updates")
     if not seen.exists():
-        return seen.publish(changes.latest(feed))
-    winners = seen.publish(changes.latest(seen.read().unionByName(feed)))
+        return seen.publish(changes.latest(feed)).read()
+    winners = seen.publish(changes.latest(seen.read().unionByName(feed))).read()
     return winners.join(feed.select("siret").distinct(), "siret", "left_semi")
 
 
 def refresh_unified_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the change feed to the published links and unified table; the result equals a full rebuild."""
-    warehouse, registries = Warehouse(spark, output_dir), inputs.registries(spark, data_dir)
-    old_rows, winners = together(
-        spark,
-        warehouse.unified.read if warehouse.unified.exists() else partial(load.publish_records, warehouse, registries),
-        partial(_winning_updates, warehouse, data_dir),
-    )
-    sirets, changed = winners.select("siret"), registries.with_sites(changes.surviving(winners))
-    new_links = scratch.stage(linking.links(changed.sites, changed.associations))
-    _, rows = together(
+    warehouse, registries = Warehouse(spark, output_dir), Inputs(spark, data_dir).registries()
+
+    def publish_snapshot() -> None:
+        if not warehouse.unified.exists():
+            load.publish_records(warehouse, registries)
+
+    def recompute() -> tuple[DataFrame, DataFrame, DataFrame]:
+        winners = _winning_updates(warehouse, data_dir)
+        changed = registries.with_sites(changes.surviving(winners))
+        links = scratch.stage(linking.links(changed.sites, changed.associations))
+        return winners.select("siret"), links, scratch.stage(unified.records(changed, links))
+
+    _, (sirets, new_links, new_rows) = together(spark, publish_snapshot, recompute)
+    together(
         spark,
         lambda: warehouse.publish_links(replace_keys(warehouse.links.read(), sirets, new_links)),
-        lambda: warehouse.publish_unified(replace_keys(old_rows, sirets, unified.records(changed, new_links))),
+        lambda: warehouse.publish_unified(replace_keys(warehouse.unified.read(), sirets, new_rows)),
     )
-    return rows
+    return warehouse.unified.read()
 
 
 def refresh_search_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the change feed to the published corpus and index, and return the index entries that changed."""
-    warehouse, registries = Warehouse(spark, output_dir), inputs.registries(spark, data_dir)
-    publish = partial(load.publish_search_tables, warehouse, registries)
-    old_postings, winners = together(
-        spark,
-        warehouse.index.read if warehouse.index.exists() else publish,
-        partial(_winning_updates, warehouse, data_dir),
+    warehouse, registries = Warehouse(spark, output_dir), Inputs(spark, data_dir).registries()
+
+    def publish_snapshot() -> None:
+        if not warehouse.has_search():
+            load.publish_search_tables(warehouse, registries)
+
+    def recompute() -> tuple[DataFrame, DataFrame]:
+        winners = _winning_updates(warehouse, data_dir)
+        changed = registries.with_sites(changes.surviving(winners))
+        return winners.select("siret"), scratch.stage(index.corpus(changed))
+
+    _, (sirets, documents) = together(spark, publish_snapshot, recompute)
+    old, postings = warehouse.search_index(), index.postings(documents)
+    warehouse.publish_search(
+        replace_keys(old.documents, sirets, documents), replace_keys(old.postings, sirets, postings)
     )
-    sirets = winners.select("siret")
-    documents = scratch.stage(index.corpus(registries.with_sites(changes.surviving(winners))))
-    new_postings = index.postings(documents)
-    warehouse.corpus.publish(replace_keys(warehouse.corpus.read(), sirets, documents))
-    warehouse.publish_index(replace_keys(old_postings, sirets, new_postings))
-    return index.changed_entries(skew_join(old_postings, sirets, "siret", "left_semi"), new_postings)
+    return index.changed_entries(skew_join(old.postings, sirets, "siret", "left_semi"), postings)

@@ -2,49 +2,55 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orgweave.plans import inputs, load
-from orgweave.search import answers, index, suggestions
-from orgweave.search.index import SearchIndex
+from orgweave.plans import load
+from orgweave.plans.inputs import Inputs
+from orgweave.registry import lookups
+from orgweave.search import answers, suggestions
+from orgweave.sources import scratch
 from orgweave.warehouse import Warehouse
 
 
-def _corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    return index.corpus(inputs.registries(spark, data_dir))
-
-
-def _vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return index.vocabulary(index.postings(index.searchable(inputs.registries(spark, data_dir), index.INDEXED)))
-
-
 def search_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most relevant sites for every plain search, matching word beginnings, within its area filters."""
-    return answers.ranked(inputs.requests(spark, data_dir, "search"), SearchIndex.build(_corpus(spark, data_dir)))
+    data = Inputs(spark, data_dir)
+    return answers.ranked(data.requests("search"), data.search_index())
 
 
 def search_substring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten literal substring matches for every search that holds punctuation or an operator word."""
-    return answers.substring(inputs.requests(spark, data_dir, "search"), _corpus(spark, data_dir))
+    data = Inputs(spark, data_dir)
+    return answers.substring(data.requests("search"), data.corpus())
 
 
 def search_responses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The nested response to every search, from the published search tables; publishes them if need be."""
-    warehouse = Warehouse(spark, output_dir)
-    if not warehouse.index.exists():
-        load.publish_search_tables(warehouse, inputs.registries(spark, data_dir))
-    return answers.responses(inputs.requests(spark, data_dir, "search"), warehouse.search_index())
+    data, warehouse = Inputs(spark, data_dir), Warehouse(spark, data_dir)
+    if not warehouse.has_search():
+        warehouse = Warehouse(spark, output_dir)
+        load.publish_search_tables(warehouse, data.registries())
+    return answers.responses(data.requests("search"), warehouse.search_index())
+
+
+def search_box_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the page lists for everything typed into the search box: the site of an id, or the hits of a text."""
+    data = Inputs(spark, data_dir)
+    routed = scratch.checkpoint(lookups.route(data.requests("search_box")))
+    records = data.records(answers.SHOWN, needed=routed.selectExpr("query AS siret"))
+    return answers.search_box(routed, records, data.search_index())
 
 
 def search_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every plain search's matches before and after its filters, to find the too broad and the empty."""
-    search_index = SearchIndex.build(_corpus(spark, data_dir))
-    return answers.match_counts(inputs.requests(spark, data_dir, "search"), search_index)
+    data = Inputs(spark, data_dir)
+    return answers.match_counts(data.requests("search"), data.search_index())
 
 
 def search_autocomplete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type-ahead suggestions: the ten commonest name terms for each beginning of two to five characters."""
-    return suggestions.autocomplete(_vocabulary(spark, data_dir))
+    return suggestions.autocomplete(Inputs(spark, data_dir).vocabulary())
 
 
 def search_spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A correction for every searched word that matches nothing in the index."""
-    return suggestions.spelling(inputs.requests(spark, data_dir, "search"), _vocabulary(spark, data_dir))
+    data = Inputs(spark, data_dir)
+    return suggestions.spelling(data.requests("search"), data.vocabulary())

@@ -6,60 +6,59 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orgweave.operators.joins import skew_join
-from orgweave.plans import inputs, load
+from orgweave.plans import load
+from orgweave.plans.inputs import Inputs
 from orgweave.registry import lookups, statistics, unified
 from orgweave.session import together
 from orgweave.warehouse import LOOKUP_KEYS, Warehouse
 
 
-def _postal_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return statistics.postal_stats(inputs.activity_totals(spark, data_dir))
-
-
 def lookup_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every site lookup with the nested record, or a bad-format or not-found error."""
-    log = inputs.request_log(spark, data_dir)
-    requested = inputs.registries(spark, data_dir).only(lookups.requested_sirets(log))
-    documents = lookups.documents(unified.unique_records(requested))
-    return lookups.answer_records(lookups.requests_to(log, "siret"), documents)
+    data = Inputs(spark, data_dir)
+    records = data.records(needed=lookups.requested_sirets(data.request_log()))
+    return lookups.answer_records(data.requests("siret"), lookups.documents(records))
 
 
 def lookup_postal_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every postal-code request with the nested area profile, or an error."""
-    return lookups.answer_postal_stats(inputs.requests(spark, data_dir, "stats"), _postal_stats(spark, data_dir))
+    data = Inputs(spark, data_dir)
+    return lookups.answer_postal_stats(data.requests("stats"), data.postal_stats())
 
 
 def lookup_postal_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every distribution request with the compact area profile, or an error."""
-    requests = inputs.requests(spark, data_dir, "distribution")
-    return lookups.answer_postal_distribution(requests, _postal_stats(spark, data_dir))
+    data = Inputs(spark, data_dir)
+    return lookups.answer_postal_distribution(data.requests("distribution"), data.postal_stats())
 
 
 def route_search_box(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify what users typed into the search box as a site id, a text search or unusable input."""
-    return lookups.route(inputs.requests(spark, data_dir, "search_box"))
+    return lookups.route(Inputs(spark, data_dir).requests("search_box"))
 
 
 def record_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every site's display card: status label, address line, association id and area profile."""
-    return lookups.cards(inputs.records(spark, data_dir), _postal_stats(spark, data_dir))
+    data = Inputs(spark, data_dir)
+    return lookups.cards(data.records(), data.postal_stats())
 
 
 def export_record_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export every site as one line of nested JSON, and return the documents as read back."""
     export = Warehouse(spark, output_dir).table("record_documents", file_format="json")
-    return export.publish(lookups.documents(inputs.records(spark, data_dir)))
+    return export.publish(lookups.documents(Inputs(spark, data_dir).records())).read()
 
 
 def keyed_layout_lookups(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the unified table sorted by each lookup key, and count the rows of every requested key in it."""
+    data = Inputs(spark, data_dir)
     warehouse = Warehouse(spark, output_dir)
-    rows = load.publish_records(warehouse, inputs.registries(spark, data_dir))
+    rows = load.publish_records(warehouse, data.registries())
     copies = [warehouse.unified_by(key) for key in LOOKUP_KEYS if key != "siret"]
     together(spark, *(partial(copy.publish, rows) for copy in copies))
 
     key = ["key_kind", "key_value"]
-    requested = lookups.requested_keys(inputs.request_log(spark, data_dir))
+    requested = lookups.requested_keys(data.request_log())
     stored = (
         warehouse.unified_by(kind).read().select(F.lit(kind), kind, "status").toDF(*key, "status")
         for kind in LOOKUP_KEYS

@@ -5,8 +5,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orgweave.operators.joins import skew_join
-from orgweave.plans import inputs, load
+from orgweave.operators.joins import rows_of
+from orgweave.plans import load
+from orgweave.plans.inputs import Inputs
 from orgweave.registry import unified, validation
 from orgweave.registry.validation import Expectations
 from orgweave.sources import snapshots
@@ -20,7 +21,7 @@ def check_tables(warehouse: Warehouse, expected: Expectations, record_checks: Da
     rows, stats, search = warehouse.unified.read(), warehouse.stats.read(), warehouse.search_index()
     observations = validation.volumes(rows, warehouse.links.read(), stats, search.documents)
     if record_checks is not None:
-        known = skew_join(rows, record_checks.select("siret").distinct(), "siret", "left_semi")
+        known = rows_of(rows, record_checks.select("siret"))
         outcomes = validation.known_records(record_checks, unified.first_rows(known))
         observations = observations.union(validation.probes(rows, stats, search, outcomes, expected))
     table = warehouse.report("validation")
@@ -29,7 +30,7 @@ def check_tables(warehouse: Warehouse, expected: Expectations, record_checks: Da
         "failed": F.expr("count_if(check_name != 'overall' AND NOT passed)"),
         "total": F.expr("count_if(check_name != 'overall')"),
     }
-    report = table.publish(validation.report(observations, expected), tally)
+    report = table.publish(validation.report(observations, expected), tally).read()
     if (counts := table.counts())["failed"]:
         log.error("validation failed %d of %d checks, see %s", counts["failed"], counts["total"], table.location())
     return report
@@ -43,7 +44,7 @@ def validate_registry(
     It checks the tables published in the output folder, and loads them first if they aren't there.
     """
     warehouse = Warehouse(spark, output_dir)
-    if not all(table.exists() for table in (warehouse.unified, warehouse.stats, warehouse.index)):
+    if not (warehouse.unified.exists() and warehouse.stats.exists() and warehouse.has_search()):
         load.publish_all(warehouse, load.cleaned_once(spark, data_dir))
     return check_tables(warehouse, expected, snapshots.read_optional(spark, data_dir, "record_checks"))
 
@@ -51,5 +52,5 @@ def validate_registry(
 def check_known_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the operator's expectations about known sites: presence, absence, filled columns and values."""
     checks = snapshots.read(spark, data_dir, "record_checks")
-    records = unified.unique_records(inputs.registries(spark, data_dir).only(checks))
+    records = Inputs(spark, data_dir).records(needed=checks)
     return validation.known_records(checks, records)

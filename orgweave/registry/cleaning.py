@@ -12,7 +12,6 @@ from orgweave.functions.addresses import address_key, expand_street_type, street
 from orgweave.functions.dates import parse_date
 from orgweave.functions.identifiers import clean_postal_code, clean_siret, decode_status, digits, has_postal_code
 from orgweave.functions.text import or_empty, or_null, strip, strip_spaces, tidy
-from orgweave.operators.joins import skew_join
 
 SITE_COLUMNS = [
     "siret",
@@ -44,12 +43,9 @@ class Registries:
     addresses: DataFrame
 
     def with_sites(self, sites: DataFrame) -> "Registries":
+        """The same registries around other sites. No siret's records depend on the rows of another."""
         return replace(self, sites=sites)
 
-    def only(self, sirets: DataFrame) -> "Registries":
-        """The registries cut down to some sites. A site's record never depends on another siret's rows."""
-        return self.with_sites(skew_join(self.sites, sirets.select("siret").distinct(), "siret", "left_semi"))
-
 
 def _has_valid_siret() -> Column:
     return F.length(digits("siret")) == 14

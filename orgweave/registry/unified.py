@@ -151,23 +151,27 @@ def resolve(sites: DataFrame, partners: Partners) -> DataFrame:
     return _with_partners(sites, partners).withColumns(unit).withColumns(_name_columns() | _point_columns())
 
 
+def _deciding(order: Sequence[str], columns: Sequence[str]) -> list[Column]:
+    """As much of an ascending order as it takes to settle the columns: rows that tie that far agree in them."""
+    settled = {"latitude", *columns, *(["addr_street"] if "ban_key" in columns else [])}
+    depth = max(position for position, name in enumerate(order, 1) if name in settled)
+    return [F.asc_nulls_last(name) for name in order[:depth]]
+
+
 def unique_records(
     registries: Registries, columns: Sequence[str] = COLUMNS, among: Column | None = None
 ) -> DataFrame:
     """The first unified row of each siret, optionally `among` those that meet a condition on the site.
 
-    Naming the `columns` keeps the others out of scans and shuffles: rows that tie up to the last named column
-    of the order are interchangeable.
+    Naming the `columns` keeps most others out of scans and shuffles.
     """
     partners = Partners.of(registries)
     rows = resolve(registries.sites, partners)
     if among is not None:
         rows = rows.where(among)
-    deciding = {"latitude", *columns, *(["addr_street"] if "ban_key" in columns else [])}
-    depth = max(position for position, name in enumerate(ROW_ORDER, 1) if name in deciding)
-    chosen = first_per_key(rows, ["siret"], [F.asc_nulls_last(name) for name in ROW_ORDER[:depth]])
+    chosen = first_per_key(rows, ["siret"], _deciding(ROW_ORDER, columns))
     linked = chosen.join(linking.best_links(registries.sites, partners.claims), "siret", "left")
-    return linked.withColumns(_link_columns()).select(*columns)
+    return linked.withColumns(_link_columns()).selectExpr(*columns)
 
 
 def weighted_sites(registries: Registries) -> DataFrame:
@@ -182,8 +186,7 @@ def weigh(sites: DataFrame, partners: Partners) -> DataFrame:
     return weighted.fillna(0, ["unit_matches", "link_rows", "address_matches"])
 
 
-def first_rows(unified_rows: DataFrame) -> DataFrame:
+def first_rows(unified_rows: DataFrame, columns: Sequence[str] = COLUMNS) -> DataFrame:
     """`unique_records` for a unified table that has already been built."""
-    ascending = ["id_rna", *ROW_ORDER, "date_publication_jo", "asso_nature"]
-    order = [F.desc_nulls_last("rna_match_score"), *map(F.asc_nulls_last, ascending)]
-    return first_per_key(unified_rows, ["siret"], order)
+    ascending = _deciding(["id_rna", *ROW_ORDER, "date_publication_jo", "asso_nature"], columns)
+    return first_per_key(unified_rows, ["siret"], [F.desc("rna_match_score"), *ascending]).selectExpr(*columns)

@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orgweave.functions.text import is_blank
-from orgweave.operators.joins import skew_join
+from orgweave.operators.joins import keep_parallel, skew_join
 from orgweave.operators.ranking import top_per_key
 from orgweave.operators.text_matching import prefix_join, substring_join
 from orgweave.registry.lookups import INVALID_FORMAT
 from orgweave.search.index import SearchIndex, occurrences
 from orgweave.search.requests import LITERAL_MARK, NATION, areas_of, literal, plain
+from orgweave.session import together
 from orgweave.sources.scratch import checkpoint
 
 HITS = 10
@@ -27,14 +28,20 @@ def _matches(searches: DataFrame, index: SearchIndex) -> DataFrame:
     occurrences in the document) and `doc_counts` (the documents that hold it anywhere).
     """
     wanted = searches.withColumn("word", F.explode(F.array_distinct("words")))
-    completions = prefix_join(wanted.select("word").distinct(), index.postings.select("term").distinct())
-    hits = checkpoint(
-        skew_join(index.postings, completions, "term")
+    terms = keep_parallel(index.postings.select("term").distinct(), ["term"])
+    hits = skew_join(index.postings, prefix_join(wanted.select("word").distinct(), terms), "term")
+    # A document has few hits, so one shuffle by document serves both aggregations and the join.
+    hit_documents = checkpoint(
+        keep_parallel(hits.select("siret", "doc_length", "word", occurrences().alias("frequency")), ["siret"])
         .groupBy("siret", "doc_length", "word")
-        .agg(F.sum(occurrences()).alias("frequency"))
+        .agg(F.sum("frequency").alias("frequency"))
+        .groupBy("siret", "doc_length")
+        .agg(F.map_from_entries(F.collect_list(F.struct("word", "frequency"))).alias("frequency"))
+        .join(index.documents.select(*SHOWN, "postal_code"), "siret")
     )
+    holders = hit_documents.withColumn("word", F.explode(F.map_keys("frequency")))
     anchored = (
-        skew_join(wanted, hits.groupBy("word").count(), "word")
+        skew_join(wanted, holders.groupBy("word").count(), "word")
         .groupBy("words", "area")
         .agg(
             F.min(F.struct("count", "word"))["word"].alias("word"),
@@ -42,14 +49,8 @@ def _matches(searches: DataFrame, index: SearchIndex) -> DataFrame:
         )
         .where("size(doc_counts) = size(array_distinct(words))")
     )
-    candidates = (
-        hits.groupBy("siret", "doc_length")
-        .agg(F.map_from_entries(F.collect_list(F.struct("word", "frequency"))).alias("frequency"))
-        .join(index.documents, "siret")
-        .withColumn("word", F.explode(F.map_keys("frequency")))
-        .withColumn("area", F.explode(areas_of("postal_code")))
-    )
-    has_every_word = F.size(F.array_except("words", F.map_keys("frequency"))) == 0
+    candidates = holders.withColumn("area", F.explode(areas_of("postal_code")))
+    has_every_word = F.expr("size(words) = 1 OR size(array_except(words, map_keys(frequency))) = 0")
     return skew_join(candidates, anchored, ["word", "area"]).where(has_every_word)
 
 
@@ -88,16 +89,37 @@ def substring(requests: DataFrame, documents: DataFrame, hits: int = HITS) -> Da
     return skew_join(asked, first, search).select("request_id", "hit_rank", *SHOWN)
 
 
-def responses(requests: DataFrame, index: SearchIndex) -> DataFrame:
-    """The full response to every request: an error if it is blank, else its ranked or substring hits."""
-    hits = ranked(requests, index).drop("score").unionByName(substring(requests, index.documents))
+def _hits(requests: DataFrame, index: SearchIndex) -> DataFrame:
+    by_words, by_substring = together(
+        requests.sparkSession,
+        lambda: ranked(requests, index),
+        lambda: checkpoint(substring(requests, index.documents)),
+    )
+    return by_words.drop("score").unionByName(by_substring)
+
+
+def _listed(hits: DataFrame) -> DataFrame:
+    """Each request's few hits as one ordered list of `results`."""
     result = F.struct("siret", "name", F.col("city").alias("address_city"), "is_association").alias("result")
-    listed = hits.groupBy("request_id").agg(
-        F.sort_array(F.collect_list(F.struct("hit_rank", result)))["result"].alias("results")
+    ordered = F.sort_array(F.collect_list(F.struct("hit_rank", result)))
+    return hits.groupBy("request_id").agg(ordered["result"].alias("results"))
+
+
+def search_box(routed: DataFrame, records: DataFrame, index: SearchIndex) -> DataFrame:
+    """Each routed input with its `results`: the site of an id, the hits of a text, and none if it is unusable."""
+    texts = routed.where("route = 'text'").selectExpr(
+        "request_id", "query AS argument", "dept_filter AS dept", "string(NULL) AS postal_code"
     )
+    ids = routed.where("route = 'siret'").selectExpr("request_id", "1 AS hit_rank", "query AS siret")
+    hits = _hits(texts, index).unionByName(skew_join(ids, records.select(*SHOWN), "siret"))
+    return routed.join(_listed(hits), "request_id", "left").withColumn("results", F.coalesce("results", F.array()))
+
+
+def responses(requests: DataFrame, index: SearchIndex) -> DataFrame:
+    """The full response to every request: an error if it is blank, else its ranked or substring hits."""
     blank = is_blank("argument")
     results = F.when(~blank, F.coalesce("results", F.array()))
-    return requests.join(listed, "request_id", "left").select(
+    return requests.join(_listed(_hits(requests, index)), "request_id", "left").select(
         "request_id",
         F.when(blank, 400).otherwise(200).alias("http_status"),
         F.when(blank, INVALID_FORMAT).alias("error"),

@@ -32,7 +32,7 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     rows, file = read(spark, data_dir, name), Location(spark, path_of(data_dir, name))
     size = file.size() if file.is_file() else 0
     tasks = min(size // BYTES_WORTH_A_TASK, spark.sparkContext.defaultParallelism)
-    return rows.repartition(tasks) if tasks > 2 * (1 + size // SMALLEST_SPLIT_BYTES) else rows
+    return rows.repartition(tasks) if tasks > 3 * (1 + size // SMALLEST_SPLIT_BYTES) else rows
 
 
 def read_optional(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -11,6 +11,7 @@ import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -82,7 +83,7 @@ class Versions:
         rows: DataFrame,
         measures: Mapping[str, Column] | None = None,
         notes: Callable[[], Mapping] = dict,
-    ) -> dict:
+    ) -> None:
         folder = f"{version:010d}-{uuid.uuid4().hex}"
         order = [*self.layout.partition_by, *self.layout.sort_by]
         if order:
@@ -101,7 +102,6 @@ class Versions:
         commit = {"schema": rows.schema.jsonValue(), "counts": counts}
         self._commit_file(folder).create_text(json.dumps(commit))
         log.info("wrote %s: %s", self.path, counts)
-        return counts
 
 
 class Table(Versions):
@@ -115,13 +115,17 @@ class Table(Versions):
         rows: DataFrame,
         measures: Mapping[str, Column] | None = None,
         notes: Callable[[], Mapping] = dict,
-    ) -> DataFrame:
-        """Replace the table and return its new rows, read back.
+    ) -> Self:
+        """Replace the table's rows.
 
         `measures` are aggregates taken during the write. `notes` is called after it for further counts.
         """
         self._write(max(self.committed(), default=0) + 1, rows, measures, notes)
-        return self.read()
+        return self
+
+    def ensure(self, rows: Callable[[], DataFrame]) -> Self:
+        """Publish `rows()` unless the table is already complete."""
+        return self if self.exists() else self.publish(rows())
 
     def read(self) -> DataFrame:
         return self._read(self._latest())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orgweave import schemas
-from orgweave.plans import inputs
+from orgweave.plans.inputs import Inputs
 from orgweave.registry import cleaning, linking, unified
 from orgweave.session import together
 from orgweave.sources import landing, scratch, snapshots
@@ -58,7 +58,7 @@ def stream_unified_records(
 ) -> DataFrame:
     """Clean arriving establishment rows, give each its best name, link and point, and append it to a table."""
     root = f"{Warehouse(spark, output_dir).root}/enriched_establishments"
-    partners = unified.Partners.of(inputs.registries(spark, data_dir)).staged()
+    partners = unified.Partners.of(Inputs(spark, data_dir).registries()).staged()
     sites = cleaning.establishments(snapshots.read_stream(spark, data_dir, "establishments", files_per_batch))
     enriched = linking.with_claims(unified.resolve(sites, partners), partners.claims).select(
         "siret",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orgweave.functions.dates import HOUR_SECONDS, time_bucket
 from orgweave.functions.identifiers import clean_siret, is_siret
-from orgweave.plans import inputs
+from orgweave.plans.inputs import Inputs
 from orgweave.registry import lookups, monitoring
 from orgweave.sources import snapshots
 from orgweave.streaming.sinks import AppendTable, UpsertTable, drain, stateful_batches
@@ -18,10 +18,8 @@ def stream_record_lookups(
     """Answer each site lookup once from the published records, and append the answers to a table."""
     warehouse = Warehouse(spark, output_dir)
     root = f"{warehouse.root}/lookup_answers"
-    records = warehouse.table("unique_records")
-    documents = lookups.documents(
-        records.read() if records.exists() else records.publish(inputs.records(spark, data_dir))
-    )
+    records = warehouse.table("unique_records").ensure(lambda: Inputs(spark, data_dir).records())
+    documents = lookups.documents(records.read())
     requests = lookups.requests_to(snapshots.read_stream(spark, data_dir, "api_requests", files_per_batch), "siret")
     answers = AppendTable(spark, f"{root}/rows", lookups.answer_records(requests, documents).schema)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orgweave.operators.joins import replace_keys, skew_join
-from orgweave.plans import inputs
+from orgweave.plans.inputs import Inputs
 from orgweave.registry import changes, cleaning, statistics, unified
 from orgweave.sources import scratch, snapshots
 from orgweave.streaming.sinks import AppendTable, UpsertTable, drain, stateful_batches
@@ -49,12 +49,10 @@ def stream_postal_stats(
     """
     warehouse = Warehouse(spark, output_dir)
     root = f"{warehouse.root}/live_postal_stats"
-    registries = inputs.registries(spark, data_dir)
+    registries = Inputs(spark, data_dir).registries()
     partners = unified.Partners.of(registries).staged()
     snapshot = warehouse.table("live_postal_stats/snapshot_shares")
-    if not snapshot.exists():
-        snapshot.publish(unified.weigh(registries.sites, partners).select(SHARE_COLUMNS))
-    snapshot_shares = snapshot.read()
+    snapshot_shares = snapshot.ensure(lambda: unified.weigh(registries.sites, partners).select(SHARE_COLUMNS)).read()
     snapshot_totals = statistics.activity_totals(snapshot_shares)
     changed_shares = UpsertTable(spark, f"{root}/changed_shares", snapshot_shares.schema, ["siret"])
     totals_after = AppendTable(spark, f"{root}/totals", snapshot_totals.schema)

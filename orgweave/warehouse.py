@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from orgweave.registry import linking
 from orgweave.search.index import SearchIndex, occurrences
+from orgweave.session import together
 from orgweave.sources import scratch
 from orgweave.sources.tables import Layout, Table
 
@@ -46,17 +47,24 @@ class Warehouse:
 
     def publish_links(self, links: DataFrame) -> DataFrame:
         per_tier = {method: F.count_if(F.col("match_method") == method) for method in linking.SCORES}
-        return self.links.publish(links, per_tier)
+        return self.links.publish(links, per_tier).read()
 
     def publish_unified(self, rows: DataFrame) -> DataFrame:
         coverage = {"with_association": F.count("id_rna"), "with_coordinates": F.count("latitude")}
-        return self.unified.publish(rows, coverage)
+        return self.unified.publish(rows, coverage).read()
 
-    def publish_index(self, postings: DataFrame) -> DataFrame:
-        """Publish the postings of the published corpus, with its document count and mean document length."""
-        documents = self.corpus.counts()["rows"]
-        mean_length = F.zeroifnull(F.sum(occurrences())) / max(documents, 1)
-        return self.index.publish(postings, {"mean_length": mean_length}, lambda: {"document_count": documents})
+    def publish_search(self, documents: DataFrame, postings: DataFrame) -> None:
+        """Publish a corpus and its postings; the document count and mean length are kept with the postings."""
+
+        def publish_postings() -> None:
+            count = documents.count()
+            mean_length = F.zeroifnull(F.sum(occurrences())) / max(count, 1)
+            self.index.publish(postings, {"mean_length": mean_length}, lambda: {"document_count": count})
+
+        together(self.spark, lambda: self.corpus.publish(documents), publish_postings)
+
+    def has_search(self) -> bool:
+        return self.corpus.exists() and self.index.exists()
 
     def search_index(self) -> SearchIndex:
         totals = self.index.counts()

@@ -2,6 +2,7 @@
 
 import json
 import logging
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,7 @@ import pytest
 from orgweave import cli, schemas
 from orgweave.plans import build, load, normalize, quality, serving
 from orgweave.registry import unified, validation
+from orgweave.session import together
 from orgweave.warehouse import LOOKUP_KEYS, Warehouse
 from tests import odd_archives
 from tests.helpers import assert_same_rows, defined, final_plan, read_table, tuples, write_table
@@ -51,6 +53,8 @@ def test_phases_run_alone_without_legal_units_and_set_the_exit_status(spark, tmp
     assert cli.main([*command, "validate", *(f"--threshold={name}=0" for name in validation.VOLUME_THRESHOLDS)]) == 0
     rows = Warehouse(spark, str(tmp_path / "output")).unified.read()
     assert_same_rows(rows, defined("unified_records", extracted(tmp_path, tmp_path / "raw")))
+    for name in ("geocode_miss_reasons", "rejected_rows"):
+        assert_same_rows(cli.jobs()[name](spark, str(tmp_path / "output")), defined(name, tmp_path / "raw"))
 
 
 def test_one_job_runs_from_the_command_line(spark, odd_dir, tmp_path, capsys):
@@ -81,6 +85,19 @@ def test_loading_again_replaces_the_tables(spark, tiny_dir, odd_dir, tmp_path):
     assert "= 69)]" in final_plan(search.documents.where("dept = '69'")).split("PartitionFilters")[1]
 
 
+def test_jobs_serve_from_a_built_registry_without_its_sources(spark, odd_dir, tmp_path):
+    load.load_and_publish(spark, odd_dir, str(tmp_path))
+    for name in ("api_requests", "record_checks"):
+        write_table(tmp_path, name, read_table(odd_dir, name))
+    names = [
+        *("lookup_records", "lookup_postal_stats", "check_known_records", "postal_activity_counts"),
+        *("search_responses", "search_box_results", "search_autocomplete", "legal_unit_rollup", "map_tile_counts"),
+    ]
+    served = together(spark, *(partial(cli.jobs()[name], spark, str(tmp_path)) for name in names))
+    for name, rows in zip(names, served):
+        assert_same_rows(rows, defined(name, odd_dir))
+
+
 def test_a_missing_legal_unit_source_is_noticed(spark, odd_dir, caplog):
     with caplog.at_level(logging.WARNING):
         load.unified_without_legal_units(spark, odd_dir)

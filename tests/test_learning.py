@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from orgweave.learning import links, names, topics
-from orgweave.plans import inputs, predictions
+from orgweave.plans import predictions
+from orgweave.plans.inputs import Inputs
 from orgweave.session import small_frame
 from tests.helpers import defined
 
@@ -49,7 +50,8 @@ def test_link_scorer(spark, sample_dir):
 
 
 def test_link_scorer_labels_every_association_and_never_sees_held_out_sirets(spark, odd_dir):
-    associations, records = inputs.associations(spark, odd_dir), inputs.records(spark, odd_dir, links.RECORD_COLUMNS)
+    data = Inputs(spark, odd_dir)
+    associations, records = data.associations(), data.records(links.RECORD_COLUMNS)
     rows = {row.id_rna: row for row in links.propose_sites(associations, records).collect()}
     sirens = defaultdict(list)
     for link in defined("link_associations", odd_dir).to_pylist():
