@@ -79,6 +79,7 @@ def _parser() -> argparse.ArgumentParser:
     one = commands.add_parser("run", parents=[shared], help="run one job and keep its result in results/JOB")
     one.add_argument("job", choices=jobs(), metavar="JOB")
     one.add_argument("--data", required=True, help="folder of the input tables")
+    one.add_argument("--discard", action="store_true", help="keep only the tables that the job publishes itself")
     return parser
 
 
@@ -101,5 +102,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         last_step, job = options.job, jobs()[options.job]
         offered = {"output_dir": options.output, "expected": expected}
         taken = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
-        warehouse.table(f"results/{options.job}").publish(job(warehouse.spark, options.data, **taken)).read().show()
+        result = job(warehouse.spark, options.data, **taken)
+        if not options.discard:
+            result = warehouse.table(f"results/{options.job}").publish(result).read()
+        result.show()
     return int(last_step in REPORTS and warehouse.report(REPORTS[last_step]).counts()["failed"] > 0)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from orgweave.operators.joins import skew_join
 from orgweave.sources.scratch import checkpoint, checkpoint_counted
 
-# Another round of shuffles costs more than finishing this few remaining edges in one task.
+# Another pass of shuffles costs more than finishing this few remaining edges in one task.
 REMAINDER_EDGES = 100_000
 
 

@@ -31,11 +31,8 @@ def similar_texts(
     hashes_per_band = max(1, math.floor(math.log(BAND_AGREEMENT, agreement)))
     grams = F.transform(trigrams("text"), lambda gram: F.xxhash64(gram))
     # Buckets only hold a hash of each text. Should two texts share one, both are merely compared.
-    texts = checkpoint(
-        both_sides(left, right, ["text"])
-        .where("length(text) >= 3")
-        .withColumns({"item": F.xxhash64("text", "is_left"), "grams": grams})
-    )
+    hashed = both_sides(left, right, ["text"]).withColumns({"item": F.xxhash64("text", "is_left"), "grams": grams})
+    texts = checkpoint(hashed).where("size(grams) > 0")
 
     def deal(rows: DataFrame, depth: int) -> DataFrame:
         # A pair usually shares several first-level buckets, so a split can afford to lose more.

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orgweave.functions import geo
-from orgweave.operators.joins import skew_join
+from orgweave.operators.joins import rows_of, skew_join
 from orgweave.operators.ranking import top_per_key
 from orgweave.sources.scratch import checkpoint
 
@@ -61,7 +61,7 @@ def _on_every_grid(points: DataFrame, sides: Column) -> DataFrame:
 def _reach(points: DataFrame, places: DataFrame, wanted: int, radius_m: float) -> DataFrame:
     """How far each point must search: to the far corner of the tightest box known to hold enough places."""
     corners = [F.expr(f"{end}({axis}) AS {end}_{axis}") for axis in AXES for end in ("min", "max")]
-    around = skew_join(places, points.select(*CELL).distinct(), CELL, "left_semi")
+    around = rows_of(places, points.select(*CELL))
     boxes = around.groupBy(*CELL).agg(F.count("*").alias("places"), *corners).where(F.col("places") >= wanted)
     far_corner = " + ".join(f"pow(greatest({axis} - min_{axis}, max_{axis} - {axis}), 2)" for axis in AXES)
     reach = F.least(F.sqrt(F.min(F.expr(far_corner))), F.lit(radius_m)) + TIE_MARGIN_M

@@ -40,7 +40,7 @@ def geocode_miss_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_establishments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest open sites within a kilometre of every site that users looked up."""
     data = Inputs(spark, data_dir)
-    looked_up = lookups.requested_sirets(data.request_log())
+    looked_up = lookups.requested_sirets(data.requests("siret"))
     return maps.nearest_open_sites(data.records(maps.RECORD_COLUMNS), looked_up)
 
 

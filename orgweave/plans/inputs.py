@@ -23,19 +23,21 @@ def _built_or(table: Table, derive: Callable[[], DataFrame]) -> DataFrame:
 
 
 class Inputs:
+    """The tables of a data folder, at every stage from raw rows to the search index."""
+
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark, self.data_dir = spark, data_dir
-        self._built = Warehouse(spark, data_dir)
+        self.built = Warehouse(spark, data_dir)
 
     def raw(self, registry: str, read: Callable[..., DataFrame] = snapshots.read) -> DataFrame:
-        return _built_or(self._built.raw(registry), lambda: read(self.spark, self.data_dir, registry))
+        return _built_or(self.built.raw(registry), lambda: read(self.spark, self.data_dir, registry))
 
     def raw_units(self) -> DataFrame:
         """The legal units are optional: without them, sites only have their own names."""
         return self.raw("legal_units", snapshots.read_optional)
 
     def _clean(self, registry: str, clean: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        return _built_or(self._built.clean(registry), lambda: clean(self.raw(registry, snapshots.read_spread)))
+        return _built_or(self.built.clean(registry), lambda: clean(self.raw(registry, snapshots.read_spread)))
 
     def sites(self) -> DataFrame:
         return self._clean("establishments", cleaning.establishments)
@@ -57,8 +59,8 @@ class Inputs:
 
     def records(self, columns: Sequence[str] = unified.COLUMNS, needed: DataFrame | None = None) -> DataFrame:
         """One unified record per site. Those whose `siret` is not among the `needed` may be left out."""
-        if self._built.unified.exists():
-            rows = self._built.unified.read()
+        if self.built.unified.exists():
+            rows = self.built.unified.read()
             return unified.first_rows(rows if needed is None else rows_of(rows, needed.select("siret")), columns)
         registries = self.registries()
         if needed is not None:
@@ -66,23 +68,23 @@ class Inputs:
         return unified.unique_records(registries, columns)
 
     def activity_totals(self) -> DataFrame:
-        rows = _built_or(self._built.unified, lambda: unified.weighted_sites(self.registries()))
+        rows = _built_or(self.built.unified, lambda: unified.weighted_sites(self.registries()))
         return statistics.activity_totals(rows)
 
     def postal_stats(self) -> DataFrame:
-        return _built_or(self._built.stats, lambda: statistics.postal_stats(self.activity_totals()))
+        return _built_or(self.built.stats, lambda: statistics.postal_stats(self.activity_totals()))
 
     def corpus(self) -> DataFrame:
-        return _built_or(self._built.corpus, lambda: index.corpus(self.registries()))
+        return _built_or(self.built.corpus, lambda: index.corpus(self.registries()))
 
     def search_index(self) -> index.SearchIndex:
-        return self._built.search_index() if self._built.has_search() else index.SearchIndex.build(self.corpus())
+        return self.built.search_index() if self.built.has_search() else index.SearchIndex.build(self.corpus())
 
     def vocabulary(self) -> DataFrame:
         def postings() -> DataFrame:
             return index.postings(index.searchable(self.registries(), index.INDEXED))
 
-        return index.vocabulary(_built_or(self._built.index, postings))
+        return index.vocabulary(_built_or(self.built.index, postings))
 
     def updates(self) -> DataFrame:
         return cleaning.updates(snapshots.read(self.spark, self.data_dir, "establishment_updates"))

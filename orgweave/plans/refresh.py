@@ -7,7 +7,7 @@ tables of its output folder, and first builds them from the snapshots if they ar
 from pyspark.sql import DataFrame, SparkSession
 
 from orgweave.operators import comparison
-from orgweave.operators.joins import replace_keys, skew_join
+from orgweave.operators.joins import replace_keys, rows_of
 from orgweave.plans import load
 from orgweave.plans.inputs import Inputs
 from orgweave.registry import changes, linking, unified
@@ -37,7 +37,7 @@ def snapshot_diff(spark: SparkSession, data_dir: str, newer_dir: str | None = No
     data = Inputs(spark, data_dir)
     old = scratch.stage(data.sites())
     if newer_dir:
-        return comparison.diff(old, inputs.sites(spark, newer_dir), "siret")
+        return comparison.diff(old, Inputs(spark, newer_dir).sites(), "siret")
     merged = changes.merge(changes.as_target(old), data.updates())
     return comparison.diff(old, changes.surviving(merged), "siret")
 
@@ -55,7 +55,7 @@ def _winning_updates(warehouse: Warehouse, data_dir: str) -> DataFrame:
     if not seen.exists():
         return seen.publish(changes.latest(feed)).read()
     winners = seen.publish(changes.latest(seen.read().unionByName(feed))).read()
-    return winners.join(feed.select("siret").distinct(), "siret", "left_semi")
+    return rows_of(winners, feed.select("siret"))
 
 
 def refresh_unified_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -99,4 +99,4 @@ def refresh_search_index(spark: SparkSession, data_dir: str, output_dir: str | N
     warehouse.publish_search(
         replace_keys(old.documents, sirets, documents), replace_keys(old.postings, sirets, postings)
     )
-    return index.changed_entries(skew_join(old.postings, sirets, "siret", "left_semi"), postings)
+    return index.changed_entries(rows_of(old.postings, sirets), postings)

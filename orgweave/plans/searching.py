@@ -24,7 +24,8 @@ def search_substring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_responses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The nested response to every search, from the published search tables; publishes them if need be."""
-    data, warehouse = Inputs(spark, data_dir), Warehouse(spark, data_dir)
+    data = Inputs(spark, data_dir)
+    warehouse = data.built
     if not warehouse.has_search():
         warehouse = Warehouse(spark, output_dir)
         load.publish_search_tables(warehouse, data.registries())

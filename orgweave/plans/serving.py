@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orgweave.operators.joins import skew_join
 from orgweave.plans import load
 from orgweave.plans.inputs import Inputs
-from orgweave.registry import lookups, statistics, unified
+from orgweave.registry import lookups
 from orgweave.session import together
 from orgweave.warehouse import LOOKUP_KEYS, Warehouse
 
@@ -16,8 +16,9 @@ from orgweave.warehouse import LOOKUP_KEYS, Warehouse
 def lookup_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every site lookup with the nested record, or a bad-format or not-found error."""
     data = Inputs(spark, data_dir)
-    records = data.records(needed=lookups.requested_sirets(data.request_log()))
-    return lookups.answer_records(data.requests("siret"), lookups.documents(records))
+    requests = data.requests("siret")
+    records = data.records(needed=lookups.requested_sirets(requests))
+    return lookups.answer_records(requests, lookups.documents(records))
 
 
 def lookup_postal_stats(spark: SparkSession, data_dir: str) -> DataFrame:

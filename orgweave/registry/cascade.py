@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from functools import cached_property, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,10 +10,11 @@ from pyspark.sql import functions as F
 from orgweave.functions.identifiers import has_postal_code
 from orgweave.functions.text import fold
 from orgweave.operators.edit_distance import edit_distance_join
-from orgweave.operators.joins import skew_join
+from orgweave.operators.joins import rows_of, skew_join
 from orgweave.operators.ranking import first_per_key
 from orgweave.registry import linking, unified
 from orgweave.registry.cleaning import Registries, has_full_address
+from orgweave.session import together
 from orgweave.sources.scratch import checkpoint
 
 FUZZY_NAME, ADDRESS_EXACT = "FUZZY_NAME_CP", "ADDRESS_EXACT"
@@ -24,6 +26,16 @@ CHARACTERS_PER_EDIT = 10
 NON_PROFIT_FORMS = "92"
 
 
+class Leftovers(NamedTuple):
+    """Unlinked sites and association rows, each with a `postal_code`, a `ban_key` and its folded name as `text`.
+
+    A site's key is null unless it names one building.
+    """
+
+    sites: DataFrame
+    associations: DataFrame
+
+
 class Evidence:
     """What the tiers work from. Each part is computed once, when the first tier asks for it."""
 
@@ -36,16 +48,17 @@ class Evidence:
         return checkpoint(linking.distinct_links(self.registries.sites, self.registries.associations))
 
     @cached_property
-    def unlinked_sites(self) -> DataFrame:
-        """Unique records with a postal code but no link, and their folded name as `text`."""
-        columns = ["siret", "siren", "name", "postal_code", "addr_num", "addr_street", "ban_key"]
-        placed = unified.unique_records(self.registries, columns).where(has_postal_code("postal_code"))
-        unlinked = placed.join(self.declared_links.select("siret").distinct(), "siret", "left_anti")
-        return checkpoint(unlinked.withColumn("text", fold("name")).drop("name"))
+    def leftovers(self) -> Leftovers:
+        return Leftovers(*together(self.raw_legal_units.sparkSession, self._unlinked_sites, self._unlinked_rows))
 
-    @cached_property
-    def unlinked_associations(self) -> DataFrame:
-        """The rows of associations without a link, and their folded title as `text`."""
+    def _unlinked_sites(self) -> DataFrame:
+        columns = ["siret", "siren", "name", "postal_code", "addr_num", "addr_street", "ban_key", "is_association"]
+        records = unified.unique_records(self.registries, columns)
+        unlinked = records.where(~F.col("is_association") & has_postal_code("postal_code"))
+        building = F.when(has_full_address(), F.col("ban_key")).alias("ban_key")
+        return checkpoint(unlinked.select("siret", "siren", "postal_code", building, fold("name").alias("text")))
+
+    def _unlinked_rows(self) -> DataFrame:
         rows = self.registries.associations.where("id_rna IS NOT NULL").select(
             "id_rna", F.col("adrs_codepostal").alias("postal_code"), "ban_key", fold("titre_clean").alias("text")
         )
@@ -66,8 +79,8 @@ def by_siren(evidence: Evidence) -> DataFrame:
 def by_similar_name(evidence: Evidence) -> DataFrame:
     """Give each unlinked site the unlinked association of its postal code whose title is closest to its name."""
     name = ["postal_code", "text"]
-    sites = evidence.unlinked_sites.where("text != ''")
-    titles = evidence.unlinked_associations.groupBy(*name).agg(F.min("id_rna").alias("id_rna"))
+    sites = evidence.leftovers.sites.where("text != ''")
+    titles = evidence.leftovers.associations.groupBy(*name).agg(F.min("id_rna").alias("id_rna"))
     # The other text may be the longer one, by as many characters as there are edits.
     close = edit_distance_join(
         titles, sites, lambda length: F.floor(length / (CHARACTERS_PER_EDIT - 1)), block=["postal_code"]
@@ -87,10 +100,10 @@ def by_address(evidence: Evidence) -> DataFrame:
     non_profits = evidence.raw_legal_units.where(
         F.col("categoriejuridiqueunitelegale").startswith(NON_PROFIT_FORMS)
     )
-    housed = evidence.unlinked_sites.where(has_full_address())
-    sites = skew_join(housed, non_profits.select("siren").distinct(), "siren", "left_semi")
+    housed = evidence.leftovers.sites.where("ban_key IS NOT NULL")
+    sites = rows_of(housed, non_profits.select("siren"))
     linked = _alone_at_address(sites, "siret").join(
-        _alone_at_address(evidence.unlinked_associations, "id_rna"), "ban_key"
+        _alone_at_address(evidence.leftovers.associations, "id_rna"), "ban_key"
     )
     return linked.select("siret", "id_rna", "ban_key", F.lit(ADDRESS_EXACT).alias("match_method"))
 
@@ -110,5 +123,4 @@ def cascade(evidence: Evidence, tiers: Sequence[Tier] = TIERS) -> DataFrame:
         for number, tier in enumerate(tiers, 1)
     )
     offers = checkpoint(reduce(DataFrame.union, numbered).distinct())
-    firsts = offers.groupBy("siret").agg(F.min("tier").alias("tier"))
-    return skew_join(offers, firsts, ["siret", "tier"], "left_semi").select(offers.columns)
+    return rows_of(offers, offers.groupBy("siret").agg(F.min("tier").alias("tier")))

@@ -5,16 +5,15 @@ from pyspark.sql import functions as F
 
 from orgweave.functions.addresses import street_line
 from orgweave.functions.identifiers import dept_of, has_postal_code
-from orgweave.functions.text import fold, matches
+from orgweave.functions.text import fold, matches, or_null
 from orgweave.operators.edit_distance import edit_distance_join
-from orgweave.operators.joins import skew_join
+from orgweave.operators.joins import rows_of, skew_join
 from orgweave.operators.medians import lower_medians
 from orgweave.operators.ranking import first_per_key
 from orgweave.registry import linking
 from orgweave.registry.cleaning import Registries
 from orgweave.registry.unified import best_points
-from orgweave.session import together
-from orgweave.sources.scratch import checkpoint
+from orgweave.sources.scratch import checkpoint, checkpoints
 
 # The columns of a unique record that geocoding reads.
 RECORD_COLUMNS = (
@@ -51,8 +50,8 @@ def _points(addresses: DataFrame) -> DataFrame:
 def _match_harmonised(records: DataFrame, points: DataFrame) -> DataFrame:
     unlocated = F.isnull("latitude")
     street = F.when(unlocated, street_line("addr_type", "addr_street"))
-    sites = records.withColumns(_harmonised("addr_num", "addr_rep", street))
-    matched = skew_join(sites, best_points(points, HOUSE).where("street != ''"), HOUSE, "left")
+    sites = records.withColumns(_harmonised("addr_num", "addr_rep", street)).withColumn("street", or_null("street"))
+    matched = skew_join(sites, best_points(points, HOUSE), HOUSE, "left")
     method = F.when(~unlocated, "exact").when(F.isnotnull("lat"), "harmonised").otherwise("none")
     return matched.select(
         "siret",
@@ -71,12 +70,11 @@ def harmonised(records: DataFrame, addresses: DataFrame) -> DataFrame:
 
 def with_fallback(records: DataFrame, addresses: DataFrame) -> DataFrame:
     """Place each site at its address, else the nearest number, the street's middle or the postal code's."""
-    points = checkpoint(_points(addresses))
+    records, points = checkpoints(records, _points(addresses))
     sites = checkpoint(_match_harmonised(records, points))
     unlocated = sites.where("latitude IS NULL").select("siret", *STREET, "house")
-    streets = unlocated.where("street != ''").select(*STREET).distinct()
-    on_streets = skew_join(points, streets, STREET, "left_semi")
-    in_postal_codes = skew_join(points, unlocated.select("postal_code").distinct(), "postal_code", "left_semi")
+    on_streets = rows_of(points, unlocated.select(*STREET))
+    in_postal_codes = rows_of(points, unlocated.select("postal_code"))
 
     def middles(rows: DataFrame, keys: list[str], level: str) -> DataFrame:
         point = F.struct(F.lit(level).alias("geo_level"), "lat", "lon")
@@ -123,7 +121,7 @@ def fuzzy_streets(sites: DataFrame, addresses: DataFrame, max_edits: int = 2) ->
     )
     spellings = addresses.selectExpr("code_postal AS postal_code", "nom_voie").distinct()
     known = spellings.select("postal_code", fold("nom_voie").alias("street")).distinct()
-    used, known = together(sites.sparkSession, lambda: checkpoint(used), lambda: checkpoint(known))
+    used, known = checkpoints(used, known)
     known = known.where("street != ''")
     unknown = used.where("street != ''").join(known, STREET, "left_anti")
     close = edit_distance_join(

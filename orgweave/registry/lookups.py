@@ -15,6 +15,10 @@ ADDRESS = (
     "struct<number: string, street: string, postal_code: string, city: string,"
     " is_ban_validated: boolean, latitude: double, longitude: double>"
 )
+RECORD_ANSWER = (
+    "request_id long, argument string, http_status int, error string, siret string, rna string, name string,"
+    f" status string, nature string, categorie_entreprise string, enseigne string, address {ADDRESS}"
+)
 
 
 def requests_to(log: DataFrame, endpoint: str) -> DataFrame:
@@ -22,8 +26,8 @@ def requests_to(log: DataFrame, endpoint: str) -> DataFrame:
     return log.where(F.col("endpoint") == endpoint).dropDuplicates(["request_id"])
 
 
-def requested_sirets(log: DataFrame) -> DataFrame:
-    return log.where("endpoint = 'siret'").selectExpr("argument AS siret")
+def requested_sirets(requests: DataFrame) -> DataFrame:
+    return requests.selectExpr("argument AS siret")
 
 
 def documents(records: DataFrame) -> DataFrame:

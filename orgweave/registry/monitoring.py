@@ -11,6 +11,7 @@ from orgweave.operators.joins import skew_join
 # Service targets for the 95th percentile of the response time, in milliseconds.
 TARGETS_MS = {"ping": 5, "siret": 200, "search": 500, "stats": 100}
 
+HOUR = ["window_start", "endpoint"]
 SLOW_MS = 500
 STALE_HOURS = 168
 
@@ -40,8 +41,8 @@ def latency_targets(requests: DataFrame) -> DataFrame:
     )
 
 
-def hourly_health(requests: DataFrame) -> DataFrame:
-    """Traffic, malformed requests and slow answers per endpoint and UTC hour. The requests may be a stream."""
+def health_signs(requests: DataFrame) -> DataFrame:
+    """What each request adds to the counts of its endpoint and UTC hour."""
     endpoint = F.col("endpoint")
     malformed = (
         F.when(endpoint == "siret", ~is_siret("argument"))
@@ -49,9 +50,14 @@ def hourly_health(requests: DataFrame) -> DataFrame:
         .when(endpoint == "search", is_blank("argument"))
     )
     slow = (F.col("duration_ms") > SLOW_MS) & ~F.isnan("duration_ms")
-    return requests.groupBy(utc_hour("requested_at").alias("window_start"), "endpoint").agg(
-        F.count("*").alias("requests"), F.count_if(malformed).alias("malformed"), F.count_if(slow).alias("slow")
-    )
+    signs = {"requests": F.lit(True), "malformed": malformed, "slow": slow}
+    counts = (F.when(sign, 1).otherwise(0).alias(name) for name, sign in signs.items())
+    return requests.select("request_id", utc_hour("requested_at").alias("window_start"), "endpoint", *counts)
+
+
+def hourly_health(counts: DataFrame) -> DataFrame:
+    """Traffic, malformed requests and slow answers per endpoint and hour, from health signs or earlier totals."""
+    return counts.groupBy(*HOUR).agg(*(F.sum(name).alias(name) for name in ("requests", "malformed", "slow")))
 
 
 def stale_lookups(lookups: DataFrame, updates: DataFrame, hours: int = STALE_HOURS) -> DataFrame:

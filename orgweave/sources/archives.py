@@ -31,6 +31,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BLOCK_BYTES = 128 * 1024
 PIECES_PER_BATCH = 128
 
+# A longer record wouldn't fit in a Spark value; it can only be a quote that is never closed.
+LONGEST_RECORD_BYTES = 1024**3
+
 DAMAGE = (zipfile.BadZipFile, gzip.BadGzipFile, zlib.error, EOFError)
 
 # A piece is either a block of a member's records, or the verdict on that member (then `status` is set).
@@ -132,7 +135,7 @@ def _member_pieces(
 
     pending = stream.read(len(codecs.BOM_UTF8)).removeprefix(codecs.BOM_UTF8)
     header, is_utf8, at_end = None, True, False
-    while not at_end:
+    while not at_end and len(pending) < LONGEST_RECORD_BYTES:
         # Reading more while a record stays open keeps the rescans of it linear.
         more = stream.read(max(block_bytes, len(pending)))
         at_end = not more

@@ -4,11 +4,13 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Sequence
+from functools import partial
 from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from orgweave.session import together
 from orgweave.sources.files import Location
 
 SETTING = "spark.checkpoint.dir"
@@ -29,13 +31,17 @@ def shared_folder(spark: SparkSession) -> str:
         elif not current:
             if not context.master.startswith("local"):
                 raise RuntimeError(f"set {SETTING} to a folder that every executor can reach")
-            context.setCheckpointDir(tempfile.mkdtemp(prefix="orgweave-"))
+            context.setCheckpointDir(_temporary_folder(spark, tempfile.gettempdir()))
         return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession) -> str:
     """A fresh shared folder that lasts as long as the application."""
-    folder = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+    return _temporary_folder(spark, shared_folder(spark))
+
+
+def _temporary_folder(spark: SparkSession, parent: str) -> str:
+    folder = f"{parent}/orgweave-{uuid.uuid4().hex}"
     Location(spark, folder).create_temporary_folder()
     return folder
 
@@ -46,6 +52,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoints(*tables: DataFrame) -> list[DataFrame]:
+    """`checkpoint` for several independent results at once."""
+    return together(tables[0].sparkSession, *(partial(checkpoint, rows) for rows in tables))
+
+
 def checkpoint_counted(rows: DataFrame, measure: Column | None = None) -> tuple[DataFrame, int]:
     """`checkpoint`, along with the row count or another total taken in the same pass."""
     seen = Observation()

@@ -12,7 +12,8 @@ from orgweave.registry import cleaning, linking, unified
 from orgweave.session import together
 from orgweave.sources import landing, scratch, snapshots
 from orgweave.sources.exports import Exports
-from orgweave.streaming.sinks import AppendTable, drain
+from orgweave.streaming.batches import drain
+from orgweave.streaming.tables import AppendTable
 from orgweave.warehouse import Warehouse
 
 LEDGER = "file_name string, registry string, status string, rows_appended long"

@@ -5,29 +5,35 @@ from pyspark.sql import functions as F
 
 from orgweave.functions.dates import HOUR_SECONDS, time_bucket
 from orgweave.functions.identifiers import clean_siret, is_siret
+from orgweave.operators.joins import rows_of
 from orgweave.plans.inputs import Inputs
 from orgweave.registry import lookups, monitoring
 from orgweave.sources import snapshots
-from orgweave.streaming.sinks import AppendTable, UpsertTable, drain, stateful_batches
+from orgweave.streaming.batches import drain, first_arrivals, stateful_batches
+from orgweave.streaming.tables import AppendTable, UpsertTable
 from orgweave.warehouse import Warehouse
 
 
 def stream_record_lookups(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Answer each site lookup once from the published records, and append the answers to a table."""
-    warehouse = Warehouse(spark, output_dir)
+    """Answer each site lookup once from the published unified table, and append the answers to a table.
+
+    Where no registry has been built, the first run publishes the records that it needs.
+    """
+    data, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
     root = f"{warehouse.root}/lookup_answers"
-    records = warehouse.table("unique_records").ensure(lambda: Inputs(spark, data_dir).records())
-    documents = lookups.documents(records.read())
-    requests = lookups.requests_to(snapshots.read_stream(spark, data_dir, "api_requests", files_per_batch), "siret")
-    answers = AppendTable(spark, f"{root}/rows", lookups.answer_records(requests, documents).schema)
+    own_records = None if data.built.unified.exists() else warehouse.table("unique_records").ensure(data.records)
 
-    def answer(batch: int, new_requests: DataFrame) -> None:
-        answers.append(batch, lookups.answer_records(new_requests, documents))
+    def answers_to(requests: DataFrame) -> DataFrame:
+        records = own_records.read() if own_records else data.records(needed=lookups.requested_sirets(requests))
+        return lookups.answer_records(requests, lookups.documents(records))
 
-    drain(stateful_batches(requests, answer), root)
-    return answers.read()
+    log = snapshots.read_stream(spark, data_dir, "api_requests", files_per_batch)
+    lookups_once = first_arrivals(log.where("endpoint = 'siret'").select("request_id", "argument"), ["request_id"])
+    table = AppendTable(spark, f"{root}/rows", lookups.RECORD_ANSWER)
+    drain(stateful_batches(lookups_once, lambda batch, new: table.append(batch, answers_to(new))), root)
+    return table.read()
 
 
 def stream_request_health(
@@ -36,9 +42,14 @@ def stream_request_health(
     """Keep hourly counts of requests, malformed requests and slow answers per endpoint."""
     root = f"{Warehouse(spark, output_dir).root}/request_health"
     log = snapshots.read_stream(spark, data_dir, "api_requests", files_per_batch)
-    health = monitoring.hourly_health(log.dropDuplicates(["request_id"]))
-    table = UpsertTable(spark, f"{root}/rows", health.schema, ["window_start", "endpoint"])
-    drain(stateful_batches(health, table.upsert), root)
+    signs = monitoring.health_signs(log)
+    table = UpsertTable(spark, f"{root}/rows", monitoring.hourly_health(signs).schema, monitoring.HOUR)
+
+    def add(batch: int, new: DataFrame) -> None:
+        so_far = rows_of(table.read(batch - 1), new.select(monitoring.HOUR))
+        table.upsert(batch, monitoring.hourly_health(so_far.unionByName(new.drop("request_id"))))
+
+    drain(stateful_batches(first_arrivals(signs, ["request_id"]), add), root)
     return table.read()
 
 
@@ -47,9 +58,8 @@ def stream_stale_lookups(
 ) -> DataFrame:
     """Pair each lookup with the changes made to its site in the week before, however late either arrives.
 
-    Without a watermark, a stream-stream join would hold both streams in state for ever, with all of a popular
-    site's rows in one task. So past events lie in a table instead, and each batch is joined with the stretch of
-    it that is near in time.
+    Without a watermark, a stream-stream join would keep all of a popular site's rows in the state of one task. So
+    past events lie in a table instead, and each batch is joined with the stretch of it that is near in time.
     """
     root = f"{Warehouse(spark, output_dir).root}/stale_lookups"
     requests = (
@@ -62,14 +72,12 @@ def stream_stale_lookups(
         .select("update_id", clean_siret("siret").alias("siret"), "change_kind", "changed_at")
         .where("siret IS NOT NULL")
     )
+    events = first_arrivals(requests.unionByName(updates, allowMissingColumns=True), ["request_id", "update_id"])
     # Spark writes Parquet timestamps without statistics, so the time is also kept as a number that has them.
-    events = (
-        requests.unionByName(updates, allowMissingColumns=True)
-        .withColumn("hour", time_bucket(F.coalesce("requested_at", "changed_at"), HOUR_SECONDS))
-        .dropDuplicates(["request_id", "update_id"])
-    )
+    events = events.withColumn("hour", time_bucket(F.coalesce("requested_at", "changed_at"), HOUR_SECONDS))
     history = AppendTable(spark, f"{root}/events", events.schema)
-    pairs = AppendTable(spark, f"{root}/rows", _stale_pairs(history.read(last=-1), history.read(last=-1)).schema)
+    nothing = history.read(last=-1)
+    pairs = AppendTable(spark, f"{root}/rows", _stale_pairs(nothing, nothing).schema)
 
     def match(batch: int, new: DataFrame) -> None:
         first, last = new.agg(F.zeroifnull(F.min("hour")), F.zeroifnull(F.max("hour"))).first()

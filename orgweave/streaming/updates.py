@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orgweave.operators.joins import replace_keys, skew_join
+from orgweave.operators.joins import replace_keys, rows_of
 from orgweave.plans.inputs import Inputs
 from orgweave.registry import changes, cleaning, statistics, unified
 from orgweave.sources import scratch, snapshots
-from orgweave.streaming.sinks import AppendTable, UpsertTable, drain, stateful_batches
+from orgweave.streaming.batches import drain, stateful_batches
+from orgweave.streaming.tables import AppendTable, UpsertTable
 from orgweave.warehouse import Warehouse
 
 STATE_COLUMNS = ["name_etab", "enseigne", "postal_code", "naf", "status", "ban_key"]
@@ -62,10 +63,8 @@ def stream_postal_stats(
         shares = unified.weigh(changes.surviving(winners), partners).select(SHARE_COLUMNS)
         # A deleted site keeps an empty share, which hides its share in the snapshot from later batches.
         new = scratch.checkpoint(sirets.join(shares, "siret", "left"))
-        earlier, original = (
-            skew_join(rows, sirets, "siret", "left_semi") for rows in (changed_shares.read(batch - 1), snapshot_shares)
-        )
-        old = replace_keys(original, earlier.select("siret"), earlier)
+        earlier = rows_of(changed_shares.read(batch - 1), sirets)
+        old = replace_keys(rows_of(snapshot_shares, sirets), earlier.select("siret"), earlier)
         change = statistics.activity_totals(new.union(old.withColumn("copies", -F.col("copies"))))
         before = totals_after.read(batch - 1, batch - 1) if batch else snapshot_totals
         changed_shares.upsert(batch, new)

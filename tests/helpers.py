@@ -50,9 +50,14 @@ def tuples(rows: DataFrame) -> list[tuple]:
     return sorted(map(tuple, rows.collect()), key=repr)
 
 
-def _sort_key(value) -> str:
+def _sort_key(row: dict) -> tuple[str, str]:
+    """An order that rounding noise only decides between rows that are otherwise equal."""
+    return _rough(row), repr([value for value in row.values() if isinstance(value, float)])
+
+
+def _rough(value) -> str:
     if isinstance(value, dict):
-        return repr([_sort_key(part) for part in value.values()])
+        return repr([_rough(part) for part in value.values()])
     if hasattr(value, "timestamp"):
         return repr(value.timestamp())
     return repr(round(value, 4) + 0.0 if isinstance(value, float) else value)

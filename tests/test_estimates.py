@@ -8,7 +8,7 @@ import pytest
 
 from orgweave.plans import linkage, quality
 from orgweave.registry import audits, monitoring
-from tests.helpers import defined, plain_terms, plain_trigrams, read_table, trigram_similarity, tuples
+from tests.helpers import defined, plain_terms, read_table, trigram_similarity, tuples
 
 
 @pytest.fixture(params=["sample_dir", "odd_dir"])
@@ -69,7 +69,7 @@ def test_similar_names(spark, data_dir):
         {" ".join(plain_terms(text)) for text in defined(table, data_dir)[column].to_pylist()}
         for table, column in (("clean_associations", "titre_clean"), ("legal_unit_names", "nom_ul"))
     )
-    pairs = ((title, name, trigram_similarity(title, name)) for title in titles if plain_trigrams(title) for name in names)
+    pairs = ((title, name, trigram_similarity(title, name)) for title in titles for name in names)
     expected = {pair for pair in pairs if pair[2] >= 0.8}
     equal = {pair for pair in expected if pair[0] == pair[1]}
     found = set(tuples(linkage.approx_similar_names(spark, data_dir)))

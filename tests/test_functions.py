@@ -3,7 +3,6 @@ import unicodedata
 from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
 from orgweave.functions import addresses, dates, geo, identifiers, text
 from orgweave.session import small_frame

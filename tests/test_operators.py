@@ -83,7 +83,8 @@ def test_lower_medians(spark, chance):
     for key in range(30):
         series = ([float(np.float32(r[i])) for r in rows if r[0] == key and r[i] is not None] for i in (1, 2))
         expected.append(dict(zip(("key", "a", "b"), (key, *map(statistics.median_low, series)))))
-    assert_same_rows(lower_medians(small_frame(spark, rows, "key int, a float, b float"), ["key"], ["a", "b"]), expected)
+    frame = small_frame(spark, rows, "key int, a float, b float")
+    assert_same_rows(lower_medians(frame, ["key"], ["a", "b"]), expected)
 
 
 @pytest.mark.parametrize(
@@ -171,10 +172,8 @@ def test_nearest_at_every_density_at_the_pole_and_across_the_date_line(spark, ch
             {"id": origin, "rank": rank, "neighbour": number, "distance_m": distance}
             for rank, (distance, number) in enumerate(close[:5], 1)
         ]
-    frames = (
-        small_frame(spark, [(number, *point) for number, point in side.items()], "id int, latitude float, longitude float")
-        for side in (origins, places)
-    )
+    schema = "id int, latitude float, longitude float"
+    frames = (small_frame(spark, [(key, *point) for key, point in side.items()], schema) for side in (origins, places))
     assert_same_rows(nearest(*frames, count=5, radius_m=1000), expected)
 
 

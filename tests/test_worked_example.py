@@ -143,7 +143,8 @@ def test_the_order_of_tiers_decides(registries, raw_units):
     alone = set(tuples(cascade.cascade(evidence, [cascade.by_siret])))
     appended = set(tuples(cascade.cascade(evidence, [cascade.by_siret, by_decree])))
     assert appended == alone | {(s, "W0", 2, "DECREE") for s in ("11111111100029", "22222222200018", "55555555500017")}
-    assert {row[1:] for row in tuples(cascade.cascade(evidence, [by_decree, cascade.by_siret]))} == {("W0", 1, "DECREE")}
+    reordered = tuples(cascade.cascade(evidence, [by_decree, cascade.by_siret]))
+    assert {row[1:] for row in reordered} == {("W0", 1, "DECREE")}
 
 
 @pytest.fixture(scope="module")
