@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orgweave.functions.text import terms
 from orgweave.learning.logistic import learn_probability
-from orgweave.sources.scratch import checkpoint_counted
+from orgweave.sources.scratch import stage_counted
 
 # The columns of a unique record that these models read.
 RECORD_COLUMNS = ("siret", "name", "enseigne", "naf", "is_association")
@@ -43,7 +43,7 @@ def activity_divisions(records: DataFrame) -> DataFrame:
     """Predict each site's activity division from its name and sign, by naive Bayes."""
     labelled = records.select("siret", F.substring("naf", 1, 2).alias("division"), _held_out(), _name_tokens())
     is_training = F.expr("division IS NOT NULL AND NOT held_out")
-    rows, training_rows = checkpoint_counted(labelled, F.count_if(is_training))
+    rows, training_rows = stage_counted(labelled, F.count_if(is_training))
     predicted, confidence = F.lit(None).cast("string"), F.lit(None).cast("double")
     if training_rows:
         divisions = StringIndexer(inputCol="division", outputCol="label").fit(rows.where(is_training))
@@ -60,7 +60,7 @@ def association_scores(records: DataFrame) -> DataFrame:
     """Score how much each site looks like an association from its name, sign and activity code."""
     tokens = _name_tokens(F.concat(F.lit("naf "), "naf"))
     labelled = records.select("siret", "is_association", _held_out(), tokens)
-    rows, training_rows = checkpoint_counted(labelled, F.count_if(~F.col("held_out")))
+    rows, training_rows = stage_counted(labelled, F.count_if(~F.col("held_out")))
     if training_rows:
         rows = _vectorizer(training_rows).fit(rows.where("NOT held_out")).transform(rows)
     training = rows.where("NOT held_out").withColumn("label", F.col("is_association").cast("double"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from orgweave.functions.text import terms
 from orgweave.operators.joins import keep_parallel
 from orgweave.operators.ranking import first_per_key
-from orgweave.sources.scratch import checkpoint_counted
+from orgweave.sources.scratch import stage_counted
 
 VOCABULARY_SIZE = 8_192
 SHORTEST_WORD = 3
@@ -29,7 +29,7 @@ def purpose_topics(associations: DataFrame, topics: int = 12, passes: int = 12,
     stated = associations.where("id_rna IS NOT NULL").select("id_rna", "objet")
     fullest = first_per_key(stated, ["id_rna"], [F.length("objet").desc(), "objet"])
     words = F.filter(F.array_distinct(terms("objet")), lambda word: F.length(word) >= SHORTEST_WORD)
-    purposes, count = checkpoint_counted(keep_parallel(fullest, ["id_rna"]).select("id_rna", words.alias("words")))
+    purposes, count = stage_counted(keep_parallel(fullest).select("id_rna", words.alias("words")))
 
     vectorizer = CountVectorizer(
         inputCol="words",

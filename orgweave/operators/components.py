@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orgweave.operators.joins import skew_join
-from orgweave.sources.scratch import checkpoint, checkpoint_counted
+from orgweave.sources.scratch import stage, stage_counted
 
 # Another pass of shuffles costs more than finishing this few remaining edges in one task.
 REMAINDER_EDGES = 100_000
@@ -23,22 +23,22 @@ def components(memberships: DataFrame, remainder_edges: int = REMAINDER_EDGES) -
     graph then shrinks by randomised contraction (Bögeholz, Brand and Todor, 2020), which needs a logarithmic
     number of passes even for a long chain.
     """
-    memberships = checkpoint(memberships.select("node", "key"))
+    memberships = stage(memberships.select("node", "key"))
     keyed = memberships.where("key IS NOT NULL")
     hubs = keyed.groupBy("key").agg(F.min("node").alias("other"), F.max("node").alias("last"))
     spokes = skew_join(keyed, hubs.where("other != last"), "key")
-    edges, count = checkpoint_counted(_simple_edges(spokes))
+    edges, count = stage_counted(_simple_edges(spokes))
 
     renamings = []
     while count > remainder_edges:
-        renamings.append(checkpoint(_lowest_neighbours(edges, seed=len(renamings))))
+        renamings.append(stage(_lowest_neighbours(edges, seed=len(renamings))))
         renamed = _renamed(_renamed(edges, "node", renamings[-1]), "other", renamings[-1])
-        edges, count = checkpoint_counted(_simple_edges(renamed))
+        edges, count = stage_counted(_simple_edges(renamed))
     labels = _finish(edges)
     for renaming in reversed(renamings):
-        labels = checkpoint(_renamed(renaming, "label", labels))
+        labels = stage(_renamed(renaming, "label", labels))
 
-    labels = labels if renamings else checkpoint(labels)
+    labels = labels if renamings else stage(labels)
     groups = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     nodes = memberships.select("node").distinct().join(skew_join(labels, groups, "label"), "node", "left")
     return nodes.selectExpr("node", "coalesce(component, node) AS component", "coalesce(size, 1) AS size")

@@ -14,7 +14,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from orgweave.session import small_frame, together
 
-ROWS_PER_SHARD = 100_000
+ROWS_PER_SHARD = 10_000
 MOST_SALTED_KEYS = 1_000
 
 
@@ -67,13 +67,18 @@ def _shards_of_crowded_keys(rows: DataFrame, key: str, rows_per_shard: int) -> l
     sizes = rows.select(key).sample(fraction, seed=0).dropna().groupBy(key).count()
     crowded = sizes.where(F.col("count") > rows_per_shard * fraction).orderBy(F.desc("count"))
     return [
-        (value, math.ceil(size / fraction / rows_per_shard)) for value, size in crowded.take(MOST_SALTED_KEYS)
+        (value, min(math.ceil(size / fraction / rows_per_shard), _shuffle_partitions(rows)))
+        for value, size in crowded.take(MOST_SALTED_KEYS)
     ]
 
 
-def keep_parallel(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def keep_parallel(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition small rows that cost much to process, where adaptive execution would merge them into few tasks."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(_shuffle_partitions(rows), *keys)
 
 
 def rows_of(table: DataFrame, keys: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from orgweave.functions.text import jaccard, trigrams
 from orgweave.operators.blocking import CROWD, both_sides, candidate_pairs
 from orgweave.operators.joins import skew_join
-from orgweave.sources.scratch import checkpoint
+from orgweave.sources.scratch import stage
 
 # The chance that a pair right at the threshold agrees in one band.
 BAND_AGREEMENT = 0.16
@@ -32,7 +32,7 @@ def similar_texts(
     grams = F.transform(trigrams("text"), lambda gram: F.xxhash64(gram))
     # Buckets only hold a hash of each text. Should two texts share one, both are merely compared.
     hashed = both_sides(left, right, ["text"]).withColumns({"item": F.xxhash64("text", "is_left"), "grams": grams})
-    texts = checkpoint(hashed).where("size(grams) > 0")
+    texts = stage(hashed).where("size(grams) > 0")
 
     def deal(rows: DataFrame, depth: int) -> DataFrame:
         # A pair usually shares several first-level buckets, so a split can afford to lose more.

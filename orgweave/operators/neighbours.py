@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from orgweave.functions import geo
 from orgweave.operators.joins import rows_of, skew_join
 from orgweave.operators.ranking import top_per_key
-from orgweave.sources.scratch import checkpoint
+from orgweave.sources.scratch import stage
 
 POINT = ["latitude", "longitude"]
 AXES = ["x", "y", "z"]
@@ -35,7 +35,7 @@ def nearest(origins: DataFrame, places: DataFrame, count: int, radius_m: float)
     sides = F.lit([2**level for level in range(max(math.ceil(math.log2(radius_m + TIE_MARGIN_M)), 0) + 1)])
     # Places at one point tie, so only the first few can ever be chosen.
     contenders = top_per_key(places.select("id", *POINT), POINT, ["id"], wanted, "rank").drop("rank")
-    gridded = _on_every_grid(checkpoint(contenders.withColumns(position)), sides)
+    gridded = _on_every_grid(stage(contenders.withColumns(position)), sides)
     points = origins.select(*POINT).distinct().withColumns(position)
 
     searches = _cells_in_reach(_reach(_on_every_grid(points, sides), gridded, wanted, radius_m), sides)

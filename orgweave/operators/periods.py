@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orgweave.functions.dates import time_bucket
-from orgweave.sources.scratch import checkpoint
+from orgweave.sources.scratch import stage
 
 SLICE_SECONDS = 600
 _BEFORE_ALL_SLICES = -(2**62)
@@ -24,7 +24,7 @@ def validity_periods(events: DataFrame, key: str, slice_seconds: int = SLICE_SEC
     by_time = Window.partitionBy(*in_slice).orderBy("at")
     differs = ~F.col("state").eqNullSafe(F.lag("state").over(by_time))
     # Only the events that may start a run: a slice's first, and those that differ from the one before.
-    starts = checkpoint(
+    starts = stage(
         events.withColumn("slice", slice_of_event)
         .withColumns({"is_first": F.row_number().over(by_time) == 1, "differs": differs})
         .where("is_first OR differs")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orgweave.functions.text import strip
 from orgweave.operators.ranking import commonest
-from orgweave.sources.scratch import checkpoint_counted
+from orgweave.sources.scratch import stage_counted
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -65,5 +65,5 @@ def heavy_hitters(rows: DataFrame, columns: Sequence[str], one_in: int) -> DataF
         .groupBy("key_kind", "key_value")
         .agg(F.sum("approx_rows").alias("approx_rows"))
     )
-    summed, total = checkpoint_counted(summed, F.expr("sum(if(key_kind IS NULL, approx_rows, 0))"))
+    summed, total = stage_counted(summed, F.expr("sum(if(key_kind IS NULL, approx_rows, 0))"))
     return summed.where(F.isnotnull("key_kind") & (F.col("approx_rows") * 2 * one_in >= total))

@@ -21,7 +21,7 @@ def publish_records(warehouse: Warehouse, registries: Registries) -> DataFrame:
 
 
 def publish_search_tables(warehouse: Warehouse, registries: Registries) -> None:
-    documents = scratch.checkpoint(index.corpus(registries))
+    documents = scratch.stage(index.corpus(registries))
     warehouse.publish_search(documents, index.postings(documents))
 
 
@@ -43,11 +43,7 @@ def publish_all(warehouse: Warehouse, registries: Registries) -> None:
 def cleaned_once(spark: SparkSession, data_dir: str) -> Registries:
     """The registries, with the two large ones staged so that the many tables built on them clean them once."""
     registries = Inputs(spark, data_dir).registries()
-    sites, addresses = together(
-        spark,
-        partial(scratch.stage, registries.sites),
-        partial(scratch.stage, registries.addresses.select("ban_key", "lat", "lon")),
-    )
+    sites, addresses = scratch.stage_all(registries.sites, registries.addresses.select("ban_key", "lat", "lon"))
     return Registries(sites, registries.units, registries.associations, addresses)
 
 

@@ -32,7 +32,7 @@ def changed_snapshots(spark: SparkSession, data_dir: str, output_dir: str | None
         comparison.fingerprint(rows).select(F.lit(name).alias("table_name"), "*")
         for name, rows in _raw_tables(spark, data_dir).items()
     )
-    current = scratch.checkpoint(reduce(DataFrame.union, fingerprints))
+    current = scratch.stage(reduce(DataFrame.union, fingerprints))
     stored = manifest.read() if manifest.exists() else current.limit(0)
     manifest.publish(replace_keys(stored, current.select("table_name"), current))
     action = F.when(F.col("fingerprint") == F.col("stored"), "skip").otherwise("load")

@@ -35,7 +35,7 @@ def search_responses(spark: SparkSession, data_dir: str, output_dir: str | None
 def search_box_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the page lists for everything typed into the search box: the site of an id, or the hits of a text."""
     data = Inputs(spark, data_dir)
-    routed = scratch.checkpoint(lookups.route(data.requests("search_box")))
+    routed = scratch.stage(lookups.route(data.requests("search_box")))
     records = data.records(answers.SHOWN, needed=routed.selectExpr("query AS siret"))
     return answers.search_box(routed, records, data.search_index())
 

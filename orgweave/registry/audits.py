@@ -8,7 +8,7 @@ from orgweave.functions.identifiers import dept_of, has_postal_code, siren_of
 from orgweave.operators.joins import skew_join
 from orgweave.operators.medians import lower_medians
 from orgweave.registry import linking
-from orgweave.sources.scratch import checkpoint
+from orgweave.sources.scratch import stage
 
 # A theta sketch of 2 ** 14 hashes is exact up to that many values, and within about 0.8% beyond.
 SKETCH_BITS = 14
@@ -96,7 +96,7 @@ def address_key_conflicts(addresses: DataFrame) -> DataFrame:
 
 def coordinate_outliers(addresses: DataFrame, limit_m: float = 20_000) -> DataFrame:
     """Address points far from the median point of their postal code, which outliers can't drag along."""
-    points = checkpoint(addresses.where(has_postal_code("code_postal")).select("code_postal", "ban_key", "lat", "lon"))
+    points = stage(addresses.where(has_postal_code("code_postal")).select("code_postal", "ban_key", "lat", "lon"))
     centres = lower_medians(points, ["code_postal"], ["lat", "lon"]).toDF("code_postal", "centre_lat", "centre_lon")
     distance = geo.distance_m("lat", "lon", "centre_lat", "centre_lon").alias("distance_m")
     measured = skew_join(points, centres, "code_postal").select(*points.columns, distance)

@@ -15,7 +15,7 @@ from orgweave.operators.ranking import first_per_key
 from orgweave.registry import linking, unified
 from orgweave.registry.cleaning import Registries, has_full_address
 from orgweave.session import together
-from orgweave.sources.scratch import checkpoint
+from orgweave.sources.scratch import stage
 
 FUZZY_NAME, ADDRESS_EXACT = "FUZZY_NAME_CP", "ADDRESS_EXACT"
 
@@ -45,7 +45,7 @@ class Evidence:
 
     @cached_property
     def declared_links(self) -> DataFrame:
-        return checkpoint(linking.distinct_links(self.registries.sites, self.registries.associations))
+        return stage(linking.distinct_links(self.registries.sites, self.registries.associations))
 
     @cached_property
     def leftovers(self) -> Leftovers:
@@ -56,13 +56,13 @@ class Evidence:
         records = unified.unique_records(self.registries, columns)
         unlinked = records.where(~F.col("is_association") & has_postal_code("postal_code"))
         building = F.when(has_full_address(), F.col("ban_key")).alias("ban_key")
-        return checkpoint(unlinked.select("siret", "siren", "postal_code", building, fold("name").alias("text")))
+        return stage(unlinked.select("siret", "siren", "postal_code", building, fold("name").alias("text")))
 
     def _unlinked_rows(self) -> DataFrame:
         rows = self.registries.associations.where("id_rna IS NOT NULL").select(
             "id_rna", F.col("adrs_codepostal").alias("postal_code"), "ban_key", fold("titre_clean").alias("text")
         )
-        return checkpoint(skew_join(rows, self.declared_links.select("id_rna").distinct(), "id_rna", "left_anti"))
+        return stage(skew_join(rows, self.declared_links.select("id_rna").distinct(), "id_rna", "left_anti"))
 
 
 Tier = Callable[[Evidence], DataFrame]
@@ -122,5 +122,5 @@ def cascade(evidence: Evidence, tiers: Sequence[Tier] = TIERS) -> DataFrame:
         tier(evidence).select("siret", "id_rna", F.lit(number).alias("tier"), "match_method")
         for number, tier in enumerate(tiers, 1)
     )
-    offers = checkpoint(reduce(DataFrame.union, numbered).distinct())
+    offers = stage(reduce(DataFrame.union, numbered).distinct())
     return rows_of(offers, offers.groupBy("siret").agg(F.min("tier").alias("tier")))

@@ -13,7 +13,7 @@ from orgweave.operators.ranking import first_per_key
 from orgweave.registry import linking
 from orgweave.registry.cleaning import Registries
 from orgweave.registry.unified import best_points
-from orgweave.sources.scratch import checkpoint, checkpoints
+from orgweave.sources.scratch import stage, stage_all
 
 # The columns of a unique record that geocoding reads.
 RECORD_COLUMNS = (
@@ -70,8 +70,8 @@ def harmonised(records: DataFrame, addresses: DataFrame) -> DataFrame:
 
 def with_fallback(records: DataFrame, addresses: DataFrame) -> DataFrame:
     """Place each site at its address, else the nearest number, the street's middle or the postal code's."""
-    records, points = checkpoints(records, _points(addresses))
-    sites = checkpoint(_match_harmonised(records, points))
+    records, points = stage_all(records, _points(addresses))
+    sites = stage(_match_harmonised(records, points))
     unlocated = sites.where("latitude IS NULL").select("siret", *STREET, "house")
     on_streets = rows_of(points, unlocated.select(*STREET))
     in_postal_codes = rows_of(points, unlocated.select("postal_code"))
@@ -121,7 +121,7 @@ def fuzzy_streets(sites: DataFrame, addresses: DataFrame, max_edits: int = 2) ->
     )
     spellings = addresses.selectExpr("code_postal AS postal_code", "nom_voie").distinct()
     known = spellings.select("postal_code", fold("nom_voie").alias("street")).distinct()
-    used, known = checkpoints(used, known)
+    used, known = stage_all(used, known)
     known = known.where("street != ''")
     unknown = used.where("street != ''").join(known, STREET, "left_anti")
     close = edit_distance_join(
@@ -135,7 +135,7 @@ def fuzzy_streets(sites: DataFrame, addresses: DataFrame, max_edits: int = 2) ->
 
 def association_points(registries: Registries) -> DataFrame:
     """Coordinates for every association: those of its own address, or else of a site linked to it."""
-    points = checkpoint(best_points(registries.addresses))
+    points = stage(best_points(registries.addresses))
     associations = registries.associations.where("id_rna IS NOT NULL")
     addressed = associations.where(F.isnotnull("adrs_libvoie") & has_postal_code("adrs_codepostal"))
     site_points = best_points(skew_join(registries.sites.select("siret", "ban_key"), points, "ban_key"), ["siret"])
@@ -151,7 +151,7 @@ def association_points(registries: Registries) -> DataFrame:
 
 def miss_reasons(sites: DataFrame, addresses: DataFrame) -> DataFrame:
     """Per department, how many site rows match an address, and the first reason why the others don't."""
-    known = checkpoint(
+    known = stage(
         addresses.selectExpr("ban_key", "code_postal AS postal_code", "nom_voie AS street").distinct()
     )
     rows = sites.groupBy(

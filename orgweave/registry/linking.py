@@ -61,31 +61,35 @@ def _as_links(rows: DataFrame) -> DataFrame:
     return rows.select("siret", "id_rna", score.alias("match_score"), method, "date_publi", "nature")
 
 
-def _second_tier(sites: DataFrame, associations: DataFrame) -> DataFrame:
+def _linked_sites(sites: DataFrame, claims: Claims) -> DataFrame:
+    return with_claims(sites.select("siret", "siren"), claims).where("tier IS NOT NULL")
+
+
+def _link_ends(sites: DataFrame, associations: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Site rows and association rows, each with the `claimed` id, siret or siren, on which they meet."""
     claims = Claims.of(associations)
-    of_claimed_units = skew_join(sites.select("siret", "siren"), claims.on_sirens, "siren")
-    unlinked = skew_join(of_claimed_units, claims.on_sirets, "siret", "left").where("siret_claims IS NULL")
-    return _as_links(unlinked.selectExpr("siret", "siren_link.*", "2 AS tier"))
+    site_ends = _linked_sites(sites, claims).selectExpr("if(tier = 1, siret, siren) AS claimed", "siret", "tier")
+    declared = _declarations(associations).selectExpr("siret AS claimed", *DETAILS)
+    chosen = claims.on_sirens.selectExpr("siren", *(f"siren_link.{name}" for name in DETAILS))
+    return site_ends, declared.union(chosen)
 
 
 def links(sites: DataFrame, associations: DataFrame) -> DataFrame:
     """The link table: one row per pair of a site row and an association row, so repeats multiply."""
-    first_tier = skew_join(sites.selectExpr("siret", "1 AS tier"), _declarations(associations), "siret")
-    return _as_links(first_tier).unionByName(_second_tier(sites, associations))
+    return _as_links(skew_join(*_link_ends(sites, associations), "claimed"))
 
 
 def distinct_links(sites: DataFrame, associations: DataFrame) -> DataFrame:
     """The distinct (siret, id_rna, match_method) of `links`, found without multiplying the repeats."""
-    first_tier = skew_join(_declarations(associations), sites.select("siret").distinct(), "siret", "left_semi")
-    both = _as_links(first_tier.withColumn("tier", F.lit(1))).unionByName(_second_tier(sites, associations))
-    return both.select("siret", "id_rna", "match_method").distinct()
+    site_ends, association_ends = _link_ends(sites, associations)
+    pairs = skew_join(site_ends.distinct(), association_ends, "claimed")
+    return pairs.select("siret", "id_rna", method_of_tier().alias("match_method")).distinct()
 
 
 def link_summary(sites: DataFrame, claims: Claims) -> DataFrame:
     """One row per linked siret: its `tier`, its best `link` and how many `link_rows` it has in `links`."""
     return (
-        with_claims(sites.select("siret", "siren"), claims)
-        .where("tier IS NOT NULL")
+        _linked_sites(sites, claims)
         .groupBy("siret")
         .agg(
             F.min("tier").alias("tier"),

@@ -7,7 +7,7 @@ from orgweave.functions import geo
 from orgweave.operators.components import components
 from orgweave.operators.joins import skew_join
 from orgweave.operators.neighbours import nearest
-from orgweave.sources.scratch import checkpoint
+from orgweave.sources.scratch import stage
 
 # The columns of a unique record that maps read.
 RECORD_COLUMNS = ("siret", "status", "is_association", "latitude", "longitude")
@@ -38,17 +38,17 @@ def tile_counts(records: DataFrame, lowest_zoom: int = 5, highest_zoom: int = 16
 
 def nearest_open_sites(records: DataFrame, sirets: DataFrame, count: int = 5, radius_m: float = 1000) -> DataFrame:
     """The nearest open sites around each of the given sirets."""
-    located = checkpoint(
+    located = stage(
         records.where("latitude IS NOT NULL").selectExpr("siret AS id", "status", "latitude", "longitude")
     )
     origins = located.join(sirets.selectExpr("siret AS id").distinct(), "id", "left_semi")
-    found = nearest(checkpoint(origins), located.where("status = 'open'"), count, radius_m)
+    found = nearest(stage(origins), located.where("status = 'open'"), count, radius_m)
     return found.toDF("siret", "neighbour_rank", "neighbour_siret", "distance_m")
 
 
 def activity_zones(records: DataFrame, min_sites: int = 3) -> DataFrame:
     """Grid cells with at least `min_sites` open sites, joined into zones where they touch."""
-    dense = checkpoint(
+    dense = stage(
         records.where("status = 'open' AND latitude IS NOT NULL")
         .selectExpr(
             f"int(floor({CELLS_PER_DEGREE} * double(latitude))) AS cell_y",
@@ -63,7 +63,7 @@ def activity_zones(records: DataFrame, min_sites: int = 3) -> DataFrame:
     row = 2 * 360 * CELLS_PER_DEGREE
     cells = dense.withColumn("node", F.col("cell_y").cast("long") * row + F.col("cell_x"))
     corners = F.array(*(F.col("node") + step for step in (0, 1, row, row + 1)))
-    zoned = checkpoint(cells.join(components(cells.withColumn("key", F.explode(corners))), "node"))
+    zoned = stage(cells.join(components(cells.withColumn("key", F.explode(corners))), "node"))
     first = F.col("node") == F.col("component")
     zones = zoned.groupBy("component").agg(
         F.min(F.when(first, F.col("cell_y"))).alias("zone_y"),

@@ -11,7 +11,7 @@ from orgweave.functions.identifiers import dept_of, has_postal_code
 from orgweave.operators.joins import skew_join
 from orgweave.operators.ranking import commonest, top_per_key
 from orgweave.registry.cleaning import has_full_address
-from orgweave.sources.scratch import checkpoint
+from orgweave.sources.scratch import stage
 
 AREA_COLUMNS = ("siren", "postal_code", "naf", "status", "is_association", "latitude")
 UNIT_COLUMNS = ("siret", "siren", "name", "postal_code", "naf", "status", "etablissementsiege", "is_association")
@@ -89,7 +89,7 @@ def area_rollup(records: DataFrame, leading_activities: int = 3) -> DataFrame:
     levels = F.create_map(
         F.lit("postal"), "postal_code", F.lit("dept"), dept_of("postal_code"), F.lit("nation"), F.lit("all")
     )
-    sites = checkpoint(records.where("postal_code IS NOT NULL").select(*AREA_COLUMNS))
+    sites = stage(records.where("postal_code IS NOT NULL").select(*AREA_COLUMNS))
     in_areas = sites.select("*", F.explode(levels).alias(*area))
     counts = in_areas.groupBy(*area).agg(
         F.count("*").alias("sites"),
@@ -138,9 +138,9 @@ def unit_rollup(records: DataFrame) -> DataFrame:
 
 def address_hubs(sites: DataFrame, min_units: int = 10) -> DataFrame:
     """Addresses where at least `min_units` organisations are registered. Repeated rows change nothing."""
-    housed = checkpoint(sites.where(has_full_address()).select("ban_key", "siren", "siret", "naf", "status"))
+    housed = stage(sites.where(has_full_address()).select("ban_key", "siren", "siret", "naf", "status"))
     units = housed.groupBy("ban_key").agg(F.count_distinct("siren").alias("unit_count"))
-    at_hubs = checkpoint(skew_join(housed, units.where(F.col("unit_count") >= min_units), "ban_key"))
+    at_hubs = stage(skew_join(housed, units.where(F.col("unit_count") >= min_units), "ban_key"))
     counts = (
         at_hubs.groupBy("ban_key", "unit_count", "siret")
         .agg(F.bool_or(_is_open()).alias("is_open"))

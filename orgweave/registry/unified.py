@@ -7,7 +7,6 @@ Jobs that need one row per site, or only row counts, never build those combinati
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +16,7 @@ from orgweave.operators.ranking import first_per_key, smallest
 from orgweave.registry import linking
 from orgweave.registry.cleaning import Registries
 from orgweave.registry.linking import Claims
-from orgweave.session import together
-from orgweave.sources.scratch import stage
+from orgweave.sources.scratch import stage_all
 
 COLUMNS = (
     "siret",
@@ -134,8 +132,7 @@ class Partners:
 
     def staged(self) -> "Partners":
         """The same, computed once; for a stream, which would otherwise reduce them in every micro-batch."""
-        sides = [partial(stage, side) for side in (self.units, self.points, *self.claims)]
-        units, points, *claims = together(self.units.sparkSession, *sides)
+        units, points, *claims = stage_all(self.units, self.points, *self.claims)
         return Partners(units, points, Claims(*claims))
 
 

@@ -11,7 +11,7 @@ from orgweave.registry.lookups import INVALID_FORMAT
 from orgweave.search.index import SearchIndex, occurrences
 from orgweave.search.requests import LITERAL_MARK, NATION, areas_of, literal, plain
 from orgweave.session import together
-from orgweave.sources.scratch import checkpoint
+from orgweave.sources.scratch import stage, stage_all
 
 HITS = 10
 SHOWN = ["siret", "name", "city", "is_association"]
@@ -28,11 +28,12 @@ def _matches(searches: DataFrame, index: SearchIndex) -> DataFrame:
     occurrences in the document) and `doc_counts` (the documents that hold it anywhere).
     """
     wanted = searches.withColumn("word", F.explode(F.array_distinct("words")))
-    terms = keep_parallel(index.postings.select("term").distinct(), ["term"])
-    hits = skew_join(index.postings, prefix_join(wanted.select("word").distinct(), terms), "term")
+    terms = keep_parallel(index.postings.select("term").distinct())
+    wanted, completions = stage_all(wanted, prefix_join(wanted.select("word").distinct(), terms))
+    hits = skew_join(index.postings, completions, "term")
     # A document has few hits, so one shuffle by document serves both aggregations and the join.
-    hit_documents = checkpoint(
-        keep_parallel(hits.select("siret", "doc_length", "word", occurrences().alias("frequency")), ["siret"])
+    hit_documents = stage(
+        keep_parallel(hits.select("siret", "doc_length", "word", occurrences().alias("frequency")), "siret")
         .groupBy("siret", "doc_length", "word")
         .agg(F.sum("frequency").alias("frequency"))
         .groupBy("siret", "doc_length")
@@ -40,7 +41,7 @@ def _matches(searches: DataFrame, index: SearchIndex) -> DataFrame:
         .join(index.documents.select(*SHOWN, "postal_code"), "siret")
     )
     holders = hit_documents.withColumn("word", F.explode(F.map_keys("frequency")))
-    anchored = (
+    anchored = stage(
         skew_join(wanted, holders.groupBy("word").count(), "word")
         .groupBy("words", "area")
         .agg(
@@ -68,7 +69,7 @@ def _bm25(index: SearchIndex) -> Column:
 def ranked(requests: DataFrame, index: SearchIndex, hits: int = HITS) -> DataFrame:
     """The most relevant documents for each plain request, by BM25 over word beginnings."""
     search = ["words", "area"]
-    asked = checkpoint(plain(requests).where("area IS NOT NULL"))
+    asked = plain(requests).where("area IS NOT NULL")
     matched = _matches(asked.select(*search).distinct(), index)
     scored = matched.select(*search, *SHOWN, _bm25(index).alias("score"))
     # Scores compare at nine decimals, so that rounding noise doesn't decide between equals.
@@ -79,7 +80,7 @@ def ranked(requests: DataFrame, index: SearchIndex, hits: int = HITS) -> DataFra
 def substring(requests: DataFrame, documents: DataFrame, hits: int = HITS) -> DataFrame:
     """For each literal request, the first documents by siret whose name or sign contains its text."""
     search = ["needle", "area"]
-    asked = checkpoint(literal(requests).where("area IS NOT NULL"))
+    asked = stage(literal(requests).where("area IS NOT NULL"))
     texts = documents.select(
         *SHOWN, "postal_code", F.explode(F.array_distinct(F.array("name", "enseigne"))).alias("text")
     )
@@ -93,7 +94,7 @@ def _hits(requests: DataFrame, index: SearchIndex) -> DataFrame:
     by_words, by_substring = together(
         requests.sparkSession,
         lambda: ranked(requests, index),
-        lambda: checkpoint(substring(requests, index.documents)),
+        lambda: stage(substring(requests, index.documents)),
     )
     return by_words.drop("score").unionByName(by_substring)
 
@@ -132,11 +133,9 @@ def responses(requests: DataFrame, index: SearchIndex) -> DataFrame:
 
 def match_counts(requests: DataFrame, index: SearchIndex) -> DataFrame:
     """How many documents each plain request matches, before and after its filters."""
-    asked = checkpoint(
-        plain(requests).withColumns({"word_count": F.size("words"), "words": F.array_distinct("words")})
-    )
+    asked = plain(requests).withColumns({"word_count": F.size("words"), "words": F.array_distinct("words")})
     nationwide = asked.select("words").distinct().withColumn("area", F.lit(NATION))
-    by_area = checkpoint(
+    by_area = stage(
         _matches(nationwide, index)
         .groupBy("words", "postal_code")
         .agg(F.count("*").alias("matches"), F.count_if("is_association").alias("associations"))

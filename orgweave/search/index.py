@@ -10,7 +10,7 @@ from orgweave.functions.identifiers import dept_of
 from orgweave.functions.text import or_empty, terms
 from orgweave.registry import unified
 from orgweave.registry.cleaning import Registries
-from orgweave.sources.scratch import checkpoint_counted
+from orgweave.sources.scratch import stage_counted
 
 INDEXED = ("siret", "name", "enseigne")
 CORPUS_COLUMNS = (*INDEXED, "city", "postal_code", "dept", "is_association", "status")
@@ -71,6 +71,6 @@ class SearchIndex:
     @classmethod
     def build(cls, documents: DataFrame) -> "SearchIndex":
         """Index a corpus for this application only."""
-        documents, document_count = checkpoint_counted(documents)
-        entries, total_length = checkpoint_counted(postings(documents), F.sum(occurrences()))
+        documents, document_count = stage_counted(documents)
+        entries, total_length = stage_counted(postings(documents), F.sum(occurrences()))
         return cls(documents, entries, document_count, total_length / max(document_count, 1))

@@ -8,7 +8,7 @@ from orgweave.operators.joins import skew_join
 from orgweave.operators.ranking import first_per_key, top_per_key
 from orgweave.operators.text_matching import prefix_join, with_prefixes
 from orgweave.search.requests import plain
-from orgweave.sources.scratch import checkpoint
+from orgweave.sources.scratch import stage
 
 
 def autocomplete(vocabulary: DataFrame, shortest: int = 2, longest: int = 5, count: int = 10) -> DataFrame:
@@ -20,7 +20,7 @@ def autocomplete(vocabulary: DataFrame, shortest: int = 2, longest: int = 5, cou
 
 def spelling(requests: DataFrame, vocabulary: DataFrame, max_edits: int = 2, shortest: int = 4) -> DataFrame:
     """For each searched word that begins no term, the closest term; of equally close ones, the commonest."""
-    vocabulary = checkpoint(vocabulary)
+    vocabulary = stage(vocabulary)
     words = (
         plain(requests)
         .select(F.explode(F.array_distinct("words")).alias("word"))
@@ -29,7 +29,7 @@ def spelling(requests: DataFrame, vocabulary: DataFrame, max_edits: int = 2, sho
         .agg(F.count("*").alias("request_count"))
     )
     known = prefix_join(words.select("word"), vocabulary).select("word").distinct()
-    unknown = checkpoint(words.join(known, "word", "left_anti"))
+    unknown = stage(words.join(known, "word", "left_anti"))
     close = edit_distance_join(
         unknown.selectExpr("word AS text"), vocabulary.selectExpr("term AS text"), lambda _: F.lit(max_edits)
     ).withColumnsRenamed({"left_text": "word", "right_text": "term"})

@@ -1,11 +1,10 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-import threading
 import uuid
 from collections.abc import Sequence
 from functools import partial
-from urllib.parse import urlparse
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -15,62 +14,42 @@ from orgweave.sources.files import Location
 
 SETTING = "spark.checkpoint.dir"
 
-_choosing_folder = threading.Lock()
-
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under `spark.checkpoint.dir`.
-
-    Only a session on a single machine may leave the setting out; it gets a temporary folder.
-    """
-    context = spark.sparkContext
-    with _choosing_folder:
-        configured, current = spark.conf.get(SETTING, None), context.getCheckpointDir()
-        if configured and urlparse(configured).path.rstrip("/") + "/" not in (current or ""):
-            context.setCheckpointDir(configured)
-        elif not current:
-            if not context.master.startswith("local"):
-                raise RuntimeError(f"set {SETTING} to a folder that every executor can reach")
-            context.setCheckpointDir(_temporary_folder(spark, tempfile.gettempdir()))
-        return context.getCheckpointDir()
+    """The folder that the session names for checkpoints. Only one on a single machine may name none."""
+    if configured := spark.conf.get(SETTING, None) or spark.sparkContext.getCheckpointDir():
+        return configured
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {SETTING} to a folder that every executor can reach")
+    return f"file:{Path(tempfile.gettempdir()).as_posix()}"
 
 
 def new_folder(spark: SparkSession) -> str:
     """A fresh shared folder that lasts as long as the application."""
-    return _temporary_folder(spark, shared_folder(spark))
-
-
-def _temporary_folder(spark: SparkSession, parent: str) -> str:
-    folder = f"{parent}/orgweave-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/orgweave-{uuid.uuid4().hex}"
     Location(spark, folder).create_temporary_folder()
     return folder
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and cut their lineage; for narrow results that several steps read whole."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
-def checkpoints(*tables: DataFrame) -> list[DataFrame]:
-    """`checkpoint` for several independent results at once."""
-    return together(tables[0].sparkSession, *(partial(checkpoint, rows) for rows in tables))
-
-
-def checkpoint_counted(rows: DataFrame, measure: Column | None = None) -> tuple[DataFrame, int]:
-    """`checkpoint`, along with the row count or another total taken in the same pass."""
-    seen = Observation()
-    kept = checkpoint(rows.observe(seen, (F.count("*") if measure is None else measure).alias("total")))
-    return kept, seen.get["total"] or 0
-
-
 def stage(rows: DataFrame, spark: SparkSession | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute the rows once into Parquet, and read them back (in `spark`, if given).
+    """Compute the rows once into a Parquet table, and read them back (in `spark`, if given) without their lineage.
 
-    Unlike a checkpoint, the result can be read column by column, has a known size, and is split anew
-    however unevenly it was written.
+    Unlike `DataFrame.checkpoint`, the result can be read column by column, is split anew however unevenly it was
+    written, and has a measured size, so Spark doesn't decide on a broadcast from a stale estimate.
     """
     spark = spark or rows.sparkSession
     folder = f"{new_folder(spark)}/rows"
     rows.write.partitionBy(*partition_by).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def stage_all(*tables: DataFrame) -> list[DataFrame]:
+    """`stage` for several independent results at once."""
+    return together(tables[0].sparkSession, *(partial(stage, rows) for rows in tables))
+
+
+def stage_counted(rows: DataFrame, measure: Column | None = None) -> tuple[DataFrame, int]:
+    """`stage`, along with the row count or another total taken in the same pass."""
+    seen = Observation()
+    staged = stage(rows.observe(seen, (F.count("*") if measure is None else measure).alias("total")))
+    return staged, seen.get["total"] or 0

@@ -62,7 +62,7 @@ def stream_postal_stats(
         sirets = winners.select("siret")
         shares = unified.weigh(changes.surviving(winners), partners).select(SHARE_COLUMNS)
         # A deleted site keeps an empty share, which hides its share in the snapshot from later batches.
-        new = scratch.checkpoint(sirets.join(shares, "siret", "left"))
+        new = scratch.stage(sirets.join(shares, "siret", "left"))
         earlier = rows_of(changed_shares.read(batch - 1), sirets)
         old = replace_keys(rows_of(snapshot_shares, sirets), earlier.select("siret"), earlier)
         change = statistics.activity_totals(new.union(old.withColumn("copies", -F.col("copies"))))

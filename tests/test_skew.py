@@ -10,7 +10,6 @@ from orgweave.operators.joins import fan_out_joins, skew_join
 from orgweave.operators.ranking import first_per_key
 from orgweave.plans import geography, linkage, load, profiles, quality, searching, serving
 from orgweave.registry import audits, cleaning, linking, unified
-from orgweave.sources.scratch import checkpoint
 from tests.helpers import configured, final_plan, tuples
 
 ROWS = 120_000
@@ -36,7 +35,7 @@ def skewed(spark):
 
 
 def largest_share(rows) -> float:
-    sizes = [row["count"] for row in checkpoint(rows).groupBy(F.spark_partition_id()).count().collect()]
+    sizes = [row["count"] for row in rows.checkpoint().groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
 
 
