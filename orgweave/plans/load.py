@@ -20,7 +20,13 @@ def publish_records(warehouse: Warehouse, registries: Registries) -> DataFrame:
     return warehouse.publish_unified(unified.records(registries, links))
 
 
+def publish_stats(warehouse: Warehouse) -> None:
+    """Publish the postal statistics of the published unified table."""
+    warehouse.stats.publish(statistics.postal_stats(statistics.activity_totals(warehouse.unified.read())))
+
+
 def publish_search_tables(warehouse: Warehouse, registries: Registries) -> None:
+    """Publish the corpus and its index."""
     documents = scratch.stage(index.corpus(registries))
     warehouse.publish_search(documents, index.postings(documents))
 
@@ -29,8 +35,8 @@ def publish_all(warehouse: Warehouse, registries: Registries) -> None:
     """Replace the six published tables."""
 
     def publish_records_and_stats() -> None:
-        rows = publish_records(warehouse, registries)
-        warehouse.stats.publish(statistics.postal_stats(statistics.activity_totals(rows)))
+        publish_records(warehouse, registries)
+        publish_stats(warehouse)
 
     together(
         warehouse.spark,

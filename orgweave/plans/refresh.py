@@ -33,7 +33,7 @@ def merge_establishment_updates(spark: SparkSession, data_dir: str, output_dir:
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str, newer_dir: str | None = None) -> DataFrame:
-    """The sites added, removed or changed in the snapshot of `newer_dir`, or else by the change feed."""
+    """The sites that a newer snapshot adds, removes or changes; without one, a preview of merging the change feed."""
     data = Inputs(spark, data_dir)
     old = scratch.stage(data.sites())
     if newer_dir:
@@ -59,7 +59,7 @@ def _winning_updates(warehouse: Warehouse, data_dir: str) -> DataFrame:
 
 
 def refresh_unified_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the change feed to the published links and unified table; the result equals a full rebuild."""
+    """Apply the change feed to the published links, unified table and statistics, as a full rebuild would."""
     warehouse, registries = Warehouse(spark, output_dir), Inputs(spark, data_dir).registries()
 
     def publish_snapshot() -> None:
@@ -78,6 +78,8 @@ def refresh_unified_records(spark: SparkSession, data_dir: str, output_dir: str
         lambda: warehouse.publish_links(replace_keys(warehouse.links.read(), sirets, new_links)),
         lambda: warehouse.publish_unified(replace_keys(warehouse.unified.read(), sirets, new_rows)),
     )
+    if warehouse.stats.exists():
+        load.publish_stats(warehouse)
     return warehouse.unified.read()
 
 

@@ -35,7 +35,7 @@ def coverage(weighted_sites: DataFrame) -> DataFrame:
         )
         for name in metrics
     ]
-    return per_site.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+    return per_site.agg(F.array(*lines).alias("lines")).select(F.inline("lines")).orderBy(F.desc("row_count"))
 
 
 def fan_out(weighted_sites: DataFrame) -> DataFrame:

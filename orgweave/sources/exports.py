@@ -17,6 +17,9 @@ FORMATS = {
     "addresses": ExportFormat(";", gzipped=True, required_columns=tuple(schemas.ADDRESSES.names)),
 }
 
+# A task reads whole Parquet row groups, so small ones spread an archive widely and bound the memory it takes.
+BLOCKS_PER_GROUP = 64
+
 _MEMBER = ["file_name", "member"]
 
 
@@ -27,7 +30,7 @@ class Exports:
         pieces = unpack(files, FORMATS, block_bytes)
         # With folders of their own, the few verdicts are sized apart and each registry reads only its blocks.
         shelved = pieces.withColumn("shelf", F.nvl2("status", F.lit("verdicts"), "registry"))
-        self._pieces = stage(shelved, partition_by=["shelf"])
+        self._pieces = stage(shelved, partitionBy="shelf", **{"parquet.block.size": BLOCKS_PER_GROUP * block_bytes})
 
     def members(self) -> DataFrame:
         """The verdict on each CSV member, or on the whole archive if it is damaged."""

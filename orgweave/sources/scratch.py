@@ -2,7 +2,6 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
 from functools import partial
 from pathlib import Path
 
@@ -31,7 +30,7 @@ def new_folder(spark: SparkSession) -> str:
     return folder
 
 
-def stage(rows: DataFrame, spark: SparkSession | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
+def stage(rows: DataFrame, spark: SparkSession | None = None, **write_options) -> DataFrame:
     """Compute the rows once into a Parquet table, and read them back (in `spark`, if given) without their lineage.
 
     Unlike `DataFrame.checkpoint`, the result can be read column by column, is split anew however unevenly it was
@@ -39,7 +38,7 @@ def stage(rows: DataFrame, spark: SparkSession | None = None, partition_by: Sequ
     """
     spark = spark or rows.sparkSession
     folder = f"{new_folder(spark)}/rows"
-    rows.write.partitionBy(*partition_by).parquet(folder)
+    rows.write.save(folder, "parquet", **write_options)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
