@@ -48,6 +48,7 @@ def fan_out_joins(left: DataFrame, sides: Mapping[str, DataFrame], rows_per_shar
 
 
 def _salted_join(left: DataFrame, right: DataFrame, key: str, shards: list[tuple]) -> DataFrame:
+    """A left join in which the listed keys, at most `MOST_SALTED_KEYS`, are spread over their number of shards."""
     schema = StructType([right.schema[key], StructField("_shards", IntegerType())])
     crowded = F.broadcast(small_frame(left.sparkSession, shards, schema))
     count = F.coalesce("_shards", F.lit(1))

@@ -9,7 +9,6 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orgweave.operators.joins import rows_of
 from orgweave.registry import cleaning, lookups, statistics, unified
 from orgweave.registry.cleaning import Registries
 from orgweave.search import index
@@ -60,11 +59,9 @@ class Inputs:
     def records(self, columns: Sequence[str] = unified.COLUMNS, needed: DataFrame | None = None) -> DataFrame:
         """One unified record per site. Those whose `siret` is not among the `needed` may be left out."""
         if self.built.unified.exists():
-            rows = self.built.unified.read()
-            return unified.first_rows(rows if needed is None else rows_of(rows, needed.select("siret")), columns)
-        registries = self.registries()
-        if needed is not None:
-            registries = registries.with_sites(rows_of(registries.sites, needed.select("siret")))
+            rows = self.built.unified.read() if needed is None else self.built.look_up(needed.select("siret"))
+            return unified.first_rows(rows, columns)
+        registries = self.registries() if needed is None else unified.narrowed(self.registries(), needed)
         return unified.unique_records(registries, columns)
 
     def activity_totals(self) -> DataFrame:

@@ -1,5 +1,6 @@
 """Loading: from clean registries to the published links, unified records, statistics and search tables."""
 
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +15,10 @@ from orgweave.sources import scratch
 from orgweave.warehouse import Warehouse
 
 
-def publish_records(warehouse: Warehouse, registries: Registries) -> DataFrame:
+def publish_records(warehouse: Warehouse, registries: Registries, also_by: Sequence[str] = ()) -> DataFrame:
     """Publish the links and the unified table built on them, and return the latter."""
     links = warehouse.publish_links(linking.links(registries.sites, registries.associations))
-    return warehouse.publish_unified(unified.records(registries, links))
+    return warehouse.publish_unified(unified.records(registries, links), also_by)
 
 
 def publish_stats(warehouse: Warehouse) -> None:

@@ -5,11 +5,11 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orgweave.operators.joins import skew_join
 from orgweave.plans import load
 from orgweave.plans.inputs import Inputs
 from orgweave.registry import lookups
 from orgweave.session import together
+from orgweave.sources import scratch
 from orgweave.warehouse import LOOKUP_KEYS, Warehouse
 
 
@@ -54,18 +54,16 @@ def keyed_layout_lookups(spark: SparkSession, data_dir: str, output_dir: str | N
     """Store the unified table sorted by each lookup key, and count the rows of every requested key in it."""
     data = Inputs(spark, data_dir)
     warehouse = Warehouse(spark, output_dir)
-    rows = load.publish_records(warehouse, data.registries())
-    copies = [warehouse.unified_by(key) for key in LOOKUP_KEYS if key != "siret"]
-    together(spark, *(partial(copy.publish, rows) for copy in copies))
-
+    load.publish_records(warehouse, data.registries(), also_by=LOOKUP_KEYS)
     key = ["key_kind", "key_value"]
-    requested = lookups.requested_keys(data.request_log())
-    stored = (
-        warehouse.unified_by(kind).read().select(F.lit(kind), kind, "status").toDF(*key, "status")
-        for kind in LOOKUP_KEYS
-    )
+    requested = scratch.stage(lookups.requested_keys(data.request_log()))
+
+    def found(kind: str) -> DataFrame:
+        values = requested.where(F.col("key_kind") == kind).select("key_value").toDF(kind)
+        return warehouse.look_up(values).select(F.lit(kind), kind, "status").toDF(*key, "status")
+
     counts = (
-        skew_join(reduce(DataFrame.union, stored), requested, key)
+        reduce(DataFrame.union, together(spark, *(partial(found, kind) for kind in LOOKUP_KEYS)))
         .groupBy(*key)
         .agg(F.count("*").alias("row_count"), F.count_if(F.col("status") == "open").alias("open_rows"))
     )

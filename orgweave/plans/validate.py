@@ -5,7 +5,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orgweave.operators.joins import rows_of
 from orgweave.plans import load
 from orgweave.plans.inputs import Inputs
 from orgweave.registry import unified, validation
@@ -21,7 +20,7 @@ def check_tables(warehouse: Warehouse, expected: Expectations, record_checks: Da
     rows, stats, search = warehouse.unified.read(), warehouse.stats.read(), warehouse.search_index()
     observations = validation.volumes(rows, warehouse.links.read(), stats, search.documents)
     if record_checks is not None:
-        known = rows_of(rows, record_checks.select("siret"))
+        known = warehouse.look_up(record_checks.select("siret"))
         outcomes = validation.known_records(record_checks, unified.first_rows(known))
         observations = observations.union(validation.probes(rows, stats, search, outcomes, expected))
     table = warehouse.report("validation")

@@ -11,12 +11,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orgweave.operators.joins import fan_out_joins, skew_join
+from orgweave.operators.joins import fan_out_joins, rows_of, skew_join
 from orgweave.operators.ranking import first_per_key, smallest
 from orgweave.registry import linking
 from orgweave.registry.cleaning import Registries
 from orgweave.registry.linking import Claims
-from orgweave.sources.scratch import stage_all
+from orgweave.sources.scratch import stage, stage_all
 
 COLUMNS = (
     "siret",
@@ -105,6 +105,13 @@ def records(registries: Registries, links: DataFrame) -> DataFrame:
     return rows.withColumns(_name_columns() | _link_columns() | _point_columns()).select(*COLUMNS)
 
 
+def narrowed(registries: Registries, sirets: DataFrame) -> Registries:
+    """Only the rows that the records of a few sirets are made from, so that the rest is never shuffled."""
+    sites = stage(rows_of(registries.sites, sirets.select("siret")))
+    units = rows_of(registries.units, sites.select("siren"))
+    return Registries(sites, units, registries.associations, rows_of(registries.addresses, sites.select("ban_key")))
+
+
 def best_points(addresses: DataFrame, keys: Sequence[str] = ("ban_key",)) -> DataFrame:
     """One row per key: its number of `address_matches`, and the southernmost, then westernmost, of them."""
     counted = addresses.groupBy(*keys).agg(

@@ -28,24 +28,24 @@ class Exports:
 
     def __init__(self, files: DataFrame, block_bytes: int = BLOCK_BYTES):
         pieces = unpack(files, FORMATS, block_bytes)
-        # With folders of their own, the few verdicts are sized apart and each registry reads only its blocks.
+        # Shelves are folders, so each registry reads only its own blocks.
         shelved = pieces.withColumn("shelf", F.nvl2("status", F.lit("verdicts"), "registry"))
         self._pieces = stage(shelved, partitionBy="shelf", **{"parquet.block.size": BLOCKS_PER_GROUP * block_bytes})
-
-    def members(self) -> DataFrame:
-        """The verdict on each CSV member, or on the whole archive if it is damaged."""
+        # As a table of their own the verdicts are seen to be small, and Spark sends them to the blocks instead of
+        # gathering each member's blocks in one task again.
         verdicts = self._pieces.where("shelf = 'verdicts'")
-        return verdicts.select(*_MEMBER, "registry", "member_name", "status", "encoding", "header")
+        self._members = stage(verdicts.select(*_MEMBER, "registry", "member_name", "status", "encoding", "header"))
 
     def skipped_members(self) -> DataFrame:
-        skipped = self.members().where("status NOT IN ('read', 'ignored')")
+        """The members that couldn't be read, and the archives that are damaged as a whole."""
+        skipped = self._members.where("status NOT IN ('read', 'ignored')")
         return skipped.select("registry", "file_name", "member_name", "status")
 
     def _records(self, registry: str) -> DataFrame:
         """The `fields` of each data record, how many `surplus` ones it has, and where the columns are."""
         separator = FORMATS[registry].separator
         wanted = F.lit(schemas.REGISTRIES[registry].names)
-        readable = self.members().where((F.col("registry") == registry) & (F.col("status") == "read"))
+        readable = self._members.where((F.col("registry") == registry) & (F.col("status") == "read"))
         headers = readable.select(
             *_MEMBER,
             F.when(F.col("encoding") == "latin-1", "ISO-8859-1").otherwise("UTF-8").alias("charset"),
@@ -92,7 +92,7 @@ class Exports:
         }
         counts = records.groupBy(*_MEMBER).agg(*(measure.alias(name) for name, measure in measures.items()))
         if_read = [F.when(F.col("status") == "read", F.zeroifnull(name)).alias(name) for name in measures]
-        counted = self.members().join(counts, _MEMBER, "left")
+        counted = self._members.join(counts, _MEMBER, "left")
         return counted.select("file_name", "member_name", "status", "encoding", *if_read)
 
 

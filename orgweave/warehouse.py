@@ -1,8 +1,13 @@
 """The tables of an output folder: where each lies and how it is laid out."""
 
+import operator
+from collections.abc import Sequence
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orgweave.operators.joins import rows_of
 from orgweave.registry import linking
 from orgweave.search.index import SearchIndex, occurrences
 from orgweave.session import together
@@ -11,6 +16,9 @@ from orgweave.sources.tables import Layout, Table
 
 LOOKUP_KEYS = ("siret", "siren", "postal_code", "name")
 
+# Up to this many keys are looked up by filter. More are joined, in one pass over the table.
+FEW_KEYS = 64
+
 
 class Warehouse:
     """An output folder. Without one, a scratch folder that lasts as long as the application."""
@@ -41,17 +49,29 @@ class Warehouse:
         """The copy of the unified table that is sorted by one of the `LOOKUP_KEYS`."""
         return self.unified if key == "siret" else self.table(f"unified_by_{key}", sort_by=[key, "siret"])
 
-    def find(self, key: str, value: str) -> DataFrame:
-        """The unified rows with that value; only the row groups that may hold it are read."""
-        return self.unified_by(key).read().where(F.col(key) == value)
+    def find(self, key: str, *values: str) -> DataFrame:
+        """The unified rows with one of a few values; only the row groups that may hold one are read."""
+        # Parquet would prune an IN list only by its smallest and largest value.
+        wanted = reduce(operator.or_, (F.col(key) == value for value in values), F.lit(False))
+        return self.unified_by(key).read().where(wanted)
+
+    def look_up(self, keys: DataFrame) -> DataFrame:
+        """The unified rows for a column of keys, named after one of the `LOOKUP_KEYS`, however many it holds."""
+        (key,) = keys.columns
+        some = [row[key] for row in keys.dropna().distinct().take(FEW_KEYS + 1)]
+        return self.find(key, *some) if len(some) <= FEW_KEYS else rows_of(self.unified_by(key).read(), keys)
 
     def publish_links(self, links: DataFrame) -> DataFrame:
         per_tier = {method: F.count_if(F.col("match_method") == method) for method in linking.SCORES}
         return self.links.publish(links, per_tier).read()
 
-    def publish_unified(self, rows: DataFrame) -> DataFrame:
+    def publish_unified(self, rows: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
+        """Publish the unified table, its copies sorted `also_by` other keys, and any such copy that exists."""
         coverage = {"with_association": F.count("id_rna"), "with_coordinates": F.count("latitude")}
-        return self.unified.publish(rows, coverage).read()
+        rows = self.unified.publish(rows, coverage).read()
+        keys = [key for key in LOOKUP_KEYS if key != "siret" and (key in also_by or self.unified_by(key).exists())]
+        together(self.spark, *(partial(self.unified_by(key).publish, rows) for key in keys))
+        return rows
 
     def publish_search(self, documents: DataFrame, postings: DataFrame) -> None:
         """Publish a corpus and its postings; the document count and mean length are kept with the postings."""

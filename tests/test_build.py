@@ -10,7 +10,7 @@ import pytest
 from orgweave import cli, schemas
 from orgweave.plans import build, load, normalize, quality, serving
 from orgweave.registry import unified, validation
-from orgweave.session import together
+from orgweave.session import small_frame, together
 from orgweave.warehouse import LOOKUP_KEYS, Warehouse
 from tests import odd_archives
 from tests.helpers import assert_same_rows, defined, final_plan, read_table, tuples, write_table
@@ -92,6 +92,7 @@ def test_jobs_serve_from_a_built_registry_without_its_sources(spark, odd_dir, tm
     names = [
         *("lookup_records", "lookup_postal_stats", "check_known_records", "postal_activity_counts"),
         *("search_responses", "search_box_results", "search_autocomplete", "legal_unit_rollup", "map_tile_counts"),
+        "stream_record_lookups",
     ]
     served = together(spark, *(partial(cli.jobs()[name], spark, str(tmp_path)) for name in names))
     for name, rows in zip(names, served):
@@ -104,13 +105,16 @@ def test_a_missing_legal_unit_source_is_noticed(spark, odd_dir, caplog):
     assert "legal_units not found" in caplog.text
 
 
-def test_lookups_by_any_key_reach_the_scan(spark, odd_dir, tmp_path):
+def test_lookups_by_any_key_reach_the_scan_and_follow_a_reload(spark, odd_dir, tiny_dir, tmp_path):
     counts = serving.keyed_layout_lookups(spark, odd_dir, str(tmp_path)).where("row_count > 0").collect()
-    examples = {row.key_kind: row for row in counts}
+    warehouse = Warehouse(spark, str(tmp_path))
     for key in LOOKUP_KEYS:
-        found = Warehouse(spark, str(tmp_path)).find(key, examples[key].key_value)
-        assert found.count() == examples[key].row_count
+        examples = [row for row in counts if row.key_kind == key][:3]
+        found = warehouse.look_up(small_frame(spark, [(row.key_value,) for row in examples * 2], f"{key} string"))
+        assert found.count() == sum(row.row_count for row in examples) > 0
         assert f"EqualTo({key}," in final_plan(found)
+    reloaded = load.unified_records(spark, tiny_dir, str(tmp_path)).count()
+    assert [warehouse.unified_by(key).counts()["rows"] for key in LOOKUP_KEYS] == [reloaded] * 4
 
 
 def test_rejected_rows_are_kept_whole_and_add_up(spark, odd_dir, tmp_path):

@@ -92,7 +92,8 @@ def test_one_large_archive_is_parsed_by_many_tasks(spark):
     long_name = 'a "long", broken\nname ' * 5_000
     csv.writer(text).writerows([("siren", "nomUniteLegale"), ("0", long_name), *((n, n * n) for n in range(1, 40_000))])
     file = {"file_name": "all", "registry": "legal_units", "payload": odd_archives.zipped(stock_csv=text.getvalue())}
-    with configured(spark, {"spark.sql.files.maxPartitionBytes": "65536"}):
+    scaled_down = {"spark.sql.files.maxPartitionBytes": "64k", "spark.sql.autoBroadcastJoinThreshold": "16k"}
+    with configured(spark, scaled_down):
         rows = Exports(input_frame(spark, "landing_files", [file]), block_bytes=512).rows("legal_units")
         per_task = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
         assert rows.where("siren = '0'").first().nomunitelegale == long_name
