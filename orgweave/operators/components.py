@@ -34,11 +34,10 @@ def components(memberships: DataFrame, remainder_edges: int = REMAINDER_EDGES) -
         renamings.append(stage(_lowest_neighbours(edges, seed=len(renamings))))
         renamed = _renamed(_renamed(edges, "node", renamings[-1]), "other", renamings[-1])
         edges, count = stage_counted(_simple_edges(renamed))
-    labels = _finish(edges)
+    labels = stage(_finish(edges))
     for renaming in reversed(renamings):
         labels = stage(_renamed(renaming, "label", labels))
 
-    labels = labels if renamings else stage(labels)
     groups = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     nodes = memberships.select("node").distinct().join(skew_join(labels, groups, "label"), "node", "left")
     return nodes.selectExpr("node", "coalesce(component, node) AS component", "coalesce(size, 1) AS size")

@@ -38,10 +38,8 @@ def similar_texts(
         # A pair usually shares several first-level buckets, so a split can afford to lose more.
         bands = math.ceil(math.log(math.sqrt(miss_rate) if depth else miss_rate, 1 - agreement**hashes_per_band))
         keys = F.explode(_band_keys(F.col("grams"), bands, hashes_per_band, seed=depth))
-        finer = rows.select("is_left", "item", "bucket", keys.alias("key"))
-        return finer.selectExpr(
-            "is_left", "item", "xxhash64(bucket, key) AS bucket", f"{depth < DEEPEST_SPLIT} AS can_split"
-        )
+        finer = {"bucket": F.xxhash64("bucket", "key"), "can_split": F.lit(depth < DEEPEST_SPLIT)}
+        return rows.withColumn("key", keys).withColumns(finer).drop("key", "text", "grams")
 
     def split(entries: DataFrame, depth: int) -> DataFrame:
         return deal(skew_join(entries, texts.select("item", "grams"), "item"), depth)

@@ -22,6 +22,8 @@ def validity_periods(events: DataFrame, key: str, slice_seconds: int = SLICE_SEC
     in_slice = [key, "slice"]
     slice_of_event = F.coalesce(time_bucket("at", slice_seconds), F.lit(_BEFORE_ALL_SLICES))
     by_time = Window.partitionBy(*in_slice).orderBy("at")
+    whole_slice = by_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    openings = F.count_if(F.expr("NOT is_first AND state IS NOT NULL"))
     differs = ~F.col("state").eqNullSafe(F.lag("state").over(by_time))
     # Only the events that may start a run: a slice's first, and those that differ from the one before.
     starts = stage(
@@ -31,9 +33,9 @@ def validity_periods(events: DataFrame, key: str, slice_seconds: int = SLICE_SEC
         .withColumns(
             {
                 "next_at": F.lead("at").over(by_time),
-                "opened": F.count_if(F.expr("NOT is_first AND state IS NOT NULL")).over(by_time),
-                "last": F.last(F.struct("state")).over(_whole(by_time)),
-                "opened_later": F.count_if(F.expr("NOT is_first AND state IS NOT NULL")).over(_whole(by_time)),
+                "opened": openings.over(by_time),
+                "last": F.last(F.struct("state")).over(whole_slice),
+                "opened_later": openings.over(whole_slice),
             }
         )
     )
@@ -59,7 +61,3 @@ def validity_periods(events: DataFrame, key: str, slice_seconds: int = SLICE_SEC
         "coalesce(next_at, change_after) AS valid_to",
         "state",
     )
-
-
-def _whole(window):
-    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

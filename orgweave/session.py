@@ -29,7 +29,7 @@ def start(name: str = "orgweave", settings: dict[str, str] | None = None) -> Spa
     return SparkSession.builder.appName(name).config(map=SETTINGS | (settings or {})).getOrCreate()
 
 
-def on_one_machine(cores: int | str = "*", memory: str = "6g") -> dict[str, str]:
+def on_one_machine(cores: int | str = "*", memory: str = "4g") -> dict[str, str]:
     """Settings for `start` that suit small tables in a single process."""
     return {
         "spark.master": f"local[{cores}]",

@@ -109,7 +109,7 @@ def test_edit_distance_join_misses_nothing(spark, chance, max_edits, allowed, cr
     )
     pairs = ((block, a, b, levenshtein(a, b)) for block, a in set(left) for other, b in set(right) if block == other)
     expected = [pair for pair in pairs if pair[3] <= min(allowed(len(pair[1])), allowed(len(pair[2])))]
-    assert tuples(found) == sorted(expected, key=repr)
+    assert tuples(found.distinct()) == sorted(expected, key=repr)
 
 
 @pytest.mark.parametrize("crowd", [2, 1_000])

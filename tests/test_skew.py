@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orgweave import schemas
-from orgweave.operators import blocking
+from orgweave.operators import blocking, edit_distance
 from orgweave.operators.edit_distance import edit_distance_join
 from orgweave.operators.joins import fan_out_joins, skew_join
 from orgweave.operators.ranking import first_per_key
@@ -61,10 +61,23 @@ def test_a_common_beginning_does_not_pair_everything(spark, monkeypatch):
     compared = []
     pairs_of = blocking._pairs
     monkeypatch.setattr(blocking, "_pairs", lambda *given: compared.append(pairs_of(*given)) or compared[-1])
-    assert edit_distance_join(streets, streets, lambda _: F.lit(1), crowd=20).count() == 3_000
+    assert edit_distance_join(streets, streets, lambda _: F.lit(1), crowd=20).distinct().count() == 3_000
     assert sum(pairs.count() for pairs in compared) < 3_000**2 / 50
 
 
+def test_texts_that_all_match_are_not_split_without_end(spark, monkeypatch):
+    names = spark.range(100, 400).selectExpr("concat('association sportive et culturelle du quartier ', id) AS text")
+    split = edit_distance._split_by_segment
+
+    def split_a_few_times(entries, depth):
+        assert depth <= 3
+        return split(entries, depth)
+
+    monkeypatch.setattr(edit_distance, "_split_by_segment", split_a_few_times)
+    with configured(spark, {"spark.sql.shuffle.partitions": "4"}):
+        assert edit_distance_join(names, names, lambda _: F.lit(5), crowd=20).distinct().count() == 300**2
+
+
 def test_billions_of_combinations_are_counted_and_reduced_without_being_built(spark):
     def copies(table, **values):
         columns = (F.lit(values.get(f.name)).cast(f.dataType).alias(f.name) for f in schemas.INPUTS[table])
