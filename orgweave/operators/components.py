@@ -1,56 +1,62 @@
-"""Connected components of things that share keys."""
+"""Connected components, by joins and aggregations alone and in the same way at every size."""
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orgweave.operators.joins import skew_join
 from orgweave.sources.scratch import stage, stage_counted
 
-# Another pass of shuffles costs more than finishing this few remaining edges in one task.
-REMAINDER_EDGES = 100_000
-
 
-def components(memberships: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
+def components(memberships: DataFrame) -> DataFrame:
     """Group nodes that share a key, directly or through a chain of any length.
 
     `memberships` has the columns `node` (text or a number) and `key`; a null key joins nothing. Returns each
-    `node` with its `component`, named after its smallest node, and the component's `size`.
-
-    The nodes of a key are tied to one of them rather than to each other, so edges never outnumber rows. The
-    graph then shrinks by randomised contraction (Bögeholz, Brand and Todor, 2020), which needs a logarithmic
-    number of passes even for a long chain.
+    `node` with its `component`, named after its smallest node, and the component's `size`. The nodes of a key are
+    tied to one of them rather than to each other, so edges never outnumber rows.
     """
     memberships = stage(memberships.select("node", "key"))
     keyed = memberships.where("key IS NOT NULL")
     hubs = keyed.groupBy("key").agg(F.min("node").alias("other"), F.max("node").alias("last"))
-    spokes = skew_join(keyed, hubs.where("other != last"), "key")
-    edges, count = stage_counted(_simple_edges(spokes))
-
-    renamings = []
-    while count > remainder_edges:
-        renamings.append(stage(_lowest_neighbours(edges, seed=len(renamings))))
-        renamed = _renamed(_renamed(edges, "node", renamings[-1]), "other", renamings[-1])
-        edges, count = stage_counted(_simple_edges(renamed))
-    labels = stage(_finish(edges))
-    for renaming in reversed(renamings):
-        labels = stage(_renamed(renaming, "label", labels))
+    labels = component_labels(skew_join(keyed, hubs.where("other != last"), "key"))
 
     groups = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     nodes = memberships.select("node").distinct().join(skew_join(labels, groups, "label"), "node", "left")
     return nodes.selectExpr("node", "coalesce(component, node) AS component", "coalesce(size, 1) AS size")
 
 
+def component_labels(edges: DataFrame) -> DataFrame:
+    """Give each `node` that an edge (`node`, `other`) ties to another a `label`: some node of its component.
+
+    Each pass merges every node into its first neighbour, until no edge is left. Plain order collapses a star in
+    one pass but shortens a chain by only one node. So a pass that fails to halve the edges is followed by one in
+    pseudo-random order (Bögeholz, Brand and Todor, 2020), which keeps the number of passes logarithmic.
+    """
+    edges, count = stage_counted(_simple_edges(edges))
+    renamings, slow = [], False
+    while count:
+        renamings.append(stage(_first_neighbours(edges, seed=len(renamings) if slow else None)))
+        renamed = _renamed(_renamed(edges, "node", renamings[-1]), "other", renamings[-1])
+        edges, left = stage_counted(_simple_edges(renamed))
+        count, slow = left, 2 * left > count
+    if not renamings:
+        return edges.toDF("node", "label")
+    labels = renamings.pop()
+    for renaming in reversed(renamings):
+        labels = _renamed(renaming, "label", labels)
+    return stage(labels.select("node", "label")) if renamings else labels
+
+
 def _simple_edges(edges: DataFrame) -> DataFrame:
     ends = edges.where("node != other").selectExpr("least(node, other)", "greatest(node, other)")
     return ends.toDF("node", "other").distinct()
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """Label each node with the neighbour, itself included, that comes first in a pseudo-random order."""
-    ends = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("label")) for end in ("node", "other")]
+def _first_neighbours(edges: DataFrame, seed: int | None) -> DataFrame:
+    """Label each node with the neighbour, itself included, that comes first in the order of the seed."""
+    ends = [
+        F.struct((F.lit(0) if seed is None else F.xxhash64(F.lit(seed), end)).alias("turn"), F.col(end).alias("label"))
+        for end in ("node", "other")
+    ]
     offers = edges.select(F.least(*ends).alias("offer"), F.explode(F.array("node", "other")).alias("node"))
     return offers.groupBy("node").agg(F.min("offer")["label"].alias("label"))
 
@@ -58,24 +64,3 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 def _renamed(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     labelled = skew_join(rows, labels.select("node", "label").toDF(column, "_new"), column, "left")
     return labelled.withColumn(column, F.coalesce("_new", column)).drop("_new")
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    """Label the nodes of a bounded number of edges by union-find."""
-
-    def union_find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parent = {}
-
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for node, other in zip(batch["node"], batch["other"], strict=True):
-                parent[root(node)] = root(other)
-        if parent:
-            yield pd.DataFrame({"node": list(parent), "other": [root(node) for node in parent]})
-
-    return edges.coalesce(1).mapInPandas(union_find, edges.schema).toDF("node", "label")

@@ -61,8 +61,7 @@ def test_a_salted_join_equals_a_plain_one(spark):
     assert tuples(fan_out_joins(left, {"key": right}, rows_per_shard=2)) == tuples(left.join(right, "key", "left"))
 
 
-@pytest.mark.parametrize("remainder_edges", [0, 40, 10_000])
-def test_components(spark, chance, remainder_edges):
+def test_components(spark, chance):
     names = [f"n{number:03d}" for number in range(400)]
     chance.shuffle(names)
     groups = [names[:200], names[200:350], *(names[start : start + 2] for start in range(350, 390, 2))]
@@ -70,7 +69,7 @@ def test_components(spark, chance, remainder_edges):
     stars = [(node, f"star {group[0]}") for group in groups[1:] for node in group * 2]
     memberships = chain + stars + [(node, None) for node in names[380:]]
     groups += [[node] for node in names[390:]]
-    found = components(small_frame(spark, memberships, "node string, key string"), remainder_edges)
+    found = components(small_frame(spark, memberships, "node string, key string"))
     assert tuples(found) == sorted(((node, min(group), len(group)) for group in groups for node in group), key=repr)
 
 
