@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 from pathlib import Path
 
@@ -12,6 +14,7 @@ from orgweave.session import together
 from orgweave.sources.files import Location
 
 SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -52,3 +55,27 @@ def stage_counted(rows: DataFrame, measure: Column | None = None) -> tuple[DataF
     seen = Observation()
     staged = stage(rows.observe(seen, (F.count("*") if measure is None else measure).alias("total")))
     return staged, seen.get["total"] or 0
+
+
+def stage_bucketed(rows: DataFrame, key: str) -> DataFrame:
+    """`stage` in buckets of the key, so that later joins and groupings on it leave these rows where they lie."""
+    spark, name = rows.sparkSession, f"orgweave_{uuid.uuid4().hex}"
+    limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
+    buckets = min(int(spark.conf.get(limit)) for limit in limits)
+    rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=f"{new_folder(spark)}/rows")
+    try:
+        return spark.table(name)
+    finally:
+        # Only a catalog table can declare buckets. Once it is resolved, its files are read without the entry.
+        spark.sql(f"DROP TABLE {name}")
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each query's shuffle files as it ends, so that a long chain of staged steps doesn't pile up."""
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
