@@ -68,7 +68,7 @@ def count(docs: DataFrame, trained: Column, block_bytes: int = BLOCK_BYTES, shar
     shards = max(FEWEST_SHARDS, -(-(sizes.get["size"] or 0) // shard_tokens))
 
     asked = blocks.select("block", "spellings", "frequencies").mapInArrow(
-        lambda batches: (_words_by_home(shards, batch[row : row + 1]) for batch in batches for row in range(len(batch))),
+        lambda batches: (_words_by_home(shards, rows.slice(row, 1)) for rows in batches for row in range(len(rows))),
         "home long, block long, spellings binary, counts binary",
     )
     numbering = keep_parallel(asked, "home").groupBy("home").applyInArrow(

@@ -60,4 +60,5 @@ def _reseat_crowds(
         low, high = np.where(too_many, middle, low), np.where(too_many, high, middle)
     gap, mean = np.exp(low), rates / discount * -np.expm1(discount * low)
     chance = np.clip(customers * gap / (1 - discount + discount * gap) / mean, 1e-6, 1)
-    return np.minimum(1 + random.binomial(np.maximum(np.rint(mean / chance) - 1, 0).astype(np.int64), chance), customers)
+    trials = np.maximum(np.rint(mean / chance) - 1, 0).astype(np.int64)
+    return np.minimum(1 + random.binomial(trials, chance), customers)

@@ -92,7 +92,7 @@ def segmenter(ranks: bytes, segment_chars: int) -> Callable[[str], Iterator[tupl
 
 
 class SegmentTree:
-    """Sums over a text's segments. Node 1 is the root, node i has the children 2i and 2i + 1, and leaves may be empty."""
+    """Sums over a text's segments. Node 1 is the root and node i has the children 2i and 2i + 1. Leaves may be 0."""
 
     def __init__(self, chars: list[int], tokens: list[int]):
         self.chars, self.tokens = chars, tokens

@@ -39,8 +39,8 @@ class Words:
         return mixed(keys)
 
     def strings(self) -> pa.LargeBinaryArray:
-        buffers = [None, pa.py_buffer(offsets_of(self.ends - self.starts)), pa.py_buffer(self.data.translate(None, b" "))]
-        return pa.Array.from_buffers(pa.large_binary(), len(self.starts), buffers)
+        buffers = map(pa.py_buffer, (offsets_of(self.ends - self.starts), self.data.translate(None, b" ")))
+        return pa.Array.from_buffers(pa.large_binary(), len(self.starts), [None, *buffers])
 
     def joined(self, first: int, end: int) -> str:
         """The words from `first` up to `end`, with one space between them."""
