@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orgweave.llm import decontamination, jobs, language_id, pieces, quality, simhash
+from orgweave.operators.joins import skew_join
 from orgweave.sources.scratch import freeing_shuffles, stage
 
 # A document's likeliest language must be more likely than all the others together.
@@ -53,17 +54,18 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     texts, benchmark = docs.select(identity.alias("doc_id"), "text"), jobs.read(spark, sf_dir, "benchmark")
     found = decontamination.contamination(texts, benchmark, jobs.LEAKED_WORDS, verbatim=True)
     leaked = stage(found.where("n_hit > 0").select("doc_id").distinct())
-    return docs.select(identity.alias("doc_id"), F.struct("*").alias("row")).join(leaked, "doc_id", "anti").select("row.*")
+    rows = docs.select(identity.alias("doc_id"), F.struct("*").alias("row"))
+    return skew_join(rows, leaked, "doc_id", "left_anti").select("row.*")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by its `ids`, their byte `offsets` and `n_tokens`, which is 0 for a null or empty text.
 
-    `round_trip` says whether the ids decode to exactly the text. Columns that have these four names are replaced.
+    `round_trip` says whether the ids decode to exactly the text. Columns of these four names are replaced, and one
+    named `decoded` is dropped. Repeats and null ids stay.
     """
-    round_trip = F.col("decoded") == F.coalesce("text", F.lit(""))
-    encoded = pieces.decode(pieces.encode(docs)).withColumns({"n_tokens": F.size("ids").cast("long"), "round_trip": round_trip})
-    return encoded.drop("text", "decoded")
+    figures = {"n_tokens": F.size("ids").cast("long"), "round_trip": F.expr("decoded = coalesce(text, '')")}
+    return pieces.decode(pieces.encode(docs)).withColumns(figures).drop("text", "decoded")
 
 
 STAGES = [
