@@ -10,12 +10,14 @@ import csv
 import gzip
 import io
 import itertools
+import lzma
 import re
 import sys
 import zipfile
 import zlib
-from collections.abc import Generator, Iterator
+from collections.abc import Callable, Generator, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import BinaryIO
 from urllib.parse import unquote, urlparse
 
@@ -31,10 +33,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BLOCK_BYTES = 128 * 1024
 PIECES_PER_BATCH = 128
 
-# A longer record wouldn't fit in a Spark value; it can only be a quote that is never closed.
-LONGEST_RECORD_BYTES = 1024**3
-
-DAMAGE = (zipfile.BadZipFile, gzip.BadGzipFile, zlib.error, EOFError)
+# What the zip and gzip readers raise for bad bytes. Besides their own errors: OSError for bad bzip2 data or an
+# offset before the file, RuntimeError for an unknown method or a password, ValueError for a garbled name.
+DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError, OverflowError)
 
 # A piece is either a block of a member's records, or the verdict on that member (then `status` is set).
 PIECE = pa.schema(
@@ -92,67 +93,113 @@ def open_path(uri: str) -> BinaryIO:
     return system.open_input_file(path)
 
 
+class StorageError(Exception):
+    """The file system failed. That says nothing about the archive, so the task must fail and be tried again."""
+
+
+class _Cursor:
+    """A position of its own in an open file, whose read errors can't be mistaken for those of a decompressor."""
+
+    def __init__(self, file: BinaryIO):
+        self._file, self._position = file, 0
+
+    def seekable(self) -> bool:
+        return True
+
+    def tell(self) -> int:
+        return self._position
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        self._file.seek(self._position)
+        self._position = self._file.seek(offset, whence)
+        return self._position
+
+    def read(self, *size: int) -> bytes:
+        try:
+            self._file.seek(self._position)
+            data = self._file.read(*size)
+        except OSError as error:
+            raise StorageError(str(error)) from error
+        self._position += len(data)
+        return data
+
+
 def _archive_pieces(file: dict, export: ExportFormat, block_bytes: int) -> Iterator[dict]:
     verdicts = []
     with io.BytesIO(file["payload"]) if "payload" in file else open_path(file["path"]) as archive:
         try:
-            for member, (name, stream) in enumerate(_members(archive, export)):
+            for member, (name, opener) in enumerate(_members(archive, export)):
                 verdict = {"status": "ignored"}
-                if stream is not None:
-                    verdict = yield from _member_pieces(stream, member, export, block_bytes)
+                if opener is not None:
+                    verdict = yield from _member_pieces(opener, member, export, block_bytes)
                 verdicts.append({"member": member, "member_name": name, **verdict})
         except DAMAGE:
             verdicts = [{"member": 0, "member_name": "", "status": "damaged"}]
     yield from verdicts
 
 
-def _members(archive: BinaryIO, export: ExportFormat) -> Iterator[tuple[str, BinaryIO | None]]:
-    """The name of each CSV member, and its bytes unless the format says to pass over it."""
+def _members(archive: BinaryIO, export: ExportFormat) -> Iterator[tuple[str, Callable[[], BinaryIO] | None]]:
+    """The name of each CSV member, and a function that opens it unless the format says to pass over it."""
     if export.gzipped:
-        yield "", gzip.GzipFile(fileobj=archive, mode="rb")
+        yield "", lambda: gzip.GzipFile(fileobj=_Cursor(archive), mode="rb")
         return
-    try:
-        container = zipfile.ZipFile(archive)
-        entries = [entry for entry in container.infolist() if entry.filename.endswith(".csv")]
-        for position, entry in enumerate(entries):
-            if entry.header_offset < 0:
-                raise zipfile.BadZipFile("member starts before the archive")
-            yield entry.filename, container.open(entry) if export.every_member or position == 0 else None
-    except (RuntimeError, ValueError) as error:
-        # An unknown compression method, a password or a garbled name.
-        raise zipfile.BadZipFile(error) from error
+    container = zipfile.ZipFile(_Cursor(archive))
+    entries = [entry for entry in container.infolist() if entry.filename.endswith(".csv")]
+    for position, entry in enumerate(entries):
+        yield entry.filename, partial(container.open, entry) if export.every_member or position == 0 else None
 
 
 def _member_pieces(
-    stream: BinaryIO, member: int, export: ExportFormat, block_bytes: int
+    opener: Callable[[], BinaryIO], member: int, export: ExportFormat, block_bytes: int
 ) -> Generator[dict, None, dict]:
-    """Yield a member's data records in blocks, and return the verdict on it."""
+    """Yield a member's data records in blocks, and return the verdict on it.
+
+    A record that outgrows a block is at first only followed to its end, and then fetched whole by a second
+    reader that trails the first. So a quote that is never closed takes no memory, and the checksum and encoding of
+    the whole member are still tested.
+    """
     # A quote opens a quoted field only at the start of a field; elsewhere it is an ordinary character.
     inside_field = rf"[^{export.separator}\n]"
-    record = rf'(?:[^"\n]++|(?<!{inside_field})"(?:[^"]++|"")*+"|(?<={inside_field})")*+\n'
-    whole_records = re.compile(f"(?:{record})*+".encode())
-    first_record = re.compile(rf"(?:\r?\n)*+({record})".encode())
-
-    pending = stream.read(len(codecs.BOM_UTF8)).removeprefix(codecs.BOM_UTF8)
-    header, is_utf8, at_end = None, True, False
-    while not at_end and len(pending) < LONGEST_RECORD_BYTES:
-        # Reading more while a record stays open keeps the rescans of it linear.
-        more = stream.read(max(block_bytes, len(pending)))
+    fields = rf'(?:[^"\n]++|(?<!{inside_field})"(?:[^"]++|"")*+"|(?<={inside_field})")*+'
+    closed_fields, whole_records = re.compile(fields.encode()), re.compile(rf"(?:{fields}\n)*+".encode())
+    first_record = re.compile(rf"(?:\r?\n)*+({fields}\n)".encode())
+
+    stream, trailing = opener(), opener()
+    pending, skipped_from = stream.read(len(codecs.BOM_UTF8)).removeprefix(codecs.BOM_UTF8), None
+    decoder = codecs.getincrementaldecoder("utf-8")()
+    header, is_utf8, at_end = None, _decodes(decoder, pending, False), False
+    while not at_end:
+        more = stream.read(block_bytes)
         at_end = not more
-        pending += more or b"\n"
+        is_utf8, last_break = is_utf8 and _decodes(decoder, more, at_end), b"\n" * at_end
+        pending += more + last_break
         cut = whole_records.match(pending).end()
         block, pending = pending[:cut], pending[cut:]
-        is_utf8 = is_utf8 and _is_utf8(block)
+        if block and skipped_from is not None:
+            # Seeking would go wrong in an uncompressed member that two readers share.
+            while trailing.read(min(block_bytes, skipped_from - trailing.tell())):
+                pass
+            block, skipped_from = trailing.read(stream.tell() - len(pending) - skipped_from) + last_break, None
+        if len(pending) > block_bytes and not at_end:
+            skipped_from = stream.tell() - len(pending) if skipped_from is None else skipped_from
+            pending = _stand_in(pending, closed_fields)
         if header is None and (found := first_record.match(block)):
             header, block = found.group(1), block[found.end() :]
         if block.strip(b"\r\n"):
             yield {"member": member, "block": block}
-    return _verdict(header, is_utf8 and _is_utf8(pending), bool(pending), export)
+    return _verdict(header, is_utf8, bool(pending), export)
+
+
+def _stand_in(begun: bytes, closed_fields: re.Pattern) -> bytes:
+    """The shortest beginning of a record after which more bytes mean the same: in quotes, in a field, or before one."""
+    if not closed_fields.fullmatch(begun):
+        return b'"'
+    return b"x" if closed_fields.fullmatch(begun + b'"') else b""
 
 
-def _is_utf8(data: bytes) -> bool:
+def _decodes(decoder: codecs.IncrementalDecoder, data: bytes, final: bool) -> bool:
     try:
-        data.decode()
+        decoder.decode(data, final)
     except UnicodeDecodeError:
         return False
     return True
