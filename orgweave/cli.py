@@ -19,15 +19,18 @@ from orgweave.plans import (
     profiles,
     quality,
     refresh,
+    release,
+    reload,
     searching,
     serving,
     validate,
 )
 from orgweave.registry.validation import Expectations
+from orgweave.sources import snapshots
 from orgweave.streaming import ingest, requests, updates
 from orgweave.warehouse import Warehouse
 
-PHASE_MODULES = (build, extract, normalize, load, validate)
+PHASE_MODULES = (build, extract, normalize, load, validate, reload, release)
 BATCH_MODULES = (serving, searching, linkage, geography, profiles, quality, refresh, predictions)
 STREAM_MODULES = (ingest, updates, requests)
 
@@ -38,6 +41,7 @@ REPORTS = {
     "validate": "validation",
     "validate_registry": "validation",
     "build_registry_from_archives": "validation",
+    "release_registry": "release",
 }
 
 
@@ -79,6 +83,7 @@ def _parser() -> argparse.ArgumentParser:
     one = commands.add_parser("run", parents=[shared], help="run one job and keep its result in results/JOB")
     one.add_argument("job", choices=jobs(), metavar="JOB")
     one.add_argument("--data", required=True, help="folder of the input tables")
+    one.add_argument("--record-checks", metavar="FOLDER", help="folder of record_checks that a release must meet")
     one.add_argument("--discard", action="store_true", help="keep only the tables that the job publishes itself")
     return parser
 
@@ -101,6 +106,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     else:
         last_step, job = options.job, jobs()[options.job]
         offered = {"output_dir": options.output, "expected": expected}
+        if options.record_checks:
+            offered["record_checks"] = snapshots.read(warehouse.spark, options.record_checks, "record_checks")
         taken = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
         result = job(warehouse.spark, options.data, **taken)
         if not options.discard:

@@ -30,3 +30,8 @@ def utc_hour(instant: ColumnOrName) -> Column:
 
 def utc_day(instant: ColumnOrName) -> Column:
     return F.date_from_unix_date(time_bucket(instant, DAY_SECONDS).cast("int"))
+
+
+def utc_week(instant: ColumnOrName) -> Column:
+    """The Monday on which the instant's week begins."""
+    return F.trunc(utc_day(instant), "week")

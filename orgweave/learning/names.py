@@ -1,8 +1,7 @@
 """What a site's name tells about it: its line of business, and whether it is an association."""
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
+from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +13,8 @@ from orgweave.sources.scratch import stage_counted
 # The columns of a unique record that these models read.
 RECORD_COLUMNS = ("siret", "name", "enseigne", "naf", "is_association")
 
-# Trade words are few and frequent; the long tail is proper names. This also bounds the size of a model.
-VOCABULARY_SIZE = 4_096
-MIN_ROWS_PER_TOKEN = 5
+# Every token counts; hashing them into this many features bounds the size of a model.
+FEATURES = 16_384
 
 
 def _held_out() -> Column:
@@ -30,16 +28,11 @@ def _name_tokens(*others: Column) -> Column:
     return F.concat(F.array_union(terms("name"), terms("enseigne")), extra).alias("tokens")
 
 
-def _vectorizer(training_rows: int) -> CountVectorizer:
-    return CountVectorizer(
-        inputCol="tokens",
-        outputCol="features",
-        vocabSize=VOCABULARY_SIZE,
-        minDF=min(MIN_ROWS_PER_TOKEN, training_rows),
-    )
+def _hashed(rows: DataFrame, features: int) -> DataFrame:
+    return HashingTF(inputCol="tokens", outputCol="features", numFeatures=features).transform(rows)
 
 
-def activity_divisions(records: DataFrame) -> DataFrame:
+def activity_divisions(records: DataFrame, features: int = FEATURES) -> DataFrame:
     """Predict each site's activity division from its name and sign, by naive Bayes."""
     labelled = records.select("siret", F.substring("naf", 1, 2).alias("division"), _held_out(), _name_tokens())
     is_training = F.expr("division IS NOT NULL AND NOT held_out")
@@ -47,7 +40,7 @@ def activity_divisions(records: DataFrame) -> DataFrame:
     predicted, confidence = F.lit(None).cast("string"), F.lit(None).cast("double")
     if training_rows:
         divisions = StringIndexer(inputCol="division", outputCol="label").fit(rows.where(is_training))
-        learner = Pipeline(stages=[_vectorizer(training_rows), NaiveBayes(probabilityCol="odds")])
+        learner, rows = NaiveBayes(probabilityCol="odds", smoothing=0.2), _hashed(rows, features)
         rows = learner.fit(divisions.transform(rows.where(is_training))).transform(rows)
         predicted = F.lit(list(divisions.labels))[F.col("prediction").cast("int")]
         confidence = F.array_max(vector_to_array(F.col("odds")))
@@ -56,13 +49,12 @@ def activity_divisions(records: DataFrame) -> DataFrame:
     )
 
 
-def association_scores(records: DataFrame) -> DataFrame:
+def association_scores(records: DataFrame, features: int = FEATURES) -> DataFrame:
     """Score how much each site looks like an association from its name, sign and activity code."""
     tokens = _name_tokens(F.concat(F.lit("naf "), "naf"))
     labelled = records.select("siret", "is_association", _held_out(), tokens)
     rows, training_rows = stage_counted(labelled, F.count_if(~F.col("held_out")))
-    if training_rows:
-        rows = _vectorizer(training_rows).fit(rows.where("NOT held_out")).transform(rows)
+    rows = _hashed(rows, features)
     training = rows.where("NOT held_out").withColumn("label", F.col("is_association").cast("double"))
     probability = learn_probability(training, penalty=1 / max(training_rows, 1))
     return rows.select("siret", "is_association", "held_out", probability.alias("probability"))

@@ -1,56 +1,60 @@
-"""Themes in the stated purposes of associations, by latent Dirichlet allocation."""
+"""Themes in the stated purposes of associations, by latent Dirichlet allocation over hashed words."""
 
+import numpy as np
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import ElementwiseProduct, HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orgweave.functions.text import terms
-from orgweave.operators.joins import keep_parallel
-from orgweave.operators.ranking import first_per_key
-from orgweave.sources.scratch import stage_counted
+from orgweave.operators.joins import keep_parallel, skew_join
+from orgweave.operators.ranking import top_per_key
+from orgweave.sources.scratch import stage, stage_counted
 
-VOCABULARY_SIZE = 8_192
-SHORTEST_WORD = 3
+# Every word counts; hashing them into this many features bounds the size of the model.
+FEATURES = 16_384
 WORDS_PER_TOPIC = 6
 
-# A word must occur in this many purposes to mean anything; in more than this share, it is boilerplate.
-MIN_PURPOSES = 2
-BOILERPLATE_SHARE = 0.125
 
-
-def purpose_topics(associations: DataFrame, topics: int = 12, passes: int = 12, seed: int = 0) -> DataFrame:
+def purpose_topics(
+    associations: DataFrame, topics: int = 12, passes: int = 12, seed: int = 0, features: int = FEATURES
+) -> DataFrame:
     """Tag every association with its main `topic`, the `topic_words` that describe it and its `weight`.
 
-    Takes clean associations that kept their `objet`; of an id's several purposes, the longest counts. The tag is
-    null if the purpose has no telling word.
+    Takes clean associations that kept their `objet`. All words of all an id's purposes count, each once, and
+    common words for less. The tag is null only if there are no words.
     """
-    stated = associations.where("id_rna IS NOT NULL").select("id_rna", "objet")
-    fullest = first_per_key(stated, ["id_rna"], [F.length("objet").desc(), "objet"])
-    words = F.filter(F.array_distinct(terms("objet")), lambda word: F.length(word) >= SHORTEST_WORD)
-    purposes, count = stage_counted(keep_parallel(fullest).select("id_rna", words.alias("words")))
-
-    vectorizer = CountVectorizer(
-        inputCol="words",
-        outputCol="features",
-        vocabSize=VOCABULARY_SIZE,
-        minDF=MIN_PURPOSES,
-        maxDF=max(MIN_PURPOSES, BOILERPLATE_SHARE * count),
-    ).fit(purposes)
-    if not (vocabulary := vectorizer.vocabulary):
-        return _tagged(purposes, F.array(F.lit(0.0)), [""])
-    counted = vectorizer.transform(purposes)
-    model = LDA(k=topics, maxIter=passes, seed=seed, subsamplingRate=1.0, learningOffset=1.0).fit(counted)
-    heaviest = model.topicsMatrix().toArray().T.argsort()[:, ::-1][:, :WORDS_PER_TOPIC]
-    descriptions = [" ".join(vocabulary[word] for word in topic) for topic in heaviest]
-    return _tagged(model.transform(counted), vector_to_array(F.col("topicDistribution")), descriptions)
-
-
-def _tagged(purposes: DataFrame, mixture: Column, descriptions: list[str]) -> DataFrame:
-    """The heaviest topic of each mixture. The mixture of a purpose without known words is all zeros."""
+    stated = associations.where("id_rna IS NOT NULL").select("id_rna", F.explode_outer(terms("objet")).alias("word"))
+    worded = stated.groupBy("id_rna").agg(F.sort_array(F.collect_set("word")).alias("words"))
+    purposes, count = stage_counted(keep_parallel(worded, "id_rna"), F.count_if(F.size("words") > 0))
+    mixtures = purposes.withColumn("mixture", F.array(F.lit(0.0)))
+    if count:
+        weighted = _weighted(purposes, count, features)
+        model = LDA(k=topics, maxIter=passes, seed=seed, subsamplingRate=1.0, learningOffset=1.0).fit(weighted)
+        mixtures = model.transform(weighted).withColumn("mixture", vector_to_array(F.col("topicDistribution")))
+    # The mixture of a purpose without words is all zeros.
     weight = F.nullif(F.array_max("mixture"), F.lit(0.0))
-    tagged = purposes.withColumn("mixture", mixture).select(
-        "id_rna", (F.array_position("mixture", weight).cast("int") - 1).alias("topic"), weight.alias("weight")
-    )
-    return tagged.select("id_rna", "topic", F.get(F.lit(descriptions), "topic").alias("topic_words"), "weight")
+    topic = F.array_position("mixture", weight).cast("int") - 1
+    tagged = stage(mixtures.select("id_rna", "words", topic.alias("topic"), weight.alias("weight")))
+    described = skew_join(tagged, stage(_descriptions(tagged)), "topic", "left")
+    return described.select("id_rna", "topic", "topic_words", "weight")
+
+
+def _weighted(purposes: DataFrame, count: int, features: int) -> DataFrame:
+    """Add `features`: each word weighs its squared inverse document frequency, which is never quite zero."""
+    hashed = HashingTF(inputCol="words", outputCol="held", numFeatures=features, binary=True).transform(purposes)
+    holders = hashed.select(Summarizer.sum(F.col("held"))).first()[0].toArray()
+    weights = np.log((count + 1) / (holders + 0.5)) ** 2
+    return ElementwiseProduct(scalingVec=weights.tolist(), inputCol="held", outputCol="features").transform(hashed)
+
+
+def _descriptions(tagged: DataFrame) -> DataFrame:
+    """For each topic, the words that its associations use most and others least."""
+    uses = tagged.select("topic", F.explode("words").alias("word")).groupBy("word", "topic").count()
+    totals = uses.groupBy("word").agg(F.sum("count").alias("total"))
+    telling = F.expr("count * pow(count / total, 2)").desc()
+    best = top_per_key(uses.join(totals, "word"), ["topic"], [telling, "word"], WORDS_PER_TOPIC, "rank")
+    words = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
+    return best.groupBy("topic").agg(F.array_join(words, " ").alias("topic_words"))

@@ -1,22 +1,28 @@
 """Telling whether, and where, two versions of a table differ."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orgweave.operators.joins import skew_join
 from orgweave.sources.scratch import stage
 
 
-def fingerprint(rows: DataFrame) -> DataFrame:
-    """One row: the `row_count` and a `fingerprint` that depends on the rows, but not on their order or files.
+def digest_of(columns: Sequence[str]) -> Column:
+    """Aggregate: a text that depends on the rows' values in these columns, but not on their order or files.
 
     Row hashes are summed, since with XOR a pair of repeated rows would cancel out.
     """
     # Spark's hashes skip nulls, so each value is preceded by whether it is one.
-    parts = [part for name in rows.columns for part in (F.isnull(name), name)]
+    parts = [part for name in columns for part in (F.isnull(name), name)]
     sums = [F.sum(F.xxhash64(F.lit(seed), *parts).cast("decimal(28, 0)")) for seed in (1, 2)]
-    digest = F.sha2(F.concat_ws(":", F.count("*"), *sums), 256)
-    return rows.agg(F.count("*").alias("row_count"), digest.alias("fingerprint"))
+    return F.sha2(F.concat_ws(":", F.count("*"), *sums), 256)
+
+
+def fingerprint(rows: DataFrame) -> DataFrame:
+    """One row: the `row_count`, and the `fingerprint` of all columns."""
+    return rows.agg(F.count("*").alias("row_count"), digest_of(rows.columns).alias("fingerprint"))
 
 
 def diff(old: DataFrame, new: DataFrame, key: str) -> DataFrame:

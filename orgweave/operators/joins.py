@@ -8,14 +8,14 @@ import math
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
-from orgweave.session import small_frame, together
+from orgweave.session import together
+from orgweave.sources.scratch import stage_counted
 
 ROWS_PER_SHARD = 10_000
-MOST_SALTED_KEYS = 1_000
+PAIRS_PER_TILE = 250_000
 
 
 def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -42,35 +42,73 @@ def fan_out_joins(left: DataFrame, sides: Mapping[str, DataFrame], rows_per_shar
     its left rows visit every shard.
     """
     estimates = (partial(_shards_of_crowded_keys, right, key, rows_per_shard) for key, right in sides.items())
-    for (key, right), shards in zip(sides.items(), together(left.sparkSession, *estimates), strict=True):
-        left = _salted_join(left, right, key, shards) if shards else skew_join(left, right, key, "left")
+    for (key, right), (crowded, count) in zip(sides.items(), together(left.sparkSession, *estimates), strict=True):
+        left = _salted_join(left, right, key, crowded) if count else skew_join(left, right, key, "left")
     return left
 
 
-def _salted_join(left: DataFrame, right: DataFrame, key: str, shards: list[tuple]) -> DataFrame:
-    """A left join in which the listed keys, at most `MOST_SALTED_KEYS`, are spread over their number of shards."""
-    schema = StructType([right.schema[key], StructField("_shards", IntegerType())])
-    crowded = F.broadcast(small_frame(left.sparkSession, shards, schema))
+def _salted_join(left: DataFrame, right: DataFrame, key: str, crowded: DataFrame) -> DataFrame:
+    """A left join in which each of the crowded keys is spread over its number of `_shards`."""
     count = F.coalesce("_shards", F.lit(1))
-    # Exact copies only differ in where they were read. Unlike a random number, that survives a task retry.
-    dealt = right.join(crowded, key, "left").withColumns(
-        {"_shard": F.pmod(F.hash(*right.columns, F.spark_partition_id()), count), "_found": F.lit(True)}
-    )
-    visiting = left.join(crowded, key, "left").withColumn("_shard", F.explode(F.sequence(F.lit(0), count - 1)))
-    joined = skew_join(visiting, dealt.drop("_shards"), [key, "_shard"], "left")
+    dealt = skew_join(_with_lots(right), crowded, key, "left")
+    dealt = dealt.withColumns({"_shard": F.pmod("_lot", count), "_found": F.lit(True)})
+    visiting = skew_join(left, crowded, key, "left").withColumn("_shard", _every_one_of(count))
+    joined = skew_join(visiting, dealt.drop("_shards", "_lot"), [key, "_shard"], "left")
     # A crowded key is known to match, so a visit to an empty shard is not an unmatched row.
     return joined.where("_found OR _shards IS NULL").drop("_shard", "_shards", "_found")
 
 
-def _shards_of_crowded_keys(rows: DataFrame, key: str, rows_per_shard: int) -> list[tuple]:
-    """Estimate how many shards the largest keys need. Only the join's speed depends on the estimate."""
+def _shards_of_crowded_keys(rows: DataFrame, key: str, rows_per_shard: int) -> tuple[DataFrame, int]:
+    """Estimate how many shards every large key needs. Only the join's speed depends on the estimate."""
     fraction = min(1.0, 100 / rows_per_shard)
     sizes = rows.select(key).sample(fraction, seed=0).dropna().groupBy(key).count()
-    crowded = sizes.where(F.col("count") > rows_per_shard * fraction).orderBy(F.desc("count"))
-    return [
-        (value, min(math.ceil(size / fraction / rows_per_shard), _shuffle_partitions(rows)))
-        for value, size in crowded.take(MOST_SALTED_KEYS)
+    shards = F.ceil(F.col("count") / (rows_per_shard * fraction)).alias("_shards")
+    return stage_counted(sizes.select(key, shards).where("_shards > 1"))
+
+
+def _with_lots(rows: DataFrame) -> DataFrame:
+    """Add a `_lot` to deal rows by. Exact copies differ in where they were read, which survives a task retry."""
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
+    return rows.withColumn("_lot", F.xxhash64(*hashable, F.spark_partition_id()))
+
+
+def _every_one_of(parts: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), parts - 1))
+
+
+def tiled_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    sizes: DataFrame | None = None,
+    pairs_per_tile: int = PAIRS_PER_TILE,
+) -> DataFrame:
+    """An inner join in which no key makes much more than `pairs_per_tile` rows in one task.
+
+    Adaptive execution splits a key by the bytes that go in, and misses one that is small but pairs up hugely. Here
+    both sides of such a key are dealt into parts, and every two parts meet in a tile of their own. `sizes` may give
+    each key's `lefts` and `rights`, or upper bounds; else they are counted. Both sides are read more than once.
+    """
+    if sizes is None:
+        sides = left.selectExpr(*keys, "1 AS lefts", "0 AS rights").union(right.selectExpr(*keys, "0", "1"))
+        sizes = sides.groupBy(*keys).agg(F.sum("lefts").alias("lefts"), F.sum("rights").alias("rights"))
+    side = math.sqrt(pairs_per_tile)
+    parts = [
+        F.ceil(F.col(own) / F.greatest(F.lit(side), pairs_per_tile / F.col(other))).alias(f"_{own}")
+        for own, other in (("lefts", "rights"), ("rights", "lefts"))
     ]
+    crowded, count = stage_counted(sizes.where(f"double(lefts) * rights > {pairs_per_tile}").select(*keys, *parts))
+    if not count:
+        return skew_join(left, right, keys)
+
+    tile = [*keys, "_lefts", "_rights"]
+
+    def tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
+        dealt = skew_join(_with_lots(rows), crowded, keys).withColumn(own, F.pmod("_lot", own)).drop("_lot")
+        return keep_parallel(dealt.withColumn(other, _every_one_of(F.col(other))), *tile)
+
+    tiled = tiles(left, "_lefts", "_rights").join(tiles(right, "_rights", "_lefts").hint("merge"), tile)
+    return skew_join(left, skew_join(right, crowded, keys, "left_anti"), keys).unionByName(tiled.drop(*tile[-2:]))
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:

@@ -8,24 +8,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orgweave.functions.text import jaccard, trigrams
-from orgweave.operators.blocking import CROWD, both_sides, candidate_pairs
+from orgweave.operators.blocking import ENTRY_COST, both_sides, by_rarest_elements, candidate_pairs, refined
 from orgweave.operators.joins import skew_join
 from orgweave.sources.scratch import stage
 
 # The chance that a pair right at the threshold agrees in one band.
 BAND_AGREEMENT = 0.16
 
-# Texts that still share a bucket after this many splits agree in so many hashes that most pairs are real.
-DEEPEST_SPLIT = 4
-
 
 def similar_texts(
-    left: DataFrame, right: DataFrame, threshold: float, miss_rate: float = 0.02, crowd: int = CROWD
+    left: DataFrame, right: DataFrame, threshold: float, miss_rate: float = 0.02, entry_cost: float = ENTRY_COST
 ) -> DataFrame:
     """Pairs of a left and a right `text` (`left_text`, `right_text`) whose exact `similarity` is high enough.
 
     Equal texts are always found. A pair right at the threshold is missed with about the chance `miss_rate`,
-    and a closer one far less often. Texts under three characters are ignored.
+    and a closer one far less often. That holds at every size, since crowded buckets are split without any loss.
+    Texts under three characters are ignored.
     """
     agreement = min(threshold, 0.95)
     hashes_per_band = max(1, math.floor(math.log(BAND_AGREEMENT, agreement)))
@@ -34,17 +32,14 @@ def similar_texts(
     hashed = both_sides(left, right, ["text"]).withColumns({"item": F.xxhash64("text", "is_left"), "grams": grams})
     texts = stage(hashed).where("size(grams) > 0")
 
-    def deal(rows: DataFrame, depth: int) -> DataFrame:
-        # A pair usually shares several first-level buckets, so a split can afford to lose more.
-        bands = math.ceil(math.log(math.sqrt(miss_rate) if depth else miss_rate, 1 - agreement**hashes_per_band))
-        keys = F.explode(_band_keys(F.col("grams"), bands, hashes_per_band, seed=depth))
-        finer = {"bucket": F.xxhash64("bucket", "key"), "can_split": F.lit(depth < DEEPEST_SPLIT)}
-        return rows.withColumn("key", keys).withColumns(finer).drop("key", "text", "grams")
-
-    def split(entries: DataFrame, depth: int) -> DataFrame:
-        return deal(skew_join(entries, texts.select("item", "grams"), "item"), depth)
+    def split(entries: DataFrame) -> DataFrame:
+        described = skew_join(entries, texts.select("item", "grams"), "item")
+        return by_rarest_elements(described, "grams", F.lit(threshold)).withColumn("offspring", F.expr("int(NULL)"))
 
-    pairs = candidate_pairs(deal(texts.withColumn("bucket", F.lit(0)), 0), split, crowd=crowd).distinct()
+    bands = math.ceil(math.log(miss_rate, 1 - agreement**hashes_per_band))
+    buckets = F.explode(_band_keys(F.col("grams"), bands, hashes_per_band)).alias("bucket")
+    entries = texts.select("item", "is_left", F.size("grams").alias("offspring"), buckets)
+    pairs = candidate_pairs(refined(entries, split, entry_cost), ["item"]).distinct()
     for side, rows in {"left": texts.where("is_left"), "right": texts.where("NOT is_left")}.items():
         described = rows.select(*(F.col(name).alias(f"{side}_{name}") for name in ("item", "text", "grams")))
         pairs = skew_join(pairs, described, f"{side}_item")
@@ -52,9 +47,9 @@ def similar_texts(
     return measured.where(F.col("similarity") >= threshold)
 
 
-def _band_keys(hashed_grams: Column, bands: int, hashes_per_band: int, seed: int) -> Column:
+def _band_keys(hashed_grams: Column, bands: int, hashes_per_band: int) -> Column:
     """One key per band from a non-empty array of 64-bit hashes."""
-    multipliers = np.random.default_rng(seed).integers(0, 2**64, (bands, hashes_per_band), np.uint64) | np.uint64(1)
+    multipliers = np.random.default_rng(0).integers(0, 2**64, (bands, hashes_per_band), np.uint64) | np.uint64(1)
 
     @F.arrow_udf("array<long>")
     def band_keys(grams: pa.Array) -> pa.Array:

@@ -3,17 +3,18 @@
 A fixed grid would pair everything in a dense town centre. Instead each origin first learns, from counts on
 grids of many sizes, how far it must look to be sure of enough neighbours, and then searches only that far on
 the grid of matching size. The grids are cubes in space, so poles and the date line need no special care.
+Places that are far from every origin are dropped first.
 """
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orgweave.functions import geo
 from orgweave.operators.joins import rows_of, skew_join
 from orgweave.operators.ranking import top_per_key
-from orgweave.sources.scratch import stage
+from orgweave.sources.scratch import stage, stage_counted
 
 POINT = ["latitude", "longitude"]
 AXES = ["x", "y", "z"]
@@ -32,17 +33,21 @@ def nearest(origins: DataFrame, places: DataFrame, count: int, radius_m: float)
     # Origins at one point share a search. One neighbour more makes up for each finding itself.
     wanted = count + 1
     position = geo.cartesian(*POINT)
-    sides = F.lit([2**level for level in range(max(math.ceil(math.log2(radius_m + TIE_MARGIN_M)), 0) + 1)])
+    sides = [2**level for level in range(max(math.ceil(math.log2(radius_m + TIE_MARGIN_M)), 0) + 1)]
+    points = stage(origins.select(*POINT).distinct().withColumns(position))
+    surroundings = _cells_in_reach(points.withColumn("reach", F.lit(radius_m + TIE_MARGIN_M)), sides).select(*CELL)
+    near = rows_of(_on_grids(places.select("id", *POINT).withColumns(position), sides[-1:]), surroundings)
     # Places at one point tie, so only the first few can ever be chosen.
-    contenders = top_per_key(places.select("id", *POINT), POINT, ["id"], wanted, "rank").drop("rank")
-    gridded = _on_every_grid(stage(contenders.withColumns(position)), sides)
-    points = origins.select(*POINT).distinct().withColumns(position)
+    contenders = stage(top_per_key(near.drop(*CELL), POINT, ["id"], wanted, "rank").drop("rank"))
 
-    searches = _cells_in_reach(_reach(_on_every_grid(points, sides), gridded, wanted, radius_m), sides)
-    offers = gridded.selectExpr(*CELL, "id AS neighbour", "latitude AS other_lat", "longitude AS other_lon")
-    # Spark's size estimate doesn't see that each place is on every grid, and might have them all broadcast.
+    reach = _reach(stage(_on_grids(points, sides)), _on_grids(contenders, sides), wanted, radius_m)
+    searches, in_use = stage_counted(_cells_in_reach(reach, sides), F.bit_or("side"))
+    offers = _on_grids(contenders, [side for side in sides if side & in_use]).selectExpr(
+        *CELL, "id AS neighbour", "latitude AS other_lat", "longitude AS other_lon"
+    )
+    # Spark's size estimate doesn't see that each place is on several grids, and might have them all broadcast.
     measured = (
-        skew_join(offers.hint("merge"), searches, CELL)
+        skew_join(rows_of(offers, searches.select(*CELL)).hint("merge"), searches, CELL)
         .select(*POINT, "neighbour", geo.distance_m(*POINT, "other_lat", "other_lon").alias("distance_m"))
         .where(F.col("distance_m") <= radius_m)
     )
@@ -53,9 +58,9 @@ def nearest(origins: DataFrame, places: DataFrame, count: int, radius_m: float)
     return ranked.select("id", "rank", "neighbour", "distance_m")
 
 
-def _on_every_grid(points: DataFrame, sides: Column) -> DataFrame:
+def _on_grids(points: DataFrame, sides: list[int]) -> DataFrame:
     cells = {f"cell_{axis}": F.expr(f"int(floor({axis} / side))") for axis in AXES}
-    return points.withColumn("side", F.explode(sides)).withColumns(cells)
+    return points.withColumn("side", F.explode(F.lit(sides).cast("array<int>"))).withColumns(cells)
 
 
 def _reach(points: DataFrame, places: DataFrame, wanted: int, radius_m: float) -> DataFrame:
@@ -68,9 +73,9 @@ def _reach(points: DataFrame, places: DataFrame, wanted: int, radius_m: float) -
     return skew_join(points, boxes, CELL, "left").groupBy(*POINT, *AXES).agg(reach.alias("reach"))
 
 
-def _cells_in_reach(points: DataFrame, sides: Column) -> DataFrame:
+def _cells_in_reach(points: DataFrame, sides: list[int]) -> DataFrame:
     """The cells a search touches on the finest grid that is no finer than its reach: at most three per axis."""
-    cells = points.withColumn("side", F.array_min(F.filter(sides, lambda side: side >= F.col("reach"))))
+    cells = points.withColumn("side", F.array_min(F.filter(F.lit(sides), lambda side: side >= F.col("reach"))))
     for axis in AXES:
         span = f"sequence(int(floor(({axis} - reach) / side)), int(floor(({axis} + reach) / side)))"
         cells = cells.withColumn(f"cell_{axis}", F.explode(F.expr(span)))

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orgweave.sources.scratch import stage
+
 
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
@@ -32,6 +34,24 @@ def commonest(value: str, count: str) -> Column:
     return F.min(F.when(F.isnotnull(value), candidate))
 
 
+def nulls_last(*columns: str) -> Column:
+    """A struct of the columns that sorts by them in turn, with nulls last."""
+    return F.struct(*(part for name in columns for part in (F.isnull(name), name)))
+
+
 def smallest(*columns: str) -> Column:
     """Aggregate: a struct of the columns, from the row that sorts first by them with nulls last."""
-    return F.min(F.struct(*(part for name in columns for part in (F.isnull(name), name))))
+    return F.min(nulls_last(*columns))
+
+
+def numbered(rows: DataFrame, key: str, order: Sequence[str], position: str) -> DataFrame:
+    """Number all rows of each non-null key from 1, in an order without ties, although no task sorts a whole key.
+
+    The rows are sorted in ranges. A row's number is its place in its range plus the key's rows in earlier ranges.
+    """
+    ordered = rows.repartitionByRange(key, *order).sortWithinPartitions(key, *order)
+    placed = stage(ordered.withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}))
+    runs = placed.groupBy(key, "_range").agg(F.max("_place").alias("_last"), F.count("*").alias("_rows"))
+    shift = F.sum("_rows").over(Window.partitionBy(key).orderBy("_range")) - F.col("_last")
+    shifted = placed.join(runs.select(key, "_range", shift.alias("_shift")), [key, "_range"])
+    return shifted.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(position))

@@ -1,7 +1,7 @@
 """The whole build, from landed archives to published and checked tables.
 
 Phases hand over only through tables of the output folder, so each can run alone and a stopped build can be
-started again: finished raw and clean tables are kept, and everything else is redone.
+started again: raw and clean tables that were finished from the same source are kept, and all else is redone.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Sequence
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from orgweave.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 LOAD_COUNTS = ["archives", "rows_read", "rows_overlong", "rows_no_coordinates"]
+NO_DELIVERY = {"archives": 0, "source": ""}
 
 
 def verify_landing_files(spark: SparkSession, landing_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -34,41 +35,50 @@ def verify_landing_files(spark: SparkSession, landing_dir: str, output_dir: str
     ).read()
     recorded.publish(landing.with_digests(manifest, verification.where("status = 'recorded'")))
     if failed := report.counts()["failed"]:
-        log.error("verification failed: %d listed files are not usable, see %s", failed, report.location())
+        log.error("verification failed: %d listed files are not usable, see %s", failed, report.path)
     return verification
 
 
 def write_raw_tables(
     warehouse: Warehouse, files: DataFrame, registries: Sequence[str] = tuple(schemas.REGISTRIES)
 ) -> None:
-    """Extract the registries whose raw table isn't complete yet. Load counts are kept with each table."""
-    pending = [registry for registry in registries if not warehouse.raw(registry).exists()]
+    """Extract the registries that have no complete raw table of these archives. Load counts are kept with each.
+
+    A table is also kept if none of its registry's archives are left, or if a stream maintains it.
+    """
+    deliveries = cache(partial(landing.deliveries, files.where(F.col("registry").isin(*registries))))
+
+    def is_complete(registry: str) -> bool:
+        table = warehouse.raw(registry)
+        if not table.exists():
+            return False
+        return registry not in deliveries() or table.note("source") in (None, deliveries()[registry]["source"])
+
+    pending = [registry for registry in registries if not is_complete(registry)]
     for registry in registries:
         if registry not in pending:
             log.info("raw %s is complete; skipped", registry)
     if not pending:
         return
-    files = files.where(F.col("registry").isin(pending))
-    exports, archives = together(
-        warehouse.spark, lambda: Exports(files), lambda: dict(files.groupBy("registry").count().collect())
-    )
+    unpack = partial(Exports, files.where(F.col("registry").isin(pending)))
+    exports, delivered = together(warehouse.spark, unpack, deliveries)
     together(
         warehouse.spark,
-        *(partial(_write_raw_table, warehouse, exports, name, archives.get(name, 0)) for name in pending),
+        *(partial(_write_raw_table, warehouse, exports, name, delivered.get(name, NO_DELIVERY)) for name in pending),
     )
 
 
-def _write_raw_table(warehouse: Warehouse, exports: Exports, registry: str, archives: int) -> None:
-    if not archives:
+def _write_raw_table(warehouse: Warehouse, exports: Exports, registry: str, delivery: dict) -> None:
+    if not delivery["archives"]:
         log.warning("no %s archive has landed; its raw table is empty", registry)
     report = warehouse.report(f"skipped_{registry}")
     report.publish(exports.skipped_members().where(F.col("registry") == registry))
     if skipped := report.counts()["rows"]:
-        log.warning("%d %s archives or members were skipped, see %s", skipped, registry, report.location())
+        log.warning("%d %s archives or members were skipped, see %s", skipped, registry, report.path)
     seen = Observation()
     warehouse.raw(registry).publish(
         exports.rows(registry, seen).drop("file_name"),
-        notes=lambda: dict.fromkeys(LOAD_COUNTS, 0) | {"archives": archives, "skipped": skipped} | seen.get,
+        notes=lambda: dict.fromkeys(LOAD_COUNTS, 0) | delivery | {"skipped": skipped} | seen.get,
     )
 
 
@@ -77,7 +87,7 @@ def extract_all_sources(spark: SparkSession, landing_dir: str, output_dir: str |
     warehouse = Warehouse(spark, output_dir)
     write_raw_tables(warehouse, landing.files(spark, landing_dir))
     counts = {registry: warehouse.raw(registry).counts() for registry in schemas.REGISTRIES}
-    rows = [(name, *(count[key] for key in [*LOAD_COUNTS, "rows"])) for name, count in counts.items()]
+    rows = [(name, *(count.get(key) for key in [*LOAD_COUNTS, "rows"])) for name, count in counts.items()]
     columns = ["registry string", *(f"{name} long" for name in [*LOAD_COUNTS, "rows_written"])]
     return small_frame(spark, rows, ", ".join(columns))
 

@@ -37,6 +37,12 @@ def geocode_miss_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return geocoding.miss_reasons(data.sites(), data.addresses())
 
 
+def repair_postal_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose a postal code for each site whose own is missing or unknown, from its town code and street."""
+    data = Inputs(spark, data_dir)
+    return geocoding.repaired_postal_codes(data.records(geocoding.REPAIR_COLUMNS), data.addresses())
+
+
 def nearest_establishments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest open sites within a kilometre of every site that users looked up."""
     data = Inputs(spark, data_dir)

@@ -9,10 +9,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orgweave.registry import cleaning, lookups, statistics, unified
+from orgweave.operators.joins import replace_keys
+from orgweave.registry import changes, cleaning, lookups, statistics, unified
 from orgweave.registry.cleaning import Registries
 from orgweave.search import index
-from orgweave.sources import snapshots
+from orgweave.sources import scratch, snapshots
 from orgweave.sources.tables import Table
 from orgweave.warehouse import Warehouse
 
@@ -36,19 +37,24 @@ class Inputs:
         return self.raw("legal_units", snapshots.read_optional)
 
     def _clean(self, registry: str, clean: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        return _built_or(self.built.clean(registry), lambda: clean(self.raw(registry, snapshots.read_spread)))
+        return _built_or(self.built.clean(registry), lambda: clean(self.raw(registry)))
 
-    def sites(self) -> DataFrame:
+    def snapshot_sites(self) -> DataFrame:
         return self._clean("establishments", cleaning.establishments)
 
+    def sites(self) -> DataFrame:
+        """The snapshot's sites, as changed by the feeds that have been applied in this folder since."""
+        sites, winners = self.snapshot_sites(), self.built.applied_updates()
+        return sites if winners is None else replace_keys(sites, winners.select("siret"), changes.surviving(winners))
+
     def units(self) -> DataFrame:
         return cleaning.legal_units(self.raw_units())
 
     def associations(self) -> DataFrame:
         return self._clean("associations", cleaning.associations)
 
-    def associations_with(self, raw_column: str) -> DataFrame:
-        return cleaning.associations(self.raw("associations"), keep=[raw_column])
+    def associations_with(self, *raw_columns: str) -> DataFrame:
+        return cleaning.associations(self.raw("associations"), keep=raw_columns)
 
     def addresses(self) -> DataFrame:
         return self._clean("addresses", cleaning.addresses)
@@ -59,7 +65,7 @@ class Inputs:
     def records(self, columns: Sequence[str] = unified.COLUMNS, needed: DataFrame | None = None) -> DataFrame:
         """One unified record per site. Those whose `siret` is not among the `needed` may be left out."""
         if self.built.unified.exists():
-            rows = self.built.unified.read() if needed is None else self.built.look_up(needed.select("siret"))
+            rows = self.built.unified.read() if needed is None else self.built.unified.look_up(needed.select("siret"))
             return unified.first_rows(rows, columns)
         registries = self.registries() if needed is None else unified.narrowed(self.registries(), needed)
         return unified.unique_records(registries, columns)
@@ -71,6 +77,16 @@ class Inputs:
     def postal_stats(self) -> DataFrame:
         return _built_or(self.built.stats, lambda: statistics.postal_stats(self.activity_totals()))
 
+    def records_and_stats(self, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """`records` and `postal_stats`. Where neither has been built, both come from one pass over the sites."""
+        if self.built.unified.exists() or self.built.stats.exists():
+            return self.records(columns), self.postal_stats()
+        registries = self.registries()
+        partners = unified.Partners.of(registries)
+        resolved = scratch.stage(unified.resolve(registries.sites, partners))
+        totals = statistics.activity_totals(unified.weigh(resolved, partners))
+        return unified.choose(resolved, partners, columns), statistics.postal_stats(totals)
+
     def corpus(self) -> DataFrame:
         return _built_or(self.built.corpus, lambda: index.corpus(self.registries()))
 
@@ -78,10 +94,10 @@ class Inputs:
         return self.built.search_index() if self.built.has_search() else index.SearchIndex.build(self.corpus())
 
     def vocabulary(self) -> DataFrame:
-        def postings() -> DataFrame:
-            return index.postings(index.searchable(self.registries(), index.INDEXED))
+        def derive() -> DataFrame:
+            return index.vocabulary(index.postings(index.searchable(self.registries(), index.INDEXED)))
 
-        return index.vocabulary(_built_or(self.built.index, postings))
+        return _built_or(self.built.vocabulary, derive)
 
     def updates(self) -> DataFrame:
         return cleaning.updates(snapshots.read(self.spark, self.data_dir, "establishment_updates"))

@@ -36,7 +36,12 @@ def link_all_tiers(
     """Publish the links of an ordered cascade of tiers; a site keeps those of the first tier that has any."""
     per_tier = {f"tier_{number}": F.count_if(F.col("tier") == number) for number in range(1, len(tiers) + 1)}
     links = cascade.cascade(_evidence(spark, data_dir), tiers)
-    return Warehouse(spark, output_dir).table("link_all_tiers", sort_by=["siret"]).publish(links, per_tier).read()
+    return Warehouse(spark, output_dir).table("link_all_tiers", key="siret").publish(links, per_tier).read()
+
+
+def link_tier_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The precision and recall of the name and address tiers, with the declared sirets hidden from them."""
+    return cascade.backtest(_evidence(spark, data_dir))
 
 
 def association_link_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

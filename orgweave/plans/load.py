@@ -1,6 +1,5 @@
 """Loading: from clean registries to the published links, unified records, statistics and search tables."""
 
-from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,10 +14,10 @@ from orgweave.sources import scratch
 from orgweave.warehouse import Warehouse
 
 
-def publish_records(warehouse: Warehouse, registries: Registries, also_by: Sequence[str] = ()) -> DataFrame:
+def publish_records(warehouse: Warehouse, registries: Registries, every_key: bool = False) -> DataFrame:
     """Publish the links and the unified table built on them, and return the latter."""
-    links = warehouse.publish_links(linking.links(registries.sites, registries.associations))
-    return warehouse.publish_unified(unified.records(registries, links), also_by)
+    links = warehouse.links.replace(linking.links(registries.sites, registries.associations), every_key)
+    return warehouse.unified.replace(unified.records(registries, links), every_key)
 
 
 def publish_stats(warehouse: Warehouse) -> None:
@@ -26,23 +25,22 @@ def publish_stats(warehouse: Warehouse) -> None:
     warehouse.stats.publish(statistics.postal_stats(statistics.activity_totals(warehouse.unified.read())))
 
 
-def publish_search_tables(warehouse: Warehouse, registries: Registries) -> None:
+def publish_search_tables(warehouse: Warehouse, registries: Registries, every_key: bool = False) -> None:
     """Publish the corpus and its index."""
-    documents = scratch.stage(index.corpus(registries))
-    warehouse.publish_search(documents, index.postings(documents))
+    warehouse.publish_search(scratch.stage(index.corpus(registries)), every_key)
 
 
 def publish_all(warehouse: Warehouse, registries: Registries) -> None:
-    """Replace the six published tables."""
+    """Replace the six published tables, with their copies for lookups by every key."""
 
     def publish_records_and_stats() -> None:
-        publish_records(warehouse, registries)
+        publish_records(warehouse, registries, every_key=True)
         publish_stats(warehouse)
 
     together(
         warehouse.spark,
         publish_records_and_stats,
-        partial(publish_search_tables, warehouse, registries),
+        partial(publish_search_tables, warehouse, registries, every_key=True),
         partial(warehouse.unit_names.publish, registries.units),
     )
 
@@ -54,6 +52,15 @@ def cleaned_once(spark: SparkSession, data_dir: str) -> Registries:
     return Registries(sites, registries.units, registries.associations, addresses)
 
 
+def published(spark: SparkSession, data_dir: str, output_dir: str | None) -> Warehouse:
+    """The registry that is published in the data folder or else in the output folder, where it is loaded if need be."""
+    if (warehouse := Warehouse(spark, data_dir)).is_loaded():
+        return warehouse
+    if not (warehouse := Warehouse(spark, output_dir)).is_loaded():
+        publish_all(warehouse, cleaned_once(spark, data_dir))
+    return warehouse
+
+
 def load_and_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The load phase: replace the six published tables, and return their row and key counts."""
     warehouse = Warehouse(spark, output_dir)
@@ -81,7 +88,7 @@ def link_associations(spark: SparkSession, data_dir: str, output_dir: str | None
     """Publish the links between sites and associations: by siret, then by siren for sites still unlinked."""
     data = Inputs(spark, data_dir)
     links = linking.links(data.sites(), data.associations())
-    return Warehouse(spark, output_dir).publish_links(links)
+    return Warehouse(spark, output_dir).links.replace(links)
 
 
 def unified_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -121,7 +128,7 @@ def postal_stats(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def search_corpus(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish one searchable document per named site with a postal code, stored by department."""
-    return Warehouse(spark, output_dir).corpus.publish(index.corpus(Inputs(spark, data_dir).registries())).read()
+    return Warehouse(spark, output_dir).corpus.replace(index.corpus(Inputs(spark, data_dir).registries()))
 
 
 def search_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,17 +1,11 @@
 """Quality: what the sources hold, how well they join, and how the service performs."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orgweave import schemas
-from orgweave.operators import comparison, profiling
-from orgweave.operators.joins import replace_keys
+from orgweave.operators import profiling
 from orgweave.plans.inputs import Inputs
 from orgweave.registry import audits, monitoring, unified
-from orgweave.sources import scratch
-from orgweave.warehouse import Warehouse
 
 JOIN_KEYS = ("siren", "ban_key", "postal_code")
 
@@ -25,31 +19,12 @@ def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.column_profile(_raw_tables(spark, data_dir))
 
 
-def changed_snapshots(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fingerprint each raw snapshot, say whether it needs loading, and store the fingerprints for next time."""
-    manifest = Warehouse(spark, output_dir).table("snapshot_manifest")
-    fingerprints = (
-        comparison.fingerprint(rows).select(F.lit(name).alias("table_name"), "*")
-        for name, rows in _raw_tables(spark, data_dir).items()
-    )
-    current = scratch.stage(reduce(DataFrame.union, fingerprints))
-    stored = manifest.read() if manifest.exists() else current.limit(0)
-    manifest.publish(replace_keys(stored, current.select("table_name"), current))
-    action = F.when(F.col("fingerprint") == F.col("stored"), "skip").otherwise("load")
-    compared = current.join(stored.selectExpr("table_name", "fingerprint AS stored"), "table_name", "left")
-    return compared.select(*current.columns, action.alias("action"))
-
-
-def snapshot_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two runs of `changed_snapshots` from an empty manifest: the second must find nothing to load."""
-    output_dir = scratch.new_folder(spark)
-    runs = [changed_snapshots(spark, data_dir, output_dir).withColumn("run_number", F.lit(run)) for run in (1, 2)]
-    return reduce(DataFrame.union, runs).select("table_name", "run_number", "row_count", "fingerprint", "action")
-
-
 def coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the unified table is linked to an association, by method, and how much is geocoded."""
-    return audits.coverage(unified.weighted_sites(Inputs(spark, data_dir).registries()))
+    data = Inputs(spark, data_dir)
+    if data.built.unified.exists():
+        return audits.coverage(unified.as_weighted(data.built.unified.read()))
+    return audits.coverage(unified.weighted_sites(data.registries()))
 
 
 def join_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:

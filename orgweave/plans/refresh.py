@@ -1,13 +1,14 @@
 """Refreshing: bringing tables up to date with a change feed instead of rebuilding them.
 
-A site's rows depend on no other site, so only the updated sirets are recomputed. Each job starts from the
-tables of its output folder, and first builds them from the snapshots if they aren't there.
+A site's rows depend on no other site, so only the updated sirets are recomputed, and only the folders of the
+published tables that hold them are written again. Each job starts from the tables of its output folder, and first
+builds them from the snapshots if they aren't there.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orgweave.operators import comparison
-from orgweave.operators.joins import replace_keys, rows_of
+from orgweave.operators.joins import rows_of
 from orgweave.plans import load
 from orgweave.plans.inputs import Inputs
 from orgweave.registry import changes, linking, unified
@@ -19,12 +20,12 @@ from orgweave.warehouse import Warehouse
 
 def merge_establishment_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge upserts and deletes into the clean establishments, despite late and repeated deliveries."""
-    data = Inputs(spark, data_dir)
-    table = Warehouse(spark, output_dir).table("current_establishments")
+    data, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
+    table = warehouse.table("current_establishments")
     target, winners, delivered = together(
         spark,
-        lambda: table.ensure(lambda: changes.as_target(data.sites())).read(),
-        lambda: scratch.stage(changes.latest(data.updates())),
+        lambda: table.ensure(lambda: changes.as_target(data.snapshot_sites())).read(),
+        lambda: _winning_updates(warehouse, data_dir),
         snapshots.read(spark, data_dir, "establishment_updates").count,
     )
     applied = changes.merge_outcomes(target, winners).first().asDict()
@@ -35,9 +36,9 @@ def merge_establishment_updates(spark: SparkSession, data_dir: str, output_dir:
 def snapshot_diff(spark: SparkSession, data_dir: str, newer_dir: str | None = None) -> DataFrame:
     """The sites that a newer snapshot adds, removes or changes; without one, a preview of merging the change feed."""
     data = Inputs(spark, data_dir)
-    old = scratch.stage(data.sites())
+    old = scratch.stage(data.snapshot_sites())
     if newer_dir:
-        return comparison.diff(old, Inputs(spark, newer_dir).sites(), "siret")
+        return comparison.diff(old, Inputs(spark, newer_dir).snapshot_sites(), "siret")
     merged = changes.merge(changes.as_target(old), data.updates())
     return comparison.diff(old, changes.surviving(merged), "siret")
 
@@ -45,17 +46,22 @@ def snapshot_diff(spark: SparkSession, data_dir: str, newer_dir: str | None = No
 def establishment_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validity periods of each site's name, address, activity and status."""
     data = Inputs(spark, data_dir)
-    return changes.history(data.sites(), data.updates())
+    return changes.history(data.snapshot_sites(), data.updates())
+
+
+def area_site_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Week by week, the open sites that each department gained and lost through openings, closures and moves."""
+    data = Inputs(spark, data_dir)
+    return changes.turnover(changes.history(data.snapshot_sites(), data.updates()), data.updates())
 
 
 def _winning_updates(warehouse: Warehouse, data_dir: str) -> DataFrame:
     """The winner of each siret in the feed, where the updates of earlier feeds compete too."""
     feed = Inputs(warehouse.spark, data_dir).updates()
-    seen = warehouse.table("winning_updates")
-    if not seen.exists():
-        return seen.publish(changes.latest(feed)).read()
-    winners = seen.publish(changes.latest(seen.read().unionByName(feed))).read()
-    return rows_of(winners, feed.select("siret"))
+    if (earlier := warehouse.applied_updates()) is None:
+        return warehouse.record_updates(changes.latest(feed))
+    winners = warehouse.record_updates(changes.latest(earlier.unionByName(feed)))
+    return scratch.stage(rows_of(winners, feed.select("siret")))
 
 
 def refresh_unified_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -75,8 +81,8 @@ def refresh_unified_records(spark: SparkSession, data_dir: str, output_dir: str
     _, (sirets, new_links, new_rows) = together(spark, publish_snapshot, recompute)
     together(
         spark,
-        lambda: warehouse.publish_links(replace_keys(warehouse.links.read(), sirets, new_links)),
-        lambda: warehouse.publish_unified(replace_keys(warehouse.unified.read(), sirets, new_rows)),
+        lambda: warehouse.links.replace_sites(sirets, new_links),
+        lambda: warehouse.unified.replace_sites(sirets, new_rows),
     )
     if warehouse.stats.exists():
         load.publish_stats(warehouse)
@@ -97,8 +103,5 @@ def refresh_search_index(spark: SparkSession, data_dir: str, output_dir: str | N
         return winners.select("siret"), scratch.stage(index.corpus(changed))
 
     _, (sirets, documents) = together(spark, publish_snapshot, recompute)
-    old, postings = warehouse.search_index(), index.postings(documents)
-    warehouse.publish_search(
-        replace_keys(old.documents, sirets, documents), replace_keys(old.postings, sirets, postings)
-    )
-    return index.changed_entries(rows_of(old.postings, sirets), postings)
+    old = warehouse.replace_documents(sirets, documents)
+    return index.changed_entries(index.postings(old), index.postings(documents))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orgweave.plans import load
 from orgweave.plans.inputs import Inputs
-from orgweave.registry import lookups
+from orgweave.registry import directories, linking, lookups, unified
 from orgweave.session import together
 from orgweave.sources import scratch
 from orgweave.warehouse import LOOKUP_KEYS, Warehouse
@@ -40,8 +40,7 @@ def route_search_box(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def record_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every site's display card: status label, address line, association id and area profile."""
-    data = Inputs(spark, data_dir)
-    return lookups.cards(data.records(), data.postal_stats())
+    return lookups.cards(*Inputs(spark, data_dir).records_and_stats(lookups.CARD_COLUMNS))
 
 
 def export_record_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -51,16 +50,16 @@ def export_record_documents(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def keyed_layout_lookups(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the unified table sorted by each lookup key, and count the rows of every requested key in it."""
+    """Store the unified table laid out by each lookup key, and count the rows of every requested key in it."""
     data = Inputs(spark, data_dir)
     warehouse = Warehouse(spark, output_dir)
-    load.publish_records(warehouse, data.registries(), also_by=LOOKUP_KEYS)
+    load.publish_records(warehouse, data.registries(), every_key=True)
     key = ["key_kind", "key_value"]
     requested = scratch.stage(lookups.requested_keys(data.request_log()))
 
     def found(kind: str) -> DataFrame:
         values = requested.where(F.col("key_kind") == kind).select("key_value").toDF(kind)
-        return warehouse.look_up(values).select(F.lit(kind), kind, "status").toDF(*key, "status")
+        return warehouse.unified.look_up(values).select(F.lit(kind), kind, "status").toDF(*key, "status")
 
     counts = (
         reduce(DataFrame.union, together(spark, *(partial(found, kind) for kind in LOOKUP_KEYS)))
@@ -68,3 +67,35 @@ def keyed_layout_lookups(spark: SparkSession, data_dir: str, output_dir: str | N
         .agg(F.count("*").alias("row_count"), F.count_if(F.col("status") == "open").alias("open_rows"))
     )
     return requested.join(counts, key, "left").fillna(0)
+
+
+def lookup_related_sites(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """For every site that users looked up, all sites of the same legal unit, name or association, as published."""
+    warehouse = load.published(spark, data_dir, output_dir)
+    asked = lookups.requested_sirets(Inputs(spark, data_dir).requests("siret"))
+    tables = {"siren": warehouse.unified, "name": warehouse.unified, "id_rna": warehouse.links}
+    origins = scratch.stage(unified.first_rows(warehouse.unified.look_up(asked), list(tables)))
+
+    def related(kind: str) -> DataFrame:
+        found = tables[kind].look_up(origins.select(kind).dropna())
+        return found.select(F.lit(kind).alias("key_kind"), F.col(kind).alias("key_value"), "siret")
+
+    members = reduce(DataFrame.union, together(spark, *(partial(related, kind) for kind in tables)))
+    members = scratch.stage(members.distinct())
+    return directories.described(members, warehouse.unified.look_up(members.select("siret")))
+
+
+def postal_directory(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The published documents of every postal code that users asked about, numbered in alphabetical order."""
+    keys = lookups.requested_keys(Inputs(spark, data_dir).request_log())
+    asked = scratch.stage(keys.where("key_kind = 'postal_code'").selectExpr("key_value AS postal_code"))
+    return directories.alphabetical(load.published(spark, data_dir, output_dir).corpus.look_up(asked))
+
+
+def association_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish one record per association, linked or not, with all its sites."""
+    data = Inputs(spark, data_dir)
+    links = scratch.stage(linking.distinct_links(data.sites(), data.associations()))
+    sites = data.records(directories.LINKED_SITE_COLUMNS, needed=links)
+    records = directories.association_records(data.associations_with(*directories.RAW_DETAILS), links, sites)
+    return Warehouse(spark, output_dir).table("association_records", key="id_rna").publish(records).read()

@@ -16,13 +16,15 @@ log = logging.getLogger(__name__)
 
 
 def check_tables(warehouse: Warehouse, expected: Expectations, record_checks: DataFrame | None = None) -> DataFrame:
-    """Write the validation report: table volumes and, given `record_checks`, sample lookups as well."""
+    """Write the validation report: table volumes, sample lookups and, given `record_checks`, known records."""
     rows, stats, search = warehouse.unified.read(), warehouse.stats.read(), warehouse.search_index()
-    observations = validation.volumes(rows, warehouse.links.read(), stats, search.documents)
+    volumes = validation.volumes(rows, warehouse.links.read(), stats, search.documents.read())
+    absent_rows = warehouse.find("siret", expected.absent_siret)
+    observations = volumes.union(validation.probes(absent_rows, stats, search, expected))
     if record_checks is not None:
-        known = warehouse.look_up(record_checks.select("siret"))
-        outcomes = validation.known_records(record_checks, unified.first_rows(known))
-        observations = observations.union(validation.probes(rows, stats, search, outcomes, expected))
+        known = unified.first_rows(warehouse.unified.look_up(record_checks.select("siret")))
+        outcomes = validation.known_records(record_checks, known)
+        observations = observations.union(validation.broken_expectations(outcomes))
     table = warehouse.report("validation")
     tally = {
         "passed": F.expr("count_if(check_name != 'overall' AND passed)"),
@@ -31,7 +33,7 @@ def check_tables(warehouse: Warehouse, expected: Expectations, record_checks: Da
     }
     report = table.publish(validation.report(observations, expected), tally).read()
     if (counts := table.counts())["failed"]:
-        log.error("validation failed %d of %d checks, see %s", counts["failed"], counts["total"], table.location())
+        log.error("validation failed %d of %d checks, see %s", counts["failed"], counts["total"], table.path)
     return report
 
 

@@ -42,7 +42,7 @@ def fan_out(weighted_sites: DataFrame) -> DataFrame:
     """The sirets with several unified rows, and which input multiplied them."""
     per_site = weighted_sites.groupBy("siret").agg(
         F.sum("copies").alias("unified_rows"),
-        F.count("*").alias("site_rows"),
+        F.sum("site_rows").alias("site_rows"),
         *(F.max(name).alias(name) for name in ("link_rows", "unit_matches", "address_matches")),
     )
     return per_site.where("unified_rows > 1")

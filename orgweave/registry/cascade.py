@@ -1,13 +1,14 @@
 """Further link tiers for the associations and sites that declared sirets leave unlinked."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import cached_property, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orgweave.functions.identifiers import has_postal_code
+from orgweave.functions.identifiers import has_postal_code, siren_of
 from orgweave.functions.text import fold
 from orgweave.operators.edit_distance import edit_distance_join
 from orgweave.operators.joins import rows_of, skew_join
@@ -15,7 +16,7 @@ from orgweave.operators.ranking import first_per_key
 from orgweave.registry import linking, unified
 from orgweave.registry.cleaning import Registries, has_full_address
 from orgweave.session import together
-from orgweave.sources.scratch import stage
+from orgweave.sources.scratch import stage, stage_all, stage_counted
 
 FUZZY_NAME, ADDRESS_EXACT = "FUZZY_NAME_CP", "ADDRESS_EXACT"
 
@@ -83,12 +84,14 @@ def by_similar_name(evidence: Evidence) -> DataFrame:
     titles = evidence.leftovers.associations.groupBy(*name).agg(F.min("id_rna").alias("id_rna"))
     # The other text may be the longer one, by as many characters as there are edits.
     close = edit_distance_join(
-        titles, sites, lambda length: F.floor(length / (CHARACTERS_PER_EDIT - 1)), block=["postal_code"]
+        titles,
+        sites,
+        lambda length: F.floor(length / (CHARACTERS_PER_EDIT - 1)),
+        block=["postal_code"],
+        max_edits_of_longer=lambda length: F.floor(length / CHARACTERS_PER_EDIT),
     )
     longer = F.greatest(F.length("left_text"), F.length("right_text"))
-    scored = close.where(CHARACTERS_PER_EDIT * F.col("distance") <= longer).withColumns(
-        {"text": F.col("left_text"), "match_score": 1 - F.col("distance") / longer}
-    )
+    scored = close.withColumns({"text": F.col("left_text"), "match_score": 1 - F.col("distance") / longer})
     offers = skew_join(scored, titles, name).withColumn("text", F.col("right_text"))
     best = first_per_key(offers, name, [F.desc("match_score"), "id_rna"])
     linked = skew_join(sites, best, name)
@@ -124,3 +127,37 @@ def cascade(evidence: Evidence, tiers: Sequence[Tier] = TIERS) -> DataFrame:
     )
     offers = stage(reduce(DataFrame.union, numbered).distinct())
     return rows_of(offers, offers.groupBy("siret").agg(F.min("tier").alias("tier")))
+
+
+def backtest(evidence: Evidence) -> DataFrame:
+    """Link again without any declared siret, and judge each rule's links by the exact ones.
+
+    A link is judged if its association has an exact link, and correct if it leads to the same legal unit.
+    """
+    hidden = evidence.registries.associations.withColumn("siret", F.lit(None).cast("string"))
+    blind = Evidence(replace(evidence.registries, associations=hidden), evidence.raw_legal_units)
+    named, addressed = stage_all(by_similar_name(blind), by_address(blind))
+    both = cascade(blind, [lambda _: named, lambda _: addressed])
+    truth = stage(by_siret(evidence).select("id_rna", siren_of("siret").alias("siren")).distinct())
+    labelled, labelled_ids = stage_counted(truth.select("id_rna").distinct())
+
+    def judged(rule: str, links: DataFrame) -> DataFrame:
+        links = links.select("id_rna", siren_of("siret").alias("siren"))
+        links = skew_join(links, labelled.withColumn("judged", F.lit(True)), "id_rna", "left")
+        links = skew_join(links, truth.withColumn("correct", F.lit(True)), ["id_rna", "siren"], "left")
+        return links.select(
+            F.lit(rule).alias("link_rule"),
+            F.lit(labelled_ids).cast("long").alias("labelled_ids"),
+            F.count("*").alias("proposed_links"),
+            F.count("judged").alias("judged_links"),
+            F.count("correct").alias("correct_links"),
+            F.count_distinct(F.when(F.col("correct"), F.col("id_rna"))).alias("recovered_ids"),
+        )
+
+    rules = {"link_fuzzy_names": named, "link_by_address": addressed, "link_all_tiers": both}
+    return reduce(DataFrame.union, (judged(*rule) for rule in rules.items())).withColumns(
+        {
+            "link_precision": F.try_divide("correct_links", "judged_links"),
+            "link_recall": F.try_divide("recovered_ids", "labelled_ids"),
+        }
+    )

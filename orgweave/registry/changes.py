@@ -1,8 +1,9 @@
 """Applying a feed of upserts and deletes to the sites. Results never depend on the order of delivery."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orgweave.functions.dates import utc_week
 from orgweave.operators.joins import replace_keys
 from orgweave.operators.periods import validity_periods
 from orgweave.operators.ranking import first_per_key
@@ -10,6 +11,10 @@ from orgweave.registry.cleaning import SITE_COLUMNS
 
 TRACKED_COLUMNS = ["name_etab", "enseigne", "ban_key", "naf", "status"]
 
+# The first two digits of a postal code, and the empty text for sites without one.
+DEPARTMENTS = ["", *(f"{number:02d}" for number in range(100))]
+FLOWS = ("opened", "closed", "moved_in", "moved_out")
+
 
 def latest(updates: DataFrame) -> DataFrame:
     """Each siret's winning update: the one that took effect last, and of those the highest id."""
@@ -63,3 +68,40 @@ def history(sites: DataFrame, updates: DataFrame) -> DataFrame:
     events = first_per_key(as_target(sites).unionByName(updates), ["siret", "changed_at"], order)
     periods = validity_periods(events.select("siret", F.col("changed_at").alias("at"), state.alias("state")), "siret")
     return periods.select("siret", "version", "valid_from", "valid_to", "state.*")
+
+
+def turnover(periods: DataFrame, updates: DataFrame) -> DataFrame:
+    """For each week with an update and each department, its open sites at both ends and the flows between.
+
+    Only the weeks in which a site's state differs at the two ends give it a row; stocks are running sums of those.
+    The snapshot's sites enter in a null week, before all others.
+    """
+    dept = F.regexp_extract("ban_key", "^[0-9]{2}", 0).alias("dept")
+    spans = periods.where("status = 'open'").select(
+        "siret", dept, utc_week("valid_from").alias("first"), utc_week("valid_to").alias("last")
+    )
+    ends = spans.where("(first = last) IS NOT TRUE").selectExpr(
+        "siret", "stack(2, first, NULL, dept, last, dept, NULL) AS (week_start, before, after)"
+    )
+    moves = (
+        ends.where("week_start IS NOT NULL OR after IS NOT NULL")
+        .groupBy("siret", "week_start")
+        .agg(F.max("before").alias("before"), F.max("after").alias("after"))
+        .where("before IS DISTINCT FROM after")
+    )
+    flows = moves.selectExpr(
+        "week_start",
+        """stack(2, before, nvl2(after, 'moved_out', 'closed'), after, nvl2(before, 'moved_in', 'opened'))
+           AS (dept, flow)""",
+    )
+    weeks = updates.select(utc_week("changed_at").alias("week_start")).distinct()
+    counted = (
+        flows.where("dept IS NOT NULL")
+        .unionByName(weeks.withColumn("dept", F.explode(F.lit(DEPARTMENTS))), allowMissingColumns=True)
+        .groupBy("week_start", "dept")
+        .agg(*(F.count_if(F.col("flow") == flow).alias(flow) for flow in FLOWS))
+        .withColumn("gain", F.expr("opened + moved_in - closed - moved_out"))
+        .withColumn("open_end", F.sum("gain").over(Window.partitionBy("dept").orderBy("week_start")))
+    )
+    stocked = counted.selectExpr("week_start", "dept", "open_end - gain AS open_start", *FLOWS, "open_end")
+    return stocked.where("week_start IS NOT NULL AND (open_start > 0 OR open_end > 0)")

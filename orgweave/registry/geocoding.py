@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from orgweave.functions.addresses import street_line
 from orgweave.functions.identifiers import dept_of, has_postal_code
-from orgweave.functions.text import fold, matches, or_null
+from orgweave.functions.text import fold, matches, or_null, strip
 from orgweave.operators.edit_distance import edit_distance_join
 from orgweave.operators.joins import rows_of, skew_join
 from orgweave.operators.medians import lower_medians
-from orgweave.operators.ranking import first_per_key
+from orgweave.operators.ranking import commonest, first_per_key
 from orgweave.registry import linking
 from orgweave.registry.cleaning import Registries
 from orgweave.registry.unified import best_points
@@ -26,6 +26,7 @@ RECORD_COLUMNS = (
     "latitude",
     "longitude",
 )
+REPAIR_COLUMNS = ("siret", "postal_code", "commune_id", "addr_type", "addr_street")
 
 STREET = ["postal_code", "street"]
 HOUSE = [*STREET, "number", "suffix"]
@@ -175,3 +176,30 @@ def miss_reasons(sites: DataFrame, addresses: DataFrame) -> DataFrame:
         F.sum("count").alias("site_rows")
     )
     return counted.withColumn("share", F.col("site_rows") / F.sum("site_rows").over(Window.partitionBy("dept")))
+
+
+def repaired_postal_codes(records: DataFrame, addresses: DataFrame) -> DataFrame:
+    """For each site with a postal code that no address has, the commonest one of its street, or else of its town."""
+    sound = addresses.where(~F.col("code_postal").startswith("00"))
+    spellings = sound.groupBy("code_postal", "code_insee", "nom_voie").count()
+    town, street = or_null(strip("code_insee")).alias("town"), or_null(fold("nom_voie")).alias("street")
+    known = stage(spellings.select(F.col("code_postal").alias("postal_code"), town, street, "count"))
+    sites = skew_join(records, known.select("postal_code").distinct(), "postal_code", "left_anti").select(
+        "siret",
+        F.col("postal_code").alias("old_postal_code"),
+        F.col("commune_id").alias("town"),
+        fold(street_line("addr_type", "addr_street")).alias("street"),
+    )
+    for method, keys in {"street": ["town", "street"], "town": ["town"]}.items():
+        best = commonest("postal_code", "rows")
+        proposal = F.struct(best.alias("best"), F.lit(method).alias("method"), F.sum("rows").alias("rows"))
+        votes = known.groupBy(*keys, "postal_code").agg(F.sum("count").alias("rows"))
+        sites = skew_join(sites, votes.groupBy(*keys).agg(proposal.alias(f"by_{method}")), keys, "left")
+    return sites.withColumn("proposal", F.coalesce("by_street", "by_town")).selectExpr(
+        "siret",
+        "old_postal_code",
+        "proposal.best.value AS new_postal_code",
+        "coalesce(proposal.method, 'none') AS method",
+        "coalesce(proposal.rows, 0) AS candidate_rows",
+        "coalesce(proposal.best.count, 0) AS agreeing_rows",
+    )

@@ -4,14 +4,13 @@ Tier 1 links a site to every association that declares its siret. Tier 2 gives e
 legal unit one association, because a declared siret is often that of a former site.
 """
 
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orgweave.functions.identifiers import siren_of
-from orgweave.operators.joins import skew_join
-from orgweave.operators.ranking import smallest
+from orgweave.operators.joins import skew_join, tiled_join
+from orgweave.operators.ranking import nulls_last
+from orgweave.sources.scratch import stage
 
 SIRET_EXACT, SIREN_EXACT = "SIRET_EXACT", "SIREN_EXACT"
 SCORES = {SIRET_EXACT: 1.0, SIREN_EXACT: 0.95}
@@ -20,88 +19,63 @@ SCORES = {SIRET_EXACT: 1.0, SIREN_EXACT: 0.95}
 DETAILS = ("id_rna", "date_publi", "nature")
 
 
-def _declarations(associations: DataFrame) -> DataFrame:
+def declarations(associations: DataFrame) -> DataFrame:
+    """Each association row that declares a `siret`, with its `siren` and the `link` that it offers."""
     declaring = associations.where("siret IS NOT NULL AND id_rna IS NOT NULL")
-    return declaring.select("siret", siren_of("siret").alias("siren"), *DETAILS)
-
-
-def _claims_on(key: str, associations: DataFrame) -> DataFrame:
-    return (
-        _declarations(associations)
-        .groupBy(key)
-        .agg(F.count("*").alias(f"{key}_claims"), smallest(*DETAILS).alias(f"{key}_link"))
-    )
-
-
-class Claims(NamedTuple):
-    """One row per declared siret, and per siren: how many association rows declare it, and the first of them."""
+    return declaring.select("siret", siren_of("siret").alias("siren"), nulls_last(*DETAILS).alias("link"))
 
-    on_sirets: DataFrame
-    on_sirens: DataFrame
 
-    @classmethod
-    def of(cls, associations: DataFrame) -> "Claims":
-        return cls(_claims_on("siret", associations), _claims_on("siren", associations))
+def siret_claims(declared: DataFrame) -> DataFrame:
+    """One row per declared siret: how many association rows declare it, and the first of them."""
+    return declared.groupBy("siret").agg(F.count("*").alias("siret_claims"), F.min("link").alias("siret_link"))
 
 
-def with_claims(sites: DataFrame, claims: Claims) -> DataFrame:
-    """Each site row with the claims on it, its best `link` and its `tier`; all null if it has no link."""
-    claimed = skew_join(skew_join(sites, claims.on_sirens, "siren", "left"), claims.on_sirets, "siret", "left")
-    tier = F.when(F.isnotnull("siret_claims"), 1).when(F.isnotnull("siren_claims"), 2)
-    return claimed.withColumns({"tier": tier, "link": F.coalesce("siret_link", "siren_link")})
+def with_tier(rows: DataFrame) -> DataFrame:
+    """From a `siret_link` and a `siren_link`, the best `link` and its `tier`; both null if there is none."""
+    tier = F.when(F.isnotnull("siret_link"), 1).when(F.isnotnull("siren_link"), 2)
+    return rows.withColumns({"tier": tier, "link": F.coalesce("siret_link", "siren_link")})
 
 
 def method_of_tier() -> Column:
     return F.when(F.col("tier") == 1, SIRET_EXACT).when(F.col("tier") == 2, SIREN_EXACT)
 
 
-def _as_links(rows: DataFrame) -> DataFrame:
-    score = F.when(F.col("tier") == 1, SCORES[SIRET_EXACT]).otherwise(SCORES[SIREN_EXACT])
-    method = method_of_tier().alias("match_method")
-    return rows.select("siret", "id_rna", score.alias("match_score"), method, "date_publi", "nature")
+def link_columns() -> dict[str, Column]:
+    """The columns that the link table has beside `siret`, from a `tier` and a `link`."""
+    return {
+        "id_rna": F.col("link.id_rna"),
+        "match_score": F.when(F.col("tier") == 1, SCORES[SIRET_EXACT]).when(F.col("tier") == 2, SCORES[SIREN_EXACT]),
+        "match_method": method_of_tier(),
+        "date_publi": F.col("link.date_publi"),
+        "nature": F.col("link.nature"),
+    }
 
 
-def _linked_sites(sites: DataFrame, claims: Claims) -> DataFrame:
-    return with_claims(sites.select("siret", "siren"), claims).where("tier IS NOT NULL")
-
-
-def _link_ends(sites: DataFrame, associations: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Site rows and association rows, each with the `claimed` id, siret or siren, on which they meet."""
-    claims = Claims.of(associations)
-    site_ends = _linked_sites(sites, claims).selectExpr("if(tier = 1, siret, siren) AS claimed", "siret", "tier")
-    declared = _declarations(associations).selectExpr("siret AS claimed", *DETAILS)
-    chosen = claims.on_sirens.selectExpr("siren", *(f"siren_link.{name}" for name in DETAILS))
-    return site_ends, declared.union(chosen)
+def _linked_sites(sites: DataFrame, declared: DataFrame) -> DataFrame:
+    siren_claims = declared.groupBy("siren").agg(F.min("link").alias("siren_link"))
+    claimed = skew_join(sites.select("siret", "siren"), siren_claims, "siren", "left")
+    claimed = with_tier(skew_join(claimed, siret_claims(declared), "siret", "left"))
+    return claimed.where("tier IS NOT NULL").select("siret", "tier", "link")
 
 
 def links(sites: DataFrame, associations: DataFrame) -> DataFrame:
     """The link table: one row per pair of a site row and an association row, so repeats multiply."""
-    return _as_links(skew_join(*_link_ends(sites, associations), "claimed"))
+    declared = stage(declarations(associations))
+    linked = stage(_linked_sites(sites, declared))
+    exact = tiled_join(linked.where("tier = 1").drop("link"), declared.drop("siren"), ["siret"])
+    return exact.unionByName(linked.where("tier = 2")).withColumns(link_columns()).drop("tier", "link")
 
 
 def distinct_links(sites: DataFrame, associations: DataFrame) -> DataFrame:
     """The distinct (siret, id_rna, match_method) of `links`, found without multiplying the repeats."""
-    site_ends, association_ends = _link_ends(sites, associations)
-    pairs = skew_join(site_ends.distinct(), association_ends, "claimed")
-    return pairs.select("siret", "id_rna", method_of_tier().alias("match_method")).distinct()
-
-
-def link_summary(sites: DataFrame, claims: Claims) -> DataFrame:
-    """One row per linked siret: its `tier`, its best `link` and how many `link_rows` it has in `links`."""
-    return (
-        _linked_sites(sites, claims)
-        .groupBy("siret")
-        .agg(
-            F.min("tier").alias("tier"),
-            F.min("link").alias("link"),
-            F.sum(F.coalesce("siret_claims", F.lit(1))).alias("link_rows"),
-        )
-    )
-
-
-def best_links(sites: DataFrame, claims: Claims) -> DataFrame:
-    """The first row of `links` for each linked siret."""
-    return _as_links(link_summary(sites, claims).select("siret", "tier", "link.*"))
+    declared = declarations(associations)
+    claims = declared.select("siret", "link.id_rna").distinct()
+    linked = _linked_sites(sites, declared).selectExpr("siret", "tier", "link.id_rna AS chosen").distinct()
+    # Tier 1 meets every claim on its siret, and tier 2 only the one association chosen for it.
+    site_ends = linked.selectExpr("siret", "tier", "if(tier = 1, siret, chosen) AS claimed")
+    ends = claims.selectExpr("id_rna", "stack(2, 1, siret, 2, id_rna) AS (tier, claimed)").distinct()
+    pairs = skew_join(site_ends, ends, ["tier", "claimed"])
+    return pairs.select("siret", "id_rna", method_of_tier().alias("match_method"))
 
 
 def outcomes(sites: DataFrame, associations: DataFrame) -> DataFrame:

@@ -20,6 +20,12 @@ RECORD_ANSWER = (
     f" status string, nature string, categorie_entreprise string, enseigne string, address {ADDRESS}"
 )
 
+# The columns of a unique record that a card shows.
+CARD_COLUMNS = (
+    *("siret", "name", "status", "addr_num", "addr_type", "addr_street"),
+    *("postal_code", "city", "id_rna", "is_ban_validated"),
+)
+
 
 def requests_to(log: DataFrame, endpoint: str) -> DataFrame:
     """The requests made to one endpoint, each once however often it was logged."""

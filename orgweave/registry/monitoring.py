@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orgweave.functions.dates import HOUR_SECONDS, time_bucket, utc_day, utc_hour
 from orgweave.functions.identifiers import is_postal_code, is_siret
 from orgweave.functions.text import is_blank
-from orgweave.operators.joins import skew_join
+from orgweave.operators.joins import tiled_join
 
 # Service targets for the 95th percentile of the response time, in milliseconds.
 TARGETS_MS = {"ping": 5, "siret": 200, "search": 500, "stats": 100}
@@ -14,6 +14,9 @@ TARGETS_MS = {"ping": 5, "siret": 200, "search": 500, "stats": 100}
 HOUR = ["window_start", "endpoint"]
 SLOW_MS = 500
 STALE_HOURS = 168
+STALE_LOOKUP = (
+    "request_id long, update_id long, siret string, change_kind string, changed_at timestamp, requested_at timestamp"
+)
 
 # A reported quantile is off by at most one in this many positions.
 QUANTILE_ACCURACY = 1_000
@@ -67,7 +70,7 @@ def stale_lookups(lookups: DataFrame, updates: DataFrame, hours: int = STALE_HOU
     """
     seconds = hours * HOUR_SECONDS
     period = time_bucket("changed_at", seconds)
-    pairs = skew_join(
+    pairs = tiled_join(
         lookups.withColumn("period", time_bucket("requested_at", seconds)),
         updates.withColumn("period", F.explode(F.array(period, period + 1))),
         ["siret", "period"],

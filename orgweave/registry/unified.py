@@ -2,20 +2,20 @@
 
 A site can match several legal-unit rows, links and address points, and the table holds every combination.
 Jobs that need one row per site, or only row counts, never build those combinations: `unique_records` and
-`weighted_sites` reduce each side to one row per key before joining it.
+`weighted_sites` reduce each side to one row per key, and attach all of them in one pass over the sites.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import replace
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orgweave.operators.joins import fan_out_joins, rows_of, skew_join
-from orgweave.operators.ranking import first_per_key, smallest
+from orgweave.operators.ranking import first_per_key, nulls_last
 from orgweave.registry import linking
 from orgweave.registry.cleaning import Registries
-from orgweave.registry.linking import Claims
 from orgweave.sources.scratch import stage, stage_all
 
 COLUMNS = (
@@ -69,6 +69,9 @@ ROW_ORDER = (
     "caractereemployeuretablissement",
 )
 
+# The unit rows and address points that a site row matches; null if there are none.
+MATCHES = ("unit_matches", "address_matches")
+
 
 def _name_columns() -> dict[str, Column]:
     return {
@@ -120,46 +123,49 @@ def best_points(addresses: DataFrame, keys: Sequence[str] = ("ban_key",)) -> Dat
     return counted.select(*keys, "address_matches", "point.*")
 
 
-@dataclass(frozen=True)
-class Partners:
-    """What sites are joined with, reduced to one row per key: how many rows it has, and the first of them."""
+class Partners(NamedTuple):
+    """What sites are joined with, reduced to one row per siren, address key and siret: a count and a first row."""
 
     units: DataFrame
     points: DataFrame
-    claims: Claims
+    claims: DataFrame
 
     @classmethod
     def of(cls, registries: Registries) -> "Partners":
-        units = registries.units.groupBy("siren").agg(
-            F.count("*").alias("unit_matches"),
-            smallest("nom_ul", "categorieentreprise").alias("unit"),
-            F.min("categorieentreprise").alias("smallest_category"),
+        declared = linking.declarations(registries.associations)
+        unit = nulls_last("nom_ul", "categorieentreprise").alias("unit")
+        units = (
+            registries.units.select("siren", "categorieentreprise", unit, F.lit(1).alias("unit_rows"))
+            .unionByName(declared.select("siren", "link"), allowMissingColumns=True)
+            .groupBy("siren")
+            .agg(
+                F.sum("unit_rows").alias("unit_matches"),
+                F.min("unit").alias("unit"),
+                F.min("categorieentreprise").alias("smallest_category"),
+                F.min("link").alias("siren_link"),
+            )
         )
-        return cls(units, best_points(registries.addresses), Claims.of(registries.associations))
+        return cls(units, best_points(registries.addresses), linking.siret_claims(declared))
 
     def staged(self) -> "Partners":
         """The same, computed once; for a stream, which would otherwise reduce them in every micro-batch."""
-        units, points, *claims = stage_all(self.units, self.points, *self.claims)
-        return Partners(units, points, Claims(*claims))
-
-
-def _with_partners(sites: DataFrame, partners: Partners) -> DataFrame:
-    return skew_join(skew_join(sites, partners.points, "ban_key", "left"), partners.units, "siren", "left")
+        return Partners(*stage_all(*self))
 
 
 def resolve(sites: DataFrame, partners: Partners) -> DataFrame:
     """Each site row with the name and coordinates of its first combination. The sites may be a stream."""
+    rows = skew_join(skew_join(sites, partners.points, "ban_key", "left"), partners.units, "siren", "left")
     # A site with its own sign shows no unit name, so there the category alone decides between unit rows.
     category = F.nvl2("enseigne", "smallest_category", "unit.categorieentreprise")
     unit = {"nom_ul": F.col("unit.nom_ul"), "categorieentreprise": category}
-    return _with_partners(sites, partners).withColumns(unit).withColumns(_name_columns() | _point_columns())
+    rows = rows.withColumns(unit).withColumns(_name_columns() | _point_columns())
+    return rows.select(*(name for name in COLUMNS if name in rows.columns), *MATCHES, "siren_link")
 
 
-def _deciding(order: Sequence[str], columns: Sequence[str]) -> list[Column]:
+def _deciding(order: Sequence[str], columns: Sequence[str]) -> Sequence[str]:
     """As much of an ascending order as it takes to settle the columns: rows that tie that far agree in them."""
     settled = {"latitude", *columns, *(["addr_street"] if "ban_key" in columns else [])}
-    depth = max(position for position, name in enumerate(order, 1) if name in settled)
-    return [F.asc_nulls_last(name) for name in order[:depth]]
+    return order[: max(position for position, name in enumerate(order, 1) if name in settled)]
 
 
 def unique_records(
@@ -169,28 +175,57 @@ def unique_records(
 
     Naming the `columns` keeps most others out of scans and shuffles.
     """
+    if not set(columns) & {"id_rna", *_link_columns()}:
+        registries = replace(registries, associations=registries.associations.limit(0))
     partners = Partners.of(registries)
-    rows = resolve(registries.sites, partners)
-    if among is not None:
-        rows = rows.where(among)
-    chosen = first_per_key(rows, ["siret"], _deciding(ROW_ORDER, columns))
-    linked = chosen.join(linking.best_links(registries.sites, partners.claims), "siret", "left")
-    return linked.withColumns(_link_columns()).selectExpr(*columns)
+    return choose(resolve(registries.sites, partners), partners, columns, among)
+
+
+def choose(resolved: DataFrame, partners: Partners, columns: Sequence[str], among: Column | None = None) -> DataFrame:
+    """`unique_records` from the rows of `resolve`. Any row of a siret may bring its link, also one that loses."""
+    wanted = set(columns) & set(resolved.columns) - {"siret"}
+    row = nulls_last(*dict.fromkeys([*_deciding(ROW_ORDER, columns), *sorted(wanted)]))
+    chosen = resolved.groupBy("siret").agg(
+        F.min(row if among is None else F.when(among, row)).alias("row"), F.min("siren_link").alias("siren_link")
+    )
+    linked = linking.with_tier(chosen.where("row IS NOT NULL").join(partners.claims, "siret", "left"))
+    rows = linked.select("siret", "row.*", "tier", "link").withColumns(linking.link_columns())
+    return rows.withColumns(_link_columns()).selectExpr(*columns)
 
 
 def weighted_sites(registries: Registries) -> DataFrame:
-    return weigh(registries.sites, Partners.of(registries))
+    partners = Partners.of(registries)
+    return weigh(resolve(registries.sites, partners), partners)
+
+
+def weigh(resolved: DataFrame, partners: Partners) -> DataFrame:
+    """The rows of `resolve` that count alike, with the unified rows they give (`copies`) and the matches behind that.
+
+    A siret's rows are combined before the window sees them, so repeats don't pile up in one task.
+    """
+    groups = resolved.groupBy("siret", "postal_code", "naf", "status", *MATCHES).agg(
+        F.count("*").alias("site_rows"), F.count("siren_link").alias("claimed_rows")
+    )
+    of_siret = Window.partitionBy("siret")
+    groups = groups.withColumns({f"all_{name}": F.sum(name).over(of_siret) for name in ("site_rows", "claimed_rows")})
+    linked = groups.join(partners.claims, "siret", "left").withColumns(
+        {
+            "link_rows": F.expr("coalesce(siret_claims * all_site_rows, all_claimed_rows)"),
+            "tier": F.expr("CASE WHEN siret_claims > 0 THEN 1 WHEN all_claimed_rows > 0 THEN 2 END"),
+        }
+    )
+    copies = F.expr("site_rows * coalesce(unit_matches, 1) * greatest(link_rows, 1) * coalesce(address_matches, 1)")
+    return linked.withColumns({"copies": copies, "is_association": F.isnotnull("tier")}).fillna(0, MATCHES)
 
 
-def weigh(sites: DataFrame, partners: Partners) -> DataFrame:
-    """Each site row with the number of unified rows it gives (`copies`) and the matches behind that number."""
-    rows = skew_join(_with_partners(sites, partners), linking.link_summary(sites, partners.claims), "siret", "left")
-    copies = F.expr("coalesce(unit_matches, 1) * coalesce(link_rows, 1) * coalesce(address_matches, 1)")
-    weighted = rows.withColumns({"copies": copies, "is_association": F.isnotnull("tier")})
-    return weighted.fillna(0, ["unit_matches", "link_rows", "address_matches"])
+def as_weighted(unified_rows: DataFrame) -> DataFrame:
+    """A unified table that has already been built, with what `weigh` says of coverage."""
+    tier = F.when(F.col("rna_match_method") == linking.SIRET_EXACT, 1).when(F.col("is_association"), 2)
+    located = F.col("is_ban_validated").cast("int")
+    return unified_rows.withColumns({"copies": F.lit(1), "tier": tier, "address_matches": located})
 
 
 def first_rows(unified_rows: DataFrame, columns: Sequence[str] = COLUMNS) -> DataFrame:
     """`unique_records` for a unified table that has already been built."""
-    ascending = _deciding(["id_rna", *ROW_ORDER, "date_publication_jo", "asso_nature"], columns)
+    ascending = map(F.asc_nulls_last, _deciding(["id_rna", *ROW_ORDER, "date_publication_jo", "asso_nature"], columns))
     return first_per_key(unified_rows, ["siret"], [F.desc("rna_match_score"), *ascending]).selectExpr(*columns)

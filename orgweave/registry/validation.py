@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from orgweave.operators.joins import skew_join
 from orgweave.search.answers import HITS
 from orgweave.search.index import SearchIndex
+from orgweave.session import small_frame
 
 # The counts that a build of the full national registries must exceed.
 VOLUME_THRESHOLDS = {
@@ -82,12 +83,12 @@ def volumes(unified: DataFrame, links: DataFrame, stats: DataFrame, documents: D
     return reduce(DataFrame.union, sizes, of_unified)
 
 
-def probes(
-    unified: DataFrame, stats: DataFrame, index: SearchIndex, outcomes: DataFrame, expected: Expectations
-) -> DataFrame:
-    """What sample lookups find, and how many `known_records` outcomes are failures."""
-    holders = index.postings.where(F.col("term").startswith(expected.search_word)).select("siret")
-    hits = index.documents.where(F.col("dept") == expected.search_dept).join(holders, "siret", "left_semi")
+def probes(absent_rows: DataFrame, stats: DataFrame, index: SearchIndex, expected: Expectations) -> DataFrame:
+    """What sample lookups find, given the unified rows of the siret that should be absent."""
+    asked = small_frame(stats.sparkSession, [(expected.search_word, expected.search_dept)], "term string, dept string")
+    begun = F.col("term").startswith(expected.search_word)
+    holders = index.postings.holding(index.vocabulary.holding(asked).where(begun)).where(begun).select("siret")
+    hits = index.documents.holding(asked).where(F.col("dept") == expected.search_dept).join(holders, "siret", "semi")
     measured = [
         _measure(hits, search_hits=F.least(F.count("*"), F.lit(HITS))),
         _measure(
@@ -96,12 +97,16 @@ def probes(
             area_associations=F.max("total_associations"),
             area_top_activity=F.max("top_naf_count"),
         ),
-        _measure(unified.where(F.col("siret") == expected.absent_siret), absent_siret=F.count("*")),
-        _measure(outcomes, known_records=F.count_if(F.col("outcome") == "fail")),
+        _measure(absent_rows, absent_siret=F.count("*")),
     ]
     return reduce(DataFrame.union, measured)
 
 
+def broken_expectations(outcomes: DataFrame) -> DataFrame:
+    """How many outcomes of `known_records` are failures."""
+    return _measure(outcomes, known_records=F.count_if(F.col("outcome") == "fail"))
+
+
 def report(observations: DataFrame, expected: Expectations) -> DataFrame:
     """Each observation against its threshold, and an 'overall' row that counts the failures."""
     limits = VOLUME_THRESHOLDS | dict(expected.thresholds)

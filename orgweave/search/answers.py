@@ -3,15 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orgweave.functions.identifiers import dept_of
 from orgweave.functions.text import is_blank
-from orgweave.operators.joins import keep_parallel, skew_join
+from orgweave.operators.joins import keep_parallel, skew_join, tiled_join
 from orgweave.operators.ranking import top_per_key
 from orgweave.operators.text_matching import prefix_join, substring_join
 from orgweave.registry.lookups import INVALID_FORMAT
-from orgweave.search.index import SearchIndex, occurrences
+from orgweave.search.index import FILTER_COLUMNS, SearchIndex, occurrences
 from orgweave.search.requests import LITERAL_MARK, NATION, areas_of, literal, plain
 from orgweave.session import together
-from orgweave.sources.scratch import stage, stage_all
+from orgweave.sources.scratch import stage
 
 HITS = 10
 SHOWN = ["siret", "name", "city", "is_association"]
@@ -27,18 +28,18 @@ def _matches(searches: DataFrame, index: SearchIndex) -> DataFrame:
     adding a common word to a rare one costs nothing. Each pair comes with the maps `frequency` (a word's
     occurrences in the document) and `doc_counts` (the documents that hold it anywhere).
     """
-    wanted = searches.withColumn("word", F.explode(F.array_distinct("words")))
-    terms = keep_parallel(index.postings.select("term").distinct())
-    wanted, completions = stage_all(wanted, prefix_join(wanted.select("word").distinct(), terms))
-    hits = skew_join(index.postings, completions, "term")
-    # A document has few hits, so one shuffle by document serves both aggregations and the join.
+    wanted = stage(searches.withColumn("word", F.explode(F.array_distinct("words"))))
+    terms = keep_parallel(index.vocabulary.holding(wanted.selectExpr("word AS term")).select("term"))
+    completions = stage(prefix_join(wanted.select("word").distinct(), terms))
+    hits = skew_join(index.postings.holding(completions), completions, "term")
+    # A document has few hits, so one shuffle by document serves both aggregations.
+    document = ["siret", "doc_length", *FILTER_COLUMNS]
     hit_documents = stage(
-        keep_parallel(hits.select("siret", "doc_length", "word", occurrences().alias("frequency")), "siret")
-        .groupBy("siret", "doc_length", "word")
+        keep_parallel(hits.select(*document, "word", occurrences().alias("frequency")), "siret")
+        .groupBy(*document, "word")
         .agg(F.sum("frequency").alias("frequency"))
-        .groupBy("siret", "doc_length")
+        .groupBy(*document)
         .agg(F.map_from_entries(F.collect_list(F.struct("word", "frequency"))).alias("frequency"))
-        .join(index.documents.select(*SHOWN, "postal_code"), "siret")
     )
     holders = hit_documents.withColumn("word", F.explode(F.map_keys("frequency")))
     anchored = stage(
@@ -51,8 +52,9 @@ def _matches(searches: DataFrame, index: SearchIndex) -> DataFrame:
         .where("size(doc_counts) = size(array_distinct(words))")
     )
     candidates = holders.withColumn("area", F.explode(areas_of("postal_code")))
+    sizes = anchored.groupBy("word", "area").agg(F.expr("max(doc_counts[word]) AS lefts"), F.count("*").alias("rights"))
     has_every_word = F.expr("size(words) = 1 OR size(array_except(words, map_keys(frequency))) = 0")
-    return skew_join(candidates, anchored, ["word", "area"]).where(has_every_word)
+    return tiled_join(candidates, anchored, ["word", "area"], sizes).where(has_every_word)
 
 
 def _bm25(index: SearchIndex) -> Column:
@@ -71,10 +73,11 @@ def ranked(requests: DataFrame, index: SearchIndex, hits: int = HITS) -> DataFra
     search = ["words", "area"]
     asked = plain(requests).where("area IS NOT NULL")
     matched = _matches(asked.select(*search).distinct(), index)
-    scored = matched.select(*search, *SHOWN, _bm25(index).alias("score"))
+    scored = matched.select(*search, "siret", dept_of("postal_code").alias("dept"), _bm25(index).alias("score"))
     # Scores compare at nine decimals, so that rounding noise doesn't decide between equals.
-    best = top_per_key(scored, search, [F.rint(F.col("score") * 1e9).desc(), "siret"], hits, "hit_rank")
-    return skew_join(asked, best, search).select("request_id", "hit_rank", *SHOWN, "score")
+    best = stage(top_per_key(scored, search, [F.rint(F.col("score") * 1e9).desc(), "siret"], hits, "hit_rank"))
+    shown = skew_join(best, index.documents.holding(best).select(*SHOWN), "siret")
+    return skew_join(asked, shown, search).select("request_id", "hit_rank", *SHOWN, "score")
 
 
 def substring(requests: DataFrame, documents: DataFrame, hits: int = HITS) -> DataFrame:
@@ -94,7 +97,7 @@ def _hits(requests: DataFrame, index: SearchIndex) -> DataFrame:
     by_words, by_substring = together(
         requests.sparkSession,
         lambda: ranked(requests, index),
-        lambda: stage(substring(requests, index.documents)),
+        lambda: stage(substring(requests, index.documents.read())),
     )
     return by_words.drop("score").unionByName(by_substring)
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ from orgweave.sources.scratch import stage_counted
 INDEXED = ("siret", "name", "enseigne")
 CORPUS_COLUMNS = (*INDEXED, "city", "postal_code", "dept", "is_association", "status")
 ENTRY_COLUMNS = ("name_count", "enseigne_count", "doc_length")
+# What searches filter and count by. Postings repeat it, so that matching and ranking never read the corpus.
+FILTER_COLUMNS = ("postal_code", "is_association")
 
 
 def searchable(registries: Registries, columns: Sequence[str]) -> DataFrame:
@@ -31,13 +34,14 @@ def corpus(registries: Registries) -> DataFrame:
 
 def postings(documents: DataFrame) -> DataFrame:
     """One row per term and document that holds it. Terms are counted within the row, without a shuffle."""
-    tokenised = documents.select("siret", terms("name").alias("name"), terms("enseigne").alias("enseigne"))
+    tokenised = documents.withColumns({"name": terms("name"), "enseigne": terms("enseigne")})
     return tokenised.withColumn("term", F.explode(F.array_union("name", "enseigne"))).selectExpr(
         "term",
         "siret",
         "size(name) - size(array_remove(name, term)) AS name_count",
         "size(enseigne) - size(array_remove(enseigne, term)) AS enseigne_count",
         "size(name) + size(enseigne) AS doc_length",
+        *(name for name in FILTER_COLUMNS if name in documents.columns),
     )
 
 
@@ -59,12 +63,32 @@ def changed_entries(old: DataFrame, new: DataFrame) -> DataFrame:
     return changed.select("term", "siret", action.alias("action"), "after.*")
 
 
+class Part(Protocol):
+    """A table of the index, which may be laid out so that the rows of some keys can be read alone."""
+
+    def read(self) -> DataFrame: ...
+
+    def holding(self, keys: DataFrame) -> DataFrame: ...
+
+
+@dataclass(frozen=True)
+class Unsorted:
+    rows: DataFrame
+
+    def read(self) -> DataFrame:
+        return self.rows
+
+    def holding(self, keys: DataFrame) -> DataFrame:
+        return self.rows
+
+
 @dataclass(frozen=True)
 class SearchIndex:
-    """A corpus, its postings, and the two totals that relevance scores need."""
+    """A corpus by `dept`, its postings and vocabulary by `term`, and the two totals that relevance scores need."""
 
-    documents: DataFrame
-    postings: DataFrame
+    documents: Part
+    postings: Part
+    vocabulary: Part
     document_count: int
     mean_length: float
 
@@ -73,4 +97,5 @@ class SearchIndex:
         """Index a corpus for this application only."""
         documents, document_count = stage_counted(documents)
         entries, total_length = stage_counted(postings(documents), F.sum(occurrences()))
-        return cls(documents, entries, document_count, total_length / max(document_count, 1))
+        parts = map(Unsorted, (documents, entries, vocabulary(entries)))
+        return cls(*parts, document_count, total_length / max(document_count, 1))

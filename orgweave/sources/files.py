@@ -1,5 +1,7 @@
 """The few file operations that jobs need, on any file system Spark can reach."""
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -17,9 +19,6 @@ class Location:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
-    def size(self) -> int:
-        return self._system.getFileStatus(self._path).getLen()
-
     def children(self) -> list[str]:
         """The sorted names in a folder; none if it doesn't exist."""
         if not self.exists():
@@ -44,9 +43,15 @@ class Location:
         if not self._system.rename(draft, self._path):
             raise OSError(f"could not create {self.path}")
 
-    def create_temporary_folder(self) -> None:
-        """Create a new folder that is removed when the application ends."""
+    def create_temporary_folder(self) -> Callable[[], None]:
+        """Create a new folder that is removed when the application ends, or sooner by the function returned."""
         if self.exists():
             raise FileExistsError(self.path)
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
+
+        def remove() -> None:
+            self._system.delete(self._path, True)
+            self._system.cancelDeleteOnExit(self._path)
+
+        return remove

@@ -5,38 +5,56 @@ files are streamed by the tasks that read them, so they may be of any size.
 """
 
 import hashlib
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from orgweave import schemas
+from orgweave.operators.comparison import digest_of
 from orgweave.sources import snapshots
 from orgweave.sources.archives import open_path
 from orgweave.sources.files import Location
 
 USABLE = ["recorded", "verified"]
+PLAIN_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 
 def files(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The landed archives: `file_name`, `registry`, and either `payload` or `path` and `length`."""
+    """The landed archives: `file_name`, `registry`, and either `payload` or `path`, `length` and `landed_at`."""
     if snapshots.exists(spark, landing_dir, "landing_files"):
         return snapshots.read(spark, landing_dir, "landing_files")
-    present = [name for name in schemas.REGISTRIES if Location(spark, f"{landing_dir}/{name}").exists()]
-    if not present:
-        raise FileNotFoundError(f"{landing_dir} holds neither a landing_files table nor a registry's subfolder")
-    return reduce(DataFrame.union, (_plain_files(spark, f"{landing_dir}/{name}", name) for name in present))
+    return _plain_files(spark, spark.read, landing_dir)
+
+
+def arrivals(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """The same as a stream."""
+    if snapshots.exists(spark, landing_dir, "landing_files"):
+        return snapshots.read_stream(spark, landing_dir, "landing_files", files_per_batch)
+    return _plain_files(spark, snapshots.file_stream(spark, files_per_batch), landing_dir)
 
 
-def _plain_files(spark: SparkSession, folder: str, registry: str) -> DataFrame:
-    return spark.read.load(folder, "binaryFile").select(
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.lit(registry).alias("registry"),
+def _plain_files(spark: SparkSession, reader: DataFrameReader | DataStreamReader, landing_dir: str) -> DataFrame:
+    if not any(Location(spark, f"{landing_dir}/{name}").exists() for name in schemas.REGISTRIES):
+        raise FileNotFoundError(f"{landing_dir} holds neither a landing_files table nor a registry's subfolder")
+    steps = F.split("path", "/")
+    return reader.load(f"{landing_dir}/{{{','.join(schemas.REGISTRIES)}}}", "binaryFile", PLAIN_FILE).select(
+        F.element_at(steps, -1).alias("file_name"),
+        F.element_at(steps, -2).alias("registry"),
         F.col("_metadata.file_path").alias("path"),
         "length",
+        F.col("modificationTime").alias("landed_at"),
     )
 
 
+def deliveries(landed: DataFrame) -> dict[str, dict]:
+    """For each known registry that has any, its number of `archives` and a fingerprint of them, their `source`."""
+    traits = ["file_name", "payload"] if "payload" in landed.columns else ["file_name", "length", "landed_at"]
+    known = landed.where(F.col("registry").isin(*schemas.REGISTRIES)).groupBy("registry")
+    totals = known.agg(F.count("*"), digest_of(traits)).collect()
+    return {registry: {"archives": count, "source": source} for registry, count, source in totals}
+
+
 def _digests(landed: DataFrame) -> DataFrame:
     def md5_of(path: str) -> str:
         with open_path(path) as stream:

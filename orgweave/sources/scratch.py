@@ -3,7 +3,8 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import partial
 from pathlib import Path
 
@@ -16,6 +17,8 @@ from orgweave.sources.files import Location
 SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints. Only one on a single machine may name none."""
@@ -27,12 +30,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession) -> str:
-    """A fresh shared folder that lasts as long as the application."""
+    """A fresh shared folder that lasts as long as the application, or as the enclosing `scope`."""
     folder = f"{shared_folder(spark)}/orgweave-{uuid.uuid4().hex}"
-    Location(spark, folder).create_temporary_folder()
+    remove = Location(spark, folder).create_temporary_folder()
+    if removals := _scope.get():
+        removals.callback(remove)
     return folder
 
 
+@contextmanager
+def scope() -> Iterator[None]:
+    """Remove, at its end, the scratch folders that were made within the block."""
+    with ExitStack() as removals:
+        removals.callback(_scope.reset, _scope.set(removals))
+        yield
+
+
 def stage(rows: DataFrame, spark: SparkSession | None = None, **write_options) -> DataFrame:
     """Compute the rows once into a Parquet table, and read them back (in `spark`, if given) without their lineage.
 

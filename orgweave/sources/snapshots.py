@@ -3,6 +3,7 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from orgweave import schemas
 from orgweave.session import small_frame
@@ -10,10 +11,6 @@ from orgweave.sources.files import Location
 
 log = logging.getLogger(__name__)
 
-# Spark doesn't split a file finer than the first size, although cleaning the second already pays for a task.
-SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-BYTES_WORTH_A_TASK = 256 * 1024
-
 
 def path_of(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -27,14 +24,6 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.INPUTS[name]).parquet(path_of(data_dir, name))
 
 
-def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table, for costly work on each row. One small file, which a single task would read, is dealt out."""
-    rows, file = read(spark, data_dir, name), Location(spark, path_of(data_dir, name))
-    size = file.size() if file.is_file() else 0
-    tasks = min(size // BYTES_WORTH_A_TASK, spark.sparkContext.defaultParallelism)
-    return rows.repartition(tasks) if tasks > 3 * (1 + size // SMALLEST_SPLIT_BYTES) else rows
-
-
 def read_optional(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table, or with a warning an empty one if it is absent."""
     if exists(spark, data_dir, name):
@@ -43,15 +32,14 @@ def read_optional(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return small_frame(spark, [], schemas.INPUTS[name])
 
 
-def read_stream(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The table as a stream of the files that appear in it."""
-    reader = spark.readStream.schema(schemas.INPUTS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     # By default a file is skipped if it is dated a week before the newest one; late files must count too.
-    reader = reader.option("maxFileAge", "36500d")
-    path = path_of(data_dir, name)
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
+def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """The table as a stream of the files that appear in it."""
+    reader, path = file_stream(spark, files_per_batch).schema(schemas.INPUTS[name]), path_of(data_dir, name)
     # A file stream refuses the path of a single file, but accepts a pattern that matches it.
     return reader.parquet(f"{data_dir}/{{{name}}}.parquet" if Location(spark, path).is_file() else path)

@@ -1,13 +1,14 @@
 """Output tables that are never seen half-written.
 
-Every write goes to a new subfolder and then leaves a small commit file with the schema and the counts taken
-while writing. Readers only follow commit files. So a stopped job leaves the previous rows readable, a job can
-replace a table that it is reading, and nothing is ever deleted or overwritten.
+Every write goes to a new subfolder and then leaves a small commit file with the schema, the counts taken while
+writing, and the folders that now make up the table. Readers only follow commit files. So a stopped job leaves the
+previous rows readable, a job can replace a table that it is reading, and nothing is ever deleted or overwritten.
 """
 
 import json
 import logging
 import re
+import sys
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -17,12 +18,16 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orgweave.session import small_frame
 from orgweave.sources.files import Location
 
 log = logging.getLogger(__name__)
 
 COMMITS = "_commits"
 VERSION_FOLDER = re.compile("[0-9]{10}-[0-9a-f]{32}")
+PART = "key_part"
+# The number of buckets that a table gets when it is written whole. By default, one for each core of the cluster.
+BUCKETS_SETTING = "spark.orgweave.keyBuckets"
 
 WRITE_OPTIONS = {
     "parquet": {"compression": "snappy"},
@@ -32,21 +37,37 @@ WRITE_OPTIONS = {
 
 @dataclass(frozen=True)
 class Layout:
-    """How rows are arranged in files, so that a filter on these columns reads little of the table.
+    """How rows are arranged in files, so that a lookup or a change of some keys touches little of the table.
 
-    `partition_by` columns become folders. `sort_by` columns give each file and row group a narrow range of
-    values, which Parquet statistics let a reader skip.
+    The `key` decides a row's folder: by a hash bucket of its value or of its first `key_length` characters, or
+    if not `hashed` by the value itself. Within a folder, rows are sorted by the key and `then_by`, so Parquet
+    statistics let a reader skip most row groups. `extra` columns are stored, but `Table.read` leaves them out.
     """
 
-    sort_by: Sequence[str] = ()
-    partition_by: Sequence[str] = ()
+    key: str | None = None
+    then_by: Sequence[str] = ()
+    hashed: bool = True
+    key_length: int | None = None
+    extra: Sequence[str] = ()
     file_format: str = "parquet"
 
+    def part(self, buckets: int) -> Column:
+        value = F.substring(self.key, 1, self.key_length) if self.key_length else F.col(self.key)
+        return F.pmod(F.xxhash64(value), F.lit(buckets)) if self.hashed else value
+
 
 def _version_of(folder: str) -> int:
     return int(folder.partition("-")[0])
 
 
+def _part_of(folder: str) -> str:
+    return folder.rpartition("=")[2]
+
+
+def _measured(measures: Mapping[str, Column] | None) -> list[Column]:
+    return [measure.alias(name) for name, measure in {"rows": F.count("*"), **(measures or {})}.items()]
+
+
 class Versions:
     """A folder of numbered, committed writes. Subclasses say which of them make up the table."""
 
@@ -71,11 +92,11 @@ class Versions:
             raise FileNotFoundError(f"no finished table at {self.path}")
         return json.loads(self._commit_file(folders[-1]).read_text())
 
-    def _read(self, folders: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(self._describe(folders)["schema"])
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        rows = self.spark.read.load(paths, self.layout.file_format, schema)
-        return rows.select(schema.names) if self.layout.partition_by else rows
+    def _read(self, folders: Sequence[str], commit: dict | None = None) -> DataFrame:
+        schema = StructType.fromJson((commit or self._describe(folders))["schema"])
+        if not folders:
+            return small_frame(self.spark, [], schema)
+        return self.spark.read.load([f"{self.path}/{folder}" for folder in folders], self.layout.file_format, schema)
 
     def _write(
         self,
@@ -83,32 +104,39 @@ class Versions:
         rows: DataFrame,
         measures: Mapping[str, Column] | None = None,
         notes: Callable[[], Mapping] = dict,
+        kept: dict | None = None,
     ) -> None:
-        folder = f"{version:010d}-{uuid.uuid4().hex}"
-        order = [*self.layout.partition_by, *self.layout.sort_by]
-        if order:
-            # The source partition breaks ties, so a key with very many rows is written by many tasks.
-            rows = rows.withColumn("_source", F.spark_partition_id())
-            rows = rows.repartitionByRange(*order, "_source").drop("_source")
-        seen = Observation()
-        measured = {"rows": F.count("*"), **(measures or {})}
-        rows = rows.observe(seen, *(measure.alias(name) for name, measure in measured.items()))
-        if order:
-            rows = rows.sortWithinPartitions(*order)
-        file_format = self.layout.file_format
-        writer = rows.write.format(file_format).options(**WRITE_OPTIONS[file_format])
-        writer.partitionBy(*self.layout.partition_by).save(f"{self.path}/{folder}")
-        counts = {**notes(), **seen.get}
-        commit = {"schema": rows.schema.jsonValue(), "counts": counts}
-        self._commit_file(folder).create_text(json.dumps(commit))
+        """Write and commit a version. `kept` has the `folders`, `counts` and `buckets` of what it takes over."""
+        folder, layout = f"{version:010d}-{uuid.uuid4().hex}", self.layout
+        if kept is None:
+            buckets = int(self.spark.conf.get(BUCKETS_SETTING, None) or self.spark.sparkContext.defaultParallelism)
+            kept = {"folders": [], "counts": {}, "buckets": buckets}
+        schema, seen = rows.schema, Observation()
+        if layout.key:
+            # Rebalancing lets many tasks write the folder of a key with very many rows.
+            rows = rows.withColumn(PART, layout.part(kept["buckets"])).hint("rebalance", PART)
+            rows = rows.observe(seen, *_measured(measures)).sortWithinPartitions(PART, layout.key, *layout.then_by)
+            writer = rows.write.partitionBy(PART)
+        else:
+            writer = rows.observe(seen, *_measured(measures)).write
+        written = Location(self.spark, f"{self.path}/{folder}")
+        writer.save(written.path, layout.file_format, **WRITE_OPTIONS[layout.file_format])
+        parts = [f"{folder}/{name}" for name in written.children() if name.startswith(PART)] if layout.key else [folder]
+        counts = {**notes(), **{name: value + kept["counts"].get(name, 0) for name, value in seen.get.items()}}
+        commit = {"schema": schema.jsonValue(), "counts": counts, "folders": kept["folders"] + parts}
+        self._commit_file(folder).create_text(json.dumps(kept | commit))
         log.info("wrote %s: %s", self.path, counts)
 
 
 class Table(Versions):
-    """A table that is replaced as a whole: its rows are those of its latest version."""
+    """A table whose rows are those that its latest commit lists."""
 
-    def _latest(self) -> list[str]:
-        return list(self.committed().values())[-1:]
+    def _latest(self) -> dict:
+        return self._describe(list(self.committed().values()))
+
+    def version(self) -> int:
+        """The number of finished writes."""
+        return max(self.committed(), default=0)
 
     def publish(
         self,
@@ -120,31 +148,80 @@ class Table(Versions):
 
         `measures` are aggregates taken during the write. `notes` is called after it for further counts.
         """
-        self._write(max(self.committed(), default=0) + 1, rows, measures, notes)
+        self._write(self.version() + 1, rows, measures, notes)
         return self
 
     def ensure(self, rows: Callable[[], DataFrame]) -> Self:
         """Publish `rows()` unless the table is already complete."""
         return self if self.exists() else self.publish(rows())
 
+    def append(self, batch: int, rows: DataFrame) -> DataFrame:
+        """Add a stream's batch, unless it is a replay of the last one, and return its rows as stored."""
+        last = self._latest() if self.exists() else None
+        if last and "batch" not in last["counts"]:
+            raise ValueError(f"{self.path} wasn't written by a stream, so appending could double its rows")
+        if not last or last["counts"]["batch"] < batch:
+            self._write(self.version() + 1, rows, notes=lambda: {"batch": batch}, kept=last)
+        last, version = self._latest(), self.version()
+        return self._read([folder for folder in last["folders"] if _version_of(folder) == version], last)
+
+    def rewrite(
+        self,
+        keys: DataFrame,
+        change: Callable[[DataFrame], DataFrame],
+        measures: Mapping[str, Column] | None = None,
+        notes: Callable[[], Mapping] = dict,
+    ) -> None:
+        """Replace the rows of the keys' folders by `change(rows)`, and keep the others. `measures` must add up."""
+        last = self._latest()
+        touched = self._ranges(keys, last)
+        old = self._read([folder for folder in last["folders"] if _part_of(folder) in touched], last)
+        leaving = old.agg(*_measured(measures)).first().asDict()
+        kept = last | {
+            "folders": [folder for folder in last["folders"] if _part_of(folder) not in touched],
+            "counts": {name: last["counts"][name] - value for name, value in leaving.items()},
+        }
+        self._write(self.version() + 1, change(old), measures, notes, kept)
+
     def read(self) -> DataFrame:
-        return self._read(self._latest())
+        last = self._latest()
+        return self._read(last["folders"], last).drop(*self.layout.extra)
+
+    def holding(self, keys: DataFrame) -> DataFrame:
+        """The part of the table that holds these values of its key, however many, with the extra columns.
+
+        If only a key's beginning decides its folder, that includes the longer keys that begin with one of them.
+        """
+        last = self._latest()
+        ranges = self._ranges(keys, last)
+        rows = self._read([folder for folder in last["folders"] if _part_of(folder) in ranges], last)
+        ends = [end for bounds in ranges.values() for end in bounds if end is not None]
+        if not ends:
+            return rows.limit(0)
+        high = max(ends) + chr(sys.maxunicode) if self.layout.key_length else max(ends)
+        return rows.where(F.col(self.layout.key).between(min(ends), high))
+
+    def _ranges(self, keys: DataFrame, commit: dict) -> dict[str, tuple]:
+        """The smallest and largest key in each part that the keys fall in."""
+        parts = keys.groupBy(self.layout.part(commit["buckets"])).agg(F.min(self.layout.key), F.max(self.layout.key))
+        return {str(part): (low, high) for part, low, high in parts.collect()}
 
     def counts(self) -> dict:
         """The row count ('rows'), measures and notes of the latest version."""
-        return self._describe(self._latest())["counts"]
+        return self._latest()["counts"]
+
+    def note(self, name: str) -> object:
+        """One of the `counts`; None if it, or the table, is absent."""
+        return self.counts().get(name) if self.exists() else None
 
-    def location(self) -> str:
-        """The folder of plain files that other tools should read."""
-        self._describe(latest := self._latest())
-        return f"{self.path}/{latest[0]}"
+    def locations(self) -> list[str]:
+        """The folders of plain files that other tools should read."""
+        return [f"{self.path}/{folder}" for folder in self._latest()["folders"]]
 
     def superseded(self) -> list[str]:
         """Folders of older versions and abandoned writes, which a retention policy may remove."""
+        if not (committed := self.committed()):
+            return []
+        in_use = {committed[max(committed)], *(folder.partition("/")[0] for folder in self._latest()["folders"])}
         folders = filter(VERSION_FOLDER.fullmatch, Location(self.spark, self.path).children())
-        return [
-            f"{self.path}/{folder}"
-            for latest in self._latest()
-            for folder in folders
-            if folder != latest and _version_of(folder) <= _version_of(latest)
-        ]
+        return [f"{self.path}/{name}" for name in folders if name not in in_use and _version_of(name) <= max(committed)]

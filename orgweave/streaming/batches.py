@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from orgweave.sources.scratch import stage
+from orgweave.sources.scratch import scope, stage
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -29,10 +29,15 @@ def stateful_batches(stream: DataFrame, handle: Callable[[int, DataFrame], objec
 
     The rows are staged first. So state is updated exactly once however often, if at all, the handler reads them.
     They also come back in the caller's session: a stateful stream's own has adaptive execution switched off, and
-    would not split a skewed join.
+    would not split a skewed join. The scratch folders of a batch are removed when it ends.
     """
     spark = stream.sparkSession
-    return stream.writeStream.outputMode("update").foreachBatch(lambda rows, batch: handle(batch, stage(rows, spark)))
+
+    def run(rows: DataFrame, batch: int) -> None:
+        with scope():
+            handle(batch, stage(rows, spark))
+
+    return stream.writeStream.outputMode("update").foreachBatch(run)
 
 
 def drain(writer: DataStreamWriter, root: str) -> None:

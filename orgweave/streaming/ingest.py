@@ -4,9 +4,9 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from orgweave import schemas
+from orgweave.operators.joins import skew_join
 from orgweave.plans.inputs import Inputs
 from orgweave.registry import cleaning, linking, unified
 from orgweave.session import together
@@ -19,12 +19,6 @@ from orgweave.warehouse import Warehouse
 LEDGER = "file_name string, registry string, status string, rows_appended long"
 
 
-def raw_table(warehouse: Warehouse, registry: str) -> AppendTable:
-    """The raw rows ingested so far for a registry, each with the name of its archive."""
-    schema = StructType([schemas.LANDING_FILES["file_name"], *schemas.REGISTRIES[registry]])
-    return AppendTable(warehouse.spark, f"{warehouse.root}/landing_ingest/{registry}", schema)
-
-
 def stream_landing_ingest(
     spark: SparkSession, landing_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -33,13 +27,14 @@ def stream_landing_ingest(
     root = f"{warehouse.root}/landing_ingest"
     ledger = AppendTable(spark, f"{root}/ledger", LEDGER)
 
+    @scratch.scope()
     def ingest(files: DataFrame, batch: int) -> None:
         manifest = snapshots.read(spark, landing_dir, "landing_manifest")
         verified = scratch.stage(landing.verify(files, manifest).where("status != 'missing'"))
         exports = Exports(landing.usable(files, verified))
 
         def append(registry: str) -> DataFrame:
-            return raw_table(warehouse, registry).append(batch, exports.rows(registry)).select("file_name")
+            return warehouse.raw(registry).append(batch, exports.rows(registry)).select("file_name")
 
         written = together(spark, *(partial(append, registry) for registry in schemas.REGISTRIES))
         entries = (
@@ -49,8 +44,7 @@ def stream_landing_ingest(
         )
         ledger.append(batch, entries.withColumn("rows_appended", F.zeroifnull("count")).drop("count"))
 
-    arrivals = snapshots.read_stream(spark, landing_dir, "landing_files", files_per_batch)
-    drain(arrivals.writeStream.foreachBatch(ingest), root)
+    drain(landing.arrivals(spark, landing_dir, files_per_batch).writeStream.foreachBatch(ingest), root)
     return ledger.read()
 
 
@@ -61,7 +55,7 @@ def stream_unified_records(
     root = f"{Warehouse(spark, output_dir).root}/enriched_establishments"
     partners = unified.Partners.of(Inputs(spark, data_dir).registries()).staged()
     sites = cleaning.establishments(snapshots.read_stream(spark, data_dir, "establishments", files_per_batch))
-    enriched = linking.with_claims(unified.resolve(sites, partners), partners.claims).select(
+    enriched = linking.with_tier(skew_join(unified.resolve(sites, partners), partners.claims, "siret", "left")).select(
         "siret",
         "siren",
         "name",

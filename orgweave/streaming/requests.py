@@ -8,7 +8,9 @@ from orgweave.functions.identifiers import clean_siret, is_siret
 from orgweave.operators.joins import rows_of
 from orgweave.plans.inputs import Inputs
 from orgweave.registry import lookups, monitoring
+from orgweave.session import small_frame
 from orgweave.sources import snapshots
+from orgweave.sources.tables import Layout, Table
 from orgweave.streaming.batches import drain, first_arrivals, stateful_batches
 from orgweave.streaming.tables import AppendTable, UpsertTable
 from orgweave.warehouse import Warehouse
@@ -59,7 +61,7 @@ def stream_stale_lookups(
     """Pair each lookup with the changes made to its site in the week before, however late either arrives.
 
     Without a watermark, a stream-stream join would keep all of a popular site's rows in the state of one task. So
-    past events lie in a table instead, and each batch is joined with the stretch of it that is near in time.
+    past events lie in a table instead, in folders by week, and each batch reads only the weeks next to its own.
     """
     root = f"{Warehouse(spark, output_dir).root}/stale_lookups"
     requests = (
@@ -73,16 +75,15 @@ def stream_stale_lookups(
         .where("siret IS NOT NULL")
     )
     events = first_arrivals(requests.unionByName(updates, allowMissingColumns=True), ["request_id", "update_id"])
-    # Spark writes Parquet timestamps without statistics, so the time is also kept as a number that has them.
-    events = events.withColumn("hour", time_bucket(F.coalesce("requested_at", "changed_at"), HOUR_SECONDS))
-    history = AppendTable(spark, f"{root}/events", events.schema)
-    nothing = history.read(last=-1)
-    pairs = AppendTable(spark, f"{root}/rows", _stale_pairs(nothing, nothing).schema)
+    week = time_bucket(F.coalesce("requested_at", "changed_at"), monitoring.STALE_HOURS * HOUR_SECONDS)
+    events = events.withColumn("week", week)
+    history = Table(spark, f"{root}/events", Layout("week", ["siret"], hashed=False))
+    nothing = small_frame(spark, [], events.schema)
+    pairs = AppendTable(spark, f"{root}/rows", monitoring.STALE_LOOKUP)
 
     def match(batch: int, new: DataFrame) -> None:
-        first, last = new.agg(F.zeroifnull(F.min("hour")), F.zeroifnull(F.max("hour"))).first()
-        in_reach = F.col("hour").between(first - monitoring.STALE_HOURS, last + monitoring.STALE_HOURS)
-        earlier = history.read(last=batch - 1).where(in_reach)
+        in_reach = new.selectExpr("explode(sequence(week - 1, week + 1)) AS week")
+        earlier = history.holding(in_reach) if history.exists() else nothing
         pairs.append(batch, _stale_pairs(new, earlier.union(new)).union(_stale_pairs(earlier, new)))
         history.append(batch, new)
 

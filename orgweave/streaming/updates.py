@@ -52,15 +52,19 @@ def stream_postal_stats(
     root = f"{warehouse.root}/live_postal_stats"
     registries = Inputs(spark, data_dir).registries()
     partners = unified.Partners.of(registries).staged()
+
+    def shares_of(sites: DataFrame) -> DataFrame:
+        return unified.weigh(unified.resolve(sites, partners), partners).select(SHARE_COLUMNS)
+
     snapshot = warehouse.table("live_postal_stats/snapshot_shares")
-    snapshot_shares = snapshot.ensure(lambda: unified.weigh(registries.sites, partners).select(SHARE_COLUMNS)).read()
+    snapshot_shares = snapshot.ensure(lambda: shares_of(registries.sites)).read()
     snapshot_totals = statistics.activity_totals(snapshot_shares)
     changed_shares = UpsertTable(spark, f"{root}/changed_shares", snapshot_shares.schema, ["siret"])
     totals_after = AppendTable(spark, f"{root}/totals", snapshot_totals.schema)
 
     def apply(batch: int, winners: DataFrame) -> None:
         sirets = winners.select("siret")
-        shares = unified.weigh(changes.surviving(winners), partners).select(SHARE_COLUMNS)
+        shares = shares_of(changes.surviving(winners))
         # A deleted site keeps an empty share, which hides its share in the snapshot from later batches.
         new = scratch.stage(sirets.join(shares, "siret", "left"))
         earlier = rows_of(changed_shares.read(batch - 1), sirets)

@@ -1,91 +1,185 @@
-"""The tables of an output folder: where each lies and how it is laid out."""
+"""The tables of an output folder: where each lies, how it is laid out, and how its copies are kept in step."""
 
-import operator
-from collections.abc import Sequence
-from functools import partial, reduce
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orgweave.operators.joins import rows_of
+from orgweave.operators.joins import replace_keys, rows_of
 from orgweave.registry import linking
-from orgweave.search.index import SearchIndex, occurrences
-from orgweave.session import together
+from orgweave.search import index
+from orgweave.session import small_frame, together
 from orgweave.sources import scratch
 from orgweave.sources.tables import Layout, Table
 
 LOOKUP_KEYS = ("siret", "siren", "postal_code", "name")
 
-# Up to this many keys are looked up by filter. More are joined, in one pass over the table.
-FEW_KEYS = 64
+# Terms that share so many first characters share a folder, so a searched word's completions lie together.
+POSTING_KEY_LENGTH, VOCABULARY_KEY_LENGTH = 3, 1
+
+
+class SiteTable(Table):
+    """A table with a `siret` column, and its copies laid out for lookups by other keys.
+
+    A copy notes the version of the table that it `follows`. One that a stopped job left behind is written anew.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        layout: Layout,
+        other_keys: Sequence[str],
+        measures: Callable[[], Mapping[str, Column]] = dict,
+    ):
+        super().__init__(spark, path, layout)
+        self.copies = {key: Table(spark, f"{path}_by_{key}", Layout(key, ["siret"])) for key in other_keys}
+        self._measures = measures
+
+    def by(self, key: str) -> Table:
+        return self if key == self.layout.key else self.copies[key]
+
+    def has_every_key(self) -> bool:
+        return all(copy.note("follows") == self.version() for copy in self.copies.values())
+
+    def look_up(self, keys: DataFrame) -> DataFrame:
+        """The rows for a column of keys, however many it holds, from the copy that is laid out by that column."""
+        (key,) = keys.columns
+        return rows_of(self.by(key).holding(keys), keys)
+
+    def replace(self, rows: DataFrame, every_key: bool = False) -> DataFrame:
+        """Publish the rows, and the copies too if `every_key` is asked for or they exist."""
+        rows = self.publish(rows, self._measures()).read()
+        copies = [copy for copy in self.copies.values() if every_key or copy.exists()]
+        together(self.spark, *(partial(copy.publish, rows, notes=self.followed) for copy in copies))
+        return rows
+
+    def replace_sites(self, sirets: DataFrame, rows: DataFrame) -> DataFrame:
+        """Put the rows in place of those of the sirets, which it returns. Only their folders are written again."""
+        old = scratch.stage(rows_of(self.holding(sirets) if self.layout.key == "siret" else self.read(), sirets))
+        touched, change = old.unionByName(rows), partial(replace_keys, keys=sirets, replacements=rows)
+        before = self.version()
+        self.rewrite(touched, change, self._measures())
+
+        def follow(copy: Table) -> None:
+            if copy.note("follows") == before:
+                copy.rewrite(touched, change, notes=self.followed)
+            elif copy.exists():
+                copy.publish(self.read(), notes=self.followed)
+
+        together(self.spark, *(partial(follow, copy) for copy in self.copies.values()))
+        return old
+
+    def followed(self) -> dict[str, int]:
+        return {"follows": self.version()}
+
+
+def _links_per_tier() -> dict[str, Column]:
+    return {method: F.count_if(F.col("match_method") == method) for method in linking.SCORES}
+
+
+def _coverage() -> dict[str, Column]:
+    return {"with_association": F.count("id_rna"), "with_coordinates": F.count("latitude")}
 
 
 class Warehouse:
-    """An output folder. Without one, a scratch folder that lasts as long as the application."""
+    """An output folder. Without one, a scratch folder that lasts as long as the application.
+
+    The registry's tables lie in the folder itself until a candidate is released, and then in that candidate's
+    subfolder. One `Warehouse` keeps to the release that was being served when it was made.
+    """
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         self.spark = spark
         self.root = output_dir or scratch.new_folder(spark)
-        self.unit_names = self.table("legal_unit_names", sort_by=["siren"])
-        self.links = self.table("link_associations", sort_by=["siret"])
-        self.unified = self.table("unified_records", sort_by=["siret"])
-        self.stats = self.table("postal_stats", sort_by=["postal_code"])
-        self.corpus = self.table("search_corpus", partition_by=["dept"], sort_by=["siret"])
-        self.index = self.table("search_index", sort_by=["term", "siret"])
+        self.releases = self.table("releases")
+        self._served = served = self.candidate_folder(number) if (number := self.releases.version()) else self.root
+        self.unit_names = Table(spark, f"{served}/legal_unit_names", Layout("siren"))
+        self.links = SiteTable(spark, f"{served}/link_associations", Layout("siret"), ["id_rna"], _links_per_tier)
+        self.unified = SiteTable(spark, f"{served}/unified_records", Layout("siret"), LOOKUP_KEYS[1:], _coverage)
+        self.stats = Table(spark, f"{served}/postal_stats", Layout("postal_code"))
+        by_dept = Layout("dept", ["siret"], hashed=False)
+        self.corpus = SiteTable(spark, f"{served}/search_corpus", by_dept, ["postal_code"])
+        by_term = Layout("term", ["siret"], key_length=POSTING_KEY_LENGTH, extra=index.FILTER_COLUMNS)
+        self.index = Table(spark, f"{served}/search_index", by_term)
+        self.vocabulary = Table(spark, f"{served}/search_vocabulary", Layout("term", key_length=VOCABULARY_KEY_LENGTH))
+        self.loaded_sources = Table(spark, f"{served}/loaded_sources")
+        self._winners = Table(spark, f"{served}/winning_updates")
 
     def table(self, name: str, **layout) -> Table:
         return Table(self.spark, f"{self.root}/{name}", Layout(**layout))
 
     def raw(self, registry: str) -> Table:
-        return self.table(f"raw/{registry}")
+        return Table(self.spark, f"{self._served}/raw/{registry}", Layout(extra=["file_name"]))
 
     def clean(self, registry: str) -> Table:
-        return self.table(f"clean/{registry}")
+        return Table(self.spark, f"{self._served}/clean/{registry}")
 
     def report(self, name: str) -> Table:
         return self.table(f"reports/{name}")
 
-    def unified_by(self, key: str) -> Table:
-        """The copy of the unified table that is sorted by one of the `LOOKUP_KEYS`."""
-        return self.unified if key == "siret" else self.table(f"unified_by_{key}", sort_by=[key, "siret"])
-
-    def find(self, key: str, *values: str) -> DataFrame:
-        """The unified rows with one of a few values; only the row groups that may hold one are read."""
-        # Parquet would prune an IN list only by its smallest and largest value.
-        wanted = reduce(operator.or_, (F.col(key) == value for value in values), F.lit(False))
-        return self.unified_by(key).read().where(wanted)
+    def candidate_folder(self, release: int) -> str:
+        return f"{self.root}/candidates/{release}"
 
-    def look_up(self, keys: DataFrame) -> DataFrame:
-        """The unified rows for a column of keys, named after one of the `LOOKUP_KEYS`, however many it holds."""
-        (key,) = keys.columns
-        some = [row[key] for row in keys.dropna().distinct().take(FEW_KEYS + 1)]
-        return self.find(key, *some) if len(some) <= FEW_KEYS else rows_of(self.unified_by(key).read(), keys)
-
-    def publish_links(self, links: DataFrame) -> DataFrame:
-        per_tier = {method: F.count_if(F.col("match_method") == method) for method in linking.SCORES}
-        return self.links.publish(links, per_tier).read()
-
-    def publish_unified(self, rows: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
-        """Publish the unified table, its copies sorted `also_by` other keys, and any such copy that exists."""
-        coverage = {"with_association": F.count("id_rna"), "with_coordinates": F.count("latitude")}
-        rows = self.unified.publish(rows, coverage).read()
-        keys = [key for key in LOOKUP_KEYS if key != "siret" and (key in also_by or self.unified_by(key).exists())]
-        together(self.spark, *(partial(self.unified_by(key).publish, rows) for key in keys))
-        return rows
+    def is_loaded(self) -> bool:
+        """Whether the folder holds all that a load publishes."""
+        keyed = self.links, self.unified, self.corpus
+        return self.stats.exists() and self.has_search() and all(table.has_every_key() for table in keyed)
 
-    def publish_search(self, documents: DataFrame, postings: DataFrame) -> None:
-        """Publish a corpus and its postings; the document count and mean length are kept with the postings."""
-
-        def publish_postings() -> None:
-            count = documents.count()
-            mean_length = F.zeroifnull(F.sum(occurrences())) / max(count, 1)
-            self.index.publish(postings, {"mean_length": mean_length}, lambda: {"document_count": count})
-
-        together(self.spark, lambda: self.corpus.publish(documents), publish_postings)
+    def find(self, key: str, *values: str) -> DataFrame:
+        """The unified rows that have one of the values under one of the `LOOKUP_KEYS`."""
+        return self.unified.look_up(small_frame(self.spark, [(value,) for value in values], f"{key} string"))
+
+    def applied_updates(self) -> DataFrame | None:
+        """The winning updates of all feeds since the establishments were last cleaned; None if there was no feed."""
+        is_current = self._winners.note("snapshot") == self.clean("establishments").version()
+        return self._winners.read() if is_current else None
+
+    def record_updates(self, winners: DataFrame) -> DataFrame:
+        return self._winners.publish(winners, notes=lambda: {"snapshot": self.clean("establishments").version()}).read()
+
+    def publish_search(self, documents: DataFrame, every_key: bool = False) -> None:
+        """Publish a corpus, its postings and their vocabulary."""
+        indexing = partial(self._publish_index, documents, {"follows": self.corpus.version() + 1})
+        together(self.spark, partial(self.corpus.replace, documents, every_key), indexing)
+
+    def _publish_index(self, documents: DataFrame, followed: dict[str, int]) -> None:
+        """The document count and the total and mean length are kept with the postings."""
+        count, total = documents.count(), F.zeroifnull(F.sum(index.occurrences()))
+        lengths = {"total_length": total, "mean_length": total / max(count, 1)}
+        self.index.publish(index.postings(documents), lengths, lambda: followed | {"document_count": count})
+        self.vocabulary.publish(index.vocabulary(self.index.read()), notes=lambda: followed)
+
+    def replace_documents(self, sirets: DataFrame, documents: DataFrame) -> DataFrame:
+        """`SiteTable.replace_sites` for the corpus, with the same change to its postings and vocabulary."""
+        in_step = all(table.note("follows") == self.corpus.version() for table in (self.index, self.vocabulary))
+        old = self.corpus.replace_sites(sirets, documents)
+        if not in_step:
+            self._publish_index(self.corpus.read(), self.corpus.followed())
+            return old
+        new = index.postings(documents)
+        signed = new.withColumn("sign", F.lit(1)).unionByName(index.postings(old).withColumn("sign", F.lit(-1)))
+        moved, growth = scratch.stage_counted(signed, F.sum(F.col("sign") * index.occurrences()))
+        count, total = self.corpus.note("rows"), self.index.note("total_length") + growth
+        totals = {"document_count": count, "total_length": total, "mean_length": total / max(count, 1)}
+
+        def recount(terms: DataFrame) -> DataFrame:
+            both = terms.union(moved.select("term", "sign"))
+            return both.groupBy("term").agg(F.sum("doc_count").alias("doc_count")).where("doc_count > 0")
+
+        change = partial(replace_keys, keys=sirets, replacements=new)
+        together(
+            self.spark,
+            partial(self.index.rewrite, moved, change, notes=lambda: totals | self.corpus.followed()),
+            partial(self.vocabulary.rewrite, moved, recount, notes=self.corpus.followed),
+        )
+        return old
 
     def has_search(self) -> bool:
-        return self.corpus.exists() and self.index.exists()
+        return self.corpus.exists() and self.index.exists() and self.vocabulary.exists()
 
-    def search_index(self) -> SearchIndex:
+    def search_index(self) -> index.SearchIndex:
         totals = self.index.counts()
-        return SearchIndex(self.corpus.read(), self.index.read(), totals["document_count"], totals["mean_length"])
+        parts = self.corpus, self.index, self.vocabulary
+        return index.SearchIndex(*parts, totals["document_count"], totals["mean_length"])
