@@ -3,6 +3,7 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from orgweave import session
 from orgweave.sources.files import Location
@@ -63,3 +64,16 @@ def stop_at(monkeypatch):
             yield
 
     return stopping
+
+
+@pytest.fixture
+def written(monkeypatch) -> list:
+    """Every DataFrame that is staged or published during the test, so that plans before the last can be seen."""
+    frames, save = [], DataFrameWriter.save
+
+    def note_and_save(writer, *given, **options):
+        frames.append(writer._df)
+        save(writer, *given, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "save", note_and_save)
+    return frames

@@ -103,6 +103,15 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def planned(*frames: DataFrame) -> str:
+    """The physical plans of the frames, before adaptive execution has changed anything."""
+    return "".join(rows._jdf.queryExecution().executedPlan().toString() for rows in frames)
+
+
+def rows_in(files: Iterable[str]) -> int:
+    return sum(pq.read_metadata(file.removeprefix("file://")).num_rows for file in files)
+
+
 def plain_terms(text: str | None) -> list[str]:
     bare = [c for c in unicodedata.normalize("NFD", (text or "").lower()) if unicodedata.category(c)[0] != "M"]
     runs = groupby(bare, lambda c: unicodedata.category(c)[0] in "LN")

@@ -8,12 +8,13 @@ from pathlib import Path
 import pytest
 
 from orgweave import cli, schemas
-from orgweave.plans import build, load, normalize, quality, serving
+from orgweave.plans import build, load, normalize, release, reload, searching, serving
 from orgweave.registry import unified, validation
+from orgweave.registry.validation import Expectations
 from orgweave.session import small_frame, together
 from orgweave.warehouse import LOOKUP_KEYS, Warehouse
 from tests import odd_archives
-from tests.helpers import assert_same_rows, defined, final_plan, read_table, tuples, write_table
+from tests.helpers import assert_same_rows, defined, final_plan, read_table, rows_in, tuples, write_table
 
 
 def extracted(landing_dir, folder):
@@ -42,6 +43,7 @@ def test_a_build_that_keeps_being_stopped_ends_like_an_unbroken_one(spark, sampl
     assert len(warehouse.raw("associations").superseded()) == len(warehouse.clean("addresses").superseded()) == 1
     observed = dict(tuples(warehouse.report("validation").read().select("check_name", "observed")))
     assert observed["unified_rows"] == rows.count() and observed["overall"] == len(validation.VOLUME_THRESHOLDS)
+    assert {*validation.PROBES, "absent_siret"} < set(observed)
 
 
 def test_phases_run_alone_without_legal_units_and_set_the_exit_status(spark, tmp_path):
@@ -50,7 +52,9 @@ def test_phases_run_alone_without_legal_units_and_set_the_exit_status(spark, tmp
     write_table(tmp_path, "landing_manifest", odd_archives.manifest(landed))
     command = ["build", "--landing", str(tmp_path), "--output", str(tmp_path / "output"), "--phase"]
     assert [cli.main([*command, phase]) for phase in build.PHASES] == [1, 0, 0, 0, 1]
-    assert cli.main([*command, "validate", *(f"--threshold={name}=0" for name in validation.VOLUME_THRESHOLDS)]) == 0
+    any_volume = [f"--threshold={name}=0" for name in validation.VOLUME_THRESHOLDS]
+    assert cli.main([*command, "validate", *any_volume]) == 1
+    assert cli.main([*command, "validate", *any_volume, *(f"--threshold={name}=-1" for name in validation.PROBES)]) == 0
     rows = Warehouse(spark, str(tmp_path / "output")).unified.read()
     assert_same_rows(rows, defined("unified_records", extracted(tmp_path, tmp_path / "raw")))
     for name in ("geocode_miss_reasons", "rejected_rows"):
@@ -82,7 +86,10 @@ def test_loading_again_replaces_the_tables(spark, tiny_dir, odd_dir, tmp_path):
     assert search.document_count == defined("search_corpus", odd_dir).num_rows
     lengths = {posting["siret"]: posting["doc_length"] for posting in postings}
     assert search.mean_length == pytest.approx(sum(lengths.values()) / search.document_count)
-    assert "= 69)]" in final_plan(search.documents.where("dept = '69'")).split("PartitionFilters")[1]
+    one_dept = search.documents.holding(small_frame(spark, [("69",)], "dept string"))
+    assert rows_in(one_dept.inputFiles()) == search.documents.read().where("dept = '69'").count() > 0
+    example = warehouse.unified.read().dropna(subset=LOOKUP_KEYS).first()
+    assert all(example in warehouse.find(key, example[key]).collect() for key in LOOKUP_KEYS)
 
 
 def test_jobs_serve_from_a_built_registry_without_its_sources(spark, odd_dir, tmp_path):
@@ -110,9 +117,9 @@ def test_lookups_by_any_key_reach_the_scan_and_follow_a_reload(spark, odd_dir, t
     warehouse = Warehouse(spark, str(tmp_path))
     for key in LOOKUP_KEYS:
         examples = [row for row in counts if row.key_kind == key][:3]
-        found = warehouse.look_up(small_frame(spark, [(row.key_value,) for row in examples * 2], f"{key} string"))
+        found = warehouse.find(key, *(row.key_value for row in examples * 2))
         assert found.count() == sum(row.row_count for row in examples) > 0
-        assert f"EqualTo({key}," in final_plan(found)
+        assert f"GreaterThanOrEqual({key}," in final_plan(found) and len(found.inputFiles()) <= 3
     reloaded = load.unified_records(spark, tiny_dir, str(tmp_path)).count()
     assert [warehouse.unified_by(key).counts()["rows"] for key in LOOKUP_KEYS] == [reloaded] * 4
 
@@ -133,16 +140,65 @@ def test_the_export_is_one_json_document_per_line(spark, odd_dir, tmp_path):
     assert_same_rows(documents, [json.loads(line) for line in lines])
 
 
-def test_only_a_changed_snapshot_is_loaded_again(spark, odd_dir, tmp_path):
-    runs = quality.snapshot_fingerprints(spark, odd_dir).collect()
+def test_an_unchanged_snapshot_keeps_its_fingerprint(spark, odd_dir):
+    runs = reload.snapshot_fingerprints(spark, odd_dir).collect()
     assert sorted((row.table_name, row.run_number, row.row_count, row.action) for row in runs) == sorted(
         (name, run, len(read_table(odd_dir, name)), action)
         for name in schemas.REGISTRIES
         for run, action in ((1, "load"), (2, "skip"))
     )
+
+
+def test_a_reload_rebuilds_what_changed_and_loses_nothing_to_a_stop(spark, odd_dir, tmp_path, stop_at):
     for name in schemas.REGISTRIES:
         rows = read_table(odd_dir, name)[::-1]
-        write_table(tmp_path, name, rows + rows[:1] if name == "addresses" else rows)
-    quality.changed_snapshots(spark, odd_dir, str(tmp_path / "output"))
-    decisions = quality.changed_snapshots(spark, str(tmp_path), str(tmp_path / "output"))
-    assert tuples(decisions.where("action = 'load'").select("table_name")) == [("addresses",)]
+        write_table(tmp_path, name, rows * 2 if name == "addresses" else rows)
+    changed_dir, warehouse = str(tmp_path), Warehouse(spark, str(tmp_path / "output"))
+
+    def kept_by_reload(data_dir):
+        report = reload.reload_sources(spark, data_dir, warehouse.root).collect()
+        assert [row.row_count for row in report] == [defined(row.table_name, data_dir).num_rows for row in report]
+        assert_same_rows(warehouse.unified.read(), defined("unified_records", data_dir))
+        return {row.table_name for row in report if row.action == "kept"}
+
+    assert kept_by_reload(odd_dir) == set()
+    with stop_at("postal_stats"):
+        reload.reload_sources(spark, changed_dir, warehouse.root)
+    for data_dir in (changed_dir, changed_dir, odd_dir):
+        decisions = reload.changed_snapshots(spark, data_dir, warehouse.root)
+        assert tuples(decisions.where("action = 'load'").select("table_name")) == [("addresses",)]
+    untouched = {"clean_establishments", "clean_associations", "legal_unit_names", "link_associations"}
+    assert kept_by_reload(changed_dir) == untouched and warehouse.links.version() == 1
+    assert len(kept_by_reload(changed_dir)) == 9
+
+
+def test_only_a_candidate_that_passes_is_served_and_then_as_a_whole(spark, tiny_dir, sample_dir, tmp_path, stop_at):
+    output, lenient = str(tmp_path / "output"), Expectations(dict.fromkeys(validation.VOLUME_THRESHOLDS, 0))
+
+    def assert_serves(data_dir):
+        warehouse = Warehouse(spark, output)
+        for table in (warehouse.unified, warehouse.stats, warehouse.index):
+            assert_same_rows(table.read(), defined(table.name, data_dir))
+
+    load.load_and_publish(spark, tiny_dir, output)
+    assert cli.main(["run", "release_registry", "--data", sample_dir, "--output", output]) == 1
+    with stop_at("releases"):
+        release.release_registry(spark, sample_dir, output, lenient)
+    assert_serves(tiny_dir)
+    report, raw = release.release_registry(spark, sample_dir, output, lenient), extracted(sample_dir, tmp_path / "raw")
+    assert_serves(raw)
+    served = True, True, defined("unified_records", raw).num_rows
+    assert tuples(report.select("passed", "released", "served_rows")) == [served] * 13
+
+
+def test_one_filtered_search_reads_a_small_share_of_the_published_tables(spark, sample_dir, tmp_path, written):
+    load.search_index(spark, sample_dir, str(tmp_path))
+    request = {"request_id": 1, "endpoint": "search", "argument": "boulangerie", "dept": "69"}
+    write_table(tmp_path, "api_requests", [request])
+    written.clear()
+    hits = searching.search_ranked(spark, str(tmp_path))
+    opened = [file for rows in (*written, hits) for file in rows.inputFiles()]
+    warehouse = Warehouse(spark, str(tmp_path))
+    assert not hits.isEmpty()
+    for table in (warehouse.index, warehouse.vocabulary, warehouse.corpus):
+        assert len([file for file in opened if f"{table.path}/" in file]) == 1 < len(table.read().inputFiles())

@@ -1,15 +1,18 @@
 import csv
+import gzip
 import io
 import logging
 import random
+import tracemalloc
+import zipfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from orgweave import schemas
 from orgweave.plans import extract
-from orgweave.sources import landing
-from orgweave.sources.exports import Exports
+from orgweave.sources import archives, landing
+from orgweave.sources.exports import FORMATS, Exports
 from orgweave.warehouse import Warehouse
 from tests import odd_archives
 from tests.helpers import assert_same_rows, configured, defined, input_frame, read_table, tuples, write_table
@@ -101,6 +104,68 @@ def test_one_large_archive_is_parsed_by_many_tasks(spark):
     assert max(per_task) < 15_000
 
 
+def compressed(content, method=zipfile.ZIP_DEFLATED):
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", method) as archive:
+        archive.writestr("stock.csv", content)
+    return buffer.getvalue()
+
+
+def test_no_flipped_bit_stops_the_extraction_or_alters_a_row(spark):
+    # The damage is made up for the test: every single bit of each small archive in turn.
+    methods = zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA
+    sound = [("legal_units", compressed("siren\n111111111\n", method)) for method in methods]
+    sound.append(("addresses", gzip.compress(f"{odd_archives.ADDRESS_HEADER}\n1;;;;;;45;4\n".encode())))
+    landed = []
+    for kind, (registry, payload) in enumerate(sound):
+        landed.append({"file_name": f"sound {kind}", "registry": registry, "payload": payload})
+        for bit in range(8 * len(payload)):
+            flipped = (int.from_bytes(payload) ^ 1 << bit).to_bytes(len(payload))
+            landed.append({"file_name": f"{kind} {bit}", "registry": registry, "payload": flipped})
+    exports = Exports(input_frame(spark, "landing_files", landed))
+    statuses = dict(tuples(exports.audit().select("file_name", "status")))
+    units, points = exports.rows("legal_units").collect(), exports.rows("addresses").collect()
+    assert {row.siren for row in units} == {"111111111"} and {(row.numero, row.lat) for row in points} == {("1", 45)}
+    assert {row.file_name for row in units + points} == {name for name in statuses if statuses[name] != "damaged"}
+    for kind in range(len(sound)):
+        assert statuses[f"sound {kind}"] == "read"
+        assert sum(status == "damaged" for name, status in statuses.items() if name[0] == str(kind)) > 300
+
+
+def test_a_failing_file_system_is_not_taken_for_damage(monkeypatch):
+    class Failing(io.BytesIO):
+        def read(self, *size):
+            raise OSError("the disk is gone")
+
+    monkeypatch.setattr(archives, "open_path", lambda _: Failing(compressed("siren")))
+    with pytest.raises(archives.StorageError):
+        list(archives._archive_pieces({"path": ""}, FORMATS["legal_units"], archives.BLOCK_BYTES))
+
+
+def test_an_unclosed_quote_is_followed_to_the_end_in_bounded_memory():
+    endless = b'siren\n"' + b"1,2\n" * 10_000_000
+    for content, status in ((endless, "unparsable"), (endless + b"\xff", "undecodable")):
+        file = {"payload": compressed(content)}
+        tracemalloc.start()
+        (verdict,) = archives._archive_pieces(file, FORMATS["legal_units"], archives.BLOCK_BYTES)
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert verdict["status"] == status and peak < 20 * archives.BLOCK_BYTES
+
+
+def test_a_byte_order_mark_before_latin_1_text_is_no_part_of_the_header(spark):
+    payload = odd_archives.zipped(a_csv=odd_archives.BOM + b"id;titre\nW1;caf\xe9\n")
+    landed = input_frame(spark, "landing_files", [{"file_name": "a", "registry": "associations", "payload": payload}])
+    assert tuples(Exports(landed).rows("associations").select("id", "titre")) == [("W1", "café")]
+
+
+def test_a_changed_archive_is_extracted_again(spark, tmp_path):
+    for siren in ("1", "2"):
+        file = {"file_name": "a", "registry": "legal_units", "payload": compressed(f"siren\n{siren}")}
+        write_table(tmp_path, "landing_files", [file])
+        assert extract.extract_legal_units(spark, str(tmp_path), str(tmp_path / "output")).first().siren == siren
+
+
 def test_a_missing_source_gives_an_empty_table_and_a_warning(spark, tmp_path, caplog):
     write_table(tmp_path, "landing_files", [f for f in odd_archives.files() if f["registry"] != "legal_units"])
     with caplog.at_level(logging.WARNING):

@@ -66,6 +66,26 @@ def test_link_scorer_labels_every_association_and_never_sees_held_out_sirets(spa
         assert row.probability == pytest.approx(rows[row.id_rna].probability, abs=1e-4)
 
 
+@pytest.mark.parametrize("step", [1, -1])
+def test_the_best_agreeing_site_is_proposed_whatever_its_siret(spark, step):
+    names = ["GARAGE CLUB", "TENNIS SHOP", "PIZZA NORD", "CLUB TENNIS", "CLUB TENNIS NORD"][::step]
+    sites = [(str(n) * 14, name, None, "69001", str(n), "RUE", "VERTE") for n, name in enumerate(names)]
+    columns = "id_rna siret titre_clean adrs_codepostal adrs_numvoie adrs_typevoie adrs_libvoie".split()
+    association = ("W2", None, "ASSOCIATION CLUB TENNIS NORD", "69001", "9", "RUE", "HAUTE")
+    frames = (
+        small_frame(spark, rows, ", ".join(f"{name} string" for name in header))
+        for rows, header in (([association], columns), (sites, links.RECORD_COLUMNS))
+    )
+    assert links.propose_sites(*frames).first().predicted_siret == str(names.index("CLUB TENNIS NORD")) * 14
+
+
+def test_a_word_that_only_one_site_has_still_counts(spark):
+    trades = {"FOURNIL": "10", "ZINGUERIE": "43"}
+    rows = [(f"11111111{fold}000{naf}", name, None, naf, False) for name, naf in trades.items() for fold in (0, 2)]
+    held_out = names.activity_divisions(small_frame(spark, rows, RECORD)).where("held_out").collect()
+    assert sorted((row.division, row.predicted_division) for row in held_out) == [("10", "10"), ("43", "43")]
+
+
 def test_held_out_sites_teach_nothing(spark):
     records = small_frame(spark, [("11111111000011", "BOULANGERIE", None, "10.71C", True)], RECORD)
     assert tuple(names.activity_divisions(records).first())[1:] == ("10", True, None, None)
@@ -82,7 +102,7 @@ def test_one_nameless_training_row_is_enough(spark, label):
 
 def test_topics_recover_planted_themes(spark):
     chance = random.Random(0)
-    rows = [("W-none", None), ("W-empty", "et de"), (None, "theme0word0")]
+    rows = [("W-none", None), ("W-empty", " ?! "), (None, "theme0word0")]
     for number in range(800):
         words = (f"theme{number % 4}word{chance.randrange(25)}" for _ in range(7))
         rows += [(f"W{number}", "Promouvoir " + ", ".join(words)), (f"W{number}", "bref")]
@@ -96,6 +116,14 @@ def test_topics_recover_planted_themes(spark):
     assert sum(counts[words[:6]] for words, counts in themes.items()) >= 0.9 * 800
 
 
+def test_a_common_theme_and_rare_or_short_words_are_tagged_too(spark):
+    rows = [(f"W{n}", "pratique du football" if n < 200 else f"sujet{n % 40} but{n % 40}") for n in range(998)]
+    purposes = small_frame(spark, [*rows, ("W998", "go"), ("W999", "unique")], "id_rna string, objet string")
+    tagged = topics.purpose_topics(purposes).collect()
+    assert len(tagged) == 1_000 and None not in {row.topic for row in tagged}
+    assert all("football" in row.topic_words for row in tagged if int(row.id_rna[1:]) < 200)
+
+
 def test_topics_agree_with_titles_that_the_model_never_saw(spark, sample_dir):
     tagged = predictions.learned_association_topics(spark, sample_dir).toPandas()
     titled = tagged.merge(defined("clean_associations", sample_dir).to_pandas(), on="id_rna").dropna(subset="topic")

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from orgweave.operators import comparison, profiling
 from orgweave.operators.components import components
 from orgweave.operators.edit_distance import edit_distance_join
-from orgweave.operators.joins import fan_out_joins, skew_join
+from orgweave.operators.joins import fan_out_joins, skew_join, tiled_join
 from orgweave.operators.medians import lower_medians
 from orgweave.operators.minhash import similar_texts
 from orgweave.operators.neighbours import nearest
 from orgweave.operators.periods import validity_periods
+from orgweave.operators.ranking import numbered
 from orgweave.operators.text_matching import prefix_join, substring_join
 from orgweave.session import small_frame
 from tests.helpers import assert_same_rows, configured, trigram_similarity, tuples
@@ -61,6 +62,21 @@ def test_a_salted_join_equals_a_plain_one(spark):
     assert tuples(fan_out_joins(left, {"key": right}, rows_per_shard=2)) == tuples(left.join(right, "key", "left"))
 
 
+def test_a_tiled_join_equals_a_plain_one(spark):
+    keys = ["hot"] * 9 + ["copies", "rare", "alone", None]
+    left = small_frame(spark, list(enumerate(keys)) * 2, "id int, key string")
+    partners = [*(("hot", n) for n in range(50)), *[("copies", 0)] * 30, ("rare", 1), *[(None, 2)] * 9]
+    right = small_frame(spark, partners, "key string, value int")
+    assert tuples(tiled_join(left, right, ["key"], pairs_per_tile=10)) == tuples(left.join(right, "key"))
+
+
+def test_rows_are_numbered_across_ranges(spark):
+    rows = spark.range(1_000).selectExpr("if(id < 900, 0, id DIV 10) AS key", "-id AS turn")
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = tuples(numbered(rows, "key", ["turn"], "position"))
+    assert found == tuples(rows.selectExpr("*", "row_number() OVER (PARTITION BY key ORDER BY turn)"))
+
+
 def test_components(spark, chance):
     names = [f"n{number:03d}" for number in range(400)]
     chance.shuffle(names)
@@ -87,36 +103,37 @@ def test_lower_medians(spark, chance):
 
 
 @pytest.mark.parametrize(
-    "max_edits, allowed, crowd",
+    "max_edits, allowed, entry_cost",
     [
-        (lambda length: F.lit(2), lambda length: 2, 4),
-        (lambda length: F.floor(length / 5), lambda length: length // 5, 5),
+        (lambda length: F.lit(2), lambda length: 2, 0),
+        (lambda length: F.floor(length / 5), lambda length: length // 5, 0),
         (lambda length: F.lit(2), lambda length: 2, 1_000),
     ],
     ids=["fixed", "by length", "never split"],
 )
-def test_edit_distance_join_misses_nothing(spark, chance, max_edits, allowed, crowd):
-    stems = ["", "ab", "rue de la baobab", "rue de la cœur", "aaaaaaaaaa"]
+def test_edit_distance_join_misses_nothing(spark, chance, max_edits, allowed, entry_cost):
+    stems = ["", "ab", "rue de la baobab", "rue de la cœur", "aaaaaaaaaa"] * 40
+    stems += ["avenue " + "".join(chance.choices("abcdefœ\U00020000", k=13)) for _ in range(50)] * 3
     left, right = (
-        [(chance.randint(0, 1), mutated(chance, stem, chance.randint(0, 4))) for stem in stems * 40] for _ in "lr"
+        [(chance.randint(0, 1), mutated(chance, stem, chance.randint(0, 4))) for stem in stems] for _ in "lr"
     )
     found = edit_distance_join(
         *(small_frame(spark, [*side, (0, None)], "block int, text string") for side in (left, right)),
         max_edits,
         ["block"],
-        crowd,
+        entry_cost,
     )
     pairs = ((block, a, b, levenshtein(a, b)) for block, a in set(left) for other, b in set(right) if block == other)
     expected = [pair for pair in pairs if pair[3] <= min(allowed(len(pair[1])), allowed(len(pair[2])))]
     assert tuples(found.distinct()) == sorted(expected, key=repr)
 
 
-@pytest.mark.parametrize("crowd", [2, 1_000])
-def test_similar_texts_are_exact_and_mostly_found(spark, chance, crowd):
+@pytest.mark.parametrize("entry_cost", [0, 1_000])
+def test_similar_texts_are_exact_and_mostly_found(spark, chance, entry_cost):
     letters = "abcdefghijklmnop"
     left = ["association sportive de " + "".join(chance.choices(letters, k=12)) for _ in range(300)] + ["abc", "ab"]
     right = [mutated(chance, text, chance.randint(0, 2), letters) for text in left] + ["abc", "ab"]
-    found = similar_texts(column(spark, "text", left), column(spark, "text", right), 0.8, crowd=crowd)
+    found = similar_texts(column(spark, "text", left), column(spark, "text", right), 0.8, entry_cost=entry_cost)
     similarities = {(a, b): trigram_similarity(a, b) for a in left for b in right}
     expected = {(*pair, similarity) for pair, similarity in similarities.items() if similarity >= 0.8}
     rows = tuples(found)

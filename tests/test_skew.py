@@ -1,16 +1,18 @@
 """No task receives a dominant key whole. Sizes are scaled down, and broadcasts off, to get a cluster's plans."""
 
+import itertools
+
 import pytest
 from pyspark.sql import functions as F
 
 from orgweave import schemas
-from orgweave.operators import blocking, edit_distance
+from orgweave.operators import edit_distance
 from orgweave.operators.edit_distance import edit_distance_join
 from orgweave.operators.joins import fan_out_joins, skew_join
 from orgweave.operators.ranking import first_per_key
 from orgweave.plans import geography, linkage, load, profiles, quality, searching, serving
 from orgweave.registry import audits, cleaning, linking, unified
-from tests.helpers import configured, final_plan, tuples
+from tests.helpers import configured, final_plan, planned, tuples
 
 ROWS = 120_000
 
@@ -56,26 +58,43 @@ def test_rows_are_limited_before_they_are_shuffled(skewed):
     assert "Partial" in plan.split("Exchange")[1]
 
 
-def test_a_common_beginning_does_not_pair_everything(spark, monkeypatch):
-    streets = spark.range(3_000).selectExpr("concat('rue de la ', left(md5(string(id)), 9)) AS text")
-    compared = []
-    pairs_of = blocking._pairs
-    monkeypatch.setattr(blocking, "_pairs", lambda *given: compared.append(pairs_of(*given)) or compared[-1])
-    assert edit_distance_join(streets, streets, lambda _: F.lit(1), crowd=20).distinct().count() == 3_000
-    assert sum(pairs.count() for pairs in compared) < 3_000**2 / 50
+def test_every_crowded_key_is_salted_however_many_there_are(spark, written):
+    right = spark.range(6_000).selectExpr("id % 2000 AS key", "id")
+    assert fan_out_joins(spark.range(2_000).toDF("key"), {"key": right}, rows_per_shard=2).count() == 6_000
+    assert written[0].count() == 2_000
+
+
+@pytest.mark.parametrize(
+    "beginning, varying, edits, share_paired",
+    [("rue de la ", 9, 1, 0.02), ("association des parents d eleves de l ecole ", 12, 5, 0.08)],
+)
+def test_a_common_beginning_does_not_pair_everything(spark, monkeypatch, beginning, varying, edits, share_paired):
+    names = spark.range(4_000).selectExpr(f"concat('{beginning}', left(md5(string(id)), {varying})) AS text")
+    paired, plausible = [], edit_distance._plausible
+    monkeypatch.setattr(edit_distance, "_plausible", lambda pairs: paired.append(pairs) or plausible(pairs))
+    assert edit_distance_join(names, names, lambda _: F.lit(edits)).where("distance = 0").distinct().count() == 4_000
+    assert paired[0].count() < share_paired * 4_000**2
+    assert plausible(paired[0]).count() < 0.02 * 4_000**2
+
+
+def test_a_few_words_against_many_terms_are_compared_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(edit_distance, "_plausible", lambda pairs: pairs.withColumn("edits", F.lit(8)))
+    terms = spark.range(40_000).selectExpr("left(md5(string(id)), 8) AS text")
+    pairs = edit_distance_join(terms.limit(100), terms, lambda _: F.lit(2), entry_cost=1_000)
+    assert pairs.groupBy(F.spark_partition_id()).count().agg(F.max("count") / F.sum("count")).first()[0] < 1 / 4
 
 
 def test_texts_that_all_match_are_not_split_without_end(spark, monkeypatch):
     names = spark.range(100, 400).selectExpr("concat('association sportive et culturelle du quartier ', id) AS text")
-    split = edit_distance._split_by_segment
+    split, depths = edit_distance._split_by_segment, itertools.count(1)
 
-    def split_a_few_times(entries, depth):
-        assert depth <= 3
-        return split(entries, depth)
+    def split_a_few_times(entries):
+        assert next(depths) <= 3
+        return split(entries)
 
     monkeypatch.setattr(edit_distance, "_split_by_segment", split_a_few_times)
     with configured(spark, {"spark.sql.shuffle.partitions": "4"}):
-        assert edit_distance_join(names, names, lambda _: F.lit(5), crowd=20).distinct().count() == 300**2
+        assert edit_distance_join(names, names, lambda _: F.lit(5), entry_cost=1).distinct().count() == 300**2
 
 
 def test_billions_of_combinations_are_counted_and_reduced_without_being_built(spark):
@@ -109,12 +128,23 @@ def test_billions_of_combinations_are_counted_and_reduced_without_being_built(sp
     ],
     ids=lambda job: job.__name__,
 )
-def test_only_equi_joins_are_planned_and_none_is_a_forced_broadcast(spark, tiny_dir, job):
+def test_only_equi_joins_are_planned_and_none_is_a_forced_broadcast(spark, tiny_dir, written, job):
     with configured(spark, {"spark.sql.shuffle.partitions": "2"}):
-        plan = final_plan(job(spark, tiny_dir))
+        plan = final_plan(job(spark, tiny_dir)) + planned(*written)
     assert not [word for word in ("Cartesian", "NestedLoop", "Broadcast", "EvalPython") if word in plan]
 
 
+@pytest.mark.parametrize(
+    "job, shuffles",
+    [(load.unique_records, 8), (profiles.postal_shares, 11), (serving.record_cards, 15)],
+    ids=["records", "statistics", "cards"],
+)
+def test_the_core_plans_read_the_sites_once_and_shuffle_little(spark, tiny_dir, written, job, shuffles):
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+        plan = planned(job(spark, tiny_dir), *written)
+    assert plan.count("establishments.parquet") == 1 and plan.count("Exchange") <= shuffles
+
+
 def test_unused_columns_and_tables_are_not_read(spark, tiny_dir):
     def scans(job):
         with configured(spark, {"spark.sql.maxMetadataStringLength": "10000", "spark.sql.shuffle.partitions": "2"}):

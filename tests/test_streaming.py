@@ -1,10 +1,14 @@
 """Streams end with the rows of their definition, whatever the order, the batches and the stops."""
 
 import random
+from datetime import UTC, datetime
+from pathlib import Path
 
 import pytest
 
 from orgweave import schemas
+from orgweave.plans import build
+from orgweave.sources import scratch
 from orgweave.streaming import ingest, requests, updates
 from orgweave.warehouse import Warehouse
 from tests import odd_archives
@@ -83,5 +87,36 @@ def test_each_archive_is_ingested_once(request, spark, tmp_path, stop_at, tables
     ]
     assert_same_rows(ledger, expected)
     for registry in schemas.REGISTRIES:
-        rows = ingest.raw_table(Warehouse(spark, output), registry).read().drop("file_name")
+        rows = Warehouse(spark, output).raw(registry).read()
         assert_same_rows(rows, odd_archives.raw_rows(usable, registry))
+
+
+def test_streamed_plain_files_are_cleaned_and_loaded_like_a_batch_build(spark, tiny_dir, tmp_path):
+    landed, folder = read_table(tiny_dir, "landing_files"), tmp_path / "landing"
+    warehouse = Warehouse(spark, str(tmp_path / "output"))
+    write_table(folder, "landing_manifest", read_table(tiny_dir, "landing_manifest"))
+    for half in (landed[::2], landed[1::2]):
+        for file in half:
+            (folder / file["registry"]).mkdir(exist_ok=True)
+            (folder / file["registry"] / file["file_name"]).write_bytes(file["payload"])
+        ingest.stream_landing_ingest(spark, str(folder), warehouse.root)
+        build.run_phases(warehouse, str(folder), "normalize")
+    build.run_phases(warehouse, str(folder), "load")
+    assert_same_rows(warehouse.unified.read(), build.build_registry_from_archives(spark, tiny_dir).toArrow())
+
+
+def test_stale_lookups_read_only_neighbouring_weeks_and_leave_no_scratch(spark, tmp_path, written):
+    def day(month):
+        return datetime(2025, month, 1, tzinfo=UTC)
+
+    siret, shared = "1" * 14, Path(spark.conf.get(scratch.SETTING))
+    before = set(shared.iterdir())
+    changes = [{"update_id": month, "siret": siret, "changed_at": day(month)} for month in range(1, 13)]
+    asked = [{"request_id": m, "endpoint": "siret", "argument": siret, "requested_at": day(m)} for m in (2, 11)]
+    write_table(tmp_path, "establishment_updates", changes, "all")
+    for part, rows in (("none", []), ("two", asked)):
+        write_table(tmp_path, "api_requests", rows, part)
+        pairs = requests.stream_stale_lookups(spark, str(tmp_path), str(tmp_path / "output"))
+    assert sorted(row[:2] for row in pairs.collect()) == [(2, 2), (11, 11)]
+    assert len({file for rows in written for file in rows.inputFiles() if "/events/" in file}) == 2
+    assert set(shared.iterdir()) == before
