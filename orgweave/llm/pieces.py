@@ -4,8 +4,8 @@ The text is normalised here, with its alignment. The sentencepiece library then
 pieces, each distinct word once, and the pieces' ends are projected back through the alignment.
 """
 
-from array import array
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +18,9 @@ from orgweave.llm.normalization import SPACE_MARK, Normalizer
 from orgweave.llm.tokenizer_files import shipped
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
-REMEMBERED_BYTES = 48 * 1024 * 1024
-BYTES_PER_ENTRY = 120
+# Words are made distinct within this much text, and handed to the library in stretches of about this length.
+SLICE_BYTES = 4 * 1024 * 1024
+STRETCH_BYTES = 512
 
 # Field numbers in a model file: of the model, of a piece, of the trainer's and of the normaliser's settings.
 PIECE, TRAINER, NORMALIZER = 1, 2, 3
@@ -40,7 +41,8 @@ def encode(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     ids stay as they are, as do all other columns except those of these two names. No rows give no rows.
     """
     model = shipped(docs.sparkSession, model_path, DEFAULT_MODEL)
-    return annotate(docs, [text_bytes()], "ids array<int>, offsets array<int>", lambda: Encoder(model.value))
+    outputs = "ids array<int>, offsets array<int>"
+    return annotate(docs, [text_bytes()], outputs, lambda: Encoder(model.value), SLICE_BYTES)
 
 
 def decode(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
@@ -64,7 +66,7 @@ def decode(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
 
 
 class Encoder:
-    """Encodes batches of UTF-8 texts with one model, remembering the pieces of a bounded number of words."""
+    """Encodes batches of UTF-8 texts with one model."""
 
     def __init__(self, model: bytes):
         spellings, protected, settings, kept = [], [], {TRAINER: {}, NORMALIZER: {}}, []
@@ -88,17 +90,15 @@ class Encoder:
         self._cutter = SentencePieceProcessor(model_proto=b"".join([*kept, PLAIN_NORMALIZER]))
         self._widths = np.where(self._cutter.is_byte(list(range(len(spellings)))), 1, list(map(len, spellings)))
         self._pieces_cross_words = any(b" " in spelling.lstrip(b" ") for spelling in spellings)
-        self._known, self._known_bytes = {}, 0
 
     def __call__(self, texts: pa.Array) -> tuple[pa.ListArray, pa.ListArray]:
         normalised, origins = zip(*map(self._normalize, texts.to_pylist()), strict=True)
         text_starts = offsets_of(list(map(len, normalised)))
         words = self._words(b"".join(normalised), text_starts).dictionary_encode()
-        cut = self._cut(words.dictionary.to_pylist())
-        counts, places = np.fromiter(map(len, cut), np.int64) // 4, words.indices.to_numpy()
-        ids = np.frombuffer(b"".join(cut), np.int32)[ranges(offsets_of(counts)[places], counts[places])]
-        bounds = offsets_of(np.where(ids < 0, -ids, self._widths.take(ids, mode="clip")))
-        ids[ids < 0] = self._cutter.unk_id()
+        ids, widths, first_pieces = self._cut(words.dictionary)
+        places = words.indices.to_numpy()
+        in_text_order = ranges(first_pieces[places], np.diff(first_pieces)[places])
+        ids, bounds = ids[in_text_order], offsets_of(widths[in_text_order])
 
         # Each text has one more bound than pieces, and one more origin than bytes.
         firsts, rows = np.searchsorted(bounds, text_starts), np.arange(len(text_starts))
@@ -116,18 +116,24 @@ class Encoder:
         offsets = np.flatnonzero(cuts)
         return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, *map(pa.py_buffer, (offsets, data))])
 
-    def _cut(self, words: list[bytes]) -> list[bytes]:
-        """Each word's ids as 32-bit integers. An unknown piece is given as its negated length."""
-        if self._known_bytes > REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        new, unknown = [word for word in words if word not in self._known], self._cutter.unk_id()
-        for word, ids in zip(new, self._cutter.encode(new, num_threads=1), strict=True):
-            if unknown in ids:
-                spelled = zip(ids, self._cutter.encode(word.decode(), out_type=str), strict=True)
-                ids = [-len(piece.encode().replace(SPACE_MARK, b" ")) if i == unknown else i for i, piece in spelled]
-            self._known[word] = array("i", ids).tobytes()
-        self._known_bytes += BYTES_PER_ENTRY * len(new) + 5 * sum(map(len, new))
-        return list(map(self._known.__getitem__, words))
+    def _cut(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids and byte widths of the words' pieces, and where each word's pieces start among them.
+
+        Words are encoded together where their meeting looks like any other start of a word, which no piece crosses.
+        """
+        starts = np.frombuffer(words.buffers()[1], np.int64, len(words) + 1)
+        data = words.buffers()[2].to_pybytes()
+        spaces = np.frombuffer(data, np.uint8) == 32
+        apart = np.ones(len(starts), bool)
+        if not self._pieces_cross_words:
+            apart[1:-1] = spaces[starts[1:-1] - 1] | ~spaces[starts[1:-1]] | (np.diff(starts[:-1] // STRETCH_BYTES) > 0)
+        stretches = [data[start:end] for start, end in pairwise(starts[apart].tolist())]
+        ids = pa.array(self._cutter.encode(stretches, num_threads=1), pa.list_(pa.int32())).values.to_numpy()
+        widths, unknown = self._widths[ids], np.flatnonzero(ids == self._cutter.unk_id())
+        if len(unknown):
+            spelled = [piece for each in stretches for piece in self._cutter.encode(each.decode(), out_type=str)]
+            widths[unknown] = [len(spelled[place].encode().replace(SPACE_MARK, b" ")) for place in unknown]
+        return ids, widths, np.searchsorted(offsets_of(widths), starts)
 
 
 def message_fields(message: bytes) -> Iterator[tuple[int, int | bytes, bytes]]:
