@@ -121,7 +121,7 @@ def test_lookups_by_any_key_reach_the_scan_and_follow_a_reload(spark, odd_dir, t
         assert found.count() == sum(row.row_count for row in examples) > 0
         assert f"GreaterThanOrEqual({key}," in final_plan(found) and len(found.inputFiles()) <= 3
     reloaded = load.unified_records(spark, tiny_dir, str(tmp_path)).count()
-    assert [warehouse.unified_by(key).counts()["rows"] for key in LOOKUP_KEYS] == [reloaded] * 4
+    assert [warehouse.unified.by(key).counts()["rows"] for key in LOOKUP_KEYS] == [reloaded] * 4
 
 
 def test_rejected_rows_are_kept_whole_and_add_up(spark, odd_dir, tmp_path):
@@ -150,7 +150,7 @@ def test_an_unchanged_snapshot_keeps_its_fingerprint(spark, odd_dir):
 
 
 def test_a_reload_rebuilds_what_changed_and_loses_nothing_to_a_stop(spark, odd_dir, tmp_path, stop_at):
-    for name in schemas.REGISTRIES:
+    for name in (*schemas.REGISTRIES, "establishment_updates"):
         rows = read_table(odd_dir, name)[::-1]
         write_table(tmp_path, name, rows * 2 if name == "addresses" else rows)
     changed_dir, warehouse = str(tmp_path), Warehouse(spark, str(tmp_path / "output"))
