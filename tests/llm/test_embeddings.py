@@ -59,7 +59,7 @@ def test_odd_rows(spark):
     rows = [
         *enumerate(unusable, 100),
         *((5, [1.0, 1.0]), (5, [1.0, 1.0]), (3, [1e300, 1e300]), (None, [1e-300, 1e-300])),
-        *((1, [1.0, 1.0, 0.0]), (2, [-1.0, -1.0]), (None, [9.0])),
+        *((1, [1.0, 1.0, -0.0]), (2, [-1.0, -1.0]), (None, [9.0])),
     ]
     expected = [(key, 0, key, True) for key in (*range(100, 114), 1, 2)]
     expected += [(5, 3, 3, False), (5, 3, 3, False), (3, 3, 3, True), (None, 3, 3, False), (None, 0, None, False)]

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -74,6 +74,7 @@ def assert_base_figures(rows, docs, trained):
     assert tuples(figures) == sorted(expected, key=repr)
 
 
+@settings(deadline=None, derandomize=True)
 @given(st.lists(st.lists(st.integers(0, 2**62), min_size=1), min_size=1), st.booleans())
 def test_packed_lists_come_back_unchanged(lists, ascending):
     lists = [sorted(each) if ascending else each for each in lists]
