@@ -15,6 +15,8 @@ RECORD_COLUMNS = ("siret", "name", "enseigne", "naf", "is_association")
 
 # Every token counts; hashing them into this many features bounds the size of a model.
 FEATURES = 16_384
+# Each division is smoothed with this many imagined tokens in all. One for every feature would drown small divisions.
+IMAGINED_TOKENS = 500
 
 
 def _held_out() -> Column:
@@ -40,7 +42,7 @@ def activity_divisions(records: DataFrame, features: int = FEATURES) -> DataFram
     predicted, confidence = F.lit(None).cast("string"), F.lit(None).cast("double")
     if training_rows:
         divisions = StringIndexer(inputCol="division", outputCol="label").fit(rows.where(is_training))
-        learner, rows = NaiveBayes(probabilityCol="odds", smoothing=0.2), _hashed(rows, features)
+        learner, rows = NaiveBayes(probabilityCol="odds", smoothing=IMAGINED_TOKENS / features), _hashed(rows, features)
         rows = learner.fit(divisions.transform(rows.where(is_training))).transform(rows)
         predicted = F.lit(list(divisions.labels))[F.col("prediction").cast("int")]
         confidence = F.array_max(vector_to_array(F.col("odds")))
