@@ -8,7 +8,6 @@ builds them from the snapshots if they aren't there.
 from pyspark.sql import DataFrame, SparkSession
 
 from orgweave.operators import comparison
-from orgweave.operators.joins import rows_of
 from orgweave.plans import load
 from orgweave.plans.inputs import Inputs
 from orgweave.registry import changes, linking, unified
@@ -21,16 +20,17 @@ from orgweave.warehouse import Warehouse
 def merge_establishment_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge upserts and deletes into the clean establishments, despite late and repeated deliveries."""
     data, warehouse = Inputs(spark, data_dir), Warehouse(spark, output_dir)
-    table = warehouse.table("current_establishments")
-    target, winners, delivered = together(
+    table = warehouse.table("current_establishments", key="siret")
+    _, winners, delivered = together(
         spark,
-        lambda: table.ensure(lambda: changes.as_target(data.snapshot_sites())).read(),
-        lambda: _winning_updates(warehouse, data_dir),
+        lambda: table.ensure(lambda: changes.as_target(data.snapshot_sites())),
+        lambda: warehouse.record_updates(data.updates()),
         snapshots.read(spark, data_dir, "establishment_updates").count,
     )
-    applied = changes.merge_outcomes(target, winners).first().asDict()
+    applied = changes.merge_outcomes(table.holding(winners), winners).first().asDict()
     counts = applied | {"ignored": delivered - sum(applied.values())}
-    return changes.current_sites(table.publish(changes.merge(target, winners), notes=lambda: counts).read())
+    table.rewrite(winners, lambda target: changes.merge(target, winners), notes=lambda: counts)
+    return changes.current_sites(table.read())
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str, newer_dir: str | None = None) -> DataFrame:
@@ -55,15 +55,6 @@ def area_site_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.turnover(changes.history(data.snapshot_sites(), data.updates()), data.updates())
 
 
-def _winning_updates(warehouse: Warehouse, data_dir: str) -> DataFrame:
-    """The winner of each siret in the feed, where the updates of earlier feeds compete too."""
-    feed = Inputs(warehouse.spark, data_dir).updates()
-    if (earlier := warehouse.applied_updates()) is None:
-        return warehouse.record_updates(changes.latest(feed))
-    winners = warehouse.record_updates(changes.latest(earlier.unionByName(feed)))
-    return scratch.stage(rows_of(winners, feed.select("siret")))
-
-
 def refresh_unified_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the change feed to the published links, unified table and statistics, as a full rebuild would."""
     warehouse, registries = Warehouse(spark, output_dir), Inputs(spark, data_dir).registries()
@@ -73,7 +64,7 @@ def refresh_unified_records(spark: SparkSession, data_dir: str, output_dir: str
             load.publish_records(warehouse, registries)
 
     def recompute() -> tuple[DataFrame, DataFrame, DataFrame]:
-        winners = _winning_updates(warehouse, data_dir)
+        winners = warehouse.record_updates(Inputs(spark, data_dir).updates())
         changed = registries.with_sites(changes.surviving(winners))
         links = scratch.stage(linking.links(changed.sites, changed.associations))
         return winners.select("siret"), links, scratch.stage(unified.records(changed, links))
@@ -98,7 +89,7 @@ def refresh_search_index(spark: SparkSession, data_dir: str, output_dir: str | N
             load.publish_search_tables(warehouse, registries)
 
     def recompute() -> tuple[DataFrame, DataFrame]:
-        winners = _winning_updates(warehouse, data_dir)
+        winners = warehouse.record_updates(Inputs(spark, data_dir).updates())
         changed = registries.with_sites(changes.surviving(winners))
         return winners.select("siret"), scratch.stage(index.corpus(changed))
 

@@ -4,15 +4,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orgweave.functions.dates import utc_week
+from orgweave.functions.identifiers import DEPARTMENTS
 from orgweave.operators.joins import replace_keys
 from orgweave.operators.periods import validity_periods
 from orgweave.operators.ranking import first_per_key
 from orgweave.registry.cleaning import SITE_COLUMNS
 
 TRACKED_COLUMNS = ["name_etab", "enseigne", "ban_key", "naf", "status"]
-
-# The first two digits of a postal code, and the empty text for sites without one.
-DEPARTMENTS = ["", *(f"{number:02d}" for number in range(100))]
 FLOWS = ("opened", "closed", "moved_in", "moved_out")
 
 

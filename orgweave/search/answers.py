@@ -10,7 +10,7 @@ from orgweave.operators.ranking import top_per_key
 from orgweave.operators.text_matching import prefix_join, substring_join
 from orgweave.registry.lookups import INVALID_FORMAT
 from orgweave.search.index import FILTER_COLUMNS, SearchIndex, occurrences
-from orgweave.search.requests import LITERAL_MARK, NATION, areas_of, literal, plain
+from orgweave.search.requests import LITERAL_MARK, NATION, areas_of, departments, literal, plain
 from orgweave.session import together
 from orgweave.sources.scratch import stage
 
@@ -97,7 +97,7 @@ def _hits(requests: DataFrame, index: SearchIndex) -> DataFrame:
     by_words, by_substring = together(
         requests.sparkSession,
         lambda: ranked(requests, index),
-        lambda: stage(substring(requests, index.documents.read())),
+        lambda: stage(substring(requests, index.documents.holding(departments(literal(requests))))),
     )
     return by_words.drop("score").unionByName(by_substring)
 

@@ -8,7 +8,7 @@ outside its area.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orgweave.functions.identifiers import dept_of
+from orgweave.functions.identifiers import DEPARTMENTS, dept_of
 from orgweave.functions.text import is_blank, or_null, strip, terms, zero_pad
 
 NATION = "all"
@@ -40,6 +40,12 @@ def areas_of(postal_code: str) -> Column:
     return F.array(F.lit(NATION), dept_of(postal_code), F.col(postal_code))
 
 
+def departments(asked: DataFrame) -> DataFrame:
+    """Each `dept` that the `area` of some request reaches into."""
+    reached = F.when(F.col("area") == NATION, F.lit(DEPARTMENTS)).otherwise(F.array(dept_of("area")))
+    return asked.select("area").distinct().select(F.explode(reached).alias("dept"))
+
+
 def plain(requests: DataFrame) -> DataFrame:
     """Requests made only of words: `request_id`, sorted `words` and `area`."""
     worded = requests.where(~is_blank("argument") & ~_is_literal())

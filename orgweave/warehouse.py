@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orgweave.operators.joins import replace_keys, rows_of
-from orgweave.registry import linking
+from orgweave.registry import changes, linking
 from orgweave.search import index
 from orgweave.session import small_frame, together
 from orgweave.sources import scratch
@@ -105,7 +105,7 @@ class Warehouse:
         self.index = Table(spark, f"{served}/search_index", by_term)
         self.vocabulary = Table(spark, f"{served}/search_vocabulary", Layout("term", key_length=VOCABULARY_KEY_LENGTH))
         self.loaded_sources = Table(spark, f"{served}/loaded_sources")
-        self._winners = Table(spark, f"{served}/winning_updates")
+        self._winners = Table(spark, f"{served}/winning_updates", Layout("siret"))
 
     def table(self, name: str, **layout) -> Table:
         return Table(self.spark, f"{self.root}/{name}", Layout(**layout))
@@ -131,13 +131,21 @@ class Warehouse:
         """The unified rows that have one of the values under one of the `LOOKUP_KEYS`."""
         return self.unified.look_up(small_frame(self.spark, [(value,) for value in values], f"{key} string"))
 
+    def _has_updates(self) -> bool:
+        return self._winners.note("snapshot") == self.clean("establishments").version()
+
     def applied_updates(self) -> DataFrame | None:
         """The winning updates of all feeds since the establishments were last cleaned; None if there was no feed."""
-        is_current = self._winners.note("snapshot") == self.clean("establishments").version()
-        return self._winners.read() if is_current else None
-
-    def record_updates(self, winners: DataFrame) -> DataFrame:
-        return self._winners.publish(winners, notes=lambda: {"snapshot": self.clean("establishments").version()}).read()
+        return self._winners.read() if self._has_updates() else None
+
+    def record_updates(self, feed: DataFrame) -> DataFrame:
+        """Let a feed's updates compete with those of earlier feeds, and return the winner for each of its sirets."""
+        winners, snapshot = scratch.stage(changes.latest(feed)), {"snapshot": self.clean("establishments").version()}
+        if not self._has_updates():
+            self._winners.publish(winners, notes=lambda: snapshot)
+            return winners
+        self._winners.rewrite(winners, lambda old: changes.latest(old.unionByName(winners)), notes=lambda: snapshot)
+        return scratch.stage(rows_of(self._winners.holding(winners), winners.select("siret")))
 
     def publish_search(self, documents: DataFrame, every_key: bool = False) -> None:
         """Publish a corpus, its postings and their vocabulary."""
