@@ -135,7 +135,7 @@ def test_rejected_rows_are_kept_whole_and_add_up(spark, odd_dir, tmp_path):
 
 def test_the_export_is_one_json_document_per_line(spark, odd_dir, tmp_path):
     documents = serving.export_record_documents(spark, odd_dir, str(tmp_path))
-    folder = Path(Warehouse(spark, str(tmp_path)).table("record_documents").location())
+    folder = Path(*Warehouse(spark, str(tmp_path)).table("record_documents").locations())
     lines = [line for file in folder.glob("*.json") for line in file.read_bytes().splitlines()]
     assert_same_rows(documents, [json.loads(line) for line in lines])
 

@@ -200,6 +200,21 @@ def test_unit_rollup(check):
     )
 
 
+def test_harmonised_addresses(check):
+    places = [("2", None, "Évry"), ("002", "b", "evry"), ("2", "T", "Evry"), ("2", "B", "?")]
+    sites = [site(n, number=at, indicerepetitionetablissement=rep, street=on) for n, (at, rep, on) in enumerate(places)]
+    annexes = [point("2", street, lat) | {"rep": "bis"} for street, lat in (("Évry", 46), ("Evry.", 44), ("!", 1))]
+    check(
+        "geocode_harmonised",
+        [
+            *((siret(0), "exact", 45, 4), (siret(1), "harmonised", 44, 4)),
+            *((siret(2), "none", None, None), (siret(3), "none", None, None)),
+        ],
+        establishments=sites,
+        addresses=[point("2", "Évry", 45), *annexes],
+    )
+
+
 def test_geocoding_falls_back_step_by_step(check):
     places = [("02", "Haute"), ("4", "Haute"), ("5", "haute"), ("123456", "Haute"), ("1", "Unknown")]
     check(
