@@ -8,12 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orgweave.functions.text import jaccard, trigrams
-from orgweave.operators.blocking import ENTRY_COST, both_sides, by_rarest_elements, candidate_pairs, refined
+from orgweave.operators.blocking import both_sides, by_rarest_elements, candidate_pairs, refined
 from orgweave.operators.joins import skew_join
 from orgweave.sources.scratch import stage
 
 # The chance that a pair right at the threshold agrees in one band.
 BAND_AGREEMENT = 0.16
+# Pairs are shuffled too, so an entry costs only as much as a few of them.
+ENTRY_COST = 4
 
 
 def similar_texts(
