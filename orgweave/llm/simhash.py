@@ -57,9 +57,11 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
     prints = with_fingerprints(docs.select(identity.alias("identity"), "text"), shingle_words)
     firsts = _labelled_firsts(stage(prints.drop("text")), F.col("identity"), max_distance)
+    # With a plain text as the key, one shuffle of the documents serves both the removal of repeats and the join.
     name = spare_name()
-    leaders = firsts.groupBy("label").agg(F.min("first").alias(name)).select(name)
-    return docs.withColumn(name, identity).dropDuplicates([name]).join(leaders, name, "left_semi").drop(name)
+    leaders = firsts.groupBy("label").agg(F.min("first").cast("string").alias(name)).select(name)
+    distinct = docs.withColumn(name, identity.cast("string")).dropDuplicates([name])
+    return distinct.join(leaders, name, "left_semi").drop(name)
 
 
 def _labelled_firsts(prints: DataFrame, order: Column, max_distance: int) -> DataFrame:
