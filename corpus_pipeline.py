@@ -61,11 +61,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by its `ids`, their byte `offsets` and `n_tokens`, which is 0 for a null or empty text.
 
-    `round_trip` says whether the ids decode to exactly the text. Columns of these four names are replaced, and one
-    named `decoded` is dropped. Repeats and null ids stay.
+    `round_trip` says whether the ids decode to exactly the text. Columns of these four names are replaced. Repeats
+    and null ids stay.
     """
-    figures = {"n_tokens": F.size("ids").cast("long"), "round_trip": F.expr("decoded = coalesce(text, '')")}
-    return pieces.decode(pieces.encode(docs)).withColumns(figures).drop("text", "decoded")
+    return pieces.encode_checked(docs).withColumn("n_tokens", F.size("ids").cast("long")).drop("text")
 
 
 STAGES = [

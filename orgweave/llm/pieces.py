@@ -18,6 +18,7 @@ from orgweave.llm.normalization import SPACE_MARK, Normalizer
 from orgweave.llm.tokenizer_files import shipped
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
+ENCODED = "ids array<int>, offsets array<int>"
 # Words are made distinct within this much text, and handed to the library in stretches of about this length.
 SLICE_BYTES = 4 * 1024 * 1024
 STRETCH_BYTES = 512
@@ -41,8 +42,7 @@ def encode(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     ids stay as they are, as do all other columns except those of these two names. No rows give no rows.
     """
     model = shipped(docs.sparkSession, model_path, DEFAULT_MODEL)
-    outputs = "ids array<int>, offsets array<int>"
-    return annotate(docs, [text_bytes()], outputs, lambda: Encoder(model.value), SLICE_BYTES)
+    return annotate(docs, [text_bytes()], ENCODED, lambda: Encoder(model.value), SLICE_BYTES)
 
 
 def decode(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
@@ -54,15 +54,35 @@ def decode(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
 
     def prepare():
         processor = SentencePieceProcessor(model_proto=model.value)
+        return lambda lists: [[_decoded(processor, ids.values) for ids in lists]]
 
-        def decoded(ids: pa.Array | None) -> str | None:
-            if ids is None or ids.null_count or (ids.to_numpy().view(np.uint32) >= len(processor)).any():
-                return None
-            return processor.decode(ids.to_numpy().tolist()) if len(ids) else ""
+    return annotate(encoded, [F.col("ids").cast("array<int>")], "decoded string", prepare)
 
-        return lambda lists: [[decoded(ids.values) for ids in lists]]
 
-    return annotate(encoded, [F.col("ids").cast("array<int>")], "decoded string", prepare)
+def encode_checked(docs: DataFrame, model_path: str | None = None) -> DataFrame:
+    """`encode`, and add `round_trip`: whether the ids decode to exactly the text, a null one counting as empty.
+
+    Unlike `decode` after `encode`, this needs one Python process for each task. It also takes smaller slices.
+    """
+    model = shipped(docs.sparkSession, model_path, DEFAULT_MODEL)
+
+    def prepare():
+        encoder, processor = Encoder(model.value), SentencePieceProcessor(model_proto=model.value)
+
+        def checked(texts: pa.Array) -> tuple[pa.Array, pa.Array, list[bool]]:
+            lists, offsets = encoder(texts)
+            pairs = zip(lists, texts.to_pylist(), strict=True)
+            return lists, offsets, [_decoded(processor, ids.values).encode() == text for ids, text in pairs]
+
+        return checked
+
+    return annotate(docs, [text_bytes()], f"{ENCODED}, round_trip boolean", prepare, SLICE_BYTES // 4)
+
+
+def _decoded(processor: SentencePieceProcessor, ids: pa.Array | None) -> str | None:
+    if ids is None or ids.null_count or (ids.to_numpy().view(np.uint32) >= len(processor)).any():
+        return None
+    return processor.decode(ids.to_numpy().tolist()) if len(ids) else ""
 
 
 class Encoder:
