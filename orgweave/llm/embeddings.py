@@ -30,6 +30,8 @@ BLOCK_POINTS = 1024
 STEP_IN_RADII = 4.0
 # The unrelated points that a point may expect in its bucket of one table.
 STRANGERS_PER_BUCKET = 0.1
+# More than two ways of computing a cosine can differ by.
+ROUNDING = 1e-12
 
 
 @dataclass
@@ -117,12 +119,21 @@ def _units(vectors: np.ndarray) -> np.ndarray:
 
 
 def _by_length(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length among the vectors, the rows that have it and their unit vectors."""
+    """For each length among the vectors, the rows that have it and their values as a matrix."""
     values, lengths = vectors.flatten().to_numpy(), vectors.value_lengths().to_numpy()
     starts = offsets_of(lengths)
     for length in np.unique(lengths):
         rows = np.flatnonzero(lengths == length)
-        yield rows, _units(values[ranges(starts[rows], lengths[rows])].reshape(len(rows), length))
+        yield rows, values[ranges(starts[rows], lengths[rows])].reshape(len(rows), length)
+
+
+def _cosines_of_couples(couples: pa.Array) -> np.ndarray:
+    """For lists that each hold one vector after another, the cosine between the two."""
+    cosines = np.zeros(len(couples))
+    for rows, values in _by_length(couples):
+        one, other = map(_units, np.hsplit(values, 2))
+        cosines[rows] = (one * other).sum(axis=1)
+    return cosines
 
 
 def _shared_buckets(points: DataFrame, family: HashFamily) -> DataFrame:
@@ -130,8 +141,8 @@ def _shared_buckets(points: DataFrame, family: HashFamily) -> DataFrame:
 
     def buckets(vectors: pa.Array) -> list[list[np.ndarray]]:
         keys = np.zeros((len(vectors), family.tables), np.int64)
-        for rows, units in _by_length(vectors):
-            keys[rows] = family.buckets(units)
+        for rows, values in _by_length(vectors):
+            keys[rows] = family.buckets(_units(values))
         return [list(keys)]
 
     hashed = annotate(points, [F.col("vector")], "buckets array<long>", lambda: buckets, slice_size=16_384)
@@ -142,21 +153,14 @@ def _shared_buckets(points: DataFrame, family: HashFamily) -> DataFrame:
 
 def _with_cliques(points: DataFrame, entries: DataFrame, threshold: float) -> DataFrame:
     """Name as a point's `clique` the leader that it meets most often if that one is close enough, else itself."""
-    half_angle_cosine = math.sqrt((1 + threshold) / 2) + 1e-12
-
-    def closeness(vectors: pa.Array, leaders: pa.Array) -> list[np.ndarray]:
-        close = np.zeros(len(vectors), bool)
-        for (rows, units), (_, others) in zip(_by_length(vectors), _by_length(leaders), strict=True):
-            close[rows] = (units * others).sum(axis=1) >= half_angle_cosine
-        return [close]
-
     choices = entries.groupBy("point").agg(F.mode("leader", deterministic=True).alias("leader"))
     leaders = points.selectExpr("point AS leader", "vector AS centre")
     led = points.join(skew_join(choices.where("leader != point"), leaders, "leader"), "point", "left")
     comparable = F.size("centre") == F.size("vector")
-    centre = F.when(comparable, F.col("centre")).otherwise(F.col("vector"))
-    checked = annotate(led, [F.col("vector"), centre], "close boolean", lambda: closeness)
-    clique = F.when(comparable & F.col("close"), F.col("leader")).otherwise(F.col("point"))
+    couple = F.concat("vector", F.when(comparable, F.col("centre")).otherwise(F.col("vector")))
+    checked = annotate(led, [couple], "cosine double", lambda: lambda couples: [_cosines_of_couples(couples)])
+    within_half_the_angle = comparable & (F.col("cosine") >= math.sqrt((1 + threshold) / 2) + ROUNDING)
+    clique = F.when(within_half_the_angle, F.col("leader")).otherwise(F.col("point"))
     return checked.select(*points.columns, clique.alias("clique"))
 
 
@@ -194,14 +198,16 @@ def _compare_tiles(
 ) -> list[list[list[tuple]]]:
     """For each linked point of a tile, the rows that it links with there and the smallest point that it reaches."""
     facts = np.stack([column.to_numpy() for column in members.flatten().flatten()])
-    starts, results = offsets_of(members.value_lengths().to_numpy()), []
-    for index, tile in enumerate(tiles.to_pylist()):
+    sizes = members.value_lengths().to_numpy()
+    starts, results, worth_a_look = offsets_of(sizes), [[] for _ in sizes], sizes > 1
+    # Most tiles are two strangers that met by chance, and those are ruled out all at once.
+    worth_a_look[sizes == 2] = _cosines_of_couples(vectors.filter(sizes == 2)) >= threshold - ROUNDING
+    for index, tile in zip(np.flatnonzero(worth_a_look), tiles.filter(worth_a_look).to_pylist(), strict=True):
         points, cliques, copies, blocks = facts[:, starts[index] : starts[index + 1]]
         units = _units(vectors[index].values.to_numpy().reshape(len(points), -1))
         low, high = np.flatnonzero(blocks == tile["low"]), np.flatnonzero(blocks == tile["high"])
         near = (units[low] @ units[high].T >= threshold) & (cliques[low, None] != cliques[high])
         if not near.any():
-            results.append([])
             continue
         rows, columns = np.nonzero(np.triu(near) if tile["low"] == tile["high"] else near)
         left, right = low[rows], high[columns]
@@ -214,7 +220,7 @@ def _compare_tiles(
         linked, reached = stars(points[left], points[right])
         order = np.argsort(points)
         counts = links[order[np.searchsorted(points, linked, sorter=order)]]
-        results.append(list(zip(linked.tolist(), counts.tolist(), reached.tolist(), strict=True)))
+        results[index] = list(zip(linked.tolist(), counts.tolist(), reached.tolist(), strict=True))
     return [results]
 
 
