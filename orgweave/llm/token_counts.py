@@ -19,8 +19,9 @@ from orgweave.llm.batches import annotate, text_or_empty
 from orgweave.llm.tokenizer_files import shipped
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
-# The pre-tokens of GPT-2 and its relatives.
-PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The pre-tokens of GPT-2 and its relatives. Long runs of white space are passed in strides, which changes no match:
+# the matcher keeps a way back for every step, and has room for only a million.
+PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?:(?>\s{64}){64})*\s+(?!\S)|\s+"""
 # Places that separate pre-tokens whatever lies beyond their two neighbours: where white space begins, and where
 # ASCII or East Asian punctuation follows a letter or digit.
 FIRM_BOUNDARY = re.compile(r"(?<=\S)[ \t\r\n]|(?<=[^\W_])[!-/:-@\[-`{-~、。，]")

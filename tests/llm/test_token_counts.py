@@ -1,8 +1,11 @@
+import base64
 import os
 import random
 from pathlib import Path
 
 import pytest
+import regex
+import tiktoken
 from pyspark.sql import functions as F
 
 from orgweave.llm import token_counts
@@ -12,11 +15,18 @@ from tests.helpers import tuples
 from tests.llm.corpora import cluttered, documents, odd_rows, prose
 
 EDITED = "doc_id long, text string, edits array<struct<start: long, length: int, replacement: string>>"
+PUBLISHED_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 @pytest.fixture(scope="module")
-def plain_count():
-    encoding = token_counts.encoding_of(Path(os.environ["TOKENIZER_DIR"], token_counts.DEFAULT_RANKS).read_bytes())
+def ranks():
+    lines = Path(os.environ["TOKENIZER_DIR"], token_counts.DEFAULT_RANKS).read_bytes().strip().splitlines()
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+
+
+@pytest.fixture(scope="module")
+def plain_count(ranks):
+    encoding = tiktoken.Encoding("published", pat_str=PUBLISHED_PATTERN, mergeable_ranks=ranks, special_tokens={})
     return lambda text: len(encoding.encode_ordinary(text or ""))
 
 
@@ -71,3 +81,14 @@ def test_odd_edits_and_unfit_trees(spark, plain_count):
     for tree in (F.col("tree"), F.lit(None), F.expr("struct(array(0, 99), array(0, 5))")):
         rows = token_counts.apply_edits(counted.withColumn("tree", tree.cast(token_counts.TREE))).collect()
         assert [(row.text, row.n_tokens) for row in rows] == [(text, plain_count(text)) for *_, text in cases]
+
+
+def test_runs_of_white_space_of_any_length_are_counted(spark, ranks):
+    # Under the published pattern the library fails on the longest of these, so another matcher splits them.
+    unsplit = tiktoken.Encoding("unsplit", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
+    lengths = [4095, 4096, 4097, 4098, 8192, 8193]
+    texts = [f"a{space * length}{end}" for length in lengths for space in " \n\u3000" for end in ("", "word")]
+    texts += [" " * 1_100_000 + "word", "word" + "\n" * 1_100_000]
+    counted = token_counts.count_tokens(documents(spark, enumerate(texts))).select("n_tokens").collect()
+    expected = [sum(len(unsplit.encode(each)) for each in regex.findall(PUBLISHED_PATTERN, text)) for text in texts]
+    assert [row.n_tokens for row in counted] == expected
