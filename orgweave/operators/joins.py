@@ -35,6 +35,15 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
     return joined.drop("_route")
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a join's side that is about as large as the other.
+
+    Spark would judge it by its compressed files, gather it in one place, and only then start on the other side.
+    A merge join reads both at once, and spills if it must.
+    """
+    return rows.hint("merge")
+
+
 def fan_out_joins(left: DataFrame, sides: Mapping[str, DataFrame], rows_per_shard: int = ROWS_PER_SHARD) -> DataFrame:
     """Left joins with each side on its key, where a key may also dominate that side.
 

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orgweave.operators.joins import fan_out_joins, rows_of, skew_join
+from orgweave.operators.joins import fan_out_joins, never_broadcast, rows_of, skew_join
 from orgweave.operators.ranking import first_per_key, nulls_last
 from orgweave.registry import linking
 from orgweave.registry.cleaning import Registries
@@ -103,7 +103,7 @@ def _point_columns() -> dict[str, Column]:
 
 def records(registries: Registries, links: DataFrame) -> DataFrame:
     """Every combination of a site row with its unit rows, links and address points. No site is dropped."""
-    points = registries.addresses.select("ban_key", "lat", "lon")
+    points = never_broadcast(registries.addresses.select("ban_key", "lat", "lon"))
     rows = fan_out_joins(registries.sites, {"ban_key": points, "siren": registries.units, "siret": links})
     return rows.withColumns(_name_columns() | _link_columns() | _point_columns()).select(*COLUMNS)
 
@@ -145,7 +145,7 @@ class Partners(NamedTuple):
                 F.min("link").alias("siren_link"),
             )
         )
-        return cls(units, best_points(registries.addresses), linking.siret_claims(declared))
+        return cls(units, never_broadcast(best_points(registries.addresses)), linking.siret_claims(declared))
 
     def staged(self) -> "Partners":
         """The same, computed once; for a stream, which would otherwise reduce them in every micro-batch."""
