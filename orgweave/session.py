@@ -38,6 +38,7 @@ def on_one_machine(cores: int | str = "*", memory: str = "4g") -> dict[str, str]
         "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Xms{memory}",
         "spark.buffer.pageSize": "2m",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
         "spark.ui.showConsoleProgress": "false",
     }
 

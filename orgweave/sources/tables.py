@@ -28,6 +28,8 @@ VERSION_FOLDER = re.compile("[0-9]{10}-[0-9a-f]{32}")
 PART = "key_part"
 # The number of buckets that a table gets when it is written whole. By default, one for each core of the cluster.
 BUCKETS_SETTING = "spark.orgweave.keyBuckets"
+# Buckets are hashed to shuffle partitions. With this many to choose from, few have to share a task.
+PARTITIONS_PER_BUCKET = 4
 
 WRITE_OPTIONS = {
     "parquet": {"compression": "snappy"},
@@ -113,8 +115,10 @@ class Versions:
             kept = {"folders": [], "counts": {}, "buckets": buckets}
         schema, seen = rows.schema, Observation()
         if layout.key:
+            usual = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            partitions = max(usual, PARTITIONS_PER_BUCKET * kept["buckets"])
             # Rebalancing lets many tasks write the folder of a key with very many rows.
-            rows = rows.withColumn(PART, layout.part(kept["buckets"])).hint("rebalance", PART)
+            rows = rows.withColumn(PART, layout.part(kept["buckets"])).hint("rebalance", partitions, PART)
             rows = rows.observe(seen, *_measured(measures)).sortWithinPartitions(PART, layout.key, *layout.then_by)
             writer = rows.write.partitionBy(PART)
         else:
