@@ -1,6 +1,6 @@
 """Answering batches of name searches. Requests that ask the same thing are answered once."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orgweave.functions.identifiers import dept_of
@@ -21,6 +21,20 @@ SHOWN = ["siret", "name", "city", "is_association"]
 K1, B, MIN_IDF = 1.2, 0.75, 1e-6
 
 
+def _hit_documents(hits: DataFrame) -> DataFrame:
+    """One row for each document, with the `frequency` of every word that hits it.
+
+    A document has few hits, so one shuffle by document serves the sums and the window. The window sorts them once,
+    where an aggregation into lists would sort and serialise them twice.
+    """
+    document = ["siret", "doc_length", *FILTER_COLUMNS]
+    counted = keep_parallel(hits.select(*document, "word", occurrences().alias("frequency")), "siret")
+    counted = counted.groupBy(*document, "word").agg(F.sum("frequency").alias("frequency"))
+    entries = F.collect_list(F.struct("word", "frequency")).over(Window.partitionBy("siret"))
+    firsts = counted.withColumn("entries", entries).where("word = entries[0].word")
+    return firsts.select(*document, F.map_from_entries("entries").alias("frequency"))
+
+
 def _matches(searches: DataFrame, index: SearchIndex) -> DataFrame:
     """Pair each distinct (`words`, `area`) with the documents there in which every word begins a term.
 
@@ -32,16 +46,7 @@ def _matches(searches: DataFrame, index: SearchIndex) -> DataFrame:
     terms = keep_parallel(index.vocabulary.holding(wanted.selectExpr("word AS term")).select("term"))
     completions = stage(prefix_join(wanted.select("word").distinct(), terms))
     hits = skew_join(index.postings.holding(completions), completions, "term")
-    # A document has few hits, so one shuffle by document serves both aggregations.
-    document = ["siret", "doc_length", *FILTER_COLUMNS]
-    hit_documents = stage(
-        keep_parallel(hits.select(*document, "word", occurrences().alias("frequency")), "siret")
-        .groupBy(*document, "word")
-        .agg(F.sum("frequency").alias("frequency"))
-        .groupBy(*document)
-        .agg(F.map_from_entries(F.collect_list(F.struct("word", "frequency"))).alias("frequency"))
-    )
-    holders = hit_documents.withColumn("word", F.explode(F.map_keys("frequency")))
+    holders = stage(_hit_documents(hits)).withColumn("word", F.explode(F.map_keys("frequency")))
     anchored = stage(
         skew_join(wanted, holders.groupBy("word").count(), "word")
         .groupBy("words", "area")
