@@ -24,7 +24,9 @@ def is_postal_code(text: ColumnOrName) -> Column:
 
 
 def digits(text: ColumnOrName) -> Column:
-    return F.regexp_replace(text, "[^0-9]+", "")
+    """The text's ASCII digits. Most ids hold nothing else, and looking costs less than rewriting."""
+    whole = F.col(text) if isinstance(text, str) else text
+    return F.when(whole.rlike(r"\A[0-9]*\z"), whole).otherwise(F.regexp_replace(whole, "[^0-9]+", ""))
 
 
 def clean_siret(text: ColumnOrName) -> Column:
