@@ -29,7 +29,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are of no clear language, as in a tie.
+    """Drop texts that are null, have no letter, fit no learned language, or are of no clear one, as in a tie.
 
     The model learns from the documents that state a `lang`, and judges the others alike. If none does, every text
     with a letter stays. Repeats and null ids may stay.
@@ -37,7 +37,8 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     model = language_id.fit(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return _passing(docs, lambda texts: language_id.identify(texts, model), F.col("lang_score") > LEAST_LANGUAGE_SCORE)
+    identified = F.col("lang_known") & (F.col("lang_score") > LEAST_LANGUAGE_SCORE)
+    return _passing(docs, lambda texts: language_id.identify(texts, model), identified)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

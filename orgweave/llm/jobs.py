@@ -111,10 +111,11 @@ def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's likeliest language and its probability, learned from four fifths of the corpus."""
+    """Each document's likeliest language, its probability and whether it fits, learned from four fifths of them."""
     docs, held_out = read(spark, data_dir), in_fold(0, 5)
     identified = language_id.identify(docs, language_id.fit(docs.where(~held_out)))
-    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+    verdict = "lang_pred", F.col("lang_score").alias("score"), "lang_known"
+    return identified.select("doc_id", held_out.alias("held_out"), *verdict)
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:

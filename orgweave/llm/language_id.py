@@ -1,5 +1,6 @@
 """Language identification by multinomial naive Bayes over hashed character n-grams."""
 
+import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -20,6 +21,9 @@ LARGEST_MATRIX_BYTES = 256 * 1024 * 1024
 COUNT_BYTES = 64 * 1024 * 1024
 # Rows under this bucket count a language's documents.
 DOCUMENTS = -1
+# A text fits a language if over this share of its n-grams are typical of it: likelier than an even spread would make
+# them. The language's letters alone give a quarter, and the spaces and punctuation of any text about a twentieth.
+LEAST_TYPICAL_SHARE = 0.2
 
 
 @dataclass(frozen=True)
@@ -59,13 +63,17 @@ def fit(labelled: DataFrame, longest_gram: int = 4, bucket_bits: int = 18, smoot
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred`, the likeliest language of the whole text, and `lang_score`, its posterior probability.
 
+    The posterior only weighs the learned languages against each other, and is near 1 even for a text in none of
+    them. So `lang_known` says whether enough of the text's n-grams are typical of that language. It is false for a
+    sentence in an unlearned script, but true for an unlearned language that uses the letters of a learned one.
+
     Only `text` is read. A null text, one without a letter, and any text under a model that knows no language get
-    `und` and 0. A tie goes to the language that sorts first. Each row is answered on its own, so repeated rows and
-    null ids stay as they are, as do all other columns except those of these two names. No rows give no rows.
+    `und`, 0 and false. A tie goes to the language that sorts first. Each row is answered on its own, so repeated rows
+    and null ids stay as they are, as do all other columns except those of these three names. No rows give no rows.
     """
     matrix = docs.sparkSession.sparkContext.broadcast(model.log_probabilities)
     predict = partial(_predict, model.languages, model.log_priors, model.longest_gram)
-    outputs = "lang_pred string, lang_score double"
+    outputs = "lang_pred string, lang_score double, lang_known boolean"
     return annotate(docs, [text_or_empty()], outputs, lambda: partial(predict, matrix.value))
 
 
@@ -124,15 +132,20 @@ def _count_grams(longest_gram: int, bucket_bits: int, batches: Iterator[pa.Recor
 
 def _predict(
     languages: list[str], log_priors: np.ndarray, longest_gram: int, matrix: np.ndarray, texts: pa.Array
-) -> tuple[list[str], np.ndarray]:
+) -> tuple[list[str], np.ndarray, np.ndarray]:
     texts = texts.to_pylist()
     if not languages:
-        return [UNDETERMINED] * len(texts), np.zeros(len(texts))
-    joint = np.tile(log_priors, (len(texts), 1))
+        return [UNDETERMINED] * len(texts), np.zeros(len(texts)), np.zeros(len(texts), bool)
+    joint, evenly_spread = np.tile(log_priors, (len(texts), 1)), -math.log(matrix.shape[1])
+    typical, grams = np.zeros_like(joint), np.zeros(len(texts))
     for offsets, buckets, counts in gram_counts(texts, longest_gram, matrix.shape[1].bit_length() - 1):
+        grams += part_sums(counts, offsets)
         counts = counts.astype(np.float32)
         for index, log_probabilities in enumerate(matrix):
-            joint[:, index] += part_sums(log_probabilities.take(buckets) * counts, offsets)
+            found = log_probabilities.take(buckets)
+            joint[:, index] += part_sums(found * counts, offsets)
+            typical[:, index] += part_sums((found > evenly_spread) * counts, offsets)
     posteriors = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
-    lettered = np.array([_has_letter(text) for text in texts])
-    return np.where(lettered, np.array(languages)[joint.argmax(axis=1)], UNDETERMINED).tolist(), posteriors * lettered
+    best, lettered = joint.argmax(axis=1), np.array([_has_letter(text) for text in texts])
+    known = lettered & (typical[np.arange(len(texts)), best] > LEAST_TYPICAL_SHARE * grams)
+    return np.where(lettered, np.array(languages)[best], UNDETERMINED).tolist(), posteriors * lettered, known

@@ -37,6 +37,13 @@ LANGUAGES = {
     "cc": ("sch ung keit ä ö ge ver pf", "der die und zu im den"),
 }
 
+# Sentences in scripts that none of those languages uses.
+FOREIGN_TEXTS = {
+    "el": "Το μικρό καράβι έφυγε νωρίς το πρωί από το λιμάνι.",
+    "ja": "小さな船は朝早く港を出ました。",
+    "ru": "Маленький корабль рано утром вышел из порта.",
+}
+
 
 def prose(chance: random.Random, words: int, lang: str = "aa") -> str:
     syllables, function_words = (part.split() for part in LANGUAGES[lang])

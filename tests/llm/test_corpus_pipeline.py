@@ -5,8 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from orgweave.session import small_frame
 from orgweave.sources.scratch import stage
-from tests.llm.corpora import LANGUAGES, cluttered, data_folder, documents, junk, odd_rows, prose
+from tests.llm.corpora import FOREIGN_TEXTS, LANGUAGES, cluttered, data_folder, documents, junk, odd_rows, prose
 
 STAGES = dict(corpus_pipeline.STAGES)
 
@@ -36,14 +37,14 @@ def folder(tmp_path_factory):
 @pytest.fixture(scope="module")
 def odd_documents(spark):
     docs = documents(spark, odd_rows()).withColumn("lang", F.when(F.col("doc_id") % 2 == 0, "aa"))
-    return stage(cluttered(docs, "accepted quality_score lang_score fingerprint n_hit ids"))
+    return stage(cluttered(docs, "accepted quality_score lang_score lang_known fingerprint n_hit ids"))
 
 
 @pytest.mark.parametrize(
     "name, gone, staying",
     [
         ("quality", [1000, 1001, 1002, 1003], [1014]),
-        ("language", [1000, 1001, 1002, 1003, 1006], [1004, 1007, 1007, 1009, 1014, None]),
+        ("language", [1000, 1001, 1002, 1003, 1006, 1009], [1004, 1007, 1007, 1014, None]),
         ("near_duplicates", [1001, 1002, 1003], [1000, 1005, 1005, 1007, 1014, None]),
         ("decontamination", [], [1000, 1001, 1005, 1007, 1007, 1014, None]),
     ],
@@ -56,6 +57,15 @@ def test_a_filter_keeps_odd_rows_and_columns_as_they_are(spark, odd_documents, f
     assert Counter(row.doc_id for row in rows if row.doc_id in gone + staying) == Counter(staying)
 
 
+def test_a_script_stays_only_if_some_document_states_its_language(spark, folder):
+    chance = random.Random(12)
+    stated = [(prose(chance, 2_000, lang), lang) for lang in LANGUAGES] + [(FOREIGN_TEXTS["ru"] * 50, "ru")]
+    staying = [*stated, *[("Утром корабль вышел.", None)] * 2]
+    going = [(FOREIGN_TEXTS["el"], None), (FOREIGN_TEXTS["ja"], None)]
+    kept = STAGES["language"](spark, small_frame(spark, staying + going, "text string, lang string"), folder)
+    assert Counter(kept.collect()) == Counter(staying)
+
+
 def test_without_any_stated_language_all_lettered_texts_stay(spark, odd_documents, folder):
     unlabelled = odd_documents.withColumn("lang", F.lit(None).cast("string"))
     assert STAGES["language"](spark, unlabelled, folder).count() == len(odd_rows()) - 6

@@ -9,7 +9,7 @@ import pytest
 from orgweave.llm import jobs, language_id
 from orgweave.session import small_frame
 from tests.helpers import read_table, tuples
-from tests.llm.corpora import LANGUAGES, cluttered, documents, odd_rows, prose
+from tests.llm.corpora import FOREIGN_TEXTS, LANGUAGES, cluttered, documents, odd_rows, prose
 
 
 def labelled(spark, rows):
@@ -49,21 +49,31 @@ def test_every_n_gram_of_a_long_text_counts_once():
 
 
 def test_odd_rows(spark, training):
-    docs = cluttered(documents(spark, odd_rows()), "lang lang_pred")
+    docs = cluttered(documents(spark, odd_rows()), "lang lang_pred lang_known")
     rows = language_id.identify(docs, language_id.fit(labelled(spark, training))).collect()
     assert [row[:2] for row in rows] == odd_rows()
     for row in rows:
         lettered = any(map(str.isalpha, row.text or ""))
         assert row.lang_pred in (LANGUAGES if lettered else ["und"])
         assert 1 / 3 <= row.lang_score <= 1 if lettered else row.lang_score == 0
-    assert rows[14].lang_pred == "aa"
+        assert lettered or row.lang_known is False
+    assert rows[14].lang_pred == "aa" and rows[14].lang_known
+
+
+@pytest.mark.parametrize("words", [300, 100_000])
+def test_an_unlearned_script_is_unknown_however_much_was_learned(spark, words):
+    chance = random.Random(words)
+    model = language_id.fit(labelled(spark, [(prose(chance, words, lang), lang) for lang in LANGUAGES]))
+    native = [prose(chance, length, lang) for lang in LANGUAGES for length in (1, 2, 5, 500)]
+    rows = language_id.identify(documents(spark, enumerate([*native, *FOREIGN_TEXTS.values()])), model).collect()
+    assert [row.text for row in rows if row.lang_known] == native
 
 
 def test_ties_and_empty_tables(spark):
     docs = documents(spark, [(1, "same")])
     tied, empty = (language_id.fit(labelled(spark, rows)) for rows in ([("same", "zz"), ("same", "yy")], []))
-    assert tuples(language_id.identify(docs, tied)) == [(1, "same", "yy", 0.5)]
-    assert tuples(language_id.identify(docs, empty)) == [(1, "same", "und", 0)]
+    assert tuples(language_id.identify(docs, tied)) == [(1, "same", "yy", 0.5, True)]
+    assert tuples(language_id.identify(docs, empty)) == [(1, "same", "und", 0, False)]
     assert language_id.identify(docs.limit(0), tied).isEmpty()
 
 
@@ -77,3 +87,4 @@ def test_held_out_accuracy(spark, sample_dir):
     rows = jobs.predicted_languages(spark, sample_dir).collect()
     assert {row.doc_id: row.held_out for row in rows} == {key: zlib.crc32(str(key).encode()) % 5 == 0 for key in langs}
     assert np.mean([row.lang_pred == langs[row.doc_id] for row in rows if row.held_out]) >= 0.98
+    assert all(row.lang_known for row in rows)
