@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from orgweave.functions.text import ColumnOrName, matches, or_empty, strip
+from orgweave.functions.text import ColumnOrName, as_column, matches, or_empty, strip
 
 NO_POSTAL_CODE = "00000"
 PLACEHOLDER_SIRET = "0" * 14
@@ -25,7 +25,7 @@ def is_postal_code(text: ColumnOrName) -> Column:
 
 def digits(text: ColumnOrName) -> Column:
     """The text's ASCII digits. Most ids hold nothing else, and looking costs less than rewriting."""
-    whole = F.col(text) if isinstance(text, str) else text
+    whole = as_column(text)
     return F.when(whole.rlike(r"\A[0-9]*\z"), whole).otherwise(F.regexp_replace(whole, "[^0-9]+", ""))
 
 

@@ -8,6 +8,13 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+# A run of characters from two ranges that hold the European scripts and no white space.
+PLAIN_WORD = r"[!-~\xA1-\u167F]++"
+
+
+def as_column(text: ColumnOrName) -> Column:
+    return F.col(text) if isinstance(text, str) else text
+
 
 def strip(text: ColumnOrName) -> Column:
     """The text without Unicode white space at its ends. Spark's `trim` would only remove plain spaces."""
@@ -38,8 +45,13 @@ def matches(text: ColumnOrName, pattern: str) -> Column:
 
 
 def tidy(text: ColumnOrName) -> Column:
-    """Upper case with single spaces between words; null if nothing is left. Accents stay."""
-    return or_null(F.trim(F.regexp_replace(F.upper(text), r"(?U)\s+", " ")))
+    """Upper case with single spaces between words; null if nothing is left. Accents stay.
+
+    Most texts are spaced like that already, and looking costs less than rewriting.
+    """
+    well_spaced = F.rlike(text, F.lit(rf"\A{PLAIN_WORD}(?: {PLAIN_WORD})*+\z"))
+    respaced = F.trim(F.regexp_replace(text, r"(?U)\s+", " "))
+    return F.upper(F.when(well_spaced, as_column(text)).when(F.rlike(text, F.lit(r"(?U)\S")), respaced))
 
 
 def zero_pad(text: ColumnOrName, width: int) -> Column:

@@ -1,3 +1,4 @@
+import re
 import sys
 import unicodedata
 from datetime import date
@@ -53,6 +54,17 @@ def test_function(spark, function):
     assert apply(spark, function, CASES[function]) == CASES[function]
 
 
+def test_tidying_knows_every_kind_of_white_space_in_every_place(spark):
+    # Python also counts the four information separators as white space, which Unicode doesn't.
+    spaces = [c for c in map(chr, range(sys.maxunicode + 1)) if c.isspace() and not "\x1c" <= c <= "\x1f"]
+    neighbours = {chr(ord(space) + step) for space in spaces for step in (-1, 0, 1)}
+    shapes = ("{}", "{}é", "é{}", "a{}b", "a {}b", "a{} b")
+    texts = [shape.format(character) for shape in shapes for character in neighbours]
+    texts += ["", "ab " * 100_000, "ab " * 100_000 + "c"]
+    expected = {value: re.sub(f"[{''.join(spaces)}]+", " ", value).strip(" ").upper() or None for value in texts}
+    assert apply(spark, text.tidy, texts) == expected
+
+
 def test_padding_never_cuts(spark):
     expected = {"7": "07", "": "00", "975": "975", None: None}
     assert apply(spark, lambda value: text.zero_pad(value, 2), expected) == expected
