@@ -5,6 +5,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orgweave.operators.joins import replace_keys
 from orgweave.plans.inputs import Inputs
 from orgweave.registry import linking, statistics, unified
 from orgweave.registry.cleaning import Registries
@@ -20,9 +21,29 @@ def publish_records(warehouse: Warehouse, registries: Registries, every_key: boo
     return warehouse.unified.replace(unified.records(registries, links), every_key)
 
 
+def _stats_of(unified_rows: DataFrame) -> DataFrame:
+    return statistics.postal_stats(statistics.activity_totals(unified_rows))
+
+
 def publish_stats(warehouse: Warehouse) -> None:
     """Publish the postal statistics of the published unified table."""
-    warehouse.stats.publish(statistics.postal_stats(statistics.activity_totals(warehouse.unified.read())))
+    warehouse.stats.publish(_stats_of(warehouse.unified.read()), notes=warehouse.unified.followed)
+
+
+def replace_records(warehouse: Warehouse, sirets: DataFrame, rows: DataFrame) -> None:
+    """Put the rows in place of the sirets' unified rows, and recount the postal codes that they leave or enter.
+
+    All codes are recounted if a stopped job left the statistics behind, or the table has no copy by postal code.
+    """
+    table, stats = warehouse.unified, warehouse.stats
+    in_step = stats.note("follows") == table.version()
+    old = table.replace_sites(sirets, rows)
+    if in_step and table.by("postal_code").exists():
+        codes = scratch.stage(old.unionByName(rows).select("postal_code").dropna().distinct())
+        change = partial(replace_keys, keys=codes, replacements=_stats_of(table.look_up(codes)))
+        stats.rewrite(codes, change, notes=table.followed)
+    elif stats.exists():
+        publish_stats(warehouse)
 
 
 def publish_search_tables(warehouse: Warehouse, registries: Registries, every_key: bool = False) -> None:

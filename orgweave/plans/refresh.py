@@ -73,10 +73,8 @@ def refresh_unified_records(spark: SparkSession, data_dir: str, output_dir: str
     together(
         spark,
         lambda: warehouse.links.replace_sites(sirets, new_links),
-        lambda: warehouse.unified.replace_sites(sirets, new_rows),
+        lambda: load.replace_records(warehouse, sirets, new_rows),
     )
-    if warehouse.stats.exists():
-        load.publish_stats(warehouse)
     return warehouse.unified.read()
 
 
