@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orgweave.operators.joins import replace_keys
+from orgweave.operators.joins import replace_keys, rows_of
 from orgweave.registry import changes, cleaning, lookups, statistics, unified
 from orgweave.registry.cleaning import Registries
 from orgweave.search import index
@@ -47,6 +47,12 @@ class Inputs:
         sites, winners = self.snapshot_sites(), self.built.applied_updates()
         return sites if winners is None else replace_keys(sites, winners.select("siret"), changes.surviving(winners))
 
+    def sites_of(self, sirets: DataFrame) -> DataFrame:
+        """The `sites` that have one of the sirets. In a raw snapshot, no others are cleaned."""
+        if self.built.clean("establishments").exists() or self.built.applied_updates() is not None:
+            return rows_of(self.sites(), sirets)
+        return cleaning.establishments(rows_of(cleaning.with_clean_siret(self.raw("establishments")), sirets))
+
     def units(self) -> DataFrame:
         return cleaning.legal_units(self.raw_units())
 
@@ -67,8 +73,10 @@ class Inputs:
         if self.built.unified.exists():
             rows = self.built.unified.read() if needed is None else self.built.unified.look_up(needed.select("siret"))
             return unified.first_rows(rows, columns)
-        registries = self.registries() if needed is None else unified.narrowed(self.registries(), needed)
-        return unified.unique_records(registries, columns)
+        if needed is None:
+            return unified.unique_records(self.registries(), columns)
+        few = Registries(self.sites_of(needed.select("siret")), self.units(), self.associations(), self.addresses())
+        return unified.unique_records(unified.narrowed(few), columns)
 
     def activity_totals(self) -> DataFrame:
         rows = _built_or(self.built.unified, lambda: unified.weighted_sites(self.registries()))

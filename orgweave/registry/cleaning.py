@@ -76,6 +76,11 @@ def establishments(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return cleaned.withColumn("ban_key", key).selectExpr(*SITE_COLUMNS, *keep)
 
 
+def with_clean_siret(raw: DataFrame) -> DataFrame:
+    """Raw establishments with only their id cleaned, so that some can be picked before the costlier rules run."""
+    return raw.withColumn("siret", _site_rules()["siret"])
+
+
 def updates(raw: DataFrame) -> DataFrame:
     """A change feed cleaned like the snapshot. Repeated deliveries stay."""
     marked = raw.withColumn("is_deleted", F.col("change_kind") == "delete")

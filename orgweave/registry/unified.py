@@ -108,9 +108,9 @@ def records(registries: Registries, links: DataFrame) -> DataFrame:
     return rows.withColumns(_name_columns() | _link_columns() | _point_columns()).select(*COLUMNS)
 
 
-def narrowed(registries: Registries, sirets: DataFrame) -> Registries:
-    """Only the rows that the records of a few sirets are made from, so that the rest is never shuffled."""
-    sites = stage(rows_of(registries.sites, sirets.select("siret")))
+def narrowed(registries: Registries) -> Registries:
+    """Only the units and addresses that a few sites refer to, so that the rest is never shuffled."""
+    sites = stage(registries.sites)
     units = rows_of(registries.units, sites.select("siren"))
     return Registries(sites, units, registries.associations, rows_of(registries.addresses, sites.select("ban_key")))
 
