@@ -1,5 +1,6 @@
 """The models are judged on rows they didn't learn from."""
 
+import math
 import random
 from collections import Counter, defaultdict
 
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orgweave.learning import links, names, topics
+from orgweave.operators.joins import PAIRS_PER_TILE
 from orgweave.plans import predictions
 from orgweave.plans.inputs import Inputs
 from orgweave.session import small_frame
@@ -79,6 +81,35 @@ def test_the_best_agreeing_site_is_proposed_whatever_its_siret(spark, step):
     assert links.propose_sites(*frames).first().predicted_siret == str(names.index("CLUB TENNIS NORD")) * 14
 
 
+def proposed(spark, associations, sites) -> dict:
+    """The site proposed for each association. Both are made up for the test."""
+    columns = "id_rna siret titre_clean adrs_codepostal adrs_numvoie adrs_typevoie adrs_libvoie".split()
+    frames = (
+        small_frame(spark, rows, ", ".join(f"{name} string" for name in header))
+        for rows, header in ((associations, columns), (sites, links.RECORD_COLUMNS))
+    )
+    return {row.id_rna: row.predicted_siret for row in links.propose_sites(*frames).collect()}
+
+
+def test_a_nameless_site_that_shares_its_address_with_another_can_be_proposed(spark):
+    associations, sites, expected = [], [], {}
+    for number in range(6):
+        address = "69001", str(number + 1), "RUE", "HAUTE"
+        nameless, garage = (f"{number}{digit * 13}" for digit in ("12" if number % 2 else "21"))
+        sites += (nameless, None, None, *address), (garage, "GARAGE DU NORD", None, *address)
+        associations.append((f"W{number}", nameless if number > 1 else None, "AMICALE DES MARINS", *address))
+        expected[f"W{number}"] = nameless
+    assert proposed(spark, associations, sites) == expected
+
+
+def test_every_pair_at_a_mailbox_address_is_scored_once(spark, written):
+    address, count = ("69001", "9", "RUE", "HAUTE"), math.isqrt(PAIRS_PER_TILE) + 1
+    sites = [(f"{n:014d}", f"FIRME{n}", None, *address) for n in range(count)]
+    proposed(spark, [(f"W{n}", None, f"CLUB{n}", *address) for n in range(count)], sites)
+    (scored,) = (rows.select("id_rna", "siret") for rows in written if "features" in rows.columns)
+    assert scored.count() == scored.distinct().count() == count**2
+
+
 def test_a_word_that_only_one_site_has_still_counts(spark):
     trades = {"FOURNIL": "10", "ZINGUERIE": "43"}
     rows = [(f"11111111{fold}000{naf}", name, None, naf, False) for name, naf in trades.items() for fold in (0, 2)]
