@@ -110,6 +110,15 @@ def test_every_pair_at_a_mailbox_address_is_scored_once(spark, written):
     assert scored.count() == scored.distinct().count() == count**2
 
 
+@pytest.mark.parametrize("step", [1, -1])
+def test_a_mistyped_street_still_tells_namesakes_apart_whatever_their_sirets(spark, step):
+    streets = ["DU VIEUX MOULIN", "DE BELLEVUE"][::step]
+    sites = [(str(n) * 14, "CLUB TENNIS", None, "69001", "3", "IMPASSE", street) for n, street in enumerate(streets)]
+    postal_codes = {"W2": "69001", "W3": "75013", "W4": None}
+    asking = [(key, None, "CLUB TENNIS", code, "3", "IMPASSE", "DE BELLEEVUE") for key, code in postal_codes.items()]
+    assert proposed(spark, asking, sites) == dict.fromkeys(postal_codes, str(streets.index("DE BELLEVUE")) * 14)
+
+
 def test_a_word_that_only_one_site_has_still_counts(spark):
     trades = {"FOURNIL": "10", "ZINGUERIE": "43"}
     rows = [(f"11111111{fold}000{naf}", name, None, naf, False) for name, naf in trades.items() for fold in (0, 2)]
