@@ -21,7 +21,7 @@ shall be included in all copies or substantial portions of the Software.
 THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
 WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
 <<var;name="spelling";match="NONINFRINGEMENT|NON-INFRINGEMENT">>. IN NO EVENT SHALL
-<<var;name="liable";match=".{{1,12}}">> BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF
+<<var;name="liable";match=".{{1,}}">> BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF
 CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN
 THE SOFTWARE."""
 
@@ -35,15 +35,15 @@ list of conditions and the following disclaimer in the documentation and/or othe
 distribution."""
 
 _BSD_ENDORSEMENT = """
-<<var;name="bullet";match=".{0,1}">> Neither the name of <<var;name="holder";match=".{1,12}">> nor the names of
+<<var;name="bullet";match=".{0,1}">> Neither the name of <<var;name="holder";match=".{1,}">> nor the names of
 <<beginOptional>>its<<endOptional>> contributors may be used to endorse or promote products derived from this software
 without specific prior written permission."""
 
 _BSD_DISCLAIMER = """
-THIS SOFTWARE IS PROVIDED BY <<var;name="provider";match=".{1,12}">> "AS IS" AND ANY
+THIS SOFTWARE IS PROVIDED BY <<var;name="provider";match=".{1,}">> "AS IS" AND ANY
 <<var;name="spelling";match="EXPRESS|EXPRESSED">> OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED
 WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL
-<<var;name="liable";match=".{1,12}">> BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR
+<<var;name="liable";match=".{1,}">> BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR
 CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR
 PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY,
 OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE
@@ -52,9 +52,9 @@ POSSIBILITY OF SUCH DAMAGE."""
 _ISC = f"""{_COPYRIGHT}
 Permission to use, copy, modify, and<<beginOptional>>/or<<endOptional>> distribute this software for any purpose with or
 without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.
-THE SOFTWARE IS PROVIDED "AS IS" AND <<var;name="provider";match=".{{1,12}}">> DISCLAIMS ALL WARRANTIES WITH REGARD TO
+THE SOFTWARE IS PROVIDED "AS IS" AND <<var;name="provider";match=".{{1,}}">> DISCLAIMS ALL WARRANTIES WITH REGARD TO
 THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL
-<<var;name="liable";match=".{{1,12}}">> BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY
+<<var;name="liable";match=".{{1,}}">> BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY
 DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER
 TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
 

@@ -41,6 +41,8 @@ class Automaton:
 
     - `<<beginOptional>>…<<endOptional>>` may be left out as a whole, and may be nested.
     - `<<var;name="…";match=".{m,n}">>` stands for any m to n words.
+    - `<<var;name="…";match=".{m,}">>` stands for m words or more, between mandatory wording. So that it can't join two
+      licences, it reaches neither past the end of its match nor over a repeat of the first mandatory passage.
     - `<<var;name="…";match="one wording|another">>` stands for one of the wordings.
     - Everything else is mandatory, word for word.
     """
@@ -48,11 +50,15 @@ class Automaton:
     def __init__(self, template: str):
         self.mandatory: set[bytes] = set()
         self._moves: list[dict[bytes | None, list[int]]] = [defaultdict(list)]
+        self._opening: set[int] = set()
+        self._loops: set[int] = set()
         ends, skipped = {START}, []
         for index, part in enumerate(re.split(r"<<(.*?)>>", template, flags=re.DOTALL)):
             if index % 2 == 0:
                 ends = self._chain(ends, words_of(part.encode()))
                 self.mandatory.update(() if skipped else words_of(part.encode()))
+                if self.mandatory and not self._opening:
+                    self._opening = ends
             elif part == "beginOptional":
                 skipped.append(ends)
             elif part == "endOptional" and skipped:
@@ -63,6 +69,8 @@ class Automaton:
                 raise ValueError(f"unexpected markup <<{part}>>")
         if skipped or START in ends:
             raise ValueError("a template must close its optional regions and require at least one word")
+        if any(loop in ends or not self._opening or loop < min(self._opening) for loop in self._loops):
+            raise ValueError("an open-ended region must stand between mandatory wording")
         self._accepting = ends
 
     def _chain(self, ends: set[int], words: Iterable[bytes | None]) -> set[int]:
@@ -75,11 +83,16 @@ class Automaton:
         return ends
 
     def _replaceable(self, ends: set[int], pattern: str) -> set[int]:
-        if not (counts := re.fullmatch(r"\.\{(\d+),(\d+)\}", pattern)):
+        if not (counts := re.fullmatch(r"\.\{(\d+),(\d*)\}", pattern)):
             if re.search(r"[*+?{\[(\\]", pattern):
                 raise ValueError(f"{pattern!r} is neither a number of words nor a choice of wordings")
             return set().union(*(self._chain(ends, words_of(choice.encode())) for choice in pattern.split("|")))
         reached = last = self._chain(ends, [ANY_WORD] * int(counts[1]))
+        if not counts[2]:
+            (loop,) = self._chain(last, [ANY_WORD])
+            self._moves[loop][ANY_WORD].append(loop)
+            self._loops.add(loop)
+            return reached | {loop}
         for _ in range(int(counts[2]) - int(counts[1])):
             last = self._chain(last, [ANY_WORD])
             reached = reached | last
@@ -98,6 +111,9 @@ class Automaton:
                         active.setdefault(following, start)
                 for state in self._accepting.intersection(active):
                     longest[active[state]] = place + 1
+                for state in self._loops.intersection(active):
+                    if active[state] in longest or not self._opening.isdisjoint(active):
+                        del active[state]
         return sorted(longest.items())
 
 

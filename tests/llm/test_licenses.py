@@ -8,6 +8,8 @@ from orgweave.llm.license_templates import MENTIONS, TEMPLATES
 from tests.helpers import read_table, tuples
 from tests.llm.corpora import alphanumeric_words, cluttered, data_folder, documents, odd_rows
 
+WITH_PARTIES = ["mit-text", "bsd-2-clause", "bsd-3-clause", "isc"]
+
 
 def filled_in(label, optional):
     """A template's wording, with a holder that is made up for the test."""
@@ -49,6 +51,39 @@ def test_bad_markup_is_refused(template):
         licenses.Automaton(template)
 
 
+@pytest.mark.parametrize("label", WITH_PARTIES)
+@pytest.mark.parametrize("length", [1, 13, 5_000])
+def test_a_party_may_have_a_name_of_any_length(label, length):
+    # The party is made up for the test.
+    words = alphanumeric_words(filled_in(label, False).replace("Acme Co", "Acme " * length))
+    found = {name: licenses.Automaton(TEMPLATES[name]).matches(words) for name in WITH_PARTIES}
+    assert found == {name: [(0, len(words))] if name == label else [] for name in WITH_PARTIES}
+
+
+@pytest.mark.parametrize("label", WITH_PARTIES)
+def test_a_party_does_not_reach_into_a_later_licence(label):
+    automaton, words = licenses.Automaton(TEMPLATES[label]), alphanumeric_words(filled_in(label, False))
+    # The text in between and the licences that lack a word are made up for the test.
+    between = [b"unrelated"] * 50
+    assert automaton.matches(words + between + words[1:]) == [(0, len(words))]
+    for other in WITH_PARTIES:
+        for first, expected in ((words, [(0, len(words))]), (words[:-1], [])):
+            text = first + between + alphanumeric_words(filled_in(other, False))
+            second = [(len(first + between), len(text))] if other == label else []
+            assert automaton.matches(text) == expected + second
+
+
+@pytest.mark.parametrize("least", [0, 1, 3])
+def test_an_open_region_needs_its_fewest_words_and_mandatory_wording_around_it(least):
+    region = f'<<var;name="party";match=".{{{least},}}">>'
+    for count in range(6):
+        found = licenses.Automaton(f"a {region} b").matches([b"a", *[b"x"] * count, b"b"])
+        assert found == ([(0, count + 2)] if count >= least else [])
+    for template in (f"a {region}", f"{region} b", f"a {region} <<beginOptional>>b<<endOptional>>"):
+        with pytest.raises(ValueError, match="between mandatory"):
+            licenses.Automaton(template)
+
+
 def test_similar_licences_are_told_apart(spark):
     expected = {
         filled_in("bsd-3-clause", False): ["bsd-3-clause"],
