@@ -13,7 +13,7 @@ from orgweave.operators.joins import PAIRS_PER_TILE
 from orgweave.plans import predictions
 from orgweave.plans.inputs import Inputs
 from orgweave.session import small_frame
-from tests.helpers import defined
+from tests.helpers import defined, rows_in
 
 RECORD = "siret string, name string, enseigne string, naf string, is_association boolean"
 
@@ -102,12 +102,16 @@ def test_a_nameless_site_that_shares_its_address_with_another_can_be_proposed(sp
     assert proposed(spark, associations, sites) == expected
 
 
-def test_every_pair_at_a_mailbox_address_is_scored_once(spark, written):
+def test_every_pair_at_a_mailbox_address_is_scored_once(spark, written, monkeypatch):
     address, count = ("69001", "9", "RUE", "HAUTE"), math.isqrt(PAIRS_PER_TILE) + 1
     sites = [(f"{n:014d}", f"FIRME{n}", None, *address) for n in range(count)]
+    compared, spelled = [], links._spelled
+    monkeypatch.setattr(links, "_spelled", lambda pairs: compared.append(pairs) or spelled(pairs))
+    monkeypatch.setattr(links, "PAIRS_PER_TASK", PAIRS_PER_TILE)
     proposed(spark, [(f"W{n}", None, f"CLUB{n}", *address) for n in range(count)], sites)
-    (scored,) = (rows.select("id_rna", "siret") for rows in written if "features" in rows.columns)
+    (scored,) = (rows.select("id_rna", "first") for rows in compared if "bar" in rows.columns)
     assert scored.count() == scored.distinct().count() == count**2
+    assert max(rows_in([file]) for rows in written for file in rows.inputFiles()) < 20 * count
 
 
 @pytest.mark.parametrize("step", [1, -1])
