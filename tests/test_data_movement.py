@@ -62,3 +62,14 @@ def test_common_words_that_cannot_reach_the_threshold_pair_nothing(spark):
     entries = blocking.both_sides(titles, titles, titles.columns).withColumn("words", F.split("item", " "))
     pairs = blocking.candidate_pairs(blocking.by_rarest_elements(entries, "words", F.lit(0.75)), ["item"])
     assert set(tuples(pairs)) == {(f"les amis de {n}",) * 2 for n in range(50)}
+
+
+def test_a_reload_frees_its_shuffles_and_intermediate_results(spark, plain_dir, monkeypatch):
+    seen = []
+
+    def republish(*_):
+        seen.extend([spark.conf.get(scratch.SHUFFLE_CLEANUP), Path(scratch.new_folder(spark))])
+
+    monkeypatch.setattr(reload, "_republish", republish)
+    reload.reload_sources(spark, plain_dir)
+    assert seen[0] == "true" and not seen[1].exists()
