@@ -30,6 +30,10 @@ PART = "key_part"
 BUCKETS_SETTING = "spark.orgweave.keyBuckets"
 # Buckets are hashed to shuffle partitions. With this many to choose from, few have to share a task.
 PARTITIONS_PER_BUCKET = 4
+# Rows are written from where they are, without a shuffle, if files still get so many rows on average...
+ROWS_PER_FILE = 5_000
+# ...and there are no more folders than this. A key that isn't hashed is taken to have as many values.
+MOST_FOLDERS = 100
 
 WRITE_OPTIONS = {
     "parquet": {"compression": "snappy"},
@@ -43,7 +47,7 @@ class Layout:
 
     The `key` decides a row's folder: by a hash bucket of its value or of its first `key_length` characters, or
     if not `hashed` by the value itself. Within a folder, rows are sorted by the key and `then_by`, so Parquet
-    statistics let a reader skip most row groups. `extra` columns are stored, but `Table.read` leaves them out.
+    statistics let a reader skip most pages. `extra` columns are stored, but `Table.read` leaves them out.
     """
 
     key: str | None = None
@@ -100,6 +104,16 @@ class Versions:
             return small_frame(self.spark, [], schema)
         return self.spark.read.load([f"{self.path}/{folder}" for folder in folders], self.layout.file_format, schema)
 
+    def _for_writers(self, rows: DataFrame, buckets: int, size: int) -> DataFrame:
+        """Gather the rows by folder, unless they are so many that each task can write its own file to every folder."""
+        folders = buckets if self.layout.hashed else MOST_FOLDERS
+        writers = size // (folders * ROWS_PER_FILE)
+        if folders <= MOST_FOLDERS and writers >= self.spark.sparkContext.defaultParallelism:
+            return rows.coalesce(writers)
+        usual = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        # Rebalancing lets many tasks write the folder of a key with very many rows.
+        return rows.hint("rebalance", max(usual, PARTITIONS_PER_BUCKET * buckets), PART)
+
     def _write(
         self,
         version: int,
@@ -107,24 +121,22 @@ class Versions:
         measures: Mapping[str, Column] | None = None,
         notes: Callable[[], Mapping] = dict,
         kept: dict | None = None,
+        size: int = 0,
     ) -> None:
         """Write and commit a version. `kept` has the `folders`, `counts` and `buckets` of what it takes over."""
         folder, layout = f"{version:010d}-{uuid.uuid4().hex}", self.layout
         if kept is None:
             buckets = int(self.spark.conf.get(BUCKETS_SETTING, None) or self.spark.sparkContext.defaultParallelism)
             kept = {"folders": [], "counts": {}, "buckets": buckets}
-        schema, seen = rows.schema, Observation()
+        schema, seen, options = rows.schema, Observation(), WRITE_OPTIONS[layout.file_format]
         if layout.key:
-            usual = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            partitions = max(usual, PARTITIONS_PER_BUCKET * kept["buckets"])
-            # Rebalancing lets many tasks write the folder of a key with very many rows.
-            rows = rows.withColumn(PART, layout.part(kept["buckets"])).hint("rebalance", partitions, PART)
+            rows = self._for_writers(rows.withColumn(PART, layout.part(kept["buckets"])), kept["buckets"], size)
             rows = rows.observe(seen, *_measured(measures)).sortWithinPartitions(PART, layout.key, *layout.then_by)
             writer = rows.write.partitionBy(PART)
         else:
             writer = rows.observe(seen, *_measured(measures)).write
         written = Location(self.spark, f"{self.path}/{folder}")
-        writer.save(written.path, layout.file_format, **WRITE_OPTIONS[layout.file_format])
+        writer.save(written.path, layout.file_format, **options)
         parts = [f"{folder}/{name}" for name in written.children() if name.startswith(PART)] if layout.key else [folder]
         counts = {**notes(), **{name: value + kept["counts"].get(name, 0) for name, value in seen.get.items()}}
         commit = {"schema": schema.jsonValue(), "counts": counts, "folders": kept["folders"] + parts}
@@ -147,12 +159,14 @@ class Table(Versions):
         rows: DataFrame,
         measures: Mapping[str, Column] | None = None,
         notes: Callable[[], Mapping] = dict,
+        size: int = 0,
     ) -> Self:
         """Replace the table's rows.
 
-        `measures` are aggregates taken during the write. `notes` is called after it for further counts.
+        `measures` are aggregates taken during the write. `notes` is called after it for further counts. `size` is
+        about the number of rows, if that is known and they are evenly spread; it can spare a large table a shuffle.
         """
-        self._write(self.version() + 1, rows, measures, notes)
+        self._write(self.version() + 1, rows, measures, notes, size=size)
         return self
 
     def ensure(self, rows: Callable[[], DataFrame]) -> Self:
@@ -185,7 +199,7 @@ class Table(Versions):
             "folders": [folder for folder in last["folders"] if _part_of(folder) not in touched],
             "counts": {name: last["counts"][name] - value for name, value in leaving.items()},
         }
-        self._write(self.version() + 1, change(old), measures, notes, kept)
+        self._write(self.version() + 1, change(old), measures, notes, kept, leaving["rows"])
 
     def read(self) -> DataFrame:
         last = self._latest()

@@ -48,13 +48,16 @@ class SiteTable(Table):
         (key,) = keys.columns
         return rows_of(self.by(key).holding(keys), keys)
 
-    def replace(self, rows: DataFrame, every_key: bool = False) -> DataFrame:
+    def replace(self, rows: DataFrame, every_key: bool = False, size: int = 0) -> DataFrame:
         """Publish the rows, and the copies too if `every_key` is asked for or they exist."""
-        rows = self.publish(rows, self._measures()).read()
+        rows = self.publish(rows, self._measures(), size=size).read()
         copies = [copy for copy in self.copies.values() if every_key or copy.exists()]
-        together(self.spark, *(partial(copy.publish, rows, notes=self.followed) for copy in copies))
+        together(self.spark, *(partial(self._write_copy, copy) for copy in copies))
         return rows
 
+    def _write_copy(self, copy: Table) -> None:
+        copy.publish(self.read(), notes=self.followed, size=self.note("rows"))
+
     def replace_sites(self, sirets: DataFrame, rows: DataFrame) -> DataFrame:
         """Put the rows in place of those of the sirets, which it returns. Only their folders are written again."""
         old = scratch.stage(rows_of(self.holding(sirets) if self.layout.key == "siret" else self.read(), sirets))
@@ -66,7 +69,7 @@ class SiteTable(Table):
             if copy.note("follows") == before:
                 copy.rewrite(touched, change, notes=self.followed)
             elif copy.exists():
-                copy.publish(self.read(), notes=self.followed)
+                self._write_copy(copy)
 
         together(self.spark, *(partial(follow, copy) for copy in self.copies.values()))
         return old
@@ -149,14 +152,15 @@ class Warehouse:
 
     def publish_search(self, documents: DataFrame, every_key: bool = False) -> None:
         """Publish a corpus, its postings and their vocabulary."""
-        indexing = partial(self._publish_index, documents, {"follows": self.corpus.version() + 1})
-        together(self.spark, partial(self.corpus.replace, documents, every_key), indexing)
+        count = documents.count()
+        indexing = partial(self._publish_index, documents, count, {"follows": self.corpus.version() + 1})
+        together(self.spark, partial(self.corpus.replace, documents, every_key, count), indexing)
 
-    def _publish_index(self, documents: DataFrame, followed: dict[str, int]) -> None:
+    def _publish_index(self, documents: DataFrame, count: int, followed: dict[str, int]) -> None:
         """The document count and the total and mean length are kept with the postings."""
-        count, total = documents.count(), F.zeroifnull(F.sum(index.occurrences()))
+        total = F.zeroifnull(F.sum(index.occurrences()))
         lengths = {"total_length": total, "mean_length": total / max(count, 1)}
-        self.index.publish(index.postings(documents), lengths, lambda: followed | {"document_count": count})
+        self.index.publish(index.postings(documents), lengths, lambda: followed | {"document_count": count}, count)
         self.vocabulary.publish(index.vocabulary(self.index.read()), notes=lambda: followed)
 
     def replace_documents(self, sirets: DataFrame, documents: DataFrame) -> DataFrame:
@@ -164,7 +168,7 @@ class Warehouse:
         in_step = all(table.note("follows") == self.corpus.version() for table in (self.index, self.vocabulary))
         old = self.corpus.replace_sites(sirets, documents)
         if not in_step:
-            self._publish_index(self.corpus.read(), self.corpus.followed())
+            self._publish_index(self.corpus.read(), self.corpus.note("rows"), self.corpus.followed())
             return old
         new = index.postings(documents)
         signed = new.withColumn("sign", F.lit(1)).unionByName(index.postings(old).withColumn("sign", F.lit(-1)))

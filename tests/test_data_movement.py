@@ -73,3 +73,15 @@ def test_a_reload_frees_its_shuffles_and_intermediate_results(spark, plain_dir,
     monkeypatch.setattr(reload, "_republish", republish)
     reload.reload_sources(spark, plain_dir)
     assert seen[0] == "true" and not seen[1].exists()
+
+
+def test_a_large_table_is_laid_out_without_a_shuffle(spark, tmp_path, written):
+    size = 2 * tables.ROWS_PER_FILE * spark.sparkContext.defaultParallelism
+    table = tables.Table(spark, str(tmp_path), tables.Layout("id"))
+    with configured(spark, {tables.BUCKETS_SETTING: "2"}):
+        table.publish(spark.range(size, 0, -1), size=size)
+    assert "Exchange" not in planned(*written) and table.counts() == {"rows": size}
+    files = [pq.read_table(file)["id"].to_pylist() for file in tmp_path.rglob("*.parquet")]
+    assert all(ids == sorted(ids) for ids in files) and sum(map(len, files)) == size
+    found = table.holding(spark.range(7, 8))
+    assert tuples(found) == [(7,)] and rows_in(found.inputFiles()) < 0.6 * size
