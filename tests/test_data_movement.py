@@ -85,3 +85,11 @@ def test_a_large_table_is_laid_out_without_a_shuffle(spark, tmp_path, written):
     assert all(ids == sorted(ids) for ids in files) and sum(map(len, files)) == size
     found = table.holding(spark.range(7, 8))
     assert tuples(found) == [(7,)] and rows_in(found.inputFiles()) < 0.6 * size
+
+
+def test_a_lookup_joins_little_more_than_the_rows_it_finds(spark, joined):
+    rows = spark.range(5_000).selectExpr("string(id) AS siret", "'W1' AS id_rna", "45.0 AS latitude")
+    table, wanted = Warehouse(spark).unified, rows.where("endswith(siret, '00')")
+    table.replace(rows)
+    assert tuples(table.look_up(wanted.select("siret"))) == tuples(wanted)
+    assert max(left.count() for left, _, _ in joined) < 100
