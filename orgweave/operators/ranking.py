@@ -53,5 +53,5 @@ def numbered(rows: DataFrame, key: str, order: Sequence[str], position: str) ->
     placed = stage(ordered.withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}))
     runs = placed.groupBy(key, "_range").agg(F.max("_place").alias("_last"), F.count("*").alias("_rows"))
     shift = F.sum("_rows").over(Window.partitionBy(key).orderBy("_range")) - F.col("_last")
-    shifted = placed.join(runs.select(key, "_range", shift.alias("_shift")), [key, "_range"])
+    shifted = placed.join(stage(runs.select(key, "_range", shift.alias("_shift"))), [key, "_range"])
     return shifted.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(position))

@@ -93,3 +93,9 @@ def test_a_lookup_joins_little_more_than_the_rows_it_finds(spark, joined):
     table.replace(rows)
     assert tuples(table.look_up(wanted.select("siret"))) == tuples(wanted)
     assert max(left.count() for left, _, _ in joined) < 100
+
+
+def test_numbered_rows_are_not_shuffled_again(spark):
+    rows = ranking.numbered(spark.range(100).selectExpr("id % 2 AS key", "id"), "key", ["id"], "position")
+    assert "hashpartitioning" not in planned(rows)
+    assert all(position == number // 2 + 1 for _, number, position in rows.collect())
