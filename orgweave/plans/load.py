@@ -14,11 +14,20 @@ from orgweave.session import together
 from orgweave.sources import scratch
 from orgweave.warehouse import Warehouse
 
+# Documents are sorted by the task that reads them. Spark gives a task a few dozen files at most, so that it fits.
+DOCUMENTS_PER_FILE = 50_000
+
 
 def publish_records(warehouse: Warehouse, registries: Registries, every_key: bool = False) -> DataFrame:
     """Publish the links and the unified table built on them, and return the latter."""
-    links = warehouse.links.replace(linking.links(registries.sites, registries.associations), every_key)
-    return warehouse.unified.replace(unified.records(registries, links), every_key)
+    warehouse.links.replace(linking.links(registries.sites, registries.associations), every_key)
+    return publish_unified(warehouse, registries, every_key)
+
+
+def publish_unified(warehouse: Warehouse, registries: Registries, every_key: bool) -> DataFrame:
+    """Publish the unified table built on the published links, and return it."""
+    rows = unified.records(registries, warehouse.links.read())
+    return warehouse.unified.replace(rows, every_key, registries.sites.count())
 
 
 def _stats_of(unified_rows: DataFrame) -> DataFrame:
@@ -48,24 +57,37 @@ def replace_records(warehouse: Warehouse, sirets: DataFrame, rows: DataFrame) ->
 
 def publish_search_tables(warehouse: Warehouse, registries: Registries, every_key: bool = False) -> None:
     """Publish the corpus and its index."""
-    warehouse.publish_search(scratch.stage(index.corpus(registries)), every_key)
+    _publish_documents(warehouse, index.corpus(registries), every_key)
 
 
-def publish_all(warehouse: Warehouse, registries: Registries) -> None:
-    """Replace the six published tables, with their copies for lookups by every key."""
+def _publish_documents(warehouse: Warehouse, documents: DataFrame, every_key: bool) -> None:
+    warehouse.publish_search(scratch.stage(documents, maxRecordsPerFile=DOCUMENTS_PER_FILE), every_key)
 
-    def publish_records_and_stats() -> None:
-        publish_records(warehouse, registries, every_key=True)
-        publish_stats(warehouse)
 
+def publish_derived(warehouse: Warehouse) -> None:
+    """Publish the statistics and all search tables of the published unified table."""
     together(
         warehouse.spark,
-        publish_records_and_stats,
-        partial(publish_search_tables, warehouse, registries, every_key=True),
-        partial(warehouse.unit_names.publish, registries.units),
+        partial(publish_stats, warehouse),
+        lambda: _publish_documents(warehouse, index.corpus_of(warehouse.unified.read()), every_key=True),
     )
 
 
+def publish_unit_names(warehouse: Warehouse, units: DataFrame) -> None:
+    warehouse.unit_names.publish(units, size=units.count())
+
+
+def publish_all(warehouse: Warehouse, registries: Registries) -> None:
+    """Replace the six published tables, with their copies for lookups by every key."""
+
+    def publish_site_tables() -> None:
+        publish_records(warehouse, registries, every_key=True)
+        publish_derived(warehouse)
+
+    with scratch.freeing_shuffles(warehouse.spark), scratch.scope():
+        together(warehouse.spark, publish_site_tables, partial(publish_unit_names, warehouse, registries.units))
+
+
 def cleaned_once(spark: SparkSession, data_dir: str) -> Registries:
     """The registries, with the two large ones staged so that the many tables built on them clean them once."""
     registries = Inputs(spark, data_dir).registries()

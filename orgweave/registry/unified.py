@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orgweave.operators.joins import fan_out_joins, never_broadcast, rows_of, skew_join
+from orgweave.operators.membership import bloom_filter
 from orgweave.operators.ranking import first_per_key, nulls_last
 from orgweave.registry import linking
 from orgweave.registry.cleaning import Registries
@@ -229,3 +230,9 @@ def first_rows(unified_rows: DataFrame, columns: Sequence[str] = COLUMNS) -> Dat
     """`unique_records` for a unified table that has already been built."""
     ascending = map(F.asc_nulls_last, _deciding(["id_rna", *ROW_ORDER, "date_publication_jo", "asso_nature"], columns))
     return first_per_key(unified_rows, ["siret"], [F.desc("rna_match_score"), *ascending]).selectExpr(*columns)
+
+
+def first_rows_in_place(unified_rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """`first_rows` of a stored table, which is read again so that only the rows of repeated sirets are shuffled."""
+    is_repeated = bloom_filter(_repeated(unified_rows))("siret")
+    return unified_rows.where(~is_repeated).select(*columns).union(first_rows(unified_rows.where(is_repeated), columns))

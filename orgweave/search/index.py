@@ -15,19 +15,32 @@ from orgweave.sources.scratch import stage_counted
 
 INDEXED = ("siret", "name", "enseigne")
 CORPUS_COLUMNS = (*INDEXED, "city", "postal_code", "dept", "is_association", "status")
+RECORD_COLUMNS = tuple(name for name in CORPUS_COLUMNS if name != "dept")
 ENTRY_COLUMNS = ("name_count", "enseigne_count", "doc_length")
 # What searches filter and count by. Postings repeat it, so that matching and ranking never read the corpus.
 FILTER_COLUMNS = ("postal_code", "is_association")
 
 
+def _is_searchable() -> Column:
+    return F.isnotnull("name") & F.isnotnull("postal_code")
+
+
 def searchable(registries: Registries, columns: Sequence[str]) -> DataFrame:
     """Each site's first unified row that has a name and a postal code."""
-    return unified.unique_records(registries, columns, among=F.isnotnull("name") & F.isnotnull("postal_code"))
+    return unified.unique_records(registries, columns, among=_is_searchable())
 
 
 def corpus(registries: Registries) -> DataFrame:
     """One document per searchable site. No column is null."""
-    records = searchable(registries, [name for name in CORPUS_COLUMNS if name != "dept"])
+    return _documents(searchable(registries, RECORD_COLUMNS))
+
+
+def corpus_of(unified_rows: DataFrame) -> DataFrame:
+    """`corpus` from a unified table that has already been built."""
+    return _documents(unified.first_rows_in_place(unified_rows.where(_is_searchable()), RECORD_COLUMNS))
+
+
+def _documents(records: DataFrame) -> DataFrame:
     filled = {"enseigne": or_empty("enseigne"), "city": or_empty("city"), "dept": dept_of("postal_code")}
     return records.withColumns(filled).select(*CORPUS_COLUMNS)
 

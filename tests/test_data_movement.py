@@ -99,3 +99,10 @@ def test_numbered_rows_are_not_shuffled_again(spark):
     rows = ranking.numbered(spark.range(100).selectExpr("id % 2 AS key", "id"), "key", ["id"], "position")
     assert "hashpartitioning" not in planned(rows)
     assert all(position == number // 2 + 1 for _, number, position in rows.collect())
+
+
+def test_a_load_takes_the_corpus_from_the_unified_table(spark, plain_dir, joined):
+    warehouse = Warehouse(spark)
+    load.publish_all(warehouse, Inputs(spark, plain_dir).registries())
+    assert sum("ban_key" in on for _, _, on in joined) == 1
+    assert_same_rows(warehouse.corpus.read(), defined("search_corpus", plain_dir))
