@@ -106,3 +106,8 @@ def test_a_load_takes_the_corpus_from_the_unified_table(spark, plain_dir, joined
     load.publish_all(warehouse, Inputs(spark, plain_dir).registries())
     assert sum("ban_key" in on for _, _, on in joined) == 1
     assert_same_rows(warehouse.corpus.read(), defined("search_corpus", plain_dir))
+
+
+def test_a_reload_takes_the_corpus_from_the_unified_table(spark, plain_dir, joined):
+    assert ("search_corpus", "rebuilt", SITES) in tuples(reload.reload_sources(spark, plain_dir))
+    assert sum("ban_key" in on for _, _, on in joined) == 1
