@@ -88,26 +88,19 @@ def publish_all(warehouse: Warehouse, registries: Registries) -> None:
         together(warehouse.spark, publish_site_tables, partial(publish_unit_names, warehouse, registries.units))
 
 
-def cleaned_once(spark: SparkSession, data_dir: str) -> Registries:
-    """The registries, with the two large ones staged so that the many tables built on them clean them once."""
-    registries = Inputs(spark, data_dir).registries()
-    sites, addresses = scratch.stage_all(registries.sites, registries.addresses.select("ban_key", "lat", "lon"))
-    return Registries(sites, registries.units, registries.associations, addresses)
-
-
 def published(spark: SparkSession, data_dir: str, output_dir: str | None) -> Warehouse:
     """The registry that is published in the data folder or else in the output folder, where it is loaded if need be."""
     if (warehouse := Warehouse(spark, data_dir)).is_loaded():
         return warehouse
     if not (warehouse := Warehouse(spark, output_dir)).is_loaded():
-        publish_all(warehouse, cleaned_once(spark, data_dir))
+        publish_all(warehouse, Inputs(spark, data_dir).registries())
     return warehouse
 
 
 def load_and_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The load phase: replace the six published tables, and return their row and key counts."""
     warehouse = Warehouse(spark, output_dir)
-    publish_all(warehouse, cleaned_once(spark, data_dir))
+    publish_all(warehouse, Inputs(spark, data_dir).registries())
     keys = {
         warehouse.unit_names: "siren",
         warehouse.links: "siret",

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orgweave.plans import build, load, validate
+from orgweave.plans.inputs import Inputs
 from orgweave.registry.validation import VOLUME_THRESHOLDS, Expectations
 from orgweave.warehouse import Warehouse
 
@@ -43,7 +44,7 @@ def release_registry(
 def release_validated_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a release over the loaded snapshots, in a scratch folder: with national thresholds, then with none."""
     warehouse = Warehouse(spark)
-    load.publish_all(warehouse, load.cleaned_once(spark, data_dir))
+    load.publish_all(warehouse, Inputs(spark, data_dir).registries())
     attempts = Expectations(), Expectations(dict.fromkeys(VOLUME_THRESHOLDS, 0))
     reports = (
         release_registry(spark, data_dir, warehouse.root, expected).select(F.lit(attempt).alias("attempt"), "*")

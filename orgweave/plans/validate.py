@@ -46,7 +46,7 @@ def validate_registry(
     """
     warehouse = Warehouse(spark, output_dir)
     if not (warehouse.unified.exists() and warehouse.stats.exists() and warehouse.has_search()):
-        load.publish_all(warehouse, load.cleaned_once(spark, data_dir))
+        load.publish_all(warehouse, Inputs(spark, data_dir).registries())
     return check_tables(warehouse, expected, snapshots.read_optional(spark, data_dir, "record_checks"))
 
 

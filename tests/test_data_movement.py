@@ -111,3 +111,9 @@ def test_a_load_takes_the_corpus_from_the_unified_table(spark, plain_dir, joined
 def test_a_reload_takes_the_corpus_from_the_unified_table(spark, plain_dir, joined):
     assert ("search_corpus", "rebuilt", SITES) in tuples(reload.reload_sources(spark, plain_dir))
     assert sum("ban_key" in on for _, _, on in joined) == 1
+
+
+def test_a_load_stores_no_copy_of_the_clean_registries(spark, plain_dir, written, stop_at):
+    with stop_at("link_associations"):
+        validate.validate_registry(spark, plain_dir)
+    assert not [rows for rows in written if "ban_key" in rows.columns]
