@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from orgweave.functions.text import jaccard, trigrams
 from orgweave.operators.blocking import both_sides, by_rarest_elements, candidate_pairs, refined
-from orgweave.operators.joins import skew_join
+from orgweave.operators.joins import never_broadcast, skew_join
 from orgweave.sources.scratch import stage
 
 # The chance that a pair right at the threshold agrees in one band.
 BAND_AGREEMENT = 0.16
-# Pairs are shuffled too, so an entry costs only as much as a few of them.
-ENTRY_COST = 4
+# Most pairs are dismissed by a few bit operations, so one more entry to shuffle costs as much as this many.
+ENTRY_COST = 100
 
 
 def similar_texts(
@@ -31,22 +31,46 @@ def similar_texts(
     hashes_per_band = max(1, math.floor(math.log(BAND_AGREEMENT, agreement)))
     grams = F.transform(trigrams("text"), lambda gram: F.xxhash64(gram))
     # Buckets only hold a hash of each text. Should two texts share one, both are merely compared.
-    hashed = both_sides(left, right, ["text"]).withColumns({"item": F.xxhash64("text", "is_left"), "grams": grams})
-    texts = stage(hashed).where("size(grams) > 0")
+    summary = {"item": F.xxhash64("text", "is_left"), "size": F.size(trigrams("text")), "parities": _parities(grams)}
+    texts = stage(both_sides(left, right, ["text"]).withColumns(summary)).where("size > 0")
 
     def split(entries: DataFrame) -> DataFrame:
-        described = skew_join(entries, texts.select("item", "grams"), "item")
+        described = skew_join(entries, texts.select("item", "text"), "item").withColumn("grams", grams).drop("text")
         return by_rarest_elements(described, "grams", F.lit(threshold)).withColumn("offspring", F.expr("int(NULL)"))
 
     bands = math.ceil(math.log(miss_rate, 1 - agreement**hashes_per_band))
-    buckets = F.explode(_band_keys(F.col("grams"), bands, hashes_per_band)).alias("bucket")
-    entries = texts.select("item", "is_left", F.size("grams").alias("offspring"), buckets)
-    pairs = candidate_pairs(refined(entries, split, entry_cost), ["item"]).distinct()
-    for side, rows in {"left": texts.where("is_left"), "right": texts.where("NOT is_left")}.items():
-        described = rows.select(*(F.col(name).alias(f"{side}_{name}") for name in ("item", "text", "grams")))
-        pairs = skew_join(pairs, described, f"{side}_item")
-    measured = pairs.select("left_text", "right_text", jaccard("left_grams", "right_grams").alias("similarity"))
-    return measured.where(F.col("similarity") >= threshold)
+    buckets = F.explode(_band_keys(grams, bands, hashes_per_band)).alias("bucket")
+    sides = {"left": texts.where("is_left"), "right": texts.where("NOT is_left")}
+    lefts, rights = (rows.select("item", buckets) for rows in sides.values())
+    # Most buckets hold texts of one side only. They are dropped before anything is stored or counted.
+    rights = stage(_meeting(rights, lefts))
+    met = rights.union(_meeting(lefts, rights))
+    entries = skew_join(met, never_broadcast(texts.drop("text")), "item").withColumn("offspring", F.col("size"))
+    pairs = candidate_pairs(refined(entries, split, entry_cost), list(summary))
+    pairs = _plausible(pairs, threshold).select("left_item", "right_item").distinct()
+    for side, rows in sides.items():
+        pairs = skew_join(pairs, rows.selectExpr(f"item AS {side}_item", f"text AS {side}_text"), f"{side}_item")
+    similarity = jaccard(trigrams("left_text"), trigrams("right_text")).alias("similarity")
+    return pairs.select("left_text", "right_text", similarity).where(F.col("similarity") >= threshold)
+
+
+def _meeting(entries: DataFrame, others: DataFrame) -> DataFrame:
+    return skew_join(entries, never_broadcast(others.select("bucket").distinct()), "bucket", "left_semi")
+
+
+def _parities(hashed_grams: Column) -> Column:
+    """64 bits of which each trigram flips one, so two texts differ in no more bits than trigrams."""
+
+    def flip(bits: Column, gram: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), gram.bitwiseAND(63).cast("int")))
+
+    return F.aggregate(hashed_grams, F.lit(0).cast("long"), flip)
+
+
+def _plausible(pairs: DataFrame, threshold: float) -> DataFrame:
+    """The pairs that may reach the threshold, by the least number of trigrams that only one of the two can have."""
+    differing = F.expr("greatest(bit_count(left_parities ^ right_parities), abs(left_size - right_size))")
+    return pairs.where(differing <= ((1 - threshold) / (1 + threshold) + 1e-9) * F.expr("left_size + right_size"))
 
 
 def _band_keys(hashed_grams: Column, bands: int, hashes_per_band: int) -> Column:

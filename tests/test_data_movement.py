@@ -117,3 +117,9 @@ def test_a_load_stores_no_copy_of_the_clean_registries(spark, plain_dir, written
     with stop_at("link_associations"):
         validate.validate_registry(spark, plain_dir)
     assert not [rows for rows in written if "ban_key" in rows.columns]
+
+
+def test_texts_that_resemble_nothing_are_not_stored_for_every_band(spark, written):
+    left, right = (spark.range(start, start + 200).selectExpr("md5(string(id)) AS text") for start in (0, 199))
+    assert minhash.similar_texts(left, right, 0.8).count() == 1
+    assert max(rows.count() for rows in written) == 400
