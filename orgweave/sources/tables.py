@@ -39,6 +39,8 @@ WRITE_OPTIONS = {
     "parquet": {"compression": "snappy"},
     "json": {"encoding": "UTF-8", "ignoreNullFields": "false"},
 }
+# Keyed tables are kept in several copies, so they are packed tighter. Short pages let a lookup skip most of a file.
+KEYED_OPTIONS = {"parquet": {"compression": "zstd", "parquet.page.row.count.limit": "2000"}}
 
 
 @dataclass(frozen=True)
@@ -130,6 +132,7 @@ class Versions:
             kept = {"folders": [], "counts": {}, "buckets": buckets}
         schema, seen, options = rows.schema, Observation(), WRITE_OPTIONS[layout.file_format]
         if layout.key:
+            options = options | KEYED_OPTIONS.get(layout.file_format, {})
             rows = self._for_writers(rows.withColumn(PART, layout.part(kept["buckets"])), kept["buckets"], size)
             rows = rows.observe(seen, *_measured(measures)).sortWithinPartitions(PART, layout.key, *layout.then_by)
             writer = rows.write.partitionBy(PART)

@@ -123,3 +123,10 @@ def test_texts_that_resemble_nothing_are_not_stored_for_every_band(spark, writte
     left, right = (spark.range(start, start + 200).selectExpr("md5(string(id)) AS text") for start in (0, 199))
     assert minhash.similar_texts(left, right, 0.8).count() == 1
     assert max(rows.count() for rows in written) == 400
+
+
+def test_only_keyed_tables_are_packed_tightly(spark, tmp_path):
+    for codec, layout in {"SNAPPY": tables.Layout(), "ZSTD": tables.Layout("id")}.items():
+        table = tables.Table(spark, str(tmp_path / codec), layout).publish(spark.range(1).coalesce(1))
+        (file,) = table.read().inputFiles()
+        assert pq.read_metadata(file.removeprefix("file://")).row_group(0).column(0).compression == codec
