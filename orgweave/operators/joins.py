@@ -5,12 +5,13 @@ shuffles otherwise.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orgweave.operators.membership import bloom_filter
 from orgweave.session import together
 from orgweave.sources.scratch import stage_counted
 
@@ -138,3 +139,9 @@ def replace_keys(table: DataFrame, keys: DataFrame, replacements: DataFrame) ->
     """The table with every row of `keys` taken out and the replacements put in."""
     kept = skew_join(table, keys, keys.columns, "left_anti")
     return kept.unionByName(replacements).select(table.columns)
+
+
+def replacing(keys: DataFrame, replacements: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """`replace_keys` for stored tables, which are read twice so that the rows of other keys need no shuffle."""
+    touched = bloom_filter(keys)(*keys.columns)
+    return lambda table: table.where(~touched).union(replace_keys(table.where(touched), keys, replacements))

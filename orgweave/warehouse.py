@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orgweave.operators.joins import replace_keys, rows_of
+from orgweave.operators.joins import replacing, rows_of
 from orgweave.operators.membership import sifted
 from orgweave.registry import changes, linking
 from orgweave.search import index
@@ -61,8 +61,9 @@ class SiteTable(Table):
 
     def replace_sites(self, sirets: DataFrame, rows: DataFrame) -> DataFrame:
         """Put the rows in place of those of the sirets, which it returns. Only their folders are written again."""
-        old = scratch.stage(rows_of(self.holding(sirets) if self.layout.key == "siret" else self.read(), sirets))
-        touched, change = old.unionByName(rows), partial(replace_keys, keys=sirets, replacements=rows)
+        stored = self.holding(sirets) if self.layout.key == "siret" else self.read()
+        old = scratch.stage(rows_of(sifted(stored, sirets), sirets))
+        touched, change = old.unionByName(rows), replacing(sirets, rows)
         before = self.version()
         self.rewrite(touched, change, self._measures())
 
@@ -181,7 +182,7 @@ class Warehouse:
             both = terms.union(moved.select("term", "sign"))
             return both.groupBy("term").agg(F.sum("doc_count").alias("doc_count")).where("doc_count > 0")
 
-        change = partial(replace_keys, keys=sirets, replacements=new)
+        change = replacing(sirets, new)
         together(
             self.spark,
             partial(self.index.rewrite, moved, change, notes=lambda: totals | self.corpus.followed()),

@@ -125,6 +125,15 @@ def test_texts_that_resemble_nothing_are_not_stored_for_every_band(spark, writte
     assert max(rows.count() for rows in written) == 400
 
 
+def test_replacing_a_site_joins_little_more_than_its_rows(spark, joined):
+    rows = spark.range(5_000).selectExpr("string(id) AS siret", "'W1' AS id_rna", "45.0 AS latitude")
+    table, new = Warehouse(spark).unified, rows.where("siret = '7'").withColumn("id_rna", F.lit("W2"))
+    table.replace(rows)
+    table.replace_sites(new.select("siret"), new)
+    assert tuples(table.read()) == tuples(rows.where("siret != '7'").union(new))
+    assert max(left.count() for left, _, _ in joined) < 20
+
+
 def test_only_keyed_tables_are_packed_tightly(spark, tmp_path):
     for codec, layout in {"SNAPPY": tables.Layout(), "ZSTD": tables.Layout("id")}.items():
         table = tables.Table(spark, str(tmp_path / codec), layout).publish(spark.range(1).coalesce(1))
