@@ -69,11 +69,15 @@ def _site_rules() -> dict[str, Column]:
     }
 
 
+def site_address_key() -> Column:
+    """The `ban_key` of a site, from its clean address."""
+    return address_key("postal_code", "addr_num", "addr_rep", street_line("addr_type", "addr_street"))
+
+
 def establishments(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Establishments with a usable siret, normalised and given their address key; `keep` columns are copied."""
     cleaned = raw.where(_has_valid_siret()).withColumns(_site_rules())
-    key = address_key("postal_code", "addr_num", "addr_rep", street_line("addr_type", "addr_street"))
-    return cleaned.withColumn("ban_key", key).selectExpr(*SITE_COLUMNS, *keep)
+    return cleaned.withColumn("ban_key", site_address_key()).selectExpr(*SITE_COLUMNS, *keep)
 
 
 def with_clean_siret(raw: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from orgweave.operators.joins import fan_out_joins, never_broadcast, rows_of, sk
 from orgweave.operators.membership import bloom_filter
 from orgweave.operators.ranking import first_per_key, nulls_last
 from orgweave.registry import linking
-from orgweave.registry.cleaning import Registries
+from orgweave.registry.cleaning import Registries, site_address_key
 from orgweave.sources.scratch import stage, stage_all
 
 COLUMNS = (
@@ -105,7 +105,14 @@ def _point_columns() -> dict[str, Column]:
 def records(registries: Registries, links: DataFrame) -> DataFrame:
     """Every combination of a site row with its unit rows, links and address points. No site is dropped."""
     points = never_broadcast(registries.addresses.select("ban_key", "lat", "lon"))
-    rows = fan_out_joins(registries.sites, {"ban_key": points, "siren": registries.units, "siret": links})
+    # Few sites have a link, and only those are shuffled to meet it.
+    is_linked = bloom_filter(links.select("siret"))("siret")
+    linked = fan_out_joins(registries.sites.where(is_linked), {"siret": links})
+    sites = linked.unionByName(registries.sites.where(~is_linked), allowMissingColumns=True)
+    # The address key is long, and cheaper to derive again than to shuffle.
+    located = fan_out_joins(sites, {"ban_key": points}).drop("ban_key")
+    named = fan_out_joins(located, {"siren": never_broadcast(registries.units)})
+    rows = named.withColumn("ban_key", site_address_key())
     return rows.withColumns(_name_columns() | _link_columns() | _point_columns()).select(*COLUMNS)
 
 

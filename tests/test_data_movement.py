@@ -134,6 +134,13 @@ def test_replacing_a_site_joins_little_more_than_its_rows(spark, joined):
     assert max(left.count() for left, _, _ in joined) < 20
 
 
+def test_only_sites_that_may_have_a_link_are_joined_with_the_links(spark, plain_dir, joined):
+    registries = Inputs(spark, plain_dir).registries()
+    rows = unified.records(registries, linking.links(registries.sites, registries.associations))
+    assert_same_rows(rows, defined("unified_records", plain_dir))
+    assert max(left.count() for left, right, _ in joined if "match_method" in right.columns) < 10
+
+
 def test_only_keyed_tables_are_packed_tightly(spark, tmp_path):
     for codec, layout in {"SNAPPY": tables.Layout(), "ZSTD": tables.Layout("id")}.items():
         table = tables.Table(spark, str(tmp_path / codec), layout).publish(spark.range(1).coalesce(1))
