@@ -76,7 +76,7 @@ class Inputs:
         if needed is None:
             return unified.unique_records(self.registries(), columns)
         few = Registries(self.sites_of(needed.select("siret")), self.units(), self.associations(), self.addresses())
-        return unified.unique_records(unified.narrowed(few), columns)
+        return unified.records_of_few(few, columns)
 
     def activity_totals(self) -> DataFrame:
         rows = _built_or(self.built.unified, lambda: unified.weighted_sites(self.registries()))

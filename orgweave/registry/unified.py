@@ -12,11 +12,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orgweave.operators.joins import fan_out_joins, never_broadcast, rows_of, skew_join
-from orgweave.operators.membership import bloom_filter
+from orgweave.operators.joins import fan_out_joins, never_broadcast, skew_join
+from orgweave.operators.membership import bloom_filter, sifted
 from orgweave.operators.ranking import first_per_key, nulls_last
 from orgweave.registry import linking
 from orgweave.registry.cleaning import Registries, site_address_key
+from orgweave.session import together
 from orgweave.sources.scratch import stage, stage_all
 
 COLUMNS = (
@@ -117,10 +118,14 @@ def records(registries: Registries, links: DataFrame) -> DataFrame:
 
 
 def narrowed(registries: Registries) -> Registries:
-    """Only the units and addresses that a few sites refer to, so that the rest is never shuffled."""
+    """Little more than the units and addresses that a few sites refer to, so that the rest is never shuffled."""
     sites = stage(registries.sites)
-    units = rows_of(registries.units, sites.select("siren"))
-    return Registries(sites, units, registries.associations, rows_of(registries.addresses, sites.select("ban_key")))
+    units, addresses = together(
+        sites.sparkSession,
+        lambda: sifted(registries.units, sites.select("siren")),
+        lambda: sifted(registries.addresses, sites.select("ban_key")),
+    )
+    return Registries(sites, units, registries.associations, addresses)
 
 
 def best_points(addresses: DataFrame, keys: Sequence[str] = ("ban_key",)) -> DataFrame:
@@ -181,14 +186,45 @@ def unique_records(
 ) -> DataFrame:
     """The first unified row of each siret, optionally `among` those that meet a condition on the site.
 
-    Naming the `columns` keeps most others out of scans and shuffles.
+    Whole records take one pass over the sites. Naming the `columns` shuffles far less: only the few sirets that
+    are repeated or declared by an association need a choice, and the others meet just what those columns come from.
     """
-    if not set(columns) & {"id_rna", *_link_columns()}:
-        registries = replace(registries, associations=registries.associations.limit(0))
+    registries = _needed_for(registries, columns)
+    if set(columns) == set(COLUMNS):
+        return _chosen(registries, columns, among)
+    declared = linking.declarations(registries.associations).select("siret")
+    has_choice = bloom_filter(_repeated(registries.sites).union(declared))("siret")
+    few = records_of_few(registries.with_sites(registries.sites.where(has_choice)), columns, among)
+    # Partners have one row per key, so Spark leaves out the join with one whose columns aren't used.
+    alone = resolve(registries.sites.where(~has_choice), Partners.of(registries))
+    alone = alone.where(F.lit(True) if among is None else among).withColumn("siret_link", F.lit(None))
+    return _with_link(linking.with_tier(alone), columns).union(few)
+
+
+def records_of_few(registries: Registries, columns: Sequence[str], among: Column | None = None) -> DataFrame:
+    """`unique_records` for sites that refer to a small part of the other registries."""
+    return _chosen(narrowed(_needed_for(registries, columns)), columns, among)
+
+
+def _needed_for(registries: Registries, columns: Sequence[str]) -> Registries:
+    if set(columns) & {"id_rna", *_link_columns()}:
+        return registries
+    return replace(registries, associations=registries.associations.limit(0))
+
+
+def _repeated(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("siret").count().where("count > 1").select("siret")
+
+
+def _chosen(registries: Registries, columns: Sequence[str], among: Column | None) -> DataFrame:
     partners = Partners.of(registries)
     return choose(resolve(registries.sites, partners), partners, columns, among)
 
 
+def _with_link(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return rows.withColumns(linking.link_columns()).withColumns(_link_columns()).selectExpr(*columns)
+
+
 def choose(resolved: DataFrame, partners: Partners, columns: Sequence[str], among: Column | None = None) -> DataFrame:
     """`unique_records` from the rows of `resolve`. Any row of a siret may bring its link, also one that loses."""
     wanted = set(columns) & set(resolved.columns) - {"siret"}
@@ -197,8 +233,7 @@ def choose(resolved: DataFrame, partners: Partners, columns: Sequence[str], amon
         F.min(row if among is None else F.when(among, row)).alias("row"), F.min("siren_link").alias("siren_link")
     )
     linked = linking.with_tier(chosen.where("row IS NOT NULL").join(partners.claims, "siret", "left"))
-    rows = linked.select("siret", "row.*", "tier", "link").withColumns(linking.link_columns())
-    return rows.withColumns(_link_columns()).selectExpr(*columns)
+    return _with_link(linked.select("siret", "row.*", "tier", "link"), columns)
 
 
 def weighted_sites(registries: Registries) -> DataFrame:

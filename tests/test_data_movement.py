@@ -141,6 +141,11 @@ def test_only_sites_that_may_have_a_link_are_joined_with_the_links(spark, plain_
     assert max(left.count() for left, right, _ in joined if "match_method" in right.columns) < 10
 
 
+def test_only_repeated_and_declared_sirets_are_grouped_for_a_choice(spark, plain_dir, joined):
+    assert_same_rows(index.corpus(Inputs(spark, plain_dir).registries()), defined("search_corpus", plain_dir))
+    assert max(left.count() for left, _, on in joined if on == "siret") < 10
+
+
 def test_only_keyed_tables_are_packed_tightly(spark, tmp_path):
     for codec, layout in {"SNAPPY": tables.Layout(), "ZSTD": tables.Layout("id")}.items():
         table = tables.Table(spark, str(tmp_path / codec), layout).publish(spark.range(1).coalesce(1))
