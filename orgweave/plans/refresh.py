@@ -65,7 +65,7 @@ def refresh_unified_records(spark: SparkSession, data_dir: str, output_dir: str
 
     def recompute() -> tuple[DataFrame, DataFrame, DataFrame]:
         winners = warehouse.record_updates(Inputs(spark, data_dir).updates())
-        changed = registries.with_sites(changes.surviving(winners))
+        changed = unified.narrowed(registries.with_sites(changes.surviving(winners)))
         links = scratch.stage(linking.links(changed.sites, changed.associations))
         return winners.select("siret"), links, scratch.stage(unified.records(changed, links))
 
@@ -88,7 +88,7 @@ def refresh_search_index(spark: SparkSession, data_dir: str, output_dir: str | N
 
     def recompute() -> tuple[DataFrame, DataFrame]:
         winners = warehouse.record_updates(Inputs(spark, data_dir).updates())
-        changed = registries.with_sites(changes.surviving(winners))
+        changed = unified.narrowed(registries.with_sites(changes.surviving(winners)))
         return winners.select("siret"), scratch.stage(index.corpus(changed))
 
     _, (sirets, documents) = together(spark, publish_snapshot, recompute)

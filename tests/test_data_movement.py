@@ -146,6 +146,13 @@ def test_only_repeated_and_declared_sirets_are_grouped_for_a_choice(spark, plain
     assert max(left.count() for left, _, on in joined if on == "siret") < 10
 
 
+def test_a_refresh_joins_only_the_addresses_of_its_sites(spark, plain_dir, tmp_path, joined):
+    load.search_index(spark, plain_dir, str(tmp_path / "output"))
+    joined.clear()
+    assert refresh.refresh_search_index(spark, plain_dir, str(tmp_path / "output")).isEmpty()
+    assert max(right.count() for _, right, on in joined if "ban_key" in on) == 0
+
+
 def test_only_keyed_tables_are_packed_tightly(spark, tmp_path):
     for codec, layout in {"SNAPPY": tables.Layout(), "ZSTD": tables.Layout("id")}.items():
         table = tables.Table(spark, str(tmp_path / codec), layout).publish(spark.range(1).coalesce(1))
