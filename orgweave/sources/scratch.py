@@ -54,7 +54,7 @@ def stage(rows: DataFrame, spark: SparkSession | None = None, **write_options) -
     """
     spark = spark or rows.sparkSession
     folder = f"{new_folder(spark)}/rows"
-    rows.write.save(folder, "parquet", **write_options)
+    rows.write.save(folder, "parquet", **{"compression": "zstd"} | write_options)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -153,6 +153,11 @@ def test_a_refresh_joins_only_the_addresses_of_its_sites(spark, plain_dir, tmp_p
     assert max(right.count() for _, right, on in joined if "ban_key" in on) == 0
 
 
+def test_intermediate_results_are_packed_tightly(spark):
+    (file,) = scratch.stage(spark.range(10).coalesce(1)).inputFiles()
+    assert pq.read_metadata(file.removeprefix("file://")).row_group(0).column(0).compression == "ZSTD"
+
+
 def test_only_keyed_tables_are_packed_tightly(spark, tmp_path):
     for codec, layout in {"SNAPPY": tables.Layout(), "ZSTD": tables.Layout("id")}.items():
         table = tables.Table(spark, str(tmp_path / codec), layout).publish(spark.range(1).coalesce(1))
