@@ -17,6 +17,8 @@ from orgweave.sources.scratch import stage_counted
 
 ROWS_PER_SHARD = 10_000
 PAIRS_PER_TILE = 250_000
+# A route is shuffled with every row and doesn't compress, so it has just enough values to speed up the sort.
+ROUTES = 2**16
 
 
 def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -31,7 +33,7 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
     left_types, right_types = dict(left.dtypes), dict(right.dtypes)
     if mismatched := [key for key in keys if left_types[key] != right_types[key]]:
         raise TypeError(f"join keys {mismatched} must have the same type on both sides")
-    route = F.xxhash64(*keys)
+    route = F.xxhash64(*keys).bitwiseAND(ROUTES - 1)
     joined = left.withColumn("_route", route).join(right.withColumn("_route", route), ["_route", *keys], how)
     return joined.drop("_route")
 

@@ -163,3 +163,8 @@ def test_only_keyed_tables_are_packed_tightly(spark, tmp_path):
         table = tables.Table(spark, str(tmp_path / codec), layout).publish(spark.range(1).coalesce(1))
         (file,) = table.read().inputFiles()
         assert pq.read_metadata(file.removeprefix("file://")).row_group(0).column(0).compression == codec
+
+
+def test_a_route_adds_two_bytes_to_a_row(spark, joined):
+    assert joins.skew_join(spark.range(1_000), spark.range(1_000), "id").count() == 1_000
+    assert joined[0][0].where("_route NOT BETWEEN 0 AND 65535").isEmpty()
