@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from orgweave.functions.identifiers import siren_of
 from orgweave.operators.joins import skew_join, tiled_join
+from orgweave.operators.membership import bloom_filter
 from orgweave.operators.ranking import nulls_last
 from orgweave.sources.scratch import stage
 
@@ -53,7 +54,9 @@ def link_columns() -> dict[str, Column]:
 
 def _linked_sites(sites: DataFrame, declared: DataFrame) -> DataFrame:
     siren_claims = declared.groupBy("siren").agg(F.min("link").alias("siren_link"))
-    claimed = skew_join(sites.select("siret", "siren"), siren_claims, "siren", "left")
+    is_declared = bloom_filter(declared.select("siren"))
+    sites = sites.select("siret", "siren").where(is_declared("siren") | is_declared(siren_of("siret")))
+    claimed = skew_join(sites, siren_claims, "siren", "left")
     claimed = with_tier(skew_join(claimed, siret_claims(declared), "siret", "left"))
     return claimed.where("tier IS NOT NULL").select("siret", "tier", "link")
 

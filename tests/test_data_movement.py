@@ -168,3 +168,10 @@ def test_only_keyed_tables_are_packed_tightly(spark, tmp_path):
 def test_a_route_adds_two_bytes_to_a_row(spark, joined):
     assert joins.skew_join(spark.range(1_000), spark.range(1_000), "id").count() == 1_000
     assert joined[0][0].where("_route NOT BETWEEN 0 AND 65535").isEmpty()
+
+
+def test_only_sites_of_declared_units_are_joined_with_the_declarations(spark, plain_dir, joined):
+    data = Inputs(spark, plain_dir)
+    links = linking.distinct_links(data.sites(), data.associations())
+    assert tuples(links) == [("00000000200011", "W1", "SIRET_EXACT"), ("00000000700011", "W1", "SIREN_EXACT")]
+    assert max(left.count() for left, _, _ in joined) < 10
