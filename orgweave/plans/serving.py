@@ -46,7 +46,7 @@ def record_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_record_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export every site as one line of nested JSON, and return the documents as read back."""
     export = Warehouse(spark, output_dir).table("record_documents", file_format="json")
-    return export.publish(lookups.documents(Inputs(spark, data_dir).records())).read()
+    return export.publish(lookups.documents(Inputs(spark, data_dir).records(lookups.DOCUMENT_COLUMNS))).read()
 
 
 def keyed_layout_lookups(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

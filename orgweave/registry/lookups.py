@@ -20,6 +20,12 @@ RECORD_ANSWER = (
     f" status string, nature string, categorie_entreprise string, enseigne string, address {ADDRESS}"
 )
 
+# The columns of a unique record that its document holds.
+DOCUMENT_COLUMNS = (
+    *("siret", "id_rna", "name", "status", "asso_nature", "categorie_entreprise", "enseigne", "addr_num"),
+    *("addr_type", "addr_street", "postal_code", "city", "is_ban_validated", "latitude", "longitude"),
+)
+
 # The columns of a unique record that a card shows.
 CARD_COLUMNS = (
     *("siret", "name", "status", "addr_num", "addr_type", "addr_street"),

@@ -175,3 +175,8 @@ def test_only_sites_of_declared_units_are_joined_with_the_declarations(spark, pl
     links = linking.distinct_links(data.sites(), data.associations())
     assert tuples(links) == [("00000000200011", "W1", "SIRET_EXACT"), ("00000000700011", "W1", "SIREN_EXACT")]
     assert max(left.count() for left, _, _ in joined) < 10
+
+
+def test_the_export_groups_only_the_sirets_that_need_a_choice(spark, plain_dir, joined):
+    assert_same_rows(serving.export_record_documents(spark, plain_dir), defined("export_record_documents", plain_dir))
+    assert max(left.count() for left, _, on in joined if on == "siret") < 10
