@@ -132,6 +132,11 @@ def keep_parallel(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(_shuffle_partitions(rows), *keys)
 
 
+def in_ranges(rows: DataFrame, keys: Sequence[str], at_least: int = 1) -> DataFrame:
+    """`keep_parallel` in ranges of about equal size, so that rows with neighbouring keys share a task."""
+    return rows.repartitionByRange(max(_shuffle_partitions(rows), at_least), *keys)
+
+
 def rows_of(table: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of the table that have one of the `keys`, which may repeat."""
     return skew_join(table, keys.distinct(), keys.columns, "left_semi").selectExpr(*table.columns)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orgweave.operators.joins import skew_join
+from orgweave.operators.membership import sifted
 
 # Join keys hold this many leading characters at most; the rest is compared after the join.
 PREFIX_KEY_LENGTH = 16
@@ -21,7 +22,8 @@ def prefix_join(words: DataFrame, terms: DataFrame) -> DataFrame:
     """The pairs of rows in which the `word` of one begins the `term` of the other."""
     keyed_terms = with_prefixes(terms, "term", "_start", 1, PREFIX_KEY_LENGTH)
     keyed_words = words.withColumn("_start", F.substring("word", 1, PREFIX_KEY_LENGTH))
-    return skew_join(keyed_terms, keyed_words, "_start").where("startswith(term, word)").drop("_start")
+    begun = sifted(keyed_terms, keyed_words.select("_start"))
+    return skew_join(begun, keyed_words, "_start").where("startswith(term, word)").drop("_start")
 
 
 def substring_join(needles: DataFrame, texts: DataFrame, anchor: str = ".") -> DataFrame:

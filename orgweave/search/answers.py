@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from orgweave.functions.identifiers import dept_of
 from orgweave.functions.text import is_blank
-from orgweave.operators.joins import keep_parallel, skew_join, tiled_join
+from orgweave.operators.joins import skew_join
+from orgweave.operators.membership import sifted
 from orgweave.operators.ranking import top_per_key
-from orgweave.operators.text_matching import prefix_join, substring_join
+from orgweave.operators.text_matching import substring_join
 from orgweave.registry.lookups import INVALID_FORMAT
-from orgweave.search.index import FILTER_COLUMNS, SearchIndex, occurrences
+from orgweave.search.index import SearchIndex
+from orgweave.search.matching import ALIKE, frequency_of, matches
 from orgweave.search.requests import LITERAL_MARK, NATION, areas_of, departments, literal, plain
 from orgweave.session import together
 from orgweave.sources.scratch import stage
@@ -21,52 +23,11 @@ SHOWN = ["siret", "name", "city", "is_association"]
 K1, B, MIN_IDF = 1.2, 0.75, 1e-6
 
 
-def _hit_documents(hits: DataFrame) -> DataFrame:
-    """One row for each document, with the `frequency` of every word that hits it.
-
-    A document has few hits, so one shuffle by document serves the sums and the window. The window sorts them once,
-    where an aggregation into lists would sort and serialise them twice.
-    """
-    document = ["siret", "doc_length", *FILTER_COLUMNS]
-    counted = keep_parallel(hits.select(*document, "word", occurrences().alias("frequency")), "siret")
-    counted = counted.groupBy(*document, "word").agg(F.sum("frequency").alias("frequency"))
-    entries = F.collect_list(F.struct("word", "frequency")).over(Window.partitionBy("siret"))
-    firsts = counted.withColumn("entries", entries).where("word = entries[0].word")
-    return firsts.select(*document, F.map_from_entries("entries").alias("frequency"))
-
-
-def _matches(searches: DataFrame, index: SearchIndex) -> DataFrame:
-    """Pair each distinct (`words`, `area`) with the documents there in which every word begins a term.
-
-    A search only visits the documents that hold its rarest word, and checks the other words within the row. So
-    adding a common word to a rare one costs nothing. Each pair comes with the maps `frequency` (a word's
-    occurrences in the document) and `doc_counts` (the documents that hold it anywhere).
-    """
-    wanted = stage(searches.withColumn("word", F.explode(F.array_distinct("words"))))
-    terms = keep_parallel(index.vocabulary.holding(wanted.selectExpr("word AS term")).select("term"))
-    completions = stage(prefix_join(wanted.select("word").distinct(), terms))
-    hits = skew_join(index.postings.holding(completions), completions, "term")
-    holders = stage(_hit_documents(hits)).withColumn("word", F.explode(F.map_keys("frequency")))
-    anchored = stage(
-        skew_join(wanted, holders.groupBy("word").count(), "word")
-        .groupBy("words", "area")
-        .agg(
-            F.min(F.struct("count", "word"))["word"].alias("word"),
-            F.map_from_entries(F.collect_list(F.struct("word", "count"))).alias("doc_counts"),
-        )
-        .where("size(doc_counts) = size(array_distinct(words))")
-    )
-    candidates = holders.withColumn("area", F.explode(areas_of("postal_code")))
-    sizes = anchored.groupBy("word", "area").agg(F.expr("max(doc_counts[word]) AS lefts"), F.count("*").alias("rights"))
-    has_every_word = F.expr("size(words) = 1 OR size(array_except(words, map_keys(frequency))) = 0")
-    return tiled_join(candidates, anchored, ["word", "area"], sizes).where(has_every_word)
-
-
 def _bm25(index: SearchIndex) -> Column:
     damping = K1 * (1 - B + B * F.try_divide("doc_length", F.lit(index.mean_length)))
 
     def add_word(score: Column, word: Column) -> Column:
-        holders, frequency = F.col("doc_counts")[word], F.col("frequency")[word]
+        holders, frequency = F.col("doc_counts")[word], frequency_of(word)
         idf = F.greatest(F.ln((index.document_count - holders + 0.5) / (holders + 0.5)), F.lit(MIN_IDF))
         return score + idf * (K1 + 1) * frequency / (frequency + damping)
 
@@ -75,13 +36,19 @@ def _bm25(index: SearchIndex) -> Column:
 
 def ranked(requests: DataFrame, index: SearchIndex, hits: int = HITS) -> DataFrame:
     """The most relevant documents for each plain request, by BM25 over word beginnings."""
+
+    def first_of_equals(documents: DataFrame) -> DataFrame:
+        """Documents that are alike and equally long score the same, so only the first by siret can be hits."""
+        narrow = documents.select(*ALIKE, "doc_length", "siret", dept_of("postal_code").alias("dept"))
+        return top_per_key(narrow, [*ALIKE, "doc_length"], ["siret"], hits, "turn").drop("turn")
+
     search = ["words", "area"]
     asked = plain(requests).where("area IS NOT NULL")
-    matched = _matches(asked.select(*search).distinct(), index)
-    scored = matched.select(*search, "siret", dept_of("postal_code").alias("dept"), _bm25(index).alias("score"))
+    matched = matches(asked.select(*search).distinct(), index, first_of_equals)
+    scored = matched.select(*search, "siret", "dept", _bm25(index).alias("score"))
     # Scores compare at nine decimals, so that rounding noise doesn't decide between equals.
     best = stage(top_per_key(scored, search, [F.rint(F.col("score") * 1e9).desc(), "siret"], hits, "hit_rank"))
-    shown = skew_join(best, index.documents.holding(best).select(*SHOWN), "siret")
+    shown = skew_join(best, sifted(index.documents.holding(best).select(*SHOWN), best.select("siret")), "siret")
     return skew_join(asked, shown, search).select("request_id", "hit_rank", *SHOWN, "score")
 
 
@@ -144,7 +111,7 @@ def match_counts(requests: DataFrame, index: SearchIndex) -> DataFrame:
     asked = plain(requests).withColumns({"word_count": F.size("words"), "words": F.array_distinct("words")})
     nationwide = asked.select("words").distinct().withColumn("area", F.lit(NATION))
     by_area = stage(
-        _matches(nationwide, index)
+        matches(nationwide, index, lambda documents: documents)
         .groupBy("words", "postal_code")
         .agg(F.count("*").alias("matches"), F.count_if("is_association").alias("associations"))
         .withColumn("area", F.explode(areas_of("postal_code")))

@@ -10,7 +10,8 @@ from orgweave.operators import blocking, joins, membership, minhash, ranking
 from orgweave.plans import load, refresh, reload, serving, validate
 from orgweave.plans.inputs import Inputs
 from orgweave.registry import linking, unified
-from orgweave.search import index
+from orgweave.search import answers, index
+from orgweave.session import small_frame
 from orgweave.sources import scratch, tables
 from orgweave.warehouse import Warehouse
 from tests.helpers import assert_same_rows, configured, defined, planned, rows_in, tuples, write_table
@@ -180,3 +181,42 @@ def test_only_sites_of_declared_units_are_joined_with_the_declarations(spark, pl
 def test_the_export_groups_only_the_sirets_that_need_a_choice(spark, plain_dir, joined):
     assert_same_rows(serving.export_record_documents(spark, plain_dir), defined("export_record_documents", plain_dir))
     assert max(left.count() for left, _, on in joined if on == "siret") < 10
+
+
+@pytest.fixture
+def bakeries(spark) -> index.SearchIndex:
+    """A thousand bakeries, of which the last has the shortest name. Every fourth is an association."""
+    documents = spark.range(1_000).selectExpr(
+        "lpad(id, 14, '0') AS siret",
+        "if(id = 999, 'BOULANGERIE', concat('BOULANGERIE N-', id)) AS name",
+        "if(id BETWEEN 500 AND 514, 'PAIN & SEL, PAIN & SEL', '') AS enseigne",
+        "'' AS city",
+        "if(id % 2 = 0, '69001', '69002') AS postal_code",
+        "id % 4 = 0 AS is_association",
+    )
+    return index.SearchIndex.build(documents)
+
+
+def search_requests(spark, searches):
+    rows = [(number, *search) for number, search in enumerate(searches)]
+    return small_frame(spark, rows, "request_id long, argument string, dept string, postal_code string")
+
+
+def every_beginning(word: str) -> list[tuple]:
+    filters = (None, None), ("69", None), (None, "69001")
+    return [(word[:length], *area) for length in range(1, len(word) + 1) for area in filters]
+
+
+def largest_side(joined: list) -> int:
+    return max(side.count() for left, right, _ in list(joined) for side in (left, right))
+
+
+def test_a_ranking_joins_only_the_documents_that_can_be_hits(spark, bakeries, joined):
+    searches = every_beginning("boulangerie")
+    hits = answers.ranked(search_requests(spark, searches), bakeries).select("request_id", "hit_rank", "siret")
+    assert sorted(tuples(hits)) == [
+        (number, rank, f"{site:014d}")
+        for number, (_, _, postal_code) in enumerate(searches)
+        for rank, site in enumerate(range(0, 20, 2) if postal_code else [999, *range(9)], 1)
+    ]
+    assert largest_side(joined) < bakeries.document_count
