@@ -108,13 +108,15 @@ def responses(requests: DataFrame, index: SearchIndex) -> DataFrame:
 
 def match_counts(requests: DataFrame, index: SearchIndex) -> DataFrame:
     """How many documents each plain request matches, before and after its filters."""
+
+    def tallied(documents: DataFrame) -> DataFrame:
+        tallies = F.count("*").alias("matches"), F.count_if("is_association").alias("associations")
+        return documents.groupBy(*ALIKE).agg(*tallies)
+
     asked = plain(requests).withColumns({"word_count": F.size("words"), "words": F.array_distinct("words")})
-    nationwide = asked.select("words").distinct().withColumn("area", F.lit(NATION))
+    searches = asked.select("words", F.explode(F.array(F.lit(NATION), "area")).alias("area")).dropna().distinct()
     by_area = stage(
-        matches(nationwide, index, lambda documents: documents)
-        .groupBy("words", "postal_code")
-        .agg(F.count("*").alias("matches"), F.count_if("is_association").alias("associations"))
-        .withColumn("area", F.explode(areas_of("postal_code")))
+        matches(searches, index, tallied)
         .groupBy("words", "area")
         .agg(F.sum("matches").alias("filtered_matches"), F.sum("associations").alias("association_matches"))
     )

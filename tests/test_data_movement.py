@@ -220,3 +220,16 @@ def test_a_ranking_joins_only_the_documents_that_can_be_hits(spark, bakeries, jo
         for rank, site in enumerate(range(0, 20, 2) if postal_code else [999, *range(9)], 1)
     ]
     assert largest_side(joined) < bakeries.document_count
+
+
+def test_matches_are_counted_before_they_meet_the_searches(spark, bakeries, joined):
+    expected = {search: (1, 1_000, 500 if search[2] else 1_000, 250) for search in every_beginning("boulangerie")}
+    expected |= {
+        ("sel boul pain", None, "69001"): (3, 15, 8, 4),
+        ("boul boulangerie boul", "75", None): (3, 1_000, 0, 0),
+        ("pain sel", "75", "69001"): (2, 15, 0, 0),
+        ("999 99 n", None, None): (3, 0, 0, 0),
+    }
+    counts = answers.match_counts(search_requests(spark, expected), bakeries)
+    assert sorted(tuples(counts)) == [(number, *row) for number, row in enumerate(expected.values())]
+    assert largest_side(joined) < bakeries.document_count / 10
