@@ -1,6 +1,6 @@
 """Choosing the best rows or values of a group, however large the group is."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,14 +9,19 @@ from orgweave.sources.scratch import stage
 
 
 def top_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    count: int,
+    rank: str,
+    numbering: Callable[[], Column] = F.row_number,
 ) -> DataFrame:
     """The first `count` rows of each key, numbered from 1 in the column `rank`.
 
     Spark applies such a limit in every task before the shuffle, so a dominant key sends at most `count` rows
-    per task to the one that ranks it.
+    per task to the one that ranks it. With `dense_rank` as the `numbering`, rows that tie count as one.
     """
-    numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    numbered = rows.withColumn(rank, numbering().over(Window.partitionBy(*keys).orderBy(*order)))
     return numbered.where(F.col(rank) <= count)
 
 

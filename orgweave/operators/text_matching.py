@@ -47,9 +47,10 @@ def substring_join(needles: DataFrame, texts: DataFrame, anchor: str = ".") -> D
     placed = anchored.withColumn("_offset", F.expr("length(text) - length(_tail)"))
     spots = with_prefixes(placed, "_tail", "_head", 1, HEAD_LENGTH).drop("_tail")
     cuts = (
-        skew_join(spots, shaped.drop("needle").distinct(), "_head")
+        skew_join(sifted(spots, shaped.select("_head")), shaped.drop("needle").distinct(), "_head")
         .where("_before <= _offset AND _offset + _after <= length(text)")
         .selectExpr(*texts.columns, "_before", "substr(text, _offset - _before + 1, _before + _after) AS needle")
     )
-    found = skew_join(cuts, shaped.select("needle", "_before").distinct(), ["needle", "_before"], "left_semi")
+    sought = shaped.select("needle", "_before").distinct()
+    found = skew_join(sifted(cuts, sought), sought, sought.columns, "left_semi")
     return found.drop("_before")

@@ -60,8 +60,9 @@ def substring(requests: DataFrame, documents: DataFrame, hits: int = HITS) -> Da
         *SHOWN, "postal_code", F.explode(F.array_distinct(F.array("name", "enseigne"))).alias("text")
     )
     found = substring_join(asked, texts, LITERAL_MARK).withColumn("area", F.explode(areas_of("postal_code")))
-    in_area = skew_join(found, asked.select(*search).distinct(), search).select(*search, *SHOWN).distinct()
-    first = top_per_key(in_area, search, ["siret"], hits, "hit_rank")
+    in_area = sifted(found.select(*search, *SHOWN), asked.select(*search))
+    # A document is found once for each occurrence, and these rows share its rank.
+    first = top_per_key(in_area, search, ["siret"], hits, "hit_rank", F.dense_rank).distinct()
     return skew_join(asked, first, search).select("request_id", "hit_rank", *SHOWN)
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orgweave.operators import blocking, joins, membership, minhash, ranking
-from orgweave.plans import load, refresh, reload, serving, validate
+from orgweave.plans import load, refresh, reload, searching, serving, validate
 from orgweave.plans.inputs import Inputs
 from orgweave.registry import linking, unified
 from orgweave.search import answers, index
@@ -233,3 +233,17 @@ def test_matches_are_counted_before_they_meet_the_searches(spark, bakeries, join
     counts = answers.match_counts(search_requests(spark, expected), bakeries)
     assert sorted(tuples(counts)) == [(number, *row) for number, row in enumerate(expected.values())]
     assert largest_side(joined) < bakeries.document_count / 10
+
+
+def test_literal_searches_join_only_the_texts_that_may_hold_them(spark, bakeries, joined):
+    searches = [("pain & sel", None, None), ("pain & sel", None, "69002"), ("x-1", None, None)]
+    responses = answers.responses(search_requests(spark, searches), bakeries).orderBy("request_id").collect()
+    listed = [[int(hit.siret) for hit in response.results] for response in responses]
+    assert listed == [list(range(500, 510)), list(range(501, 515, 2)), []]
+    assert largest_side(joined) < bakeries.document_count / 4
+
+
+@pytest.mark.parametrize("name", ["search_responses", "search_match_counts"])
+def test_searches_stay_exact_when_their_filters_are_full(spark, odd_dir, monkeypatch, name):
+    monkeypatch.setattr(membership, "_bits", lambda _: F.lit(0).cast("long"))
+    assert_same_rows(getattr(searching, name)(spark, odd_dir), defined(name, odd_dir))
