@@ -12,14 +12,14 @@ from orgweave.registry import cascade, clusters, linking
 from orgweave.warehouse import Warehouse
 
 
-def _evidence(spark: SparkSession, data_dir: str) -> cascade.Evidence:
+def _evidence(spark: SparkSession, data_dir: str, names_only: bool = False) -> cascade.Evidence:
     data = Inputs(spark, data_dir)
-    return cascade.Evidence(data.registries(), data.raw_units())
+    return cascade.Evidence(data.registries(), data.raw_units(), names_only)
 
 
 def link_fuzzy_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link leftover associations to leftover sites of their postal code with nearly the same name."""
-    return cascade.by_similar_name(_evidence(spark, data_dir))
+    return cascade.by_similar_name(_evidence(spark, data_dir, names_only=True))
 
 
 def link_by_address(spark: SparkSession, data_dir: str) -> DataFrame:

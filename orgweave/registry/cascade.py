@@ -5,13 +5,14 @@ from dataclasses import replace
 from functools import cached_property, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orgweave.functions.identifiers import has_postal_code, siren_of
 from orgweave.functions.text import fold
-from orgweave.operators.edit_distance import edit_distance_join
+from orgweave.operators.edit_distance import edit_distance_join, within_reach
 from orgweave.operators.joins import rows_of, skew_join
+from orgweave.operators.membership import sifted
 from orgweave.operators.ranking import first_per_key
 from orgweave.registry import linking, unified
 from orgweave.registry.cleaning import Registries, has_full_address
@@ -30,7 +31,7 @@ NON_PROFIT_FORMS = "92"
 class Leftovers(NamedTuple):
     """Unlinked sites and association rows, each with a `postal_code`, a `ban_key` and its folded name as `text`.
 
-    A site's key is null unless it names one building.
+    A site's key is null unless it names one building. Sites have none if the `Evidence` is for names only.
     """
 
     sites: DataFrame
@@ -38,11 +39,15 @@ class Leftovers(NamedTuple):
 
 
 class Evidence:
-    """What the tiers work from. Each part is computed once, when the first tier asks for it."""
+    """What the tiers work from. Each part is computed once, when the first tier asks for it.
 
-    def __init__(self, registries: Registries, raw_legal_units: DataFrame):
+    If the tiers compare `names_only`, the streets of the unlinked sites are neither cleaned nor shuffled for them.
+    """
+
+    def __init__(self, registries: Registries, raw_legal_units: DataFrame, names_only: bool = False):
         self.registries = registries
         self.raw_legal_units = raw_legal_units
+        self.names_only = names_only
 
     @cached_property
     def declared_links(self) -> DataFrame:
@@ -53,11 +58,13 @@ class Evidence:
         return Leftovers(*together(self.raw_legal_units.sparkSession, self._unlinked_sites, self._unlinked_rows))
 
     def _unlinked_sites(self) -> DataFrame:
-        columns = ["siret", "siren", "name", "postal_code", "addr_num", "addr_street", "ban_key", "is_association"]
+        columns = ["siret", "name", "postal_code", "is_association"]
+        kept = ["siret", "postal_code", fold("name").alias("text")]
+        if not self.names_only:
+            columns += ["siren", "addr_num", "addr_street", "ban_key"]
+            kept += ["siren", F.when(has_full_address(), F.col("ban_key")).alias("ban_key")]
         records = unified.unique_records(self.registries, columns)
-        unlinked = records.where(~F.col("is_association") & has_postal_code("postal_code"))
-        building = F.when(has_full_address(), F.col("ban_key")).alias("ban_key")
-        return stage(unlinked.select("siret", "siren", "postal_code", building, fold("name").alias("text")))
+        return stage(records.where(~F.col("is_association") & has_postal_code("postal_code")).select(*kept))
 
     def _unlinked_rows(self) -> DataFrame:
         rows = self.registries.associations.where("id_rna IS NOT NULL").select(
@@ -77,24 +84,28 @@ def by_siren(evidence: Evidence) -> DataFrame:
     return evidence.declared_links.where(F.col("match_method") == linking.SIREN_EXACT)
 
 
+def _max_edits(length: Column) -> Column:
+    """The other text may be the longer one, by as many characters as there are edits."""
+    return F.floor(length / (CHARACTERS_PER_EDIT - 1))
+
+
 def by_similar_name(evidence: Evidence) -> DataFrame:
     """Give each unlinked site the unlinked association of its postal code whose title is closest to its name."""
     name = ["postal_code", "text"]
     sites = evidence.leftovers.sites.where("text != ''")
     titles = evidence.leftovers.associations.groupBy(*name).agg(F.min("id_rna").alias("id_rna"))
-    # The other text may be the longer one, by as many characters as there are edits.
     close = edit_distance_join(
         titles,
-        sites,
-        lambda length: F.floor(length / (CHARACTERS_PER_EDIT - 1)),
+        within_reach(titles, sites, _max_edits, ["postal_code"]),
+        _max_edits,
         block=["postal_code"],
         max_edits_of_longer=lambda length: F.floor(length / CHARACTERS_PER_EDIT),
     )
     longer = F.greatest(F.length("left_text"), F.length("right_text"))
     scored = close.withColumns({"text": F.col("left_text"), "match_score": 1 - F.col("distance") / longer})
     offers = skew_join(scored, titles, name).withColumn("text", F.col("right_text"))
-    best = first_per_key(offers, name, [F.desc("match_score"), "id_rna"])
-    linked = skew_join(sites, best, name)
+    best = stage(first_per_key(offers, name, [F.desc("match_score"), "id_rna"]))
+    linked = skew_join(sifted(sites, best.select(*name)), best, name)
     return linked.select("siret", "id_rna", "match_score", F.lit(FUZZY_NAME).alias("match_method"))
 
 

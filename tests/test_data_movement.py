@@ -6,8 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from orgweave.operators import blocking, joins, membership, minhash, ranking
-from orgweave.plans import load, refresh, reload, searching, serving, validate
+from orgweave.operators import blocking, edit_distance, joins, membership, minhash, ranking
+from orgweave.plans import linkage, load, refresh, reload, searching, serving, validate
 from orgweave.plans.inputs import Inputs
 from orgweave.registry import linking, unified
 from orgweave.search import answers, index
@@ -247,3 +247,23 @@ def test_literal_searches_join_only_the_texts_that_may_hold_them(spark, bakeries
 def test_searches_stay_exact_when_their_filters_are_full(spark, odd_dir, monkeypatch, name):
     monkeypatch.setattr(membership, "_bits", lambda _: F.lit(0).cast("long"))
     assert_same_rows(getattr(searching, name)(spark, odd_dir), defined(name, odd_dir))
+
+
+def test_a_derived_key_is_computed_once_for_sifting(spark):
+    rows = spark.range(100).selectExpr("md5(string(id)) AS key")
+    assert planned(membership.sifted(rows, rows.limit(3))).count("md5(") == 1
+
+
+def test_linking_by_name_stores_the_addresses_of_few_sites(spark, plain_dir, written):
+    linkage.link_fuzzy_names(spark, plain_dir)
+    assert max(rows.count() for rows in written if "ban_key" in rows.columns) < SITES / 10
+
+
+def test_a_sketch_counts_all_its_characters_in_one_pass(spark):
+    texts = ["", "a", "aabbbcccc 00000", "yyy", "cœur \U00020000 kwxz", "rue de la baobab 1984"]
+    sketched = small_frame(spark, [(text,) for text in texts], "text string").repartition(1)
+    sketched = sketched.select("text", edit_distance.sketch("text"))
+    for text, (size, letters) in sketched.collect():
+        codes = [(letters >> 2 * place) & 3 for place in range(32)]
+        assert (size, codes) == (len(text), [(0, 1, 3, 2)[text.count(letter) % 4] for letter in edit_distance.SKETCHED])
+    assert "replace(" not in planned(sketched)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from orgweave.operators import comparison, profiling
 from orgweave.operators.components import components
-from orgweave.operators.edit_distance import edit_distance_join
+from orgweave.operators.edit_distance import edit_distance_join, within_reach
 from orgweave.operators.joins import fan_out_joins, skew_join, tiled_join
 from orgweave.operators.medians import lower_medians
 from orgweave.operators.minhash import similar_texts
@@ -128,6 +128,18 @@ def test_edit_distance_join_misses_nothing(spark, chance, max_edits, allowed, en
     assert tuples(found.distinct()) == sorted(expected, key=repr)
 
 
+@pytest.mark.parametrize("per_edit, spare", [(9, 0), (20, 2)])
+def test_sifting_by_segments_keeps_every_close_text_and_few_others(spark, chance, per_edit, spare):
+    letters = "abcdefghij œ\U00020000"
+    left = [(length, "".join(chance.choices(letters, k=length))) for length in range(70)]
+    edited = [(block, a, mutated(chance, a, edits % 7, letters)) for block, a in left for edits in range(21)]
+    close = {(block, b) for block, a, b in edited if levenshtein(a, b) <= min(len(a), len(b)) // per_edit + spare}
+    others = {(length, "".join(chance.choices("mnopqrs", k=length))) for length in range(20, 40) for _ in range(20)}
+    sides = (small_frame(spark, [*side, (0, None)], "block int, text string") for side in (left, close | others))
+    kept = set(tuples(within_reach(*sides, lambda length: F.floor(length / per_edit) + spare, ["block"])))
+    assert kept >= close and len(kept & others) < len(others) / 10
+
+
 @pytest.mark.parametrize("entry_cost", [0, 1_000])
 def test_similar_texts_are_exact_and_mostly_found(spark, chance, entry_cost):
     letters = "abcdefghijklmnop"
