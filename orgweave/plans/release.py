release_validated_registry: build the candidate once

Symptom: The second release attempt verified the archives, fingerprinted the raw tables and loaded the whole candidate again, although only its thresholds differ.
Evidence: With 1.2 million served sites and 149,000 in the archives, 31 of the 116 Spark queries only repeated the work of the first attempt.
Fix: The second attempt takes the candidate of the first. Each attempt still runs all validations, counts the served rows and writes its report.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3801 -> 3782 s, shuffle 6.56 -> 5.83 GB, spill 0.00 -> 0.00 GB, read 10.05 -> 8.52 GB, longest task 26 -> 31 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 18890 -> 14609 s, shuffle 39.07 -> 35.20 GB, spill 0.00 -> 0.00 GB, read 60.83 -> 50.53 GB, longest task 92 -> 67 s, peak JVM execution memory of a task 713 -> 713 MB; with hot keys, at 1 GB of input CPU 3690 -> 3387 s, shuffle 6.53 -> 5.81 GB, spill 0.00 -> 0.00 GB, read 10.02 -> 8.49 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -4,8 +4,6 @@ A candidate is built in a subfolder of its own. One commit then makes all its ta
 readers never see a failed candidate or a mix of two registries.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,26 +26,37 @@ def release_registry(
     attempt after a stopped or failed one keeps the raw and clean tables whose archives are unchanged.
     """
     warehouse = Warehouse(spark, output_dir)
-    candidate = Warehouse(spark, warehouse.candidate_folder(warehouse.releases.version() + 1))
+    release = warehouse.releases.version() + 1
+    candidate = Warehouse(spark, warehouse.candidate_folder(release))
     for phase in build.PHASES[:-1]:
         build.run_phases(candidate, landing_dir, phase)
+    return _serve_if_valid(warehouse, release, expected, record_checks)
+
+
+def _serve_if_valid(
+    warehouse: Warehouse, release: int, expected: Expectations, record_checks: DataFrame | None = None
+) -> DataFrame:
+    """Validate the candidate that this run has built for a release, serve it if it passes, and write the report."""
+    candidate = Warehouse(warehouse.spark, warehouse.candidate_folder(release))
     checks = validate.check_tables(candidate, expected, record_checks)
     failed = candidate.report("validation").note("failed")
-    if not failed:
+    already_served = warehouse.releases.version() == release
+    if not failed and not already_served:
         warehouse.releases.publish(checks)
-    served = Warehouse(spark, warehouse.root).unified
+    served = Warehouse(warehouse.spark, warehouse.root).unified
     served_rows = served.read().count() if served.exists() else 0
     report = checks.withColumns({"released": F.lit(not failed), "served_rows": F.lit(served_rows).cast("long")})
     return warehouse.report("release").publish(report, notes=lambda: {"failed": failed}).read()
 
 
 def release_validated_registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse a release over the loaded snapshots, in a scratch folder: with national thresholds, then with none."""
+    """Rehearse a release over the loaded snapshots, in a scratch folder: with national thresholds, then with none.
+
+    Thresholds don't change what is built, so the second attempt validates the candidate of the first.
+    """
     warehouse = Warehouse(spark)
     load.publish_all(warehouse, Inputs(spark, data_dir).registries())
-    attempts = Expectations(), Expectations(dict.fromkeys(VOLUME_THRESHOLDS, 0))
-    reports = (
-        release_registry(spark, data_dir, warehouse.root, expected).select(F.lit(attempt).alias("attempt"), "*")
-        for attempt, expected in enumerate(attempts, 1)
-    )
-    return reduce(DataFrame.union, reports)
+    release = warehouse.releases.version() + 1
+    strict = release_registry(spark, data_dir, warehouse.root, Expectations())
+    lenient = _serve_if_valid(warehouse, release, Expectations(dict.fromkeys(VOLUME_THRESHOLDS, 0)))
+    return strict.selectExpr("1 AS attempt", "*").union(lenient.selectExpr("2 AS attempt", "*"))

@@ -4,6 +4,7 @@ import json
 import logging
 from functools import partial
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -191,6 +192,24 @@ def test_only_a_candidate_that_passes_is_served_and_then_as_a_whole(spark, tiny_
     assert tuples(report.select("passed", "released", "served_rows")) == [served] * 13
 
 
+@pytest.mark.parametrize("first_passes", [False, True])
+def test_a_rehearsal_builds_one_candidate_for_both_attempts(
+    spark, odd_dir, sample_dir, tmp_path, monkeypatch, first_passes
+):
+    for name in (*schemas.REGISTRIES, "landing_files", "landing_manifest"):
+        write_table(tmp_path, name, read_table(odd_dir if name in schemas.REGISTRIES else sample_dir, name))
+    if first_passes:
+        monkeypatch.setattr(validation, "VOLUME_THRESHOLDS", dict.fromkeys(validation.VOLUME_THRESHOLDS, 1))
+    monkeypatch.setattr(build, "run_phases", Mock(wraps=build.run_phases))
+    report = release.release_validated_registry(spark, str(tmp_path))
+
+    old, new = (defined("unified_records", raw).num_rows for raw in (odd_dir, extracted(sample_dir, tmp_path / "raw")))
+    attempts = [(1, first_passes, new if first_passes else old)] * 13 + [(2, True, new)] * 13
+    assert tuples(report.select("attempt", "released", "served_rows")) == attempts
+    assert tuples(report.where("check_name = 'unified_rows'").select("observed")) == [(new,)] * 2
+    assert [call.args[2] for call in build.run_phases.call_args_list] == ["verify", "extract", "normalize", "load"]
+
+
 def test_one_filtered_search_reads_a_small_share_of_the_published_tables(spark, sample_dir, tmp_path, written):
     load.search_index(spark, sample_dir, str(tmp_path))
     request = {"request_id": 1, "endpoint": "search", "argument": "boulangerie", "dept": "69"}
