@@ -72,7 +72,7 @@ def keyed_layout_lookups(spark: SparkSession, data_dir: str, output_dir: str | N
 def lookup_related_sites(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """For every site that users looked up, all sites of the same legal unit, name or association, as published."""
     warehouse = load.published(spark, data_dir, output_dir)
-    asked = lookups.requested_sirets(Inputs(spark, data_dir).requests("siret"))
+    asked = scratch.stage(lookups.requested_sirets(Inputs(spark, data_dir).requests("siret")))
     tables = {"siren": warehouse.unified, "name": warehouse.unified, "id_rna": warehouse.links}
     origins = scratch.stage(unified.first_rows(warehouse.unified.look_up(asked), list(tables)))
 
@@ -82,7 +82,7 @@ def lookup_related_sites(spark: SparkSession, data_dir: str, output_dir: str | N
 
     members = reduce(DataFrame.union, together(spark, *(partial(related, kind) for kind in tables)))
     members = scratch.stage(members.distinct())
-    return directories.described(members, warehouse.unified.look_up(members.select("siret")))
+    return directories.described(members, warehouse.unified.look_up(members.select("siret"), exact=False))
 
 
 def postal_directory(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

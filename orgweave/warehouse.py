@@ -44,10 +44,15 @@ class SiteTable(Table):
     def has_every_key(self) -> bool:
         return all(copy.note("follows") == self.version() for copy in self.copies.values())
 
-    def look_up(self, keys: DataFrame) -> DataFrame:
-        """The rows for a column of keys, however many it holds, from the copy that is laid out by that column."""
+    def look_up(self, keys: DataFrame, exact: bool = True) -> DataFrame:
+        """The rows for a column of keys, however many it holds, from the copy that is laid out by that column.
+
+        A caller that joins the rows with the keys anyway needs no `exact` answer. It is spared a shuffle, and gets the
+        rows of some other keys too. The keys are read more than once.
+        """
         (key,) = keys.columns
-        return rows_of(self.by(key).holding(keys).where(bloom_filter(keys)(key)), keys)
+        likely = self.by(key).holding(keys).where(bloom_filter(keys)(key))
+        return rows_of(likely, keys) if exact else likely
 
     def replace(self, rows: DataFrame, every_key: bool = False, size: int = 0) -> DataFrame:
         """Publish the rows, and the copies too if `every_key` is asked for or they exist."""

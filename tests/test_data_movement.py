@@ -96,6 +96,28 @@ def test_a_lookup_joins_little_more_than_the_rows_it_finds(spark, joined):
     assert max(left.count() for left, _, _ in joined) < 100
 
 
+def test_related_sites_read_the_requests_once_and_need_no_filter_to_be_exact(spark, plain_dir, written, monkeypatch):
+    repeated, declared = "00000000700011", "00000000200011"
+    asked = [(1, repeated), (1, repeated), (2, repeated), (3, None), (4, ""), (5, "99999999900000")]
+    log = [{"request_id": number, "endpoint": "siret", "argument": siret} for number, siret in asked]
+    write_table(Path(plain_dir), "api_requests", log)
+    output = load.published(spark, plain_dir, None).root
+    # Filters now pass every row, as they do once they are full.
+    monkeypatch.setattr(membership, "_bits", lambda _: F.lit(0).cast("long"))
+    related = serving.lookup_related_sites(spark, plain_dir, output)
+    assert tuples(related.select("key_kind", "key_value", "siret", "name")) == [
+        ("id_rna", "W1", declared, "N-2"),
+        ("id_rna", "W1", repeated, "N-7"),
+        ("name", "N-7", repeated, "N-7"),
+        ("siren", "000000007", repeated, "N-7"),
+    ]
+    assert "LeftSemi" not in planned(related)
+    (reading_log,) = (rows for rows in written if any("api_requests" in file for file in rows.inputFiles()))
+    assert reading_log.columns == ["siret"]
+    write_table(Path(plain_dir), "api_requests", [])
+    assert serving.lookup_related_sites(spark, plain_dir, output).isEmpty()
+
+
 def test_numbered_rows_are_not_shuffled_again(spark):
     rows = ranking.numbered(spark.range(100).selectExpr("id % 2 AS key", "id"), "key", ["id"], "position")
     assert "hashpartitioning" not in planned(rows)
