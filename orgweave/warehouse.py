@@ -58,11 +58,11 @@ class SiteTable(Table):
         """Publish the rows, and the copies too if `every_key` is asked for or they exist."""
         rows = self.publish(rows, self._measures(), size=size).read()
         copies = [copy for copy in self.copies.values() if every_key or copy.exists()]
-        together(self.spark, *(partial(self._write_copy, copy) for copy in copies))
+        together(self.spark, *(partial(self._write_copy, copy, rows) for copy in copies))
         return rows
 
-    def _write_copy(self, copy: Table) -> None:
-        copy.publish(self.read(), notes=self.followed, size=self.note("rows"))
+    def _write_copy(self, copy: Table, rows: DataFrame) -> None:
+        copy.publish(rows, notes=self.followed, size=self.note("rows"))
 
     def replace_sites(self, sirets: DataFrame, rows: DataFrame) -> DataFrame:
         """Put the rows in place of those of the sirets, which it returns. Only their folders are written again."""
@@ -76,7 +76,7 @@ class SiteTable(Table):
             if copy.note("follows") == before:
                 copy.rewrite(touched, change, notes=self.followed)
             elif copy.exists():
-                self._write_copy(copy)
+                self._write_copy(copy, self.read())
 
         together(self.spark, *(partial(follow, copy) for copy in self.copies.values()))
         return old
@@ -157,9 +157,9 @@ class Warehouse:
         self._winners.rewrite(winners, lambda old: changes.latest(old.unionByName(winners)), notes=lambda: snapshot)
         return scratch.stage(rows_of(self._winners.holding(winners), winners.select("siret")))
 
-    def publish_search(self, documents: DataFrame, every_key: bool = False) -> None:
-        """Publish a corpus, its postings and their vocabulary."""
-        count = documents.count()
+    def publish_search(self, documents: DataFrame, every_key: bool = False, count: int | None = None) -> None:
+        """Publish a corpus, its postings and their vocabulary. Giving the exact `count` of documents spares a scan."""
+        count = documents.count() if count is None else count
         indexing = partial(self._publish_index, documents, count, {"follows": self.corpus.version() + 1})
         together(self.spark, partial(self.corpus.replace, documents, every_key, count), indexing)
 

@@ -131,6 +131,44 @@ def test_a_load_takes_the_corpus_from_the_unified_table(spark, plain_dir, joined
     assert_same_rows(warehouse.corpus.read(), defined("search_corpus", plain_dir))
 
 
+def test_a_load_takes_its_counts_from_passes_that_it_makes_anyway(spark, odd_dir, monkeypatch):
+    sizes, for_writers = {}, tables.Table._for_writers
+
+    def note_size(table, rows, buckets, size):
+        sizes[table.name] = size
+        return for_writers(table, rows, buckets, size)
+
+    monkeypatch.setattr(tables.Table, "_for_writers", note_size)
+    monkeypatch.setattr(type(spark.range(0)), "count", lambda _: pytest.fail("rows were read only to count them"))
+    report = load.load_and_publish(spark, odd_dir)
+    assert_same_rows(report, defined("load_and_publish", odd_dir))
+    read_again = {Path(file).parents[2].name for file in report.inputFiles()}
+    assert read_again == {"legal_unit_names", "link_associations", "unified_records"}
+    assert sizes["unified_records"] == defined("clean_establishments", odd_dir).num_rows
+    assert all(sizes[name] == defined(name, odd_dir).num_rows for name in ("legal_unit_names", "search_corpus"))
+
+
+@pytest.mark.parametrize(
+    "sources",
+    [
+        {"establishments": []},
+        {"legal_units": [], "associations": [], "addresses": []},
+        {"legal_units": [{}, {}], "associations": [{}, {"id": "W2", "siret": "99999999900011"}]},
+    ],
+)
+def test_a_load_counts_right_where_a_source_is_empty_or_matches_nothing(spark, plain_dir, sources):
+    for name, rows in sources.items():
+        write_table(Path(plain_dir), name, rows)
+    assert_same_rows(load.load_and_publish(spark, plain_dir), defined("load_and_publish", plain_dir))
+
+
+def test_a_load_counts_an_absent_legal_unit_source_as_empty(spark, plain_dir):
+    Path(plain_dir, "legal_units.parquet").unlink()
+    report = load.load_and_publish(spark, plain_dir)
+    write_table(Path(plain_dir), "legal_units", [])
+    assert_same_rows(report, defined("load_and_publish", plain_dir))
+
+
 def test_a_reload_takes_the_corpus_from_the_unified_table(spark, plain_dir, joined):
     assert ("search_corpus", "rebuilt", SITES) in tuples(reload.reload_sources(spark, plain_dir))
     assert sum("ban_key" in on for _, _, on in joined) == 1
